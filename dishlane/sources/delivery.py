@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from dishlane.functions.text import csv_fields, parse_value
 from dishlane.operators.frames import lookup
-from dishlane.runtime import materialize, materialize_columns
+from dishlane.runtime import materialize_columns
 from dishlane.sources import schemas, storage
 from dishlane.sources.inputs import is_parquet
 
+ORIGIN = ["file_name", "line_number"]
+
 
 def read_delivery_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name``, ``line_number`` and ``line_text`` of a folder of files, or of a Parquet table of lines.
@@ -95,12 +97,12 @@ class Delivery:
         schema = schemas.INPUT_FILES[name]
         texts = [F.get("fields", F.col("positions")[i] - 1).alias(column) for i, column in enumerate(schema.names)]
         typed = {field.name: parse_value(F.col(field.name), field.dataType) for field in schema}
-        return loaded.select("file_name", "line_number", *texts).withColumns(typed)
+        return loaded.select(*ORIGIN, *texts).withColumns(typed)
 
     def quarantine(self) -> DataFrame:
         """The rejected lines and why."""
         rejected = self.lines.where(F.col("is_record") & F.col("reason").isNotNull())
-        return rejected.select("file_name", "line_number", "reason", "line_text")
+        return rejected.select(*ORIGIN, "reason", "line_text")
 
     def report(self) -> DataFrame:
         """One row per file that accounts for each of its records as rejected or loaded."""
