@@ -57,3 +57,24 @@ def data_dir(request):
 def any_dir(request):
     """Like ``data_dir``, and also tables without rows."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    original = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            original.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in original.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_partitions(configure):
+    """Keep small shuffles spread over all partitions, as large ones would be."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

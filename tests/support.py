@@ -34,6 +34,10 @@ def run_sql(data_dir, sql):
         return pa.table(connection.sql(sql))
 
 
+def sql_frame(data_dir, sql):
+    return run_sql(data_dir, sql).to_pandas()
+
+
 def sql_rows(data_dir, sql):
     return rows_of(run_sql(data_dir, sql))
 
