@@ -1,7 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
+import csv
 import math
 from datetime import datetime, timezone
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -9,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from dishlane.sources import schemas
+from dishlane.sources.inputs import input_paths
 
 
 def arrow_table(rows, schema):
@@ -22,8 +25,43 @@ def frame(spark, rows, schema):
 
 
 def write_parquet(path, rows, schema):
+    """The file appears whole, as a stream that watches its folder requires."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, schema), path)
+    draft = path.with_name(f"_{path.name}")
+    pq.write_table(arrow_table(rows, schema), draft)
+    draft.rename(path)
+
+
+def stored_rows(data_dir, name):
+    """The rows of one table of a data folder, as dicts."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def write_csv_inputs(data_dir, folder, without=()):
+    """Copy the six inputs to plain CSV files, leaving out some columns, and return their paths."""
+    folder.mkdir(parents=True)
+    for name, schema in schemas.INPUT_FILES.items():
+        with open(folder / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
+            writer = csv.DictWriter(file, [c for c in schema.names if c not in without], extrasaction="ignore")
+            writer.writeheader()
+            writer.writerows(stored_rows(data_dir, name))
+    return input_paths(str(folder), "csv")
+
+
+def write_delivery(data_dir, folder):
+    """Turn the delivered lines of a data folder into real files, and return the folder's path."""
+    for line in sorted(stored_rows(data_dir, "export_lines"), key=lambda row: row["line_number"]):
+        (folder / line["file_name"]).parent.mkdir(parents=True, exist_ok=True)
+        with open(folder / line["file_name"], "ab") as file:
+            file.write(line["line_text"].encode() + b"\n")
+    return str(folder)
+
+
+def submission_lines(folder):
+    """The lines of a submission, its parts joined in name order."""
+    text = b"".join(part.read_bytes() for part in sorted(Path(folder, "submission").glob("part-*"))).decode()
+    assert text.endswith("\n")
+    return text[:-1].split("\n")
 
 
 def run_sql(data_dir, sql):
