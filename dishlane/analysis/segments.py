@@ -67,5 +67,5 @@ class BehaviorSegments:
     def assign(self, behavior: DataFrame) -> DataFrame:
         """Each customer's z-scores and ``segment``."""
         z_scores = [F.col(name).alias(f"z_{name}") for name in BEHAVIORS]
-        segment = self.segments.nearest().alias("segment")
-        return self.scaler.transform(behavior).select("customer_id", *z_scores, segment)
+        assigned = self.segments.assign(self.scaler.transform(behavior), "segment")
+        return assigned.select("customer_id", *z_scores, "segment")

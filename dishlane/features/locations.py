@@ -70,9 +70,12 @@ class LocationModel:
     def assign(self, locations: DataFrame) -> DataFrame:
         """Add ``in_bounds``, ``location_cluster`` and its center. Rows out of bounds get ``NO_CLUSTER``."""
         in_bounds = F.coalesce(self.bounds.contains(), F.lit(False))
-        cluster = F.when(in_bounds, self.clusters.nearest()).otherwise(NO_CLUSTER)
-        center = {f"center_{axis}": self.clusters.coordinate(F.col("location_cluster"), axis) for axis in COORDINATES}
-        return locations.withColumns({"in_bounds": in_bounds, "location_cluster": cluster}).withColumns(center)
+        cluster = F.col("location_cluster")
+        return (
+            self.clusters.assign(locations.withColumn("in_bounds", in_bounds), "location_cluster")
+            .withColumn("location_cluster", F.when(F.col("in_bounds"), cluster).otherwise(NO_CLUSTER))
+            .withColumns({f"center_{axis}": self.clusters.coordinate(cluster, axis) for axis in COORDINATES})
+        )
 
     def transform(self, locations: DataFrame) -> DataFrame:
         """The locations within bounds, each with its cluster."""

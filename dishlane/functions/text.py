@@ -13,10 +13,12 @@ _SPACE = r"\p{IsWhite_Space}"
 _OUTER_SPACE = rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
 
 _DECIMAL = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
+_PLAIN_INTEGER = r"\A-?+\d++(?:\.0*+)?+\z"
 
-# One field and its comma. The quantifiers are possessive, so fields of any length need no stack.
+# One CSV field. The quantifiers are possessive, so fields of any length need no stack.
 _QUOTED_BODY = r'(?:[^"]++|"")*+'
 _FIELD = rf'"{_QUOTED_BODY}"[^,]*+|(?!")[^,]*+'
+_PLAIN_FIELD = r'"[^",]*+"|[^",]*+'
 
 
 def strip_space(text: Column) -> Column:
@@ -27,12 +29,15 @@ def strip_space(text: Column) -> Column:
 def csv_fields(line: Column) -> Column:
     """The unquoted fields of a one-line CSV record, or null if a quote is never closed.
 
-    A quote is only special at the start of a field. Lines without any skip the pattern matching.
+    A quote is only special at the start of a field. Most lines hide no comma or quote inside quotes,
+    and are simply split.
     """
     terminated = F.concat(line, F.lit(","))
     raw_fields = F.regexp_extract_all(terminated, F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        terminated.rlike(rf"\A(?:(?:{_FIELD}),)*+\z"), F.transform(raw_fields, _unquote)
+    return (
+        F.when(~line.contains('"'), F.split(line, ","))
+        .when(terminated.rlike(rf"\A(?:(?:{_PLAIN_FIELD}),)*+\z"), F.split(F.replace(line, F.lit('"')), ","))
+        .when(terminated.rlike(rf"\A(?:(?:{_FIELD}),)*+\z"), F.transform(raw_fields, _unquote))
     )
 
 
@@ -52,10 +57,10 @@ def parse_value(text: Column, data_type: DataType) -> Column:
         return F.when(~text.isin(*MISSING_WORDS), text)
     if not isinstance(data_type, NumericType):
         return text.try_cast(data_type)
-    number = text.try_cast(data_type)
-    if isinstance(data_type, IntegralType):
-        # A decimal keeps all 19 digits of an id written as 9007199254740993.0; a double would not.
-        exact = F.when(F.abs(text.try_cast("double")) < 1e19, text.try_cast("decimal(38,18)"))
-        is_whole = (exact % 1 == 0) & (text.try_cast("double") % 1 == 0)
-        number = F.coalesce(number, F.when(is_whole, exact.try_cast(data_type)))
-    return F.when(text.rlike(_DECIMAL), number)
+    if not isinstance(data_type, IntegralType):
+        return F.when(text.rlike(_DECIMAL), text.try_cast(data_type))
+    # A decimal keeps all 19 digits of a large id; a double only says whether it is worth trying.
+    rough, exact = text.try_cast("double"), text.try_cast("decimal(38,18)")
+    is_whole = text.rlike(_DECIMAL) & (F.abs(rough) < 1e19) & (rough % 1 == 0) & (exact % 1 == 0)
+    digits = F.substring_index(text, ".", 1)
+    return F.when(text.rlike(_PLAIN_INTEGER), digits.try_cast(data_type)).when(is_whole, exact.try_cast(data_type))

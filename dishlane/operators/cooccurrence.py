@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dishlane.functions.numeric import SCORE_DECIMALS
-from dishlane.operators.frames import lookup, not_null, value_counts
+from dishlane.operators.frames import lookup, not_null, spread, value_counts
 from dishlane.operators.ranking import first_per_group, top_per_group
-from dishlane.runtime import concurrently, materialize, shuffle_width
+from dishlane.runtime import concurrently, materialize
 
 WIDE_GROUP = 128
 SIGNATURE_LENGTH = 32
@@ -136,10 +136,8 @@ def _join_in_tiles(left: DataFrame, neighbors: DataFrame) -> DataFrame:
     """Join on ``group``, with a wide group's neighbors dealt over its ``tiles`` so that many tasks share it."""
     everywhere = left.withColumn("tile", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1)))
     dealt = neighbors.withColumn("tile", F.pmod(F.xxhash64("neighbor"), F.col("tiles"))).drop("tiles")
-    width = shuffle_width(left.sparkSession)
-    return everywhere.repartition(width, "group", "tile").join(
-        dealt.repartition(width, "group", "tile").hint("merge"), ["group", "tile"]
-    )
+    key = ["group", "tile"]
+    return spread(everywhere, *key).join(spread(dealt, *key).hint("merge"), key)
 
 
 def _unordered(pairs: DataFrame, counted: int) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from dishlane.functions.columns import columns_of_type, named
-from dishlane.runtime import materialize
+from dishlane.runtime import materialize, shuffle_width
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -58,6 +58,11 @@ def value_counts(df: DataFrame, *columns: str, count: str = "n") -> DataFrame:
     return not_null(df, *columns).groupBy(*columns).agg(F.count("*").alias(count))
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash rows over all tasks before a step that multiplies them; Spark sizes tasks by their input alone."""
+    return df.repartition(shuffle_width(df.sparkSession), *keys)
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join ``rows``, where one key may be very frequent, to a ``table`` with few rows per key.
 

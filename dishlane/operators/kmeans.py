@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from dishlane.functions.columns import number_array
 
-SUMMARY_CELLS = 4_096
-_GRID_LEVELS = range(2, 22)
+SUMMARY_CELLS = 8_192
+_FINEST_GRID_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -42,14 +42,13 @@ class Centers:
     def k(self) -> int:
         return len(self.centers)
 
-    def nearest(self) -> Column:
-        """The number of the row's nearest center; ties go to the lower number."""
-        distances = self._squared_distances()
-        return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    def assign(self, df: DataFrame, cluster: str, cost: str = "_cost") -> DataFrame:
+        """Add the number of the nearest center, the lower on a tie. A missing feature counts as 0.
 
-    def squared_distance(self) -> Column:
-        """The squared distance from the row to its nearest center."""
-        return F.array_min(self._squared_distances())
+        The squared distance to that center is added too if ``cost`` names a column for it.
+        """
+        literals = [[f"{value!r}D" for value in center] for center in self.centers]
+        return _with_nearest(df, self.features, literals, cluster, cost).drop("_cost")
 
     def coordinate(self, cluster: Column, feature: str) -> Column:
         """One coordinate of a cluster's center; null for a number that is no cluster."""
@@ -58,10 +57,6 @@ class Centers:
         axis = self.features.index(feature)
         return F.get(number_array(center[axis] for center in self.centers), cluster)
 
-    def _squared_distances(self) -> Column:
-        literals = [[f"{value!r}D" for value in center] for center in self.centers]
-        return _squared_distances(self.features, literals)
-
 
 def fit_kmeans(
     points: DataFrame,
@@ -93,32 +88,45 @@ def cluster_statistics(points: DataFrame, models: Sequence[Centers]) -> DataFram
     features = models[0].features
     # The centers travel as data, not as literals, so every iteration reuses the same compiled code.
     flattened = F.array(*[number_array(np.ravel(model.centers).tolist()) for model in models])
-    references = [
+    lookups = [
         [f"get(_centers, {cluster * len(features) + axis})" for axis in range(len(features))]
         for cluster in range(max(model.k for model in models))
     ]
-    cost = F.array_min("_distances")
+    per_model = points.select(*features, F.posexplode(flattened).alias("model", "_centers"))
     return (
-        points.select(*features, F.posexplode(flattened).alias("model", "_centers"))
-        .withColumn("_distances", _squared_distances(features, references))
-        .groupBy("model", (F.array_position("_distances", cost) - 1).cast("int").alias("cluster"))
-        .agg(F.count("*").alias("n"), F.sum(cost).alias("cost"), *[F.avg(f).alias(f) for f in features])
+        _with_nearest(per_model, features, lookups, "cluster", "cost")
+        .groupBy("model", "cluster")
+        .agg(F.count("*").alias("n"), F.sum("cost").alias("cost"), *[F.avg(f).alias(f) for f in features])
     )
 
 
-def _squared_distances(features: Sequence[str], centers: Sequence[Sequence[str]]) -> Column:
-    """The array of squared distances to centers whose coordinates are given as SQL expressions."""
-    sums = [" + ".join(f"(`{f}` - {c}) * (`{f}` - {c})" for f, c in zip(features, center)) for center in centers]
-    return F.expr(f"array({', '.join(sums)})").cast("array<double>")
+def _with_nearest(
+    df: DataFrame, features: Sequence[str], centers: Sequence[Sequence[str]], cluster: str, cost: str
+) -> DataFrame:
+    """Add the nearest of centers whose coordinates are SQL expressions, and the squared distance to it.
+
+    Null-free inputs and one shared array keep the generated method small enough for the JIT compiler.
+    """
+    axes = {f"_axis_{n}": F.coalesce(name, F.lit(0.0)) for n, name in enumerate(features)}
+    sums = [" + ".join(f"({x} - {c}) * ({x} - {c})" for x, c in zip(axes, center)) for center in centers]
+    smallest = F.array_min("_distances")
+    return (
+        df.withColumns(axes)
+        .withColumn("_distances", F.expr(f"CAST(array({', '.join(sums)}) AS ARRAY<DOUBLE>)"))
+        .withColumns({cluster: (F.array_position("_distances", smallest) - 1).cast("int"), cost: smallest})
+        .drop("_distances", *axes)
+    )
 
 
 def _grid_summary(points: DataFrame, extent: float) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and weight of the cells of the finest grid on which about ``SUMMARY_CELLS`` are occupied."""
+    """Mean and weight of the cells of the finest grid with at most about ``SUMMARY_CELLS`` occupied."""
 
     def cell(width: Column) -> Column:
         return F.xxhash64(*[F.rint(F.col(name) / width) for name in points.columns])
 
-    widths = [extent / 2**level for level in _GRID_LEVELS]
+    # From one grid to the next, a cell falls into about 16.
+    step = max(4 // len(points.columns), 1)
+    widths = [extent / 2**bits for bits in range(3 * step, _FINEST_GRID_BITS + 1, step)]
     occupied = (
         points.withColumn("_width", F.explode(number_array(widths)))
         .groupBy("_width")
@@ -188,9 +196,10 @@ def _spare_point(points: DataFrame, model: Centers) -> list[float] | None:
     """A seed for a missing cluster: the farthest point of a cluster with several distinct points."""
     point = F.array(*model.features)
     farthest = (
-        points.groupBy(model.nearest())
+        model.assign(points, "_cluster", "_gap")
+        .groupBy("_cluster")
         .agg(
-            F.max(F.struct(model.squared_distance(), point.alias("point"))).alias("farthest"),
+            F.max(F.struct("_gap", point.alias("point"))).alias("farthest"),
             (F.min(point) != F.max(point)).alias("can_split"),
         )
         .where("can_split")

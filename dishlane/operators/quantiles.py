@@ -1,89 +1,39 @@
-"""Exact, linearly interpolated quantiles of columns of any size.
+"""Exact, linearly interpolated quantiles of columns of any size, and cheaper estimates.
 
-Spark's own ``percentile`` gathers every distinct value in one task. Here a sketch first narrows each
-quantile to a bracket that holds few rows. A last pass counts the rows below the bracket and the values
-inside it, which fixes the quantile exactly. Rows are never shuffled, only sketches and counts. Up to
-about 20 million rows take two scans, and each further scan covers some 400 times more.
+Spark's own ``percentile`` gathers every distinct value in one task. Here one scan counts the values in
+narrow bins on a log scale, which tells the bin that holds each wanted rank. Further scans split only
+those bins, until the rank falls on a known value. That takes one scan for ages, counts and ratings, two
+or three for continuous values and never more than five. Only bin counts are shuffled or collected.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from fractions import Fraction
+from itertools import groupby
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dishlane.functions.columns import named, number_array
-from dishlane.operators.frames import melt, small_table
+from dishlane.operators.frames import union_all
 
-MAX_BRACKET_ROWS = 50_000
+BINS_PER_DOUBLING = 256
+BINS_PER_SPLIT = 8_192
 
-# An estimated quantile is off by at most one part in SKETCH_ACCURACY of the rows.
-SKETCH_ACCURACY = 4_000
-_SKETCH_STEPS = 1_000
+# A KLL sketch of this size is off by less than 0.04% of the rows in 99 cases of 100.
+SKETCH_SIZE = 8_192
 
+Wanted = Mapping[str, Sequence[float]]
 Quantiles = dict[str, list[float | None]]
 
 
-@dataclass(frozen=True)
-class _Bracket:
-    """A closed range of one series' values."""
-
-    series: int
-    low: float = -math.inf
-    high: float = math.inf
-
-
-@dataclass
-class _Search:
-    """One wanted quantile and the bracket that is known to hold it."""
-
-    probability: float
-    bracket: _Bracket
-    rows_inside: float = math.inf
-    n_values: int | None = None
-
-    @property
-    def position(self) -> Fraction:
-        """Where the quantile lies among the sorted values, counted from 0."""
-        return Fraction(str(self.probability)) * (self.n_values - 1)
-
-    def narrow(self, sketch: Row | None) -> None:
-        """Shrink the bracket to the sketch's marks that lie safely on either side of the quantile."""
-        if self.n_values is None:
-            self.n_values = sketch.n_values if sketch else 0
-        if sketch is None or sketch.inside == 0:
-            self.rows_inside = 0
-            return
-        rows_per_step = sketch.inside / _SKETCH_STEPS
-        slack = 2 * sketch.inside / SKETCH_ACCURACY + 3
-        first = math.floor((self.position - sketch.before - slack) / rows_per_step)
-        last = math.ceil((self.position - sketch.before + slack) / rows_per_step)
-        self.bracket = _Bracket(
-            self.bracket.series,
-            sketch.marks[min(first, _SKETCH_STEPS)] if first >= 0 else self.bracket.low,
-            sketch.marks[max(last, 0)] if last <= _SKETCH_STEPS else self.bracket.high,
-        )
-        is_single_value = self.bracket.low == self.bracket.high
-        self.rows_inside = 0 if is_single_value else (last - first + 0.5) * rows_per_step
-
-    def resolve(self, values: np.ndarray, running_counts: np.ndarray) -> float:
-        """Interpolate between the two values around the quantile's position."""
-        ranks = [math.floor(self.position), math.ceil(self.position)]
-        lower, upper = values[np.searchsorted(running_counts, ranks, side="right")].tolist()
-        if lower < self.bracket.low or upper > self.bracket.high:
-            raise RuntimeError("The values changed between two scans; materialize them first")
-        return lower if lower == upper else lower + (upper - lower) * float(self.position % 1)
-
-
-def exact_quantiles(df: DataFrame, wanted: Mapping[str, Sequence[float]]) -> Quantiles:
+def exact_quantiles(df: DataFrame, wanted: Wanted) -> Quantiles:
     """The wanted quantiles of each named column. Nulls and NaN are skipped; no values give None."""
-    columns = {series: named(name).cast("double") for series, name in enumerate(wanted)}
-    return dict(zip(wanted, series_quantiles(melt(df, columns, "series", "value"), list(wanted.values()))))
+    return exact_quantiles_by_table([df], [wanted])[0]
 
 
 def exact_median(df: DataFrame, column: str) -> float | None:
@@ -91,78 +41,105 @@ def exact_median(df: DataFrame, column: str) -> float | None:
     return exact_quantiles(df, {column: [0.5]})[column][0]
 
 
-def estimated_quantiles(df: DataFrame, wanted: Mapping[str, Sequence[float]]) -> Quantiles:
-    """Like :func:`exact_quantiles` in a single scan, to within ``1 / SKETCH_ACCURACY`` in rank."""
-    estimates = [
-        F.percentile_approx(F.nanvl(named(name), F.lit(None)), number_array(probabilities), SKETCH_ACCURACY)
-        for name, probabilities in wanted.items()
-    ]
-    found = df.agg(*estimates).first()
-    return {name: values or [None] * len(wanted[name]) for name, values in zip(wanted, found)}
-
-
-def series_quantiles(
-    values: DataFrame, wanted: Sequence[Sequence[float]], max_bracket_rows: int = MAX_BRACKET_ROWS
-) -> list[list[float | None]]:
-    """Exact quantiles of a long table of ``value`` and ``series``, an index into ``wanted``.
-
-    All series share the scans.
-    """
-    values = values.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    by_series = [[_Search(p, _Bracket(series)) for p in group] for series, group in enumerate(wanted)]
-    searches = [search for group in by_series for search in group]
-
-    while too_wide := [search for search in searches if search.rows_inside > max_bracket_rows]:
-        sketches = _sketch(values, _brackets_of(too_wide))
-        for search in too_wide:
-            search.narrow(sketches.get(search.bracket))
+def quantile_estimates(value: Column, probabilities: Sequence[float]) -> Column:
+    """Aggregate: an array of estimated quantiles, null if there are no values."""
+    value = F.nanvl(value.cast("double"), F.lit(None))
+    sketch = F.kll_sketch_agg_double(value, SKETCH_SIZE)
+    return F.when(F.count(value) > 0, F.kll_sketch_get_quantile_double(sketch, number_array(probabilities)))
 
-    unsettled = [s for s in searches if s.n_values and s.bracket.low < s.bracket.high]
-    tallies = _tally(values, _brackets_of(unsettled)) if unsettled else {}
-
-    def answer(search: _Search) -> float | None:
-        if search.bracket in tallies:
-            return search.resolve(*tallies[search.bracket])
-        return search.bracket.low if search.n_values else None
-
-    return [[answer(search) for search in group] for group in by_series]
 
+def estimated_quantiles(df: DataFrame, wanted: Wanted) -> Quantiles:
+    """Like :func:`exact_quantiles`, but estimated, and always in a single scan."""
+    found = df.agg(*[quantile_estimates(named(name), wanted[name]).alias(name) for name in wanted]).first()
+    return {name: values or [None] * len(wanted[name]) for name, values in zip(wanted, found)}
 
-def _brackets_of(searches: Sequence[_Search]) -> list[_Bracket]:
-    return list(dict.fromkeys(search.bracket for search in searches))
 
+@dataclass(frozen=True)
+class _Bin:
+    """A range of one column's values, which holds the sorted positions from ``first`` to before ``end``."""
 
-def _with_brackets(values: DataFrame, brackets: Sequence[_Bracket]) -> DataFrame:
-    """Pair values with the brackets of their series, of which there is one per wanted quantile."""
-    rows = [(index, bracket.series, bracket.low, bracket.high) for index, bracket in enumerate(brackets)]
-    table = small_table(values.sparkSession, rows, "bracket int, series int, low double, high double")
-    return values.join(F.broadcast(table), "series")
+    table: int
+    column: str
+    low: float = -math.inf
+    high: float = math.inf
+    first: int = 0
+    end: int | None = None
+
+    def value_at(self, rank: int) -> float | None:
+        """The value at a sorted position, if the bin's ends already tell it."""
+        if rank == self.first or self.low == self.high:
+            return self.low
+        return self.high if rank == self.end - 1 else None
+
+    def part_holding(self, rank: int, parts: pd.DataFrame) -> _Bin:
+        low, high, rows, end = parts.iloc[parts["end"].searchsorted(rank, side="right")].tolist()
+        return replace(self, low=low, high=high, first=int(end - rows), end=int(end))
+
+
+def exact_quantiles_by_table(
+    tables: Sequence[DataFrame], wanted: Sequence[Wanted], bins_per_split: int = BINS_PER_SPLIT
+) -> list[Quantiles]:
+    """:func:`exact_quantiles` of several tables, which share each Spark job."""
+    whole_columns = [_Bin(table, column) for table, columns in enumerate(wanted) for column in columns]
+    histograms = _split(tables, whole_columns, bins_per_split)
+
+    def position(column: _Bin, probability: float) -> Fraction:
+        return Fraction(str(probability)) * (int(histograms[column]["end"].iloc[-1]) - 1)
+
+    holders = {
+        (column, rank): column.part_holding(rank, histogram)
+        for column, histogram in histograms.items()
+        for probability in wanted[column.table][column.column]
+        for rank in (math.floor(position(column, probability)), math.ceil(position(column, probability)))
+    }
+    while unsettled := {key: holder for key, holder in holders.items() if holder.value_at(key[1]) is None}:
+        parts = _split(tables, set(unsettled.values()), bins_per_split)
+        holders.update({key: holder.part_holding(key[1], parts[holder]) for key, holder in unsettled.items()})
+
+    def quantile(column: _Bin, probability: float) -> float | None:
+        if column not in histograms:
+            return None
+        at = position(column, probability)
+        lower, upper = (holders[column, rank].value_at(rank) for rank in (math.floor(at), math.ceil(at)))
+        return lower if lower == upper else lower + (upper - lower) * float(at % 1)
+
+    return [
+        {name: [quantile(_Bin(table, name), probability) for probability in columns[name]] for name in columns}
+        for table, columns in enumerate(wanted)
+    ]
 
 
-def _sketch(values: DataFrame, brackets: Sequence[_Bracket]) -> dict[_Bracket, Row]:
-    """Per bracket: the rows up to its lower end, the rows strictly inside, and even marks over those."""
-    value = F.col("value")
-    inside = F.when((value > F.col("low")) & (value < F.col("high")), value)
-    steps = number_array(step / _SKETCH_STEPS for step in range(_SKETCH_STEPS + 1))
-    sketches = (
-        _with_brackets(values, brackets)
-        .groupBy("bracket")
-        .agg(
-            F.count("*").alias("n_values"),
-            F.count_if(value <= F.col("low")).alias("before"),
-            F.count(inside).alias("inside"),
-            F.percentile_approx(inside, steps, SKETCH_ACCURACY).alias("marks"),
-        )
+def _split(tables: Sequence[DataFrame], bins: Collection[_Bin], n_parts: int) -> dict[_Bin, pd.DataFrame]:
+    """Each bin's occupied parts in ascending order: their ``low``, ``high``, ``rows`` and ``end``."""
+    if not bins:
+        return {}
+    bins = sorted(bins, key=lambda bin_: (bin_.table, bin_.column, bin_.low))
+    index, value = F.col("index"), F.col("value")
+    low, high = number_array(b.low for b in bins)[index], number_array(b.high for b in bins)[index]
+    if bins[0].end is None:
+        part = [F.signum(value), F.rint(F.log2(F.abs(value)) * BINS_PER_DOUBLING)]
+    else:
+        is_small = number_array(b.end - b.first for b in bins)[index] <= n_parts
+        part = [F.when(is_small, value).otherwise(F.rint((value - low) / (high - low) * n_parts))]
+
+    counts = (
+        union_all(_values(tables, bins))
+        .where(value.between(low, high))
+        .groupBy(index, *[key.alias(f"part_{n}") for n, key in enumerate(part)])
+        .agg(F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("rows"))
+        .select(index, "low", "high", "rows")
     )
-    return {brackets[row.bracket]: row for row in sketches.collect()}
-
-
-def _tally(values: DataFrame, brackets: Sequence[_Bracket]) -> dict[_Bracket, tuple[np.ndarray, np.ndarray]]:
-    """Per bracket: its sorted values and their running counts. All values outside fold into two rows."""
-    value = F.col("value")
-    folded = F.when(value < F.col("low"), -math.inf).when(value > F.col("high"), math.inf).otherwise(value)
-    counts = _with_brackets(values, brackets).groupBy("bracket", folded.alias("value")).count()
     return {
-        brackets[index]: (tally["value"].to_numpy(), tally["count"].cumsum().to_numpy())
-        for index, tally in counts.toArrow().to_pandas().sort_values("value").groupby("bracket")
+        bins[number]: parts.drop(columns="index").assign(end=bins[number].first + parts["rows"].cumsum())
+        for number, parts in counts.toArrow().to_pandas().sort_values("low").groupby("index")
     }
+
+
+def _values(tables: Sequence[DataFrame], bins: Sequence[_Bin]) -> Iterator[DataFrame]:
+    """For each table with bins, one scan that gives every ``value`` of a bin's column with the bin's ``index``."""
+    offset = 0
+    for table, own in groupby(bins, key=lambda bin_: bin_.table):
+        columns = [named(bin_.column) for bin_ in own]
+        values = tables[table].select(F.posexplode(F.array(*columns).cast("array<double>")).alias("index", "value"))
+        yield values.withColumn("index", F.col("index") + offset)
+        offset += len(columns)

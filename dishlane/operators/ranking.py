@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dishlane.functions.columns import number_array
 from dishlane.operators.frames import melt, value_counts
-from dishlane.operators.quantiles import SKETCH_ACCURACY, estimated_quantiles
+from dishlane.operators.quantiles import SKETCH_SIZE, estimated_quantiles
 from dishlane.runtime import materialize, shuffle_width
 
 Order = Sequence[Column | str]
@@ -71,7 +71,7 @@ def with_percentile_ranks(df: DataFrame, ranks: Mapping[str, Column]) -> DataFra
     frequent value is always a cut; its rows share one known rank and are never brought together.
     """
     df = df.withColumns({name: value.cast("double") + 0.0 for name, value in ranks.items()})
-    steps = min(shuffle_width(df.sparkSession), SKETCH_ACCURACY)
+    steps = min(shuffle_width(df.sparkSession), SKETCH_SIZE // 4)
     cuts = estimated_quantiles(df, dict.fromkeys(ranks, [step / steps for step in range(steps + 1)]))
     slots = {name: f"_{name}_slot" for name in ranks}
     for name in ranks:

@@ -1,14 +1,15 @@
 """Approximate nearest neighbors between two large tables of vectors.
 
 Candidates picked by hash serve as pivots, and every candidate joins the cell of its nearest pivot. Dense
-regions get more pivots, so cells stay small whatever the distribution. A query is compared only with the
-cells of its few nearest pivots. When there are too many pivots to compare with, they are themselves
-arranged under fewer pivots, so the work per row grows only with the logarithm of the table.
+regions get more pivots, so cells stay small whatever the distribution. A query is compared only with its
+own cell and the few whose borders are closest. When there are too many pivots to compare with, they are
+themselves arranged under fewer pivots, so the work per row grows only with the logarithm of the table.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,11 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from dishlane.operators.frames import union_all
+from dishlane.operators.frames import spread, union_all
 from dishlane.operators.ranking import first_per_group
-from dishlane.runtime import concurrently, materialize, shuffle_width
+from dishlane.runtime import concurrently, materialize
 
 _HASH_RANGE = 1 << 52
+_TILE = ["cell", "seeker_tile", "target_tile"]
 
 
 @dataclass(frozen=True)
@@ -39,27 +41,31 @@ def nearest_vectors(
 ) -> DataFrame:
     """About the ``k`` nearest candidates of each query: ``id``, ``match`` and the true ``distance``.
 
-    Both tables have a unique text ``id`` and a ``vector`` of doubles without nulls.
+    Both tables have a unique text ``id`` and a ``vector`` of doubles without nulls. ``queries`` is
+    scanned twice and should be cheap to read.
     """
-    spark = queries.sparkSession
-    # Of identical candidates only the first k can ever be chosen.
-    candidates = first_per_group(candidates, ["vector"], ["id"], k)
-    queries, candidates = (
-        materialize(side.select("id", "vector", F.lit("").alias("cell"))) for side in (queries, candidates)
-    )
+
+    def at_root(rows: DataFrame) -> DataFrame:
+        return rows.select("id", "vector", F.lit("").alias("cell"), F.lit(0.0).alias("detour"))
 
     def descend(rows: DataFrame, pivots: DataFrame, probes: int) -> DataFrame:
-        routed = _nearest_in_cells(rows, pivots, probes, settings.tile_rows, carried=["id", "vector"])
-        return materialize(routed.select("id", "vector", F.col("match").alias("cell")))
+        routes = _compare_in_cells(rows, pivots, probes, settings.tile_rows, carried=["id", "vector"])
+        best = first_per_group(routes, ["id"], ["detour", "distance", "match"], probes)
+        return materialize(best.select("id", "vector", F.col("match").alias("cell"), "detour"))
 
+    # Of identical candidates only the first k can ever be chosen.
+    queries, candidates = at_root(queries), materialize(at_root(first_per_group(candidates, ["vector"], ["id"], k)))
     for share in _pivot_shares(candidates.count(), settings):
         # A pivot stays one at every finer level, so no cell is left without pivots.
         picked = candidates.where(F.pmod(F.xxhash64("vector"), F.lit(_HASH_RANGE)) < share * _HASH_RANGE)
         pivots = materialize(first_per_group(picked, ["vector"], ["id"]))
         queries, candidates = concurrently(
-            spark, partial(descend, queries, pivots, settings.probes), partial(descend, candidates, pivots, 1)
+            queries.sparkSession,
+            partial(descend, queries, pivots, settings.probes),
+            partial(descend, candidates, pivots, 1),
         )
-    return _nearest_in_cells(queries, candidates, k, settings.tile_rows, carried=["id"])
+    found = _compare_in_cells(queries, candidates, k, settings.tile_rows, carried=["id"])
+    return first_per_group(found.drop("detour"), ["id"], ["distance", "match"], k)
 
 
 def _pivot_shares(n_candidates: int, settings: SearchSettings) -> list[float]:
@@ -71,47 +77,58 @@ def _pivot_shares(n_candidates: int, settings: SearchSettings) -> list[float]:
     return [n_cells ** (level / levels) / n_candidates for level in range(1, levels + 1)]
 
 
-def _nearest_in_cells(seekers: DataFrame, targets: DataFrame, k: int, tile_rows: int, carried: list[str]) -> DataFrame:
-    """Each seeker's ``k`` nearest targets over the cells that it is in, exactly.
-
-    A cell is cut into tiles of about ``tile_rows`` by ``tile_rows``, so no task meets a large group.
-    """
-
-    def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        own, others = (table["vector"].combine_chunks().flatten().to_numpy() for table in (left, right))
-        rows = matches = np.empty(0, dtype=int)
-        distances = np.empty(0)
-        if len(left) and len(right):
-            own, others = own.reshape(len(left), -1), others.reshape(len(right), -1)
-            found = min(k, len(others))
-            closeness = np.einsum("ij,jk->ik", own, np.ascontiguousarray(others.T)) - (others**2).sum(axis=1) / 2
-            matches = np.argpartition(closeness, -found, axis=1)[:, -found:].ravel()
-            rows = np.arange(len(own)).repeat(found)
-            distances = np.linalg.norm(own[rows] - others[matches], axis=1)
-        result = left.select(carried).take(rows).append_column("match", right["id"].take(matches))
-        return result.append_column("distance", pa.array(distances))
-
+def _compare_in_cells(seekers: DataFrame, targets: DataFrame, k: int, tile_rows: int, carried: list[str]) -> DataFrame:
+    """Cut each cell into tiles of about ``tile_rows`` seekers and targets, and search every tile exactly."""
     sides = {"seeker": seekers, "target": targets}
     tiles = materialize(
-        union_all(rows.select("cell", F.lit(1).alias(side)) for side, rows in sides.items())
+        union_all(rows.select("cell", F.lit(side).alias("side")) for side, rows in sides.items())
         .groupBy("cell")
-        .agg(*[F.ceil(F.count(side) / tile_rows).alias(f"{side}_tiles") for side in sides])
+        .agg(*[F.ceil(F.count_if(F.col("side") == side) / tile_rows).alias(f"{side}_tiles") for side in sides])
         .where("seeker_tiles > 0 AND target_tiles > 0")
     )
 
-    def grouped(side: str, other: str) -> GroupedData:
-        """The aliases tell the two sides apart when both come from the same table."""
-        key = ["cell", "seeker_tile", "target_tile"]
-        return (
+    def by_tile(side: str, other: str) -> GroupedData:
+        dealt = (
             sides[side]
             .join(tiles, "cell")
             .withColumn(f"{side}_tile", F.pmod(F.xxhash64("id"), F.col(f"{side}_tiles")))
             .withColumn(f"{other}_tile", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(f"{other}_tiles") - 1)))
-            .select(*[F.col(name).alias(name) for name in (*key, "id", "vector")])
-            .repartition(shuffle_width(seekers.sparkSession), *key)
-            .groupBy(key)
         )
+        # Fresh aliases tell the two sides apart when both come from the same table.
+        columns = [F.col(name).alias(name) for name in (*_TILE, "id", "vector", "detour")]
+        return spread(dealt.select(columns), *_TILE).groupBy(_TILE)
+
+    measures = [F.lit(0.0).alias(name) for name in ("distance", "detour")]
+    schema = seekers.select(*carried, F.col("id").alias("match"), *measures).schema.toNullable()
+    return by_tile("seeker", "target").cogroup(by_tile("target", "seeker")).applyInArrow(_searcher(k, carried), schema)
+
+
+def _searcher(k: int, carried: list[str]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The function that gives each seeker of a tile its ``k`` nearest targets.
+
+    A match adds to the seeker's ``detour`` how much farther it is than the nearest. For a pivot, half of
+    that is a lower bound on the distance to its cell.
+    """
+
+    def matrix(table: pa.Table) -> np.ndarray:
+        return table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+
+    def search(seekers: pa.Table, targets: pa.Table) -> pa.Table:
+        rows = matches = np.empty(0, dtype=int)
+        distances = excess = np.empty(0)
+        if len(seekers) and len(targets):
+            own, others = matrix(seekers), matrix(targets)
+            found = min(k, len(others))
+            # einsum stays on the task's own core, where a matrix product would start threads.
+            closeness = np.einsum("ij,jk->ik", own, np.ascontiguousarray(others.T)) - (others**2).sum(axis=1) / 2
+            matches = np.argpartition(closeness, -found, axis=1)[:, -found:]
+            distances = np.linalg.norm(own[:, None] - others[matches], axis=2)
+            excess = distances - distances.min(axis=1, keepdims=True)
+            rows = np.arange(len(own)).repeat(found)
+        result = {name: seekers[name].take(rows) for name in carried}
+        result["match"] = targets["id"].take(matches.ravel())
+        result["distance"] = distances.ravel()
+        result["detour"] = seekers["detour"].to_numpy()[rows] + excess.ravel()
+        return pa.table(result)
 
-    schema = seekers.select(*carried, F.col("id").alias("match"), F.lit(0.0).alias("distance")).schema.toNullable()
-    found = grouped("seeker", "target").cogroup(grouped("target", "seeker")).applyInArrow(search, schema)
-    return first_per_group(found, ["id"], ["distance", "match"], k)
+    return search

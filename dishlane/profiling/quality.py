@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dishlane.features.cohorts import COHORTS
 from dishlane.functions.columns import named
 from dishlane.functions.numeric import sum_or_zero
-from dishlane.operators.frames import melt, not_null, side_by_side, union_all, value_counts
+from dishlane.operators.frames import melt, side_by_side, union_all, value_counts
 from dishlane.runtime import materialize
 from dishlane.sources.inputs import Inputs
 from dishlane.sources.schemas import ADDRESS
@@ -75,9 +75,13 @@ def _count_key_faults(table: DataFrame, key: list[str]) -> DataFrame:
 
 
 def _count_unmatched(table: DataFrame, columns: list[str], parent_keys: DataFrame, check: str) -> DataFrame:
-    """Both sides shrink to one row per key before they meet, so a hot key costs nothing in the join."""
-    known = not_null(parent_keys.toDF(*columns), *columns).distinct()
-    return value_counts(table, *columns).join(known, columns, "left_anti").agg(sum_or_zero("n").alias(check))
+    """Both sides shrink to one row per key before they meet, so a hot key costs nothing in the join.
+
+    It is an outer join because Spark may push an anti join below the aggregation, back to the raw rows.
+    """
+    known = value_counts(parent_keys.toDF(*columns), *columns, count="matches")
+    unmatched = F.when(F.col("matches").isNull(), F.col("n"))
+    return value_counts(table, *columns).join(known, columns, "left").agg(sum_or_zero(unmatched).alias(check))
 
 
 def category_drift(customers: DataFrame, locations: DataFrame) -> DataFrame:

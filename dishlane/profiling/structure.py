@@ -19,7 +19,7 @@ from pyspark.sql.types import (
 from dishlane.functions.columns import columns_of_type, named
 from dishlane.functions.numeric import percent, sum_or_zero
 from dishlane.operators.frames import melt, small_table, union_all, value_counts
-from dishlane.operators.quantiles import SKETCH_ACCURACY, series_quantiles
+from dishlane.operators.quantiles import exact_quantiles_by_table, quantile_estimates
 
 Tables = Mapping[str, DataFrame]
 
@@ -79,7 +79,9 @@ def missing_values(tables: Tables) -> DataFrame:
 def numeric_summary(tables: Tables) -> DataFrame:
     """Count, mean, sample deviation, range and exact quartiles of every numeric column."""
     cells = _Cells(tables, _as_double, NumericType)
-    quartiles = series_quantiles(cells.values, [list(QUARTILES.values())] * len(cells.names))
+    wanted = [dict.fromkeys(columns_of_type(df, NumericType), list(QUARTILES.values())) for df in tables.values()]
+    by_table = dict(zip(tables, exact_quantiles_by_table(list(tables.values()), wanted)))
+    quartiles = [by_table[table][column] for table, column in cells.names]
     by_quartile = [F.lit([found[i] for found in quartiles]) for i in range(len(QUARTILES))]
     return cells.summarize(
         cells.values,
@@ -95,7 +97,7 @@ def numeric_summary(tables: Tables) -> DataFrame:
 def estimated_quartiles(tables: Tables) -> DataFrame:
     """Exact count and range, and estimated quartiles, of every numeric column in a single scan."""
     cells = _Cells(tables, _as_double, NumericType)
-    estimates = F.percentile_approx("value", list(QUARTILES.values()), SKETCH_ACCURACY)
+    estimates = quantile_estimates(F.col("value"), list(QUARTILES.values()))
     return cells.summarize(
         cells.values,
         F.count("value").alias("n_values"),

@@ -60,10 +60,11 @@ class Delivery:
     @classmethod
     def parse(cls, lines: DataFrame) -> Delivery:
         """Check every file's header against its table's schema, and every line against its header."""
+        text = F.col("line_text")
         lines = lines.withColumns(
             {
                 "target_table": F.substring_index("file_name", "/", 1),
-                "line_text": F.regexp_replace("line_text", r"\r\z", ""),
+                "line_text": F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text),
             }
         )
         file_fault = (
@@ -76,7 +77,8 @@ class Delivery:
         )
         return cls(
             lookup(lines, _headers(lines), "file_name")
-            .withColumn("fields", csv_fields(F.col("line_text")))
+            # As a generator's output, the fields are split once and not again in each filter on them.
+            .withColumn("fields", F.explode_outer(F.array(csv_fields(F.col("line_text")))))
             .withColumns(
                 {
                     "is_record": (F.col("line_number") != 1) & (F.col("line_text") != ""),

@@ -12,7 +12,7 @@ from dishlane.operators.components import PrincipalComponents
 from dishlane.operators.encoding import LabelCodes
 from dishlane.operators.frames import small_table
 from dishlane.operators.histogram import histogram
-from dishlane.operators.quantiles import exact_quantiles, series_quantiles
+from dishlane.operators.quantiles import exact_quantiles, exact_quantiles_by_table
 from dishlane.operators.ranking import top_values, with_percentile_ranks, with_position
 from dishlane.operators.scaling import Standardizer
 from tests.support import assert_rows
@@ -34,19 +34,20 @@ def test_a_quantile_that_falls_on_a_value_is_exactly_that_value(spark):
     assert exact_quantiles(numbers(spark, np.arange(701.0)), {"v": [0.01]}) == {"v": [7.0]}
 
 
-@pytest.mark.parametrize("max_bracket_rows", [20, 50_000])
-def test_quantiles_are_exact_however_often_the_bracket_narrows(spark, max_bracket_rows):
+@pytest.mark.parametrize("bins_per_split", [4, 8_192])
+def test_quantiles_are_exact_however_often_bins_are_split(spark, bins_per_split):
     random = np.random.default_rng(1)
     series = [
         random.standard_cauchy(150_000),
         np.where(random.random(90_000) < 1 / 3, 0.25, random.random(90_000)),
         np.repeat([1.0, 2.0], 30_000),
         np.array([4.0]),
+        5e9 + random.permutation(40_000),
+        np.array([-1e308, -5e-324, -0.0, 0.0, 5e-324, 1e308]),
     ]
-    long = pd.concat(pd.DataFrame({"series": number, "value": values}) for number, values in enumerate(series))
-    table = small_table(spark, long.itertuples(index=False), "series int, value double").repartition(7)
-    found = series_quantiles(table, [PROBABILITIES] * len(series), max_bracket_rows)
-    np.testing.assert_allclose(found, [np.quantile(values, PROBABILITIES) for values in series], rtol=1e-9)
+    tables, wanted = [numbers(spark, values) for values in series], [{"v": PROBABILITIES}] * len(series)
+    found = [quantiles["v"] for quantiles in exact_quantiles_by_table(tables, wanted, bins_per_split)]
+    np.testing.assert_allclose(found, [np.quantile(values, PROBABILITIES) for values in series], rtol=1e-12)
 
 
 @settings(max_examples=8, deadline=None, database=None)
