@@ -55,14 +55,18 @@ class CustomerModel:
     locations: LocationModel
 
     @classmethod
-    def fit(cls, customers: DataFrame, locations: DataFrame, rules: CleaningRules = CleaningRules()) -> CustomerModel:
+    def fit(
+        cls, customers: DataFrame, locations: DataFrame, rules: CleaningRules = CleaningRules(), clustered: bool = True
+    ) -> CustomerModel:
         """Medians, bounds and clusters come from both stacked cohorts; the codes from train only."""
 
         def fit_accounts() -> tuple[CustomerCleaner, LabelCodes]:
             cleaner = CustomerCleaner.fit(customers, rules)
             return cleaner, fit_category_codes(cleaner.transform(one_cohort(customers, TRAIN)))
 
-        accounts, places = concurrently(customers.sparkSession, fit_accounts, lambda: LocationModel.fit(locations))
+        accounts, places = concurrently(
+            customers.sparkSession, fit_accounts, partial(LocationModel.fit, locations, clustered)
+        )
         return cls(*accounts, places)
 
     def transform(self, customers: DataFrame, locations: DataFrame, history: DataFrame | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dishlane.functions.numeric import flag
 from dishlane.operators.frames import small_table
-from dishlane.operators.kmeans import Centers, cluster_statistics, fit_kmeans
+from dishlane.operators.kmeans import Centers, KMeansSettings, cluster_statistics, fit_kmeans
 from dishlane.operators.quantiles import estimated_quantiles, exact_quantiles
 
 COORDINATES = ["latitude", "longitude"]
@@ -23,6 +23,9 @@ LOCATION_TYPES = ("Home", "Work", "Other", UNKNOWN_TYPE)
 
 NO_CLUSTER = -1
 
+# A center has settled once it is within about 500 m of its locations' mean.
+CLUSTERING = KMeansSettings(tolerance=0.005)
+
 
 @dataclass(frozen=True)
 class CoordinateBounds:
@@ -62,9 +65,13 @@ class LocationModel:
     k: int
 
     @classmethod
-    def fit(cls, locations: DataFrame) -> LocationModel:
+    def fit(cls, locations: DataFrame, clustered: bool = True) -> LocationModel:
+        """Fit the bounds and, unless the caller has no use for them, the clusters."""
         bounds = CoordinateBounds.fit(locations)
-        (clusters,) = fit_kmeans(locations.where(bounds.contains()), COORDINATES, lambda n: [cluster_count(n)])
+        if not clustered:
+            return cls(bounds, Centers(COORDINATES, []), 0)
+        kept = locations.where(bounds.contains())
+        (clusters,) = fit_kmeans(kept, COORDINATES, lambda n_kept: [cluster_count(n_kept)], CLUSTERING)
         return cls(bounds, clusters, clusters.k)
 
     def assign(self, locations: DataFrame) -> DataFrame:
@@ -107,7 +114,8 @@ def sweep_cluster_counts(locations: DataFrame) -> DataFrame:
     """Size and cost of every cluster for each allowed k that the distinct kept points can fill."""
     points = locations.where(CoordinateBounds.fit(locations).contains())
     ks = range(MIN_CLUSTERS, MAX_CLUSTERS + 1)
-    models = [model for k, model in zip(ks, fit_kmeans(points, COORDINATES, lambda _: ks)) if model.k == k]
+    fitted = fit_kmeans(points, COORDINATES, lambda _: ks, CLUSTERING)
+    models = [model for k, model in zip(ks, fitted) if model.k == k]
     clusters = cluster_statistics(points, models).collect() if models else []
     n_points = sum(row.n for row in clusters if row.model == 0)
     rows = [

@@ -13,7 +13,7 @@ from dishlane.operators.frames import not_null, union_all
 from dishlane.operators.ranking import first_per_group
 from dishlane.runtime import concurrently, materialize
 from dishlane.sources import schemas
-from dishlane.sources.upserts import UpsertTable, last_write_wins
+from dishlane.sources.upserts import UpsertTable
 
 _VERSION = ["updated_at", "update_id"]
 
@@ -41,7 +41,7 @@ class OrderStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._orders = UpsertTable(spark, f"{folder}/orders", ["order_id"], newest_versions)
-        self._pairs = UpsertTable(spark, f"{folder}/pairs", PAIR, _latest_surviving_pairs)
+        self._pairs = UpsertTable(spark, f"{folder}/pairs", PAIR, deleted_if_null="order_count")
 
     def start(self, orders: DataFrame, with_matrix: bool = False) -> None:
         """Store the original orders and their matrix. What is stored already stays as it is."""
@@ -77,7 +77,3 @@ class OrderStore:
         touched = materialize(not_null(union_all([before.select(PAIR), changes.select(PAIR)]), *PAIR).distinct())
         after = self._orders.read(pending=changes).join(touched, PAIR, "left_semi")
         return touched.join(pair_totals(after), PAIR, "left")
-
-
-def _latest_surviving_pairs(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return not_null(last_write_wins(rows, keys), "order_count")

@@ -89,7 +89,7 @@ def collaborative_recommendations(spark: SparkSession, data_dir: str) -> DataFra
 def approx_lookalike_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each test customer, about the five most similar train customers who have ordered."""
     customers, locations = read_cohorts(spark, data_dir, "customers"), read_cohorts(spark, data_dir, "locations")
-    features = CustomerModel.fit(customers, locations).transform(customers, locations)
+    features = CustomerModel.fit(customers, locations, clustered=False).transform(customers, locations)
     return lookalike.lookalikes(lookalike.customer_vectors(features), _orders(spark, data_dir))
 
 

@@ -13,10 +13,11 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from dishlane.sources import storage
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_STEPS = 8
 
-_SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 _setup_lock = threading.Lock()
 
 
@@ -42,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup_lock:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if not _SINGLE_MACHINE.fullmatch(context.master):
+            if not _is_single_machine(spark):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
             folder = tempfile.mkdtemp(prefix="dishlane-")
         if context.getCheckpointDir() is None:
@@ -63,9 +64,10 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def materialize_columns(df: DataFrame) -> DataFrame:
     """Like :func:`materialize`, as Parquet: dearer to write, but later scans read only what they need."""
-    path = new_folder(df.sparkSession, "staged")
+    spark = df.sparkSession
+    path = f"{storage.new_scratch_folder(spark, shared_folder(spark))}/rows"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -79,5 +81,10 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """How many tasks to spread CPU-heavy work over."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """How many tasks to spread CPU-heavy work over. A cluster may still grow; a single machine will not."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_single_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

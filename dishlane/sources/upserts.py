@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dishlane.operators.frames import union_all
+from dishlane.operators.frames import not_null, small_table, union_all
 from dishlane.operators.ranking import first_per_group
-from dishlane.sources import versions
+from dishlane.sources import storage, versions
 
 WRITE_NUMBER = "_write_number"
 
+# The snapshot is rewritten only once the changes have grown to this share of its size.
+REWRITE_SHARE = 0.25
+
 Resolver = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
@@ -23,19 +28,29 @@ def last_write_wins(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first_per_group(rows, keys, [F.desc(WRITE_NUMBER)])
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """The versions that make up a table: its snapshot, if it has one, and the change sets after it."""
+
+    schema: StructType
+    snapshot: int | None
+    change_sets: list[int]
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A snapshot plus the sets of changed rows written since, each published as a version of ``folder``.
 
     An upsert costs only as much as its changes, and reading merges them into the snapshot. ``resolve``
-    receives all stored rows of the changed keys, tagged with ``WRITE_NUMBER``, and returns those that
-    hold. After ``max_change_sets`` upserts the merged table becomes the next snapshot.
+    gets all stored rows of the changed keys, tagged with ``WRITE_NUMBER``, and returns one row per key.
+    A row with null in the column ``deleted_if_null`` removes its key.
     """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str]
     resolve: Resolver = last_write_wins
+    deleted_if_null: str | None = None
     max_change_sets: int = 24
 
     def exists(self) -> bool:
@@ -49,47 +64,58 @@ class UpsertTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, "snapshot")
+        self._write(rows, kind="snapshot")
 
     def upsert(self, changes: DataFrame) -> None:
         """Apply one whole new row per changed key. Applying the same rows twice does no harm."""
-        change_sets = len(self._live_versions())
-        self._write(changes, "changes")
-        if change_sets >= self.max_change_sets:
+        layout = self._layout()
+        self._write(changes.select(layout.schema.names), kind="changes", on=layout.snapshot, after=layout.change_sets)
+        if len(layout.change_sets) + 1 >= self.max_change_sets:
+            self.compact()
+
+    def compact(self) -> None:
+        """Merge the change sets into one, or into a new snapshot if they have grown large."""
+        layout = self._layout()
+        if not layout.change_sets:
+            return
+        changed_bytes = sum(map(self._size, layout.change_sets))
+        if layout.snapshot is None or changed_bytes >= REWRITE_SHARE * self._size(layout.snapshot):
             self.replace(self.read())
+        else:
+            merged = self.resolve(union_all(self._rows(layout, number) for number in layout.change_sets), self.keys)
+            self._write(merged.select(layout.schema.names), kind="changes", on=layout.snapshot, after=[])
 
     def read(self, pending: DataFrame | None = None) -> DataFrame:
         """The current rows, or what they would be after an upsert of ``pending``."""
-        return self._merge(self._live_versions(), pending)
-
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        with versions.publish(self.spark, self.folder, kind=kind, schema=rows.schema.jsonValue()) as path:
+        layout, keys = self._layout(), list(self.keys)
+        change_sets = [self._rows(layout, number) for number in layout.change_sets]
+        if pending is not None:
+            change_sets.append(pending.withColumn(WRITE_NUMBER, F.lit(sys.maxsize)))
+        rows = self._rows(layout, layout.snapshot)
+        if change_sets:
+            changes = union_all(change_sets)
+            contested = union_all([rows.join(changes.select(keys), keys, "left_semi"), changes])
+            rows = union_all([rows.join(changes.select(keys), keys, "left_anti"), self.resolve(contested, keys)])
+        return (not_null(rows, self.deleted_if_null) if self.deleted_if_null else rows).select(layout.schema.names)
+
+    def _write(self, rows: DataFrame, **facts: Any) -> None:
+        with versions.publish(self.spark, self.folder, **facts, schema=rows.schema.jsonValue()) as path:
             rows.write.parquet(path)
 
-    def _live_versions(self) -> list[versions.Version]:
-        """The latest snapshot and the change sets after it, oldest first."""
-        live = []
-        for version in versions.newest_first(self.spark, self.folder):
-            live.insert(0, version)
-            if version.facts["kind"] != "changes":
-                return live
-        raise FileNotFoundError(f"There is no table in {self.folder}")
-
-    def _rows_of(self, version: versions.Version) -> DataFrame:
-        rows = self.spark.read.schema(StructType.fromJson(version.facts["schema"])).parquet(version.path)
-        return rows.withColumn(WRITE_NUMBER, F.lit(version.number))
-
-    def _merge(self, live: list[versions.Version], pending: DataFrame | None) -> DataFrame:
-        snapshot, *change_sets = map(self._rows_of, live)
-        columns = [name for name in snapshot.columns if name != WRITE_NUMBER]
-        if pending is not None:
-            change_sets.append(pending.withColumn(WRITE_NUMBER, F.lit(live[-1].number + 1)))
-        if not change_sets:
-            return snapshot.select(columns)
-
-        keys, changes = list(self.keys), union_all(change_sets)
-        if live[0].facts["kind"] == "empty":
-            return self.resolve(changes, keys).select(columns)
-        untouched = snapshot.join(changes.select(keys), keys, "left_anti")
-        contested = union_all([snapshot.join(changes.select(keys), keys, "left_semi"), changes])
-        return untouched.select(columns).unionByName(self.resolve(contested, keys).select(columns))
+    def _layout(self) -> _Layout:
+        latest = versions.current(self.spark, self.folder)
+        if latest is None:
+            raise FileNotFoundError(f"There is no table in {self.folder}")
+        facts, schema = latest.facts, StructType.fromJson(latest.facts["schema"])
+        if facts["kind"] == "changes":
+            return _Layout(schema, facts["on"], [*facts["after"], latest.number])
+        return _Layout(schema, latest.number if facts["kind"] == "snapshot" else None, [])
+
+    def _rows(self, layout: _Layout, number: int | None) -> DataFrame:
+        if number is None:
+            return small_table(self.spark, [], layout.schema.toNullable().toDDL())
+        rows = self.spark.read.schema(layout.schema).parquet(versions.version_path(self.folder, number))
+        return rows.withColumn(WRITE_NUMBER, F.lit(number))
+
+    def _size(self, number: int) -> int:
+        return storage.size_in_bytes(self.spark, versions.version_path(self.folder, number))

@@ -33,7 +33,7 @@ class Version:
 @contextmanager
 def publish(spark: SparkSession, folder: str, **facts: Any) -> Iterator[str]:
     """Give the block an unused path under ``folder``, and make it current if the block succeeds."""
-    path = _version_path(folder, max(_numbers(spark, folder), default=0) + 1)
+    path = version_path(folder, max(_numbers(spark, folder), default=0) + 1)
     yield path
     storage.write_json(spark, f"{path}/{MARKER}", facts)
 
@@ -50,17 +50,13 @@ def produce(spark: SparkSession, folder: str, write: Callable[[str], Any], sourc
     return path
 
 
-def newest_first(spark: SparkSession, folder: str) -> Iterator[Version]:
-    """The complete versions of ``folder``. Markers are read only as far as the caller iterates."""
-    for number in sorted(_numbers(spark, folder), reverse=True):
-        path = _version_path(folder, number)
-        if storage.exists(spark, f"{path}/{MARKER}"):
-            yield Version(number, path, storage.read_json(spark, f"{path}/{MARKER}"))
-
-
 def current(spark: SparkSession, folder: str) -> Version | None:
     """The newest complete version, if there is one."""
-    return next(newest_first(spark, folder), None)
+    for number in sorted(_numbers(spark, folder), reverse=True):
+        path = version_path(folder, number)
+        if storage.exists(spark, f"{path}/{MARKER}"):
+            return Version(number, path, storage.read_json(spark, f"{path}/{MARKER}"))
+    return None
 
 
 def current_path(spark: SparkSession, folder: str) -> str:
@@ -69,10 +65,10 @@ def current_path(spark: SparkSession, folder: str) -> str:
     return version.path if version else folder
 
 
+def version_path(folder: str, number: int) -> str:
+    return f"{folder.rstrip('/')}/v{number:06d}"
+
+
 def _numbers(spark: SparkSession, folder: str) -> list[int]:
     matches = map(_VERSION_NAME.fullmatch, storage.child_names(spark, folder))
     return [int(match[1]) for match in matches if match]
-
-
-def _version_path(folder: str, number: int) -> str:
-    return f"{folder.rstrip('/')}/v{number:06d}"

@@ -8,11 +8,13 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import ClassVar, TypeVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from dishlane.operators.frames import nan_to_null
+from dishlane.runtime import shuffle_width
 from dishlane.sources import storage
 from dishlane.sources.upserts import UpsertTable
 
@@ -110,14 +112,29 @@ class StreamJob(ABC):
         return storage.load_fitted(self.spark, path, kind)
 
 
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once.
+
+    Streaming deduplication shuffles every row, which would send all copies of a hot row to one task.
+    Copies are therefore first dropped within each Arrow batch, where they are read.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(without_copies, rows.schema).dropDuplicates()
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open. A query copies them as it starts."""
+    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(shuffle_width(spark))}
     with _start_lock:
-        applied = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+        applied = [name for name in defaults if spark.conf.get(name, None) is None]
         try:
             for name in applied:
-                spark.conf.set(name, _STATE_DEFAULTS[name])
+                spark.conf.set(name, defaults[name])
             yield
         finally:
             for name in applied:

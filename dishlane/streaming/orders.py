@@ -23,7 +23,7 @@ from dishlane.operators.ranking import with_percentile_ranks
 from dishlane.runtime import materialize
 from dishlane.sources import schemas
 from dishlane.sources.upserts import WRITE_NUMBER, UpsertTable
-from dishlane.streaming.base import StreamJob
+from dishlane.streaming.base import StreamJob, first_arrivals
 
 ORDER_KEYS = ("order_id", "customer_id", "vendor_id")
 LATE_AFTER_HOURS = 24
@@ -39,7 +39,7 @@ class OrderIntake(StreamJob):
         rejected = rows.withColumn("reason", reason).where(F.col("reason") != "")
         # State keys are compared as bytes; adding 0.0 makes -0.0 the same key as 0.0.
         one_zero = {name: F.col(name) + 0.0 for name in columns_of_type(rows, DoubleType)}
-        accepted = not_null(rows, *ORDER_KEYS).withColumns(one_zero).select(schemas.ORDER_COLUMNS).dropDuplicates()
+        accepted = first_arrivals(not_null(rows, *ORDER_KEYS).withColumns(one_zero).select(schemas.ORDER_COLUMNS))
         return {"orders": self._append(accepted, "orders"), "quarantine": self._append(rejected, "quarantine")}
 
     def result(self) -> DataFrame:
@@ -171,4 +171,4 @@ class CustomerOrderStatsStream(StreamJob):
 
 def _first_meetings(orders: DataFrame) -> DataFrame:
     """One row the first time that a customer orders from a vendor. Counting these gives exact distinct counts."""
-    return not_null(orders, *PAIR).select(PAIR).dropDuplicates().withColumn("first_meeting", F.lit(True))
+    return first_arrivals(not_null(orders, *PAIR).select(PAIR)).withColumn("first_meeting", F.lit(True))

@@ -5,10 +5,13 @@ import math
 import numpy as np
 
 
-def haversine_km(start, end):
+def distance_km(start, end):
+    """The arctangent form of the great-circle distance, which stays accurate between antipodes."""
     (lat1, lon1), (lat2, lon2) = map(math.radians, start), map(math.radians, end)
-    half = math.sin((lat2 - lat1) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin((lon2 - lon1) / 2) ** 2
-    return 2 * 6371 * math.asin(min(1.0, math.sqrt(half)))
+    east = math.cos(lat2) * math.sin(lon2 - lon1)
+    north = math.cos(lat1) * math.sin(lat2) - math.sin(lat1) * math.cos(lat2) * math.cos(lon2 - lon1)
+    up = math.sin(lat1) * math.sin(lat2) + math.cos(lat1) * math.cos(lat2) * math.cos(lon2 - lon1)
+    return 6371 * math.atan2(math.hypot(east, north), up)
 
 
 def squared_distances(points, others):

@@ -34,7 +34,7 @@ def test_ranges_include_their_upper_bound(spark):
 
 
 def test_strip_space_handles_unicode_and_keeps_the_inside(spark):
-    check(spark, strip_space, {"\t a  b 　\n": "a  b", " ": "", "": "", None: None})
+    check(spark, strip_space, {"\t a  b\u00a0\u3000\n": "a  b", " ": "", "": "", None: None})
 
 
 def test_csv_fields(spark):
@@ -44,7 +44,7 @@ def test_csv_fields(spark):
         '"a,b","say ""hi""",""': ["a,b", 'say "hi"', ""],
         '14" Pizza,x"y"': ['14" Pizza', 'x"y"'],
         '"ab"cd,e': ["abcd", "e"],
-        '"a\rb"," "': ["a\rb", " "],
+        '"a\rb","\u2028"': ["a\rb", "\u2028"],
         f'"{long_quote}",1': ['x"' * 50_000, "1"],
         'a,"cut': None,
         '"ends in an escaped quote""': None,

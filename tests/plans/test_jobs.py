@@ -132,7 +132,8 @@ def test_the_forest_job_takes_plain_files_and_needs_all_four_with_pairs(spark, t
 
 def test_a_second_submission_replaces_the_first(spark, tiny_dir, awkward_dir, tmp_path):
     for paths in (input_paths(tiny_dir), input_paths(awkward_dir)):
-        latest = recommend.run_popularity_submission(spark, paths["train_orders"], paths["test_locations"], str(tmp_path))
+        orders, requests = paths["train_orders"], paths["test_locations"]
+        latest = recommend.run_popularity_submission(spark, orders, requests, str(tmp_path))
         assert versions.current_path(spark, str(tmp_path)) == latest.folder
         assert_submitted(latest)
 

@@ -110,7 +110,7 @@ def test_the_ranker_picks_the_best_of_all_eligible_vendors(spark, awkward_dir):
     def distance(*rows):
         points = [(row.latitude, row.longitude) for row in rows]
         is_real = all(None not in point and abs(point[0]) <= 90 and abs(point[1]) <= 180 for point in points)
-        return brute_force.haversine_km(*points) if is_real else math.inf
+        return brute_force.distance_km(*points) if is_real else math.inf
 
     def offers(request):
         segment = segment_of.get(request.customer_id)

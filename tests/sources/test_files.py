@@ -14,7 +14,7 @@ LOCATION_HEADER = "customer_id,location_number,location_type,latitude,longitude"
 
 def test_raw_csv_is_read_by_header_with_ids_as_text(spark, tmp_path):
     path = tmp_path / "locations.csv"
-    header = "﻿LOCATION_NUMBER,customer_id,latitude,floor,fee,note\r\n"
+    header = "\ufeffLOCATION_NUMBER,customer_id,latitude,floor,fee,note\r\n"
     path.write_text(header + '7.0,0119E80,NA,2,1.5,"a,""b"""\r\nx,0004061,1e1,,2,3\r\n', encoding="utf-8")
     table = load_input(spark, str(path), schemas.LOCATIONS, schemas.ADDRESS)
     assert [kind for _, kind in table.dtypes] == ["int", "string", "double", "bigint", "double", "string"]
@@ -39,7 +39,8 @@ def test_unusable_inputs_are_refused(spark, tmp_path):
 
 def test_written_tables_come_back_exactly(spark, tmp_path):
     texts = ["0004061", "NA", "", None, " padded\t", 'a,"b"', "back\\slash\\", "two\nlines", "#note", "麺類"]
-    table = small_table(spark, [(text, 2**62 + n, n / 3) for n, text in enumerate(texts)], "t string, i bigint, d double")
+    rows = [(text, 2**62 + n, n / 3) for n, text in enumerate(texts)]
+    table = small_table(spark, rows, "t string, i bigint, d double")
     table = table.withColumn('tag_14"_pizza.', F.lit(None).cast("double")).repartition(3)
     write_table_csv(table, str(tmp_path / "table"))
     read_back = read_table_csv(spark, str(tmp_path / "table"))
@@ -51,7 +52,7 @@ def test_lines_of_real_files_are_numbered_across_blocks(spark, awkward_dir, tmp_
     configure({"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "1"})
     lines = read_delivery_lines(spark, write_delivery(awkward_dir, tmp_path / "a delivery"))
     # Spark's line reader drops a byte order mark.
-    without_mark = F.replace("line_text", F.lit("﻿"))
+    without_mark = F.replace("line_text", F.lit("\ufeff"))
     assert_rows(lines, read_table(spark, awkward_dir, "export_lines").withColumn("line_text", without_mark))
 
 

@@ -33,15 +33,19 @@ def keyed(spark, values):
     return small_table(spark, values.items(), "key string, value int")
 
 
-def test_upserts_replace_and_insert_across_compactions(spark, tmp_path):
-    table, expected = UpsertTable(spark, str(tmp_path), ["key"], max_change_sets=2), {}
+@pytest.mark.parametrize(("n_stored", "compacted_into"), [(0, "snapshot"), (20_000, "changes")])
+def test_upserts_insert_replace_and_delete_across_compactions(spark, tmp_path, n_stored, compacted_into):
+    table = UpsertTable(spark, str(tmp_path), ["key"], deleted_if_null="value", max_change_sets=2)
     table.create(keyed(spark, {}).schema)
     assert_rows(table.read(), [])
-    for changes in ({"a": 1, "b": 1}, {"b": 2, "c": 2}, {}, {"a": None}, {"c": 5, "d": 5}):
+    expected = {str(number): number for number in range(n_stored)}
+    if expected:
+        table.replace(keyed(spark, expected))
+    for changes in ({"1": 9, "a": 1}, {"a": 2, "2": None}, {}, {"1": None}, {"1": 5, "b": 5}, {"3": 0}):
         table.upsert(keyed(spark, changes))
         expected |= changes
-        assert_rows(table.read(), list(expected.items()))
-    assert "snapshot" in [version.facts["kind"] for version in versions.newest_first(spark, str(tmp_path))]
+        assert_rows(table.read(), [(key, value) for key, value in expected.items() if value is not None])
+    assert versions.current(spark, str(tmp_path)).facts["kind"] == compacted_into
 
 
 def test_a_failed_upsert_changes_nothing(spark, tmp_path):

@@ -39,7 +39,8 @@ class Arrivals:
 
 @pytest.mark.parametrize(("job", "sql"), UPSERTING_JOBS, ids=query_name)
 def test_a_batch_replayed_after_a_stop_is_not_counted_twice(spark, awkward_dir, tmp_path, monkeypatch, job, sql):
-    arrivals, output, upsert = Arrivals(awkward_dir, "train_orders", tmp_path), str(tmp_path / "out"), UpsertTable.upsert
+    arrivals, output = Arrivals(awkward_dir, "train_orders", tmp_path), str(tmp_path / "out")
+    upsert = UpsertTable.upsert
 
     def stop_after_writing(table, changes):
         upsert(table, changes)
