@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from dishlane.features.orders import says_yes
 from dishlane.functions.numeric import flag, mean_or_zero, sum_or_zero
 from dishlane.operators.frames import not_null
-from dishlane.operators.kmeans import Centers, KMeansSettings, fit_kmeans
+from dishlane.operators.kmeans import Centers, KMeansSettings, cluster_statistics, fit_kmeans
 from dishlane.operators.scaling import Standardizer
 from dishlane.runtime import materialize
 
 BEHAVIORS = ["orders", "value", "vendors", "favorite"]
+CLUSTERING = KMeansSettings(tolerance=0.003)
 
 
 def demographic_summary(clean_customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def order_behavior(orders: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class BehaviorSegments:
-    """K-means on standardized :func:`order_behavior`. Segments are numbered by ascending orders."""
+    """K-means on standardized :func:`order_behavior`. Segments are numbered by ascending mean orders."""
 
     scaler: Standardizer
     segments: Centers
@@ -61,8 +62,11 @@ class BehaviorSegments:
     @classmethod
     def fit(cls, behavior: DataFrame, k: int = 5) -> BehaviorSegments:
         scaler = Standardizer.fit(behavior, BEHAVIORS)
-        (segments,) = fit_kmeans(scaler.transform(behavior), BEHAVIORS, lambda _: [k], KMeansSettings(tolerance=3e-3))
-        return cls(scaler, segments)
+        points = scaler.transform(behavior)
+        (fitted,) = fit_kmeans(points, BEHAVIORS, lambda _: [k], CLUSTERING)
+        members = cluster_statistics(points, [fitted]).collect() if fitted.k else []
+        by_orders = [fitted.centers[row.cluster] for row in sorted(members, key=lambda row: (row.orders, row.cluster))]
+        return cls(scaler, Centers(BEHAVIORS, by_orders))
 
     def assign(self, behavior: DataFrame) -> DataFrame:
         """Each customer's z-scores and ``segment``."""

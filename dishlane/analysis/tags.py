@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from dishlane.features.interactions import PAIR
 from dishlane.features.tags import fit_vocabulary, tag_numbers, tag_tokens
 from dishlane.functions.numeric import sum_or_zero
-from dishlane.operators.frames import lookup, not_null
+from dishlane.operators.frames import not_null
+from dishlane.operators.joins import broadcast_if_small, lookup
 from dishlane.runtime import materialize
 
 
@@ -35,7 +36,8 @@ def performance_by_tag(vendors: DataFrame, orders: DataFrame) -> DataFrame:
         )
     )
     pairs = not_null(orders, *PAIR).select(PAIR).distinct()
-    reach = pairs.join(tags, "vendor_id").groupBy("tag").agg(F.count_distinct("customer_id").alias("unique_customers"))
+    tagged_pairs = pairs.join(broadcast_if_small(tags), "vendor_id")
+    reach = tagged_pairs.groupBy("tag").agg(F.count_distinct("customer_id").alias("unique_customers"))
     return (
         totals.join(reach, "tag", "left")
         .select("tag", "n_vendors", "total_orders", "unique_customers", "total_revenue", "avg_customer_rating")

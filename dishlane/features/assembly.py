@@ -13,7 +13,7 @@ from dishlane.features.cohorts import TEST, TRAIN, one_cohort, tag_cohort
 from dishlane.features.customers import CleaningRules, CustomerCleaner, fit_category_codes, with_category_codes
 from dishlane.features.locations import LocationModel, location_features
 from dishlane.operators.encoding import LabelCodes
-from dishlane.operators.frames import lookup
+from dishlane.operators.joins import lookup
 from dishlane.operators.scaling import Standardizer
 from dishlane.runtime import concurrently, materialize
 from dishlane.sources import feature_store, storage
@@ -80,6 +80,7 @@ class CustomerModel:
         if history is None:
             joined = lookup(accounts, known, _KEY).withColumns(dict.fromkeys(ORDER_FEATURES, F.lit(0)))
         else:
+            # The two tables with unique keys go first, which leaves one join in which a hot id can be split.
             joined = accounts.join(known.join(tag_cohort(history, TRAIN), _KEY, "full"), _KEY, "left")
         typed = joined.select(*_KEY, *[F.col(name).cast(kind) for name, kind in FEATURES.items()])
         return typed.fillna(0, [name for name in FEATURES if name not in _NEVER_FILLED])

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dishlane.functions.numeric import SCORE_DECIMALS
-from dishlane.operators.frames import lookup, not_null, spread, value_counts
+from dishlane.operators.frames import not_null, spread, value_counts
+from dishlane.operators.joins import broadcast_if_small, lookup
 from dishlane.operators.ranking import first_per_group, top_per_group
 from dishlane.runtime import concurrently, materialize
 
@@ -58,11 +59,12 @@ def top_neighbors(
         pairs = _counted_pairs(memberships.withColumns({"tiles": F.lit(1), "signed": F.lit(False)}))
         items = items.withColumn("signature", F.array())
     else:
-        tiled = memberships.join(wide_groups, "group", "left").withColumn(
+        tiled = memberships.join(broadcast_if_small(wide_groups), "group", "left").withColumn(
             "tiles", F.coalesce(F.ceil(F.col("width") / wide_group), F.lit(1))
         )
         pairs, items = _with_signatures(materialize(tiled), items, k, measure, signature_length)
 
+    items = broadcast_if_small(items)
     neighbors = items.select("item", "size", "signature").toDF("neighbor", "neighbor_size", "neighbor_signature")
     overlap = F.coalesce(F.array_size(F.array_intersect("signature", "neighbor_signature")), F.lit(0))
     scored = (

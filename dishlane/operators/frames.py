@@ -1,4 +1,4 @@
-"""Small building blocks for reshaping, combining and looking up tables."""
+"""Small building blocks for reshaping and combining tables."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from dishlane.functions.columns import columns_of_type, named
-from dishlane.runtime import materialize, shuffle_width
+from dishlane.runtime import shuffle_width
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -61,13 +61,3 @@ def value_counts(df: DataFrame, *columns: str, count: str = "n") -> DataFrame:
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over all tasks before a step that multiplies them; Spark sizes tasks by their input alone."""
     return df.repartition(shuffle_width(df.sparkSession), *keys)
-
-
-def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, where one key may be very frequent, to a ``table`` with few rows per key.
-
-    Adaptive execution splits a hot partition only when both sides come straight from a shuffle,
-    which an aggregate on the join key does not. Materializing ``table`` gives the join that shape;
-    Spark still broadcasts the table instead when it is small.
-    """
-    return rows.join(materialize(table), on, how)

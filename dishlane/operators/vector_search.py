@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from dishlane.operators.frames import spread, union_all
+from dishlane.operators.joins import broadcast_if_small
 from dishlane.operators.ranking import first_per_group
 from dishlane.runtime import concurrently, materialize
 
@@ -41,12 +42,12 @@ def nearest_vectors(
 ) -> DataFrame:
     """About the ``k`` nearest candidates of each query: ``id``, ``match`` and the true ``distance``.
 
-    Both tables have a unique text ``id`` and a ``vector`` of doubles without nulls. ``queries`` is
-    scanned twice and should be cheap to read.
+    Both tables have a unique text ``id`` and a ``vector`` of doubles without nulls.
     """
 
     def at_root(rows: DataFrame) -> DataFrame:
-        return rows.select("id", "vector", F.lit("").alias("cell"), F.lit(0.0).alias("detour"))
+        # Stored, the one root cell is an ordinary join key; as a constant Spark would plan a cross join.
+        return materialize(rows.select("id", "vector", F.lit("").alias("cell"), F.lit(0.0).alias("detour")))
 
     def descend(rows: DataFrame, pivots: DataFrame, probes: int) -> DataFrame:
         routes = _compare_in_cells(rows, pivots, probes, settings.tile_rows, carried=["id", "vector"])
@@ -54,7 +55,7 @@ def nearest_vectors(
         return materialize(best.select("id", "vector", F.col("match").alias("cell"), "detour"))
 
     # Of identical candidates only the first k can ever be chosen.
-    queries, candidates = at_root(queries), materialize(at_root(first_per_group(candidates, ["vector"], ["id"], k)))
+    queries, candidates = at_root(queries), at_root(first_per_group(candidates, ["vector"], ["id"], k))
     for share in _pivot_shares(candidates.count(), settings):
         # A pivot stays one at every finer level, so no cell is left without pivots.
         picked = candidates.where(F.pmod(F.xxhash64("vector"), F.lit(_HASH_RANGE)) < share * _HASH_RANGE)
@@ -80,12 +81,13 @@ def _pivot_shares(n_candidates: int, settings: SearchSettings) -> list[float]:
 def _compare_in_cells(seekers: DataFrame, targets: DataFrame, k: int, tile_rows: int, carried: list[str]) -> DataFrame:
     """Cut each cell into tiles of about ``tile_rows`` seekers and targets, and search every tile exactly."""
     sides = {"seeker": seekers, "target": targets}
-    tiles = materialize(
+    sizes = (
         union_all(rows.select("cell", F.lit(side).alias("side")) for side, rows in sides.items())
         .groupBy("cell")
         .agg(*[F.ceil(F.count_if(F.col("side") == side) / tile_rows).alias(f"{side}_tiles") for side in sides])
         .where("seeker_tiles > 0 AND target_tiles > 0")
     )
+    tiles = broadcast_if_small(materialize(sizes))
 
     def by_tile(side: str, other: str) -> GroupedData:
         dealt = (

@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dishlane.features.cohorts import TEST, one_cohort
+from dishlane.features.cohorts import TEST
 from dishlane.plans.preprocess import REQUIRED_COLUMNS
 from dishlane.recommend import forest, popularity
-from dishlane.recommend.personalized import Market, Ranker, customer_segments
+from dishlane.recommend.personalized import Market, Profiles, Ranker, answer_each_row
 from dishlane.runtime import concurrently, materialize
 from dishlane.sources import feature_store, schemas, storage, versions
 from dishlane.sources.inputs import load_input, load_inputs
@@ -89,14 +89,14 @@ def run_personalized_submission(
     """Train the ranking model on the six inputs, and give every test location its own best vendor."""
     required = {**REQUIRED_COLUMNS, "train_orders": [*schemas.ADDRESS, "vendor_id", "ordered_at"]}
     inputs = load_inputs(spark, paths, required, multiline)
-    segments = customer_segments(inputs.train_customers, inputs.test_customers)
-    ranker, market = concurrently(
+    profiles = Profiles.build(inputs)
+    ranker, market, requests = concurrently(
         spark,
-        lambda: Ranker.fit(inputs.vendor_catalog, inputs.train_orders, inputs.train_locations, segments),
-        lambda: Market.describe(inputs.vendor_catalog, inputs.train_orders, segments),
+        lambda: Ranker.fit(profiles, inputs.train_orders, inputs.train_locations),
+        lambda: Market.describe(profiles, inputs.train_orders),
+        lambda: profiles.requests(inputs.test_locations, TEST),
     )
-    best = materialize(ranker.recommend(market, inputs.test_locations, one_cohort(segments, TEST)))
-    rows = with_submission_line(best)
+    rows = with_submission_line(answer_each_row(inputs.test_locations, ranker.recommend(market, requests)))
     with versions.publish(spark, output, source={"inputs": dict(paths)}) as folder:
         storage.save_fitted(spark, f"{folder}/{RANKER_WEIGHTS}", ranker)
         write_submission(rows, folder, single_file)

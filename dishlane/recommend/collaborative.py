@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from dishlane.features.interactions import PAIR
 from dishlane.functions.numeric import SCORE_DECIMALS
 from dishlane.operators.cooccurrence import Measure, conditional_share, cosine, top_neighbors
-from dishlane.operators.frames import union_all, value_counts
+from dishlane.operators.frames import spread, union_all, value_counts
+from dishlane.operators.joins import broadcast_if_small
 from dishlane.operators.ranking import first_per_group, top_per_group, with_position
 from dishlane.runtime import concurrently, materialize
 
@@ -30,7 +31,7 @@ def similar_vendors(orders: DataFrame, k: int = 10, measure: Measure = cosine) -
 
 def recommend_similar(orders: DataFrame, k: int = 5, n_neighbors: int = 10) -> DataFrame:
     """For each customer, the untried vendors with the largest summed similarity to the ones they use."""
-    used = materialize(value_counts(orders, *PAIR).drop("n"))
+    used = order_counts(orders)
     scores = _score_untried(used, materialize(similar_vendors(used, n_neighbors)), F.col("similarity"))
     order = [F.round("score", SCORE_DECIMALS).desc(), "vendor_id"]
     return top_per_group(scores, ["customer_id"], order, k, "vendor_rank").select(_RESULT)
@@ -38,7 +39,7 @@ def recommend_similar(orders: DataFrame, k: int = 5, n_neighbors: int = 10) -> D
 
 def order_counts(orders: DataFrame) -> DataFrame:
     """The number ``n`` of order rows of each customer-vendor pair, cheap to read again."""
-    return materialize(value_counts(orders, *PAIR))
+    return materialize(spread(value_counts(orders, *PAIR), *PAIR))
 
 
 @dataclass(frozen=True)
@@ -98,6 +99,7 @@ class TasteModel:
 
 def _score_untried(used: DataFrame, neighbors: DataFrame, link: Column) -> DataFrame:
     """Sum the ``link`` from each of a customer's vendors to its neighbors, except to vendors already used."""
+    neighbors = broadcast_if_small(neighbors.select("vendor_id", "similar_vendor_id", "similarity"))
     links = used.join(neighbors, "vendor_id").select("customer_id", "similar_vendor_id", link).toDF(*PAIR, "link")
     # The used pairs ride along in the same aggregation, which saves an anti join.
     return (

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dishlane.operators.frames import lookup, not_null
+from dishlane.operators.frames import not_null
+from dishlane.operators.joins import lookup
 from dishlane.operators.spatial import POINT, nearest_sites, site_coverage
 from dishlane.recommend.popularity import leading_vendor, vendor_popularity
 from dishlane.runtime import materialize

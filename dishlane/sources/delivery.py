@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dishlane.functions.text import csv_fields, parse_value
-from dishlane.operators.frames import lookup
+from dishlane.operators.joins import lookup
 from dishlane.runtime import materialize_columns
 from dishlane.sources import schemas, storage
 from dishlane.sources.inputs import is_parquet

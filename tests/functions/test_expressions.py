@@ -66,7 +66,7 @@ def test_csv_fields_agree_with_the_standard_library(spark, lines):
     ("data_type", "cases"),
     [
         (StringType(), {"0119E80": "0119E80", " NA": " NA", "none": "none", "NA": None, "": None, "None": None}),
-        (DoubleType(), {" -1.5e2 ": -150.0, ".5": 0.5, "+3.": 3.0, "NaN": None, "inf": None, "1d": None, "1.2.3": None}),
+        (DoubleType(), {" -1.5e2 ": -150.0, ".5": 0.5, "+3.": 3.0} | dict.fromkeys(["NaN", "inf", "1d", "1.2.3"])),
         (IntegerType(), {"7.0": 7, " +7 ": 7, "1e3": 1000, "7.5": None, "3000000000": None, "1e-30": None}),
         (LongType(), {"9007199254740993.0": 9007199254740993, "9223372036854775808": None, "1e999999999": None}),
     ],

@@ -97,14 +97,15 @@ def test_the_ranker_beats_the_overall_favorite_on_held_out_orders(spark, small_d
 
 def test_the_ranker_picks_the_best_of_all_eligible_vendors(spark, awkward_dir):
     inputs = read_inputs(spark, awkward_dir)
-    segments = personalized.customer_segments(inputs.train_customers, inputs.test_customers)
-    market = personalized.Market.describe(inputs.vendor_catalog, inputs.train_orders, segments)
+    profiles = personalized.Profiles.build(inputs)
+    market = personalized.Market.describe(profiles, inputs.train_orders)
     weights = dict.fromkeys(personalized.FEATURES, 0.3) | {"segment_taste": 4.0, "distance_km": -0.15}
     requests = inputs.test_locations
-    result = personalized.Ranker(weights).recommend(market, requests, one_cohort(segments, "test"))
+    best = personalized.Ranker(weights).recommend(market, profiles.requests(requests, "test"))
+    result = personalized.answer_each_row(requests, best)
 
-    segment_of = dict(one_cohort(segments, "test").collect())
-    own_orders = {(row.customer_id, row.vendor_id): row.log_own_orders for row in market.favorites.collect()}
+    segment_of = dict(one_cohort(profiles.segments, "test").collect())
+    loyalty = {row[:-1]: row[-1] for table in market.favorites for row in table.collect()}
     vendors = market.vendors.collect()
 
     def distance(*rows):
@@ -115,11 +116,12 @@ def test_the_ranker_picks_the_best_of_all_eligible_vendors(spark, awkward_dir):
     def offers(request):
         segment = segment_of.get(request.customer_id)
         for vendor in vendors:
-            km, own = distance(request, vendor), own_orders.get((request.customer_id, vendor.vendor_id), 0.0)
-            if own or vendor.is_overall_favorite or (vendor.is_open == 1 and km <= personalized.MAX_KM):
+            km = distance(request, vendor)
+            own = [loyalty.get((*owner, vendor.vendor_id), 0.0) for owner in (request[:1], request[:2])]
+            if any(own) or vendor.is_overall_favorite or (vendor.is_open == 1 and km <= personalized.MAX_KM):
                 taste = 0.0 if segment is None else vendor.tastes[segment]
-                pair = {"segment_taste": taste, "distance_km": min(km, personalized.MAX_KM), "log_own_orders": own}
-                features = vendor.asDict() | pair
+                pair = {"segment_taste": taste, "distance_km": min(km, personalized.MAX_KM)}
+                features = vendor.asDict() | pair | dict(zip(personalized.LOYALTY_FEATURES, own))
                 yield vendor.vendor_id, sum(weight * features[name] for name, weight in weights.items())
 
     expected = [(*row[:2], *max(offers(row), key=lambda offer: (offer[1], -offer[0]))) for row in requests.collect()]
