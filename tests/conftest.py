@@ -16,6 +16,10 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # On tables this small, planning and compiling take most of the time.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone far from UTC shows up any result that depends on the session's zone.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
