@@ -65,12 +65,12 @@ def _load(spark: SparkSession, args: Arguments) -> str:
 
 def _explore(spark: SparkSession, args: Arguments) -> str:
     """Profile the six inputs into a folder of reports."""
-    return explore.run_explore(spark, _paths(args), args.output, _rules(args), args.multiline)
+    return explore.run_explore(spark, _paths(spark, args), args.output, _rules(args), args.multiline)
 
 
 def _preprocess(spark: SparkSession, args: Arguments) -> str:
     """Build the four feature tables from the six inputs."""
-    return preprocess.run_preprocess(spark, _paths(args), args.output, _rules(args), args.multiline)
+    return preprocess.run_preprocess(spark, _paths(spark, args), args.output, _rules(args), args.multiline)
 
 
 def _recommend(spark: SparkSession, args: Arguments) -> str:
@@ -85,7 +85,7 @@ def _popular(spark: SparkSession, args: Arguments) -> str:
 
 def _personalize(spark: SparkSession, args: Arguments) -> str:
     """Train the ranking model and submit each test location's own best vendor."""
-    paths = _paths(args)
+    paths = _paths(spark, args)
     return recommend.run_personalized_submission(spark, paths, args.output, args.single_file, args.multiline).folder
 
 
@@ -125,8 +125,8 @@ def _query(spark: SparkSession, args: Arguments) -> str:
     return path
 
 
-def _paths(args: Arguments) -> dict[str, str]:
-    in_folder = input_paths(args.data_dir, args.format) if args.data_dir else {}
+def _paths(spark: SparkSession, args: Arguments) -> dict[str, str]:
+    in_folder = input_paths(versions.current_path(spark, args.data_dir), args.format) if args.data_dir else {}
     return in_folder | {name: path for name in schemas.INPUT_FILES if (path := getattr(args, name))}
 
 
@@ -136,7 +136,7 @@ def _rules(args: Arguments) -> CleaningRules:
 
 def _parser() -> argparse.ArgumentParser:
     inputs, rules, submission, delivery = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    inputs.add_argument("--data-dir", help="folder that holds the six inputs as <name>.<format>")
+    inputs.add_argument("--data-dir", help="folder with the six inputs as <name>.<format>, or the output of load")
     inputs.add_argument("--format", choices=["csv", "parquet"], default="csv", help="of the files in --data-dir")
     inputs.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted CSV fields")
     for name in schemas.INPUT_FILES:

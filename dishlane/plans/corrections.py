@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dishlane.features.interactions import PAIR, pair_totals, with_interaction_score
 from dishlane.operators.frames import not_null, union_all
+from dishlane.operators.joins import broadcast_if_small
 from dishlane.operators.ranking import first_per_group
 from dishlane.runtime import concurrently, materialize
 from dishlane.sources import schemas
@@ -73,7 +74,9 @@ class OrderStore:
 
     def _recount(self, changes: DataFrame) -> DataFrame:
         """New totals for the pairs that the changed orders leave or join; all null for a pair left empty."""
-        before = self._orders.read().join(changes.select("order_id"), "order_id", "left_semi")
-        touched = materialize(not_null(union_all([before.select(PAIR), changes.select(PAIR)]), *PAIR).distinct())
-        after = self._orders.read(pending=changes).join(touched, PAIR, "left_semi")
-        return touched.join(pair_totals(after), PAIR, "left")
+        stored, changed_ids = self._orders.read(), broadcast_if_small(changes.select("order_id"))
+        old_and_new = materialize(union_all([stored.join(changed_ids, "order_id", "left_semi"), changes]))
+        touched = materialize(not_null(old_and_new, *PAIR).select(PAIR).distinct())
+        of_touched_pairs = stored.join(broadcast_if_small(touched), PAIR, "left_semi")
+        current = union_all([of_touched_pairs.join(changed_ids, "order_id", "left_anti"), newest_versions(old_and_new)])
+        return touched.join(pair_totals(current), PAIR, "left")

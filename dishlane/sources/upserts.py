@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -82,18 +81,15 @@ class UpsertTable:
         if layout.snapshot is None or changed_bytes >= REWRITE_SHARE * self._size(layout.snapshot):
             self.replace(self.read())
         else:
-            merged = self.resolve(union_all(self._rows(layout, number) for number in layout.change_sets), self.keys)
+            merged = self.resolve(self._changes(layout), self.keys)
             self._write(merged.select(layout.schema.names), kind="changes", on=layout.snapshot, after=[])
 
-    def read(self, pending: DataFrame | None = None) -> DataFrame:
-        """The current rows, or what they would be after an upsert of ``pending``."""
+    def read(self) -> DataFrame:
+        """The current rows. Those of unchanged keys pass straight through."""
         layout, keys = self._layout(), list(self.keys)
-        change_sets = [self._rows(layout, number) for number in layout.change_sets]
-        if pending is not None:
-            change_sets.append(pending.withColumn(WRITE_NUMBER, F.lit(sys.maxsize)))
         rows = self._rows(layout, layout.snapshot)
-        if change_sets:
-            changes = union_all(change_sets)
+        if layout.change_sets:
+            changes = self._changes(layout)
             contested = union_all([rows.join(changes.select(keys), keys, "left_semi"), changes])
             rows = union_all([rows.join(changes.select(keys), keys, "left_anti"), self.resolve(contested, keys)])
         return (not_null(rows, self.deleted_if_null) if self.deleted_if_null else rows).select(layout.schema.names)
@@ -117,5 +113,8 @@ class UpsertTable:
         rows = self.spark.read.schema(layout.schema).parquet(versions.version_path(self.folder, number))
         return rows.withColumn(WRITE_NUMBER, F.lit(number))
 
+    def _changes(self, layout: _Layout) -> DataFrame:
+        return union_all(self._rows(layout, number) for number in layout.change_sets)
+
     def _size(self, number: int) -> int:
         return storage.size_in_bytes(self.spark, versions.version_path(self.folder, number))

@@ -1,7 +1,7 @@
 import pytest
 
 from dishlane.analysis import expected_sql, queries
-from tests.support import assert_matches_sql, query_name
+from tests.support import assert_query_matches_sql, query_name
 
 CASES = [
     (queries.customer_segment_summary, expected_sql.CUSTOMER_SEGMENT_SUMMARY),
@@ -11,5 +11,5 @@ CASES = [
 
 
 @pytest.mark.parametrize(("query", "sql"), CASES, ids=query_name)
-def test_query_matches_its_sql(spark, any_dir, query, sql):
-    assert_matches_sql(query(spark, any_dir), any_dir, sql)
+def test_query_matches_its_sql(spark, all_dirs, query, sql):
+    assert_query_matches_sql(spark, query, sql, all_dirs)

@@ -63,6 +63,11 @@ def any_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def all_dirs(small_dir, awkward_dir, empty_dir):
+    return [small_dir, awkward_dir, empty_dir]
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -3,6 +3,7 @@
 import csv
 import math
 from datetime import datetime, timezone
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from dishlane.runtime import concurrently
 from dishlane.sources import schemas
 from dishlane.sources.inputs import input_paths
 
@@ -102,6 +104,18 @@ def assert_matches_sql(result, data_dir, sql):
     assert_rows(actual, expected)
 
 
+def assert_query_matches_sql(spark, query, sql, data_dirs):
+    """Check a query on several data folders, side by side to save time."""
+
+    def check(data_dir):
+        try:
+            assert_matches_sql(query(spark, data_dir), data_dir, sql)
+        except AssertionError as error:
+            raise AssertionError(f"On {data_dir}: {error}") from error
+
+    concurrently(spark, *[partial(check, data_dir) for data_dir in data_dirs])
+
+
 def query_name(parameter):
     return getattr(parameter, "__name__", "")
 
