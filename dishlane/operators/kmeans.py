@@ -1,6 +1,6 @@
 """Best-of-several-starts k-means that needs only a few scans of the data.
 
-Fitting each start on the whole table would multiply the scans by the number of starts and iterations.
+Spark ML can neither restart nor begin from given centers, so ten starts would cost hundreds of scans.
 Instead Spark reduces all points to a weighted grid of bounded size, the starts compete on that summary,
 and the winner is iterated on the whole table until its centers stop moving. Several values of k share
 every scan. The result depends on the seed but not on how the table is partitioned.
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from dishlane.functions.columns import number_array
 
 SUMMARY_CELLS = 8_192
-_FINEST_GRID_BITS = 16
+_FINEST_GRID_BITS = 20
+_SEED_TRIALS = 4
 
 
 @dataclass(frozen=True)
@@ -42,13 +43,13 @@ class Centers:
     def k(self) -> int:
         return len(self.centers)
 
-    def assign(self, df: DataFrame, cluster: str, cost: str = "_cost") -> DataFrame:
+    def assign(self, df: DataFrame, cluster: str, cost: str | None = None) -> DataFrame:
         """Add the number of the nearest center, the lower on a tie. A missing feature counts as 0.
 
         The squared distance to that center is added too if ``cost`` names a column for it.
         """
         literals = [[f"{value!r}D" for value in center] for center in self.centers]
-        return _with_nearest(df, self.features, literals, cluster, cost).drop("_cost")
+        return _with_nearest(df, self.features, literals, cluster, cost or "_cost").drop("_cost")
 
     def coordinate(self, cluster: Column, feature: str) -> Column:
         """One coordinate of a cluster's center; null for a number that is no cluster."""
@@ -64,7 +65,7 @@ def fit_kmeans(
     choose_ks: Callable[[int], Iterable[int]],
     settings: KMeansSettings = KMeansSettings(),
 ) -> list[Centers]:
-    """Fit one model for each k that ``choose_ks`` returns for the number of points.
+    """Fit one model for each k that ``choose_ks`` returns for the number of points, on up to four features.
 
     Centers are sorted by their coordinates. No cluster is empty, so a model has fewer than k centers
     when there are fewer distinct points. ``points`` is scanned repeatedly and should be cheap to read.
@@ -77,8 +78,8 @@ def fit_kmeans(
     if n_points == 0:
         return [Centers(features, []) for _ in ks]
 
-    cells, weights = _grid_summary(points, extent or 1.0)
-    starts = {k: _best_start(cells, weights, k, settings) for k in ks}
+    summary = _grid_summary(points, extent or 1.0)
+    starts = {k: summary.best_start(k, settings) for k in ks}
     fitted = _iterate_on_all_points(points, starts, settings)
     return [Centers(features, sorted(fitted[k].tolist())) for k in ks]
 
@@ -118,7 +119,43 @@ def _with_nearest(
     )
 
 
-def _grid_summary(points: DataFrame, extent: float) -> tuple[np.ndarray, np.ndarray]:
+@dataclass(frozen=True)
+class _Summary:
+    """A few thousand weighted cells that stand in for all points while the starting centers are chosen."""
+
+    cells: np.ndarray
+    weights: np.ndarray
+
+    def best_start(self, k: int, settings: KMeansSettings) -> np.ndarray:
+        random = np.random.default_rng([settings.seed, k])
+        starts = [self._settle(self._seed(k, random), settings.max_iterations) for _ in range(settings.starts)]
+        return min(starts, key=lambda centers: self._costs(centers).min(axis=0).sum())
+
+    def _costs(self, centers: np.ndarray) -> np.ndarray:
+        """The weighted squared distance of each center (rows) to each cell (columns)."""
+        return self.weights * sum((axis - center[:, None]) ** 2 for axis, center in zip(self.cells.T, centers.T))
+
+    def _seed(self, k: int, random: np.random.Generator) -> np.ndarray:
+        """Greedy k-means++: draw a few costly cells, and add the one that saves the most."""
+        centers = random.choice(self.cells, 1, p=self.weights / self.weights.sum())
+        while len(centers) < k and (costs := self._costs(centers).min(axis=0)).any():
+            trials = random.choice(self.cells, _SEED_TRIALS, p=costs / costs.sum())
+            remaining = np.minimum(self._costs(trials), costs).sum(axis=1)
+            centers = np.vstack([centers, trials[remaining.argmin()]])
+        return centers
+
+    def _settle(self, centers: np.ndarray, max_iterations: int) -> np.ndarray:
+        for _ in range(max_iterations):
+            nearest, previous = self._costs(centers).argmin(axis=0), centers
+            mass = np.bincount(nearest, self.weights)
+            sums = np.column_stack([np.bincount(nearest, self.weights * axis) for axis in self.cells.T])
+            centers = sums[mass > 0] / mass[mass > 0, None]
+            if np.array_equal(centers, previous):
+                break
+        return centers
+
+
+def _grid_summary(points: DataFrame, extent: float) -> _Summary:
     """Mean and weight of the cells of the finest grid with at most about ``SUMMARY_CELLS`` occupied."""
 
     def cell(width: Column) -> Column:
@@ -141,33 +178,7 @@ def _grid_summary(points: DataFrame, extent: float) -> tuple[np.ndarray, np.ndar
         .sort_by("_cell")
         .to_pandas()
     )
-    return summary[points.columns].to_numpy(), summary["_weight"].to_numpy(float)
-
-
-def _best_start(cells: np.ndarray, weights: np.ndarray, k: int, settings: KMeansSettings) -> np.ndarray:
-    """The cheapest of several weighted k-means solutions of the summary, each seeded by greedy k-means++."""
-    random = np.random.default_rng([settings.seed, k])
-    axes = np.ascontiguousarray(cells.T)
-
-    def distances(centers: np.ndarray) -> np.ndarray:
-        return sum((axis - center[:, None]) ** 2 for axis, center in zip(axes, centers.T))
-
-    def solve() -> np.ndarray:
-        centers = cells[random.choice(len(cells), 1, p=weights / weights.sum())]
-        while len(centers) < k and (costs := distances(centers).min(axis=0) * weights).any():
-            trials = cells[random.choice(len(cells), 4, p=costs / costs.sum())]
-            remaining = np.minimum(distances(trials) * weights, costs).sum(axis=1)
-            centers = np.vstack([centers, trials[remaining.argmin()]])
-        for _ in range(settings.max_iterations):
-            members = (distances(centers).argmin(axis=0) == np.arange(len(centers))[:, None]) * weights
-            members = members[members.any(axis=1)]
-            centers, previous = np.einsum("cp,ap->ca", members, axes) / members.sum(axis=1)[:, None], centers
-            if np.array_equal(centers, previous):
-                break
-        return centers
-
-    solutions = [solve() for _ in range(settings.starts)]
-    return min(solutions, key=lambda centers: (distances(centers).min(axis=0) * weights).sum())
+    return _Summary(summary[points.columns].to_numpy(), summary["_weight"].to_numpy(float))
 
 
 def _iterate_on_all_points(

@@ -70,40 +70,40 @@ def report_builders(inputs: Inputs, rules: CleaningRules = CleaningRules()) -> B
     """How to compute each report, leaving out those whose optional columns are absent."""
     tables = inputs.by_name()
     customers, orders, vendors = inputs.train_customers, inputs.train_orders, inputs.vendor_catalog
-    cohorts = (inputs.train_customers, inputs.test_customers)
     locations = stack_cohorts(inputs.train_locations, inputs.test_locations)
     per_customer = reports.orders_per_customer(orders)
 
-    def given(table: DataFrame, any_of: tuple[str, ...], report: Callable) -> Callable | None:
-        return partial(report, table) if set(any_of) & set(table.columns) else None
-
-    def overlap() -> DataFrame:
-        return reports.cohort_overlap(stack_cohorts(*[cohort.select("customer_id") for cohort in cohorts]))
-
     builders = {
-        "table_structure": partial(structure.table_structure, tables),
-        "numeric_column_summary": partial(structure.numeric_summary, tables),
-        "text_column_summary": partial(structure.text_summary, tables),
-        "missing_values": partial(structure.missing_values, tables),
-        "order_overview": partial(reports.order_overview, orders, per_customer),
-        "order_value_histogram": given(orders, ("grand_total",), reports.order_value_histogram),
-        "orders_per_customer_histogram": partial(reports.orders_per_customer_histogram, per_customer),
-        "order_flag_shares": given(orders, reports.ORDER_FLAGS, reports.order_flag_shares),
-        "top_vendors": partial(reports.top_vendors, orders),
-        "locations_per_customer_stats": partial(reports.locations_per_customer_statistics, locations),
-        "locations_per_customer_distribution": partial(
-            reports.locations_per_customer_distribution, inputs.train_locations
+        "table_structure": lambda: structure.table_structure(tables),
+        "numeric_column_summary": lambda: structure.numeric_summary(tables),
+        "text_column_summary": lambda: structure.text_summary(tables),
+        "missing_values": lambda: structure.missing_values(tables),
+        "order_overview": lambda: reports.order_overview(orders, per_customer),
+        "orders_per_customer_histogram": lambda: reports.orders_per_customer_histogram(per_customer),
+        "top_vendors": lambda: reports.top_vendors(orders),
+        "locations_per_customer_stats": lambda: reports.locations_per_customer_statistics(locations),
+        "locations_per_customer_distribution": lambda: reports.locations_per_customer_distribution(
+            inputs.train_locations
         ),
-        "location_type_counts": given(locations, ("location_type",), reports.location_type_counts),
-        "gender_distribution": given(customers, ("gender",), reports.gender_distribution),
-        "customer_age_stats": given(customers, ("dob",), partial(reports.age_statistics, rules=rules)),
-        "account_flag_counts": given(customers, reports.ACCOUNT_FLAGS, reports.account_flag_counts),
-        "top_languages": given(customers, ("language",), reports.top_languages),
-        "cohort_overlap": overlap if all("customer_id" in cohort.columns for cohort in cohorts) else None,
-        "vendor_bounding_box": partial(reports.vendor_bounding_box, vendors),
-        "top_tag_strings": given(vendors, ("vendor_tag_name",), reports.top_tag_strings),
+        "vendor_bounding_box": lambda: reports.vendor_bounding_box(vendors),
+    }
+    # Each of these needs at least one of the listed columns in its table.
+    optional = {
+        "order_value_histogram": (reports.order_value_histogram, orders, ["grand_total"]),
+        "order_flag_shares": (reports.order_flag_shares, orders, reports.ORDER_FLAGS),
+        "location_type_counts": (reports.location_type_counts, locations, ["location_type"]),
+        "gender_distribution": (reports.gender_distribution, customers, ["gender"]),
+        "customer_age_stats": (partial(reports.age_statistics, rules=rules), customers, ["dob"]),
+        "account_flag_counts": (reports.account_flag_counts, customers, reports.ACCOUNT_FLAGS),
+        "top_languages": (reports.top_languages, customers, ["language"]),
+        "top_tag_strings": (reports.top_tag_strings, vendors, ["vendor_tag_name"]),
     }
-    return {name: build for name, build in builders.items() if build}
+    for name, (report, table, columns) in optional.items():
+        if set(columns) & set(table.columns):
+            builders[name] = partial(report, table)
+    if "customer_id" in customers.columns and "customer_id" in inputs.test_customers.columns:
+        builders["cohort_overlap"] = lambda: reports.cohort_overlap(stack_cohorts(customers, inputs.test_customers))
+    return builders
 
 
 def _digest_builders(report: Callable[[str], DataFrame], written: Collection[str]) -> Builders:
