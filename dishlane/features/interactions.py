@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishlane.features.orders import says_yes
-from dishlane.functions.numeric import SCORE_DECIMALS, mean_or_zero, sum_or_zero
+from dishlane.functions.numeric import comparable, mean_or_zero, sum_or_zero
 from dishlane.operators.frames import not_null
 from dishlane.operators.ranking import with_percentile_ranks
 from dishlane.runtime import materialize
@@ -65,7 +65,7 @@ def vendor_ranks(interactions: DataFrame) -> DataFrame:
         F.avg("interaction_score").alias("interaction_score"),
         F.sum("total_spent").alias("total_spent"),
     )
-    ranks = {"popularity_rank": F.col("order_count"), "quality_score": F.round("interaction_score", SCORE_DECIMALS)}
+    ranks = {"popularity_rank": F.col("order_count"), "quality_score": comparable("interaction_score")}
     return with_percentile_ranks(materialize(totals), ranks)
 
 

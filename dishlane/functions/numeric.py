@@ -12,6 +12,11 @@ MONEY_DECIMALS = 6
 SCORE_DECIMALS = 9
 
 
+def comparable(value: Column | str, decimals: int = SCORE_DECIMALS) -> Column:
+    """A sort key that ties values which agree to ``decimals``. It is far cheaper than ``round``."""
+    return F.rint(F.try_multiply(value, F.lit(10.0**decimals)))
+
+
 def clamp(value: Column, low: float, high: float) -> Column:
     """Hold a value to a range. Null stays null, which ``least`` and ``greatest`` would not do."""
     return F.when(value < low, float(low)).when(value > high, float(high)).otherwise(value)

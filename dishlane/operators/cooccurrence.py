@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishlane.functions.numeric import SCORE_DECIMALS
+from dishlane.functions.numeric import comparable
 from dishlane.operators.frames import not_null, spread, value_counts
 from dishlane.operators.joins import broadcast_if_small, lookup
 from dishlane.operators.ranking import first_per_group, top_per_group
@@ -64,7 +64,13 @@ def top_neighbors(
         )
         pairs, items = _with_signatures(materialize(tiled), items, k, measure, signature_length)
 
-    items = broadcast_if_small(items)
+    order = [comparable("similarity").desc(), "neighbor"]
+    ranked = top_per_group(_scored(pairs, broadcast_if_small(items), measure), ["item"], order, k, "rank")
+    return ranked.select("item", "rank", "neighbor", "n_shared", "similarity")
+
+
+def _scored(pairs: DataFrame, items: DataFrame, measure: Measure) -> DataFrame:
+    """Total what each pair shares, counted or by signature, and give its similarity as seen from either end."""
     neighbors = items.select("item", "size", "signature").toDF("neighbor", "neighbor_size", "neighbor_signature")
     overlap = F.coalesce(F.array_size(F.array_intersect("signature", "neighbor_signature")), F.lit(0))
     scored = (
@@ -82,9 +88,7 @@ def top_neighbors(
     both_ways = F.array(
         seen_from("item", "size", "neighbor", "neighbor_size"), seen_from("neighbor", "neighbor_size", "item", "size")
     )
-    order = [F.round("similarity", SCORE_DECIMALS).desc(), "neighbor"]
-    ranked = top_per_group(scored.select(F.inline(both_ways)), ["item"], order, k, "rank")
-    return ranked.select("item", "rank", "neighbor", "n_shared", "similarity")
+    return scored.select(F.inline(both_ways))
 
 
 def _with_signatures(
@@ -123,7 +127,7 @@ def _best_by_signature(items: DataFrame, k: int, measure: Measure) -> DataFrame:
     item_class = ["group", "prefix"]
 
     def best_first(shared: Column) -> list[Column | str]:
-        return [F.round(measure(shared, F.lit(1), F.col("size")), 12).desc(), "neighbor"]
+        return [comparable(measure(shared, F.lit(1), F.col("size")), 12).desc(), "neighbor"]
 
     delegates = first_per_group(members.withColumnRenamed("item", "neighbor"), item_class, best_first(F.lit(1)), k + 1)
     offers = _join_in_tiles(

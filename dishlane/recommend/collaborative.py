@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishlane.features.interactions import PAIR
-from dishlane.functions.numeric import SCORE_DECIMALS
+from dishlane.functions.numeric import comparable
 from dishlane.operators.cooccurrence import Measure, conditional_share, cosine, top_neighbors
 from dishlane.operators.frames import spread, union_all, value_counts
 from dishlane.operators.joins import broadcast_if_small
@@ -33,7 +33,7 @@ def recommend_similar(orders: DataFrame, k: int = 5, n_neighbors: int = 10) -> D
     """For each customer, the untried vendors with the largest summed similarity to the ones they use."""
     used = order_counts(orders)
     scores = _score_untried(used, materialize(similar_vendors(used, n_neighbors)), F.col("similarity"))
-    order = [F.round("score", SCORE_DECIMALS).desc(), "vendor_id"]
+    order = [comparable("score").desc(), "vendor_id"]
     return top_per_group(scores, ["customer_id"], order, k, "vendor_rank").select(_RESULT)
 
 
