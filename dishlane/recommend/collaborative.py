@@ -15,10 +15,12 @@ from dishlane.features.interactions import PAIR
 from dishlane.functions.numeric import comparable
 from dishlane.operators.cooccurrence import Measure, conditional_share, cosine, top_neighbors
 from dishlane.operators.frames import spread, union_all, value_counts
-from dishlane.operators.joins import broadcast_if_small
-from dishlane.operators.ranking import first_per_group, top_per_group, with_position
+from dishlane.operators.joins import broadcast_if_small, lookup
+from dishlane.operators.ranking import Order, top_per_group, with_position
 from dishlane.runtime import concurrently, materialize
 
+MAX_VENDORS_IN_ONE_TASK = 1_000
+
 _RESULT = ["customer_id", "vendor_rank", "vendor_id", "score"]
 
 
@@ -31,15 +33,13 @@ def similar_vendors(orders: DataFrame, k: int = 10, measure: Measure = cosine) -
 
 def recommend_similar(orders: DataFrame, k: int = 5, n_neighbors: int = 10) -> DataFrame:
     """For each customer, the untried vendors with the largest summed similarity to the ones they use."""
-    used = order_counts(orders)
-    scores = _score_untried(used, materialize(similar_vendors(used, n_neighbors)), F.col("similarity"))
-    order = [comparable("score").desc(), "vendor_id"]
-    return top_per_group(scores, ["customer_id"], order, k, "vendor_rank").select(_RESULT)
+    counts, order = order_counts(orders), [comparable("score").desc(), "vendor_id"]
+    return _best_untried(counts, similar_vendors(counts, n_neighbors), F.col("similarity"), order, k)
 
 
 def order_counts(orders: DataFrame) -> DataFrame:
     """The number ``n`` of order rows of each customer-vendor pair, cheap to read again."""
-    return materialize(spread(value_counts(orders, *PAIR), *PAIR))
+    return materialize(value_counts(orders, *PAIR))
 
 
 @dataclass(frozen=True)
@@ -75,37 +75,56 @@ class TasteModel:
         customer's orders there. A vendor without a link scores minus its position by popularity.
         """
         order = [F.desc("score"), "vendor_id"]
-        scores = _score_untried(counts, self.neighbors, F.log1p("n") * F.col("similarity"))
-        linked = materialize(first_per_group(scores, ["customer_id"], order, k))
-        candidates = linked.unionByName(self._popular_unlinked(counts, linked, k))
-        return top_per_group(candidates, ["customer_id"], order, k, "vendor_rank").select(_RESULT)
-
-    def _popular_unlinked(self, counts: DataFrame, linked: DataFrame, k: int) -> DataFrame:
-        """For customers with under ``k`` linked vendors, enough of the most popular others to fill up."""
-        taken = union_all([counts.select(PAIR), linked])
-        short = (
-            taken.groupBy("customer_id")
-            .agg(F.count("score").alias("n_linked"), F.count_if(F.col("score").isNull()).alias("n_tried"))
-            .where(F.col("n_linked") < k)
-        )
+        link = F.log1p("n") * F.col("similarity")
+        linked = materialize(_best_untried(counts, self.neighbors, link, order, k))
+
+        last_places = linked.where(F.col("vendor_rank") == k).select("customer_id", "vendor_rank")
+        tried = value_counts(counts, "customer_id", count="n_tried").join(last_places, "customer_id", "left")
+        short = materialize(tried.where(F.col("vendor_rank").isNull()).drop("vendor_rank"))
+        short_ids = broadcast_if_small(short.select("customer_id"))
+        taken = union_all([counts.select(PAIR), linked.select(PAIR)]).join(short_ids, "customer_id", "left_semi")
+        filled = union_all([linked.join(short_ids, "customer_id", "left_semi"), self._most_popular(short, taken, k)])
+        refilled = top_per_group(filled, ["customer_id"], order, k, "vendor_rank")
+        return linked.join(short_ids, "customer_id", "left_anti").unionByName(refilled)
+
+    def _most_popular(self, short: DataFrame, taken: DataFrame, k: int) -> DataFrame:
+        """For customers ``short`` of linked vendors, enough of the most popular ones not ``taken`` to fill up."""
         positions = F.sequence(F.lit(1).cast("bigint"), F.col("n_tried") + k)
         return (
             short.select("customer_id", F.explode(positions).alias("position"))
             .join(self.popularity, "position")
-            .join(taken.select(PAIR), PAIR, "left_anti")
+            .join(taken, PAIR, "left_anti")
             .select(*PAIR, (-F.col("position")).cast("double").alias("score"))
         )
 
 
-def _score_untried(used: DataFrame, neighbors: DataFrame, link: Column) -> DataFrame:
-    """Sum the ``link`` from each of a customer's vendors to its neighbors, except to vendors already used."""
-    neighbors = broadcast_if_small(neighbors.select("vendor_id", "similar_vendor_id", "similarity"))
-    links = used.join(neighbors, "vendor_id").select("customer_id", "similar_vendor_id", link).toDF(*PAIR, "link")
-    # The used pairs ride along in the same aggregation, which saves an anti join.
-    return (
-        union_all([links, used.select(*PAIR, F.lit(True).alias("used"))])
-        .groupBy(PAIR)
-        .agg(F.sum("link").alias("score"), F.count("used").alias("used"))
-        .where(F.col("used") == 0)
-        .drop("used")
+def _best_untried(counts: DataFrame, neighbors: DataFrame, link: Column, order: Order, k: int) -> DataFrame:
+    """Sum the ``link`` from each of a customer's vendors to its neighbors, and keep the best untried ones.
+
+    An ordinary customer's vendors go to one task with their neighbors still packed, so the many links are
+    summed and ranked without a shuffle. The links of a customer with very many vendors are spread out.
+    """
+    packed = neighbors.groupBy("vendor_id").agg(
+        F.collect_list(F.struct("similar_vendor_id", "similarity")).alias("neighbors")
+    )
+    reached, sprawling = concurrently(
+        counts.sparkSession,
+        lambda: lookup(counts, packed, "vendor_id"),
+        lambda: materialize(value_counts(counts, "customer_id").where(F.col("n") > MAX_VENDORS_IN_ONE_TASK)),
     )
+
+    def rank(rows: DataFrame) -> DataFrame:
+        # A link without a similarity marks the vendor itself as used, which saves an anti join.
+        itself = F.array(F.struct(F.col("vendor_id").alias("similar_vendor_id"), F.lit(None).alias("similarity")))
+        scores = (
+            rows.select("customer_id", "n", F.inline(F.concat(itself, F.coalesce("neighbors", F.array()))))
+            .groupBy("customer_id", F.col("similar_vendor_id").alias("vendor_id"))
+            .agg(F.sum(link).alias("score"), F.bool_or(F.col("similarity").isNull()).alias("used"))
+        )
+        return top_per_group(scores.where("NOT used"), ["customer_id"], order, k, "vendor_rank").select(_RESULT)
+
+    if sprawling.isEmpty():
+        return rank(spread(reached, "customer_id"))
+    sprawling = broadcast_if_small(sprawling)
+    ordinary = spread(reached.join(sprawling, "customer_id", "left_anti"), "customer_id")
+    return rank(ordinary).unionByName(rank(reached.join(sprawling, "customer_id", "left_semi")))

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from dishlane.features import queries as feature_queries
 from dishlane.features.cohorts import one_cohort
 from dishlane.features.expected_sql import LOCATIONS_TRIMMED
-from dishlane.recommend import personalized, queries
+from dishlane.recommend import collaborative, expected_sql, personalized, queries
 from dishlane.recommend.lookalike import COMPARED_FEATURES
 from dishlane.sources.inputs import read_inputs
 from dishlane.sources.schemas import ADDRESS
 from tests import brute_force
-from tests.support import assert_rows, sql_frame, sql_rows
+from tests.support import assert_matches_sql, assert_rows, sql_frame, sql_rows
 
 
 def pair_counts(data_dir, comparison):
@@ -71,6 +71,12 @@ def test_collaborative_recommendations_are_the_best_untried_and_beat_popularity(
     assert hits > popularity_hits
 
 
+def test_a_customer_with_very_many_vendors_gets_the_same_recommendations(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(collaborative, "MAX_VENDORS_IN_ONE_TASK", 5)
+    result = queries.similar_vendor_recommendations(spark, awkward_dir)
+    assert_matches_sql(result, awkward_dir, expected_sql.SIMILAR_VENDOR_RECOMMENDATIONS)
+
+
 def test_lookalikes_are_true_neighbors(spark, data_dir):
     scaled = feature_queries.customer_features_scaled(spark, data_dir).toPandas()
     vectors = scaled[COMPARED_FEATURES].fillna(0).groupby([scaled["dataset"], scaled["customer_id"]]).mean()
