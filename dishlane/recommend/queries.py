@@ -103,6 +103,11 @@ def personalized_ranking_backtest(spark: SparkSession, data_dir: str) -> DataFra
     return backtest.backtest_ranker(read_inputs(spark, data_dir))
 
 
+def discovery_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the last month's first orders at a vendor each recommender of untried vendors foresaw."""
+    return backtest.backtest_discovery(_orders(spark, data_dir))
+
+
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "train_orders")
 

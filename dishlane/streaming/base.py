@@ -82,8 +82,9 @@ class StreamJob(ABC):
             # A file source takes a folder or a pattern, so a lone file is named by a pattern.
             parent, slash, name = source.rpartition("/")
             source = f"{parent}{slash}{{{name}}}"
-        reader = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
-        return nan_to_null(reader.parquet(source))
+        # By default Spark ignores a new file whose timestamp is a week behind the newest one.
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        return nan_to_null(reader.schema(self.schema).parquet(source))
 
     def _append(self, rows: DataFrame, table: str) -> DataStreamWriter:
         """Spark's file sink commits each batch once."""

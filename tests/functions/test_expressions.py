@@ -1,3 +1,5 @@
+"""The broken lines, numbers and times in here are made up for the tests."""
+
 import csv
 import math
 from datetime import date, datetime, timezone

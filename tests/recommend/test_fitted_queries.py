@@ -70,6 +70,12 @@ def test_collaborative_recommendations_are_the_best_untried_and_beat_popularity(
         popularity_hits += sum((customer, vendor) in later for vendor in list(scores)[:10])
     assert hits > popularity_hits
 
+    n = sum(customer in used and vendor not in used[customer] for customer, vendor in later)
+    backtest = {row.strategy: row[1:] for row in queries.discovery_backtest(spark, data_dir).collect()}
+    assert backtest["collaborative"] == (n, hits, hits / n)
+    assert backtest["popularity"] == (n, popularity_hits, popularity_hits / n)
+    assert 0 < backtest["similar_vendors"][1] <= n
+
 
 def test_a_customer_with_very_many_vendors_gets_the_same_recommendations(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(collaborative, "MAX_VENDORS_IN_ONE_TASK", 5)

@@ -1,5 +1,6 @@
 """Every stream must end with the batch result, whatever the arrival order, batches and restarts."""
 
+import os
 import random
 
 import pytest
@@ -128,3 +129,14 @@ def test_a_running_stream_follows_new_files_and_leaves_the_session_as_it_was(spa
         query.stop()
     assert_matches_sql(job.result(), awkward_dir, expected_sql.STREAM_DAILY_VENDOR_ORDERS)
     assert spark.conf.getAll == settings
+    assert "rocksdb" in query.recentProgress[0].json
+
+
+def test_a_file_with_an_old_timestamp_still_counts(spark, tmp_path):
+    job = orders.InteractionMatrixStream(spark, str(tmp_path / "out"))
+    for number, modified in enumerate([1_700_000_000, 1_600_000_000]):
+        path = tmp_path / f"in/{number}.parquet"
+        write_parquet(path, [{"order_id": number, "customer_id": "A", "vendor_id": 1}], schemas.ORDERS)
+        os.utime(path, (modified, modified))
+        job.follow(str(path.parent))
+    assert_rows(job.result().select("order_count"), [(2,)])
