@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from dishlane.functions.columns import named
 from dishlane.runtime import materialize
@@ -36,7 +36,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 def _bytes(value: Column, data_type: DataType) -> Column | int:
     """About the room that a value takes in a row."""
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, (StringType, BinaryType)):
         return 2 * _SLOT_BYTES + F.coalesce(F.octet_length(value), F.lit(0))
     if isinstance(data_type, ArrayType):
         content = F.aggregate(value, F.lit(0), lambda total, item: total + _bytes(item, data_type.elementType))

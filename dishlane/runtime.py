@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import io
 import re
 import tempfile
 import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from importlib import resources
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,7 +22,8 @@ from dishlane.sources import storage
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_STEPS = 8
 
-_setup_lock = threading.Lock()
+_setup_lock = threading.RLock()
+_contexts_with_library = weakref.WeakSet()
 
 
 def build_session(app_name: str) -> SparkSession:
@@ -70,6 +75,30 @@ def materialize_columns(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let Python workers import this package, whether or not it is installed on their machines."""
+    with _setup_lock:
+        if spark.sparkContext in _contexts_with_library:
+            return
+        path = f"{storage.new_scratch_folder(spark, shared_folder(spark))}/{__package__}-{uuid.uuid4().hex}.zip"
+        storage.write_bytes(spark, path, _zipped_sources())
+        spark.sparkContext.addPyFile(path)
+        _contexts_with_library.add(spark.sparkContext)
+
+
+def _zipped_sources() -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        pending = [(__package__, resources.files(__package__))]
+        while pending:
+            name, entry = pending.pop()
+            if entry.is_dir():
+                pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
+            elif name.endswith(".py"):
+                archive.writestr(name, entry.read_bytes())
+    return content.getvalue()
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side, so that the small stages of one do not idle the cluster.
 
