@@ -58,7 +58,7 @@ class Encoder:
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[offsets_of(sizes)] = True
         if self._merger:
-            is_cut[self._safe_cuts(content)] = True
+            is_cut[self._safe_cuts(content, begins_text=is_cut)] = True
         cuts = np.flatnonzero(is_cut)
         words = as_binary(content, np.diff(cuts)).dictionary_encode()
 
@@ -71,9 +71,12 @@ class Encoder:
         words_per_text = np.diff(np.searchsorted(cuts, offsets_of(sizes)))
         return ids[ranges(offsets_of(lengths)[codes], lengths[codes])], row_sums(lengths[codes], words_per_text)
 
-    def _safe_cuts(self, content: np.ndarray) -> np.ndarray:
-        spaces, line_feeds = (np.flatnonzero(content[:-1] == ord(gap)) for gap in " \n")
-        spaces, line_feeds = (gaps[self._begins_word[content[gaps + 1]]] for gaps in (spaces, line_feeds))
+    def _safe_cuts(self, content: np.ndarray, begins_text: np.ndarray) -> np.ndarray:
+        def before_a_word(gap: str) -> np.ndarray:
+            gaps = np.flatnonzero(content[:-1] == ord(gap))
+            return gaps[self._begins_word[content[gaps + 1]] & ~begins_text[gaps + 1]]
+
+        spaces, line_feeds = before_a_word(" "), before_a_word("\n")
         marks = np.flatnonzero((content == ord(",")) | (content == ord(".")))
         return np.concatenate([spaces, line_feeds, line_feeds + 1, marks[_IS_ASCII_LETTER[content[marks - 1]]]])
 
