@@ -32,6 +32,7 @@ _FURNITURE_NAMES = frozenset(
 )
 # Elements that lay out a page, unlike those that structure a text.
 _CONTAINERS = frozenset("article body div form header main section td".split())
+_LISTS = frozenset("dl ol table ul".split())
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 
 # Blocks of this mean length earn half of their path's text; shorter ones look like labels.
@@ -115,7 +116,7 @@ class _Path:
 
 
 def _tag_paths(elements: list[Element]) -> dict[Element, _Path]:
-    """Containers are told apart by their names, or by their position if they have none."""
+    """Containers and lists are told apart by their names, or by their position if they have none."""
     titled, with_paragraphs, with_main = (_ancestors(elements, tag) for tag in ("h1", "p", "main"))
     root = _Path("body", n_elements=1)
     root.region = root
@@ -124,7 +125,7 @@ def _tag_paths(elements: list[Element]) -> dict[Element, _Path]:
         # A name like "has-sidebar" on what wraps the whole article does not make that furniture.
         wraps_article = element in with_main or (element in titled and element in with_paragraphs)
         is_container = element.tag in _CONTAINERS and bool(element.n_children or element.names or element.tag == "article")
-        label = element.names or (element.position if is_container else None)
+        label = element.names or (element.position if is_container or element.tag in _LISTS else None)
         step = (path_of[element.parent], element.tag, label, wraps_article, element in titled)
         if step not in known:
             known[step] = _extended(path_of[element.parent], element, is_container, wraps_article, element in titled)
