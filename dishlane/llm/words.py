@@ -26,7 +26,8 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array) -> Words:
         """Split texts, none of them null, at white space."""
-        pieces = pc.utf8_split_whitespace(texts)
+        # Without trimming, Arrow now and then takes white space at the very end of its buffer for a word.
+        pieces = pc.utf8_split_whitespace(pc.utf8_rtrim_whitespace(texts))
         words = pieces.flatten()
         counts = pc.list_value_length(pieces).to_numpy()
         filled = pc.binary_length(words).to_numpy() > 0
