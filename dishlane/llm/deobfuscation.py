@@ -51,6 +51,7 @@ _LATTICE_CHARS = 128
 _LATTICES_AT_ONCE = 8192
 _MIN_SPACED_RUN = 3
 _PLAIN_WORD = r"^[\p{L}\p{M}]+$"
+_WORD_DIVIDERS = " -'’(,;:/"
 _SENTENCE_MARKS = ".,;:?\"')"
 
 
@@ -187,7 +188,7 @@ def _readings(character: str, repeat: int, is_inside: bool) -> dict[int, float]:
     elif folded_characters()[ord(character)]:
         readings[ord(character)] = 0.0
     else:
-        readings[_WORD_END] = _MISSING_SPACE_COST * (is_inside and character not in " -'’(")
+        readings[_WORD_END] = _MISSING_SPACE_COST * (is_inside and character not in _WORD_DIVIDERS)
         readings[_NOTHING] = _FILLER_COST
     if repeat:
         readings[_NOTHING] = min(readings.get(_NOTHING, math.inf), _DOUBLING_COST if repeat == 2 else _STRETCHING_COST)
