@@ -48,6 +48,8 @@ _KNOTS = (0.0, 0.5, 0.9, 0.99)
 _STEPS = 250
 _LEARNING_RATE = 0.3
 _WEIGHT_DECAY = 3e-4
+# The chance that the upper bound on the prior fails.
+_BOUND_RISK = 0.001
 
 
 @dataclass(frozen=True)
@@ -139,7 +141,8 @@ def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
     cuts, others = (np.sort(np.concatenate(halves)) for halves in zip(unseen_scores(0), unseen_scores(1)))
     trusted_above = 1 - np.searchsorted(cuts, cuts) / len(cuts)
     unlabelled_above = 1 - np.searchsorted(others, cuts) / len(others)
-    best = np.argmin((unlabelled_above + len(cuts) ** -0.5 + len(others) ** -0.5) / trusted_above)
+    sampling_error = sum(np.sqrt(np.log(4 / _BOUND_RISK) / (2 * len(rows))) for rows in (cuts, others))
+    best = np.argmin((unlabelled_above + sampling_error) / trusted_above)
     return float(np.clip(unlabelled_above[best] / trusted_above[best], 0.01, 0.99))
 
 
