@@ -27,13 +27,15 @@ from dishlane.operators.frames import spread
 from dishlane.runtime import concurrently, materialize
 
 MAX_EXAMPLES = 20_000
-LEXICON_SIZE = 1_000
+LEXICON_SIZE = 600
 
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
 # A term is a candidate if its counts suit "this share of its documents is toxic" better than chance.
 _MARKER_PRECISION = 0.8
 _MIN_EVIDENCE = 3.0
-_PENALTY = 0.3
+# The log odds that any one term is a marker, before its counts are known.
+_MARKER_LOG_ODDS = -6.0
+_PENALTY = 0.1
 _EXAMPLES_PER_TASK = 5_000
 
 
@@ -62,18 +64,21 @@ class ToxicityModel:
         )
         distinct = spread(sample.select("text", "toxic"), "text", "toxic").distinct()
         examples = materialize(characters.transform(distinct).select(F.col("restored").alias("text"), "toxic"))
-        n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-        terms = _candidate_terms(examples, n_toxic / n_examples, lexicon_size) if 0 < n_toxic < n_examples else []
-        if not terms:
-            return cls(characters, [], np.zeros(0), 0.0, math.log((n_toxic + 0.5) / (n_examples - n_toxic + 1)))
-
-        rows = map_texts(examples, partial(_feature_rows, terms), "features array<float>, label int")
-        rows = rows.withColumn("features", array_to_vector(F.col("features")))
-        regression = LogisticRegression(
-            regParam=_PENALTY / n_examples, elasticNetParam=0.8, standardization=False, maxIter=60, tol=1e-5
-        ).fit(rows.repartition(math.ceil(n_examples / _EXAMPLES_PER_TASK)))
-        *weights, length_weight = regression.coefficients.toArray()
-        return cls(characters, terms, np.array(weights), length_weight, regression.intercept)
+        n_examples, n_toxic, usual_length = examples.agg(F.count("*"), F.sum("toxic"), F.avg(F.length("text"))).first()
+        has_both_labels = n_toxic not in (None, 0, n_examples)
+        evidence = _candidate_terms(examples, n_toxic / n_examples, usual_length, lexicon_size) if has_both_labels else {}
+        if not evidence:
+            share = ((n_toxic or 0) + 0.5) / (n_examples + 1.5)
+            return cls(characters, [], np.zeros(0), 0.0, math.log(share / (1 - share)))
+
+        # Scaling a term by the chance that it is a marker makes the penalty hold doubtful ones down.
+        terms, credence = list(evidence), sigmoid(np.array(list(evidence.values())) + _MARKER_LOG_ODDS)
+        examples = examples.repartition(math.ceil(n_examples / _EXAMPLES_PER_TASK))
+        rows = materialize(map_texts(examples, partial(_feature_rows, terms, credence), "features array<float>, label int"))
+        regression = LogisticRegression(regParam=_PENALTY / n_examples, standardization=False, maxIter=50, tol=1e-5)
+        fitted = regression.fit(rows.withColumn("features", array_to_vector(F.col("features"))))
+        *weights, length_weight = fitted.coefficients.toArray()
+        return cls(characters, terms, credence * weights, length_weight, fitted.intercept)
 
     def transform(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability that the whole ``text``, however long, is toxic.
@@ -100,24 +105,29 @@ def _terms(vocabulary: pa.Array) -> Iterator[pa.Array]:
         yield pc.if_else(lengths >= length, pc.utf8_slice_codeunits(vocabulary, 0, length), None)
 
 
-def _candidate_terms(examples: DataFrame, toxic_share: float, limit: int) -> list[str]:
-    """The terms with the highest log-likelihood ratio of being a marker rather than an ordinary word."""
+def _candidate_terms(examples: DataFrame, toxic_share: float, usual_length: float, limit: int) -> dict[str, float]:
+    """The terms with the highest log-likelihood ratio of being a marker rather than an ordinary word.
+
+    A text counts for more if it has several words with a stem, and a clean text for less if it is unusually long.
+    """
     precision = max(_MARKER_PRECISION, (1 + toxic_share) / 2)
     per_toxic, per_clean = math.log(precision / toxic_share), math.log((1 - precision) / (1 - toxic_share))
 
     def weigh(batch: pa.RecordBatch) -> Columns:
         words, _ = Words.of(batch["text"]).frequencies()
-        per_text = np.where(batch["toxic"].to_numpy(), per_toxic, per_clean)
+        brevity = np.minimum(1, usual_length / (pc.utf8_length(batch["text"]).to_numpy() + 1))
+        per_text = np.where(batch["toxic"].to_numpy(), per_toxic, per_clean * brevity)
         terms, evidence = [], []
         for encoded in (pc.dictionary_encode(kind, null_encoding="encode") for kind in _terms(words.vocabulary)):
-            held, _ = Words(encoded.dictionary, encoded.indices.to_numpy()[words.codes], words.counts).frequencies()
+            held, n_words = Words(encoded.dictionary, encoded.indices.to_numpy()[words.codes], words.counts).frequencies()
+            weights = np.repeat(per_text, held.counts) * np.log2(1 + n_words)
             terms.append(held.vocabulary)
-            evidence.append(np.bincount(held.codes, np.repeat(per_text, held.counts), len(held.vocabulary)))
+            evidence.append(np.bincount(held.codes, weights, len(held.vocabulary)))
         return {"term": pa.concat_arrays(terms), "evidence": np.concatenate(evidence)}
 
     totals = map_texts(examples, weigh, "term string, evidence double").dropna().groupBy("term")
     markers = totals.agg(F.round(F.sum("evidence"), 6).alias("evidence")).where(F.col("evidence") >= _MIN_EVIDENCE)
-    return [row.term for row in markers.orderBy(F.desc("evidence"), "term").limit(limit).collect()]
+    return dict(markers.orderBy(F.desc("evidence"), "term").limit(limit).collect())
 
 
 def _term_strengths(words: Words, terms: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
