@@ -13,7 +13,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from dishlane.functions.columns import columns_of_type, named
-from dishlane.runtime import shuffle_width
+from dishlane.runtime import materialize, shuffle_width
+
+_LEAST_ROWS_PER_TASK = 25_000
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -61,3 +63,13 @@ def value_counts(df: DataFrame, *columns: str, count: str = "n") -> DataFrame:
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over all tasks before a step that multiplies them; Spark sizes tasks by their input alone."""
     return df.repartition(shuffle_width(df.sparkSession), *keys)
+
+
+def in_fixed_layout(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Store rows for a seeded, iterative fit, which then does not depend on how they were partitioned.
+
+    Small tables get few partitions, since the fit launches a task for each in every iteration.
+    """
+    stored = materialize(df)
+    n_tasks = min(stored.count() // _LEAST_ROWS_PER_TASK + 1, shuffle_width(df.sparkSession))
+    return materialize(stored.repartition(n_tasks, *keys).sortWithinPartitions(*keys))
