@@ -1,25 +1,25 @@
-"""Best-of-several-starts k-means that needs only a few scans of the data.
+"""Best-of-several-starts k-means.
 
-Spark ML can neither restart nor begin from given centers, so ten starts would cost hundreds of scans.
-Instead Spark reduces all points to a weighted grid of bounded size, the starts compete on that summary,
-and the winner is iterated on the whole table until its centers stop moving. Several values of k share
-every scan. The result depends on the seed but not on how the table is partitioned.
+Every start is a Spark ML fit on all points. The starts run side by side on one stored table, in which exact
+repeats have become weights, and the one with the lowest cost is kept. The result depends on the seed but not
+on how the table is partitioned.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dishlane.functions.columns import number_array
-
-SUMMARY_CELLS = 8_192
-_FINEST_GRID_BITS = 20
-_SEED_TRIALS = 4
+from dishlane.operators.frames import in_fixed_layout, value_counts
+from dishlane.runtime import concurrently
 
 
 @dataclass(frozen=True)
@@ -65,23 +65,25 @@ def fit_kmeans(
     choose_ks: Callable[[int], Iterable[int]],
     settings: KMeansSettings = KMeansSettings(),
 ) -> list[Centers]:
-    """Fit one model for each k that ``choose_ks`` returns for the number of points, on up to four features.
+    """Fit one model for each k, of at least 2, that ``choose_ks`` returns for the number of points.
 
     Centers are sorted by their coordinates. No cluster is empty, so a model has fewer than k centers
-    when there are fewer distinct points. ``points`` is scanned repeatedly and should be cheap to read.
+    when there are fewer distinct points. ``points`` is scanned a few times and should be cheap to read.
     """
     features = list(features)
     points = points.select(*[F.col(name).cast("double") for name in features]).dropna()
-    spans = [F.max(name) - F.min(name) for name in features]
-    n_points, extent = points.agg(F.count("*"), F.array_max(F.array(*spans))).first()
-    ks = list(choose_ks(n_points))
-    if n_points == 0:
-        return [Centers(features, []) for _ in ks]
+    distinct = in_fixed_layout(value_counts(points, *features, count="_repeats"), features)
+    n_distinct, n_points = distinct.agg(F.count("*"), F.sum("_repeats")).first()
+    ks = list(choose_ks(n_points or 0))
+    if n_distinct <= min(ks):
+        return [Centers(features, sorted(map(list, distinct.select(features).collect())))] * len(ks)
 
-    summary = _grid_summary(points, extent or 1.0)
-    starts = {k: summary.best_start(k, settings) for k in ks}
-    fitted = _iterate_on_all_points(points, starts, settings)
-    return [Centers(features, sorted(fitted[k].tolist())) for k in ks]
+    vectors = VectorAssembler(inputCols=features, outputCol="_point").transform(distinct).select("_point", "_repeats")
+    trials = [(k, settings.seed + start) for k in ks for start in range(settings.starts)]
+    results = concurrently(points.sparkSession, *[partial(_fit_once, vectors, *trial, settings) for trial in trials])
+    best = {k: min(result for (own_k, _), result in zip(trials, results) if own_k == k)[1] for k in ks}
+    filled = _fill_empty_clusters(points, {k: np.array(centers) for k, centers in best.items()}, settings)
+    return [Centers(features, sorted(filled[k].tolist())) for k in ks]
 
 
 def cluster_statistics(points: DataFrame, models: Sequence[Centers]) -> DataFrame:
@@ -119,72 +121,26 @@ def _with_nearest(
     )
 
 
-@dataclass(frozen=True)
-class _Summary:
-    """A few thousand weighted cells that stand in for all points while the starting centers are chosen."""
-
-    cells: np.ndarray
-    weights: np.ndarray
-
-    def best_start(self, k: int, settings: KMeansSettings) -> np.ndarray:
-        random = np.random.default_rng([settings.seed, k])
-        starts = [self._settle(self._seed(k, random), settings.max_iterations) for _ in range(settings.starts)]
-        return min(starts, key=lambda centers: self._costs(centers).min(axis=0).sum())
-
-    def _costs(self, centers: np.ndarray) -> np.ndarray:
-        """The weighted squared distance of each center (rows) to each cell (columns)."""
-        return self.weights * sum((axis - center[:, None]) ** 2 for axis, center in zip(self.cells.T, centers.T))
-
-    def _seed(self, k: int, random: np.random.Generator) -> np.ndarray:
-        """Greedy k-means++: draw a few costly cells, and add the one that saves the most."""
-        centers = random.choice(self.cells, 1, p=self.weights / self.weights.sum())
-        while len(centers) < k and (costs := self._costs(centers).min(axis=0)).any():
-            trials = random.choice(self.cells, _SEED_TRIALS, p=costs / costs.sum())
-            remaining = np.minimum(self._costs(trials), costs).sum(axis=1)
-            centers = np.vstack([centers, trials[remaining.argmin()]])
-        return centers
-
-    def _settle(self, centers: np.ndarray, max_iterations: int) -> np.ndarray:
-        for _ in range(max_iterations):
-            nearest, previous = self._costs(centers).argmin(axis=0), centers
-            mass = np.bincount(nearest, self.weights)
-            sums = np.column_stack([np.bincount(nearest, self.weights * axis) for axis in self.cells.T])
-            centers = sums[mass > 0] / mass[mass > 0, None]
-            if np.array_equal(centers, previous):
-                break
-        return centers
-
-
-def _grid_summary(points: DataFrame, extent: float) -> _Summary:
-    """Mean and weight of the cells of the finest grid with at most about ``SUMMARY_CELLS`` occupied."""
-
-    def cell(width: Column) -> Column:
-        return F.xxhash64(*[F.rint(F.col(name) / width) for name in points.columns])
-
-    # From one grid to the next, a cell falls into about 16.
-    step = max(4 // len(points.columns), 1)
-    widths = [extent / 2**bits for bits in range(3 * step, _FINEST_GRID_BITS + 1, step)]
-    occupied = (
-        points.withColumn("_width", F.explode(number_array(widths)))
-        .groupBy("_width")
-        .agg(F.approx_count_distinct(cell(F.col("_width")), 0.1))
-        .collect()
-    )
-    width = min((width for width, cells in occupied if cells <= SUMMARY_CELLS), default=widths[0])
-    summary = (
-        points.groupBy(cell(F.lit(width)).alias("_cell"))
-        .agg(F.count("*").alias("_weight"), *[F.avg(name).alias(name) for name in points.columns])
-        .toArrow()
-        .sort_by("_cell")
-        .to_pandas()
-    )
-    return _Summary(summary[points.columns].to_numpy(), summary["_weight"].to_numpy(float))
+def _fit_once(vectors: DataFrame, k: int, seed: int, settings: KMeansSettings) -> tuple[float, list[list[float]]]:
+    """The cost over all points and the centers of one start."""
+    model = KMeans(
+        featuresCol="_point",
+        weightCol="_repeats",
+        k=k,
+        seed=seed,
+        maxIter=settings.max_iterations,
+        tol=settings.tolerance,
+    ).fit(vectors)
+    return model.summary.trainingCost, [center.tolist() for center in model.clusterCenters()]
 
 
-def _iterate_on_all_points(
+def _fill_empty_clusters(
     points: DataFrame, starts: dict[int, np.ndarray], settings: KMeansSettings
 ) -> dict[int, np.ndarray]:
-    """Lloyd's iterations, one aggregation over the table for all models that still move."""
+    """Spark ML may return fewer than k used centers. Add the missing ones and let all settle again.
+
+    One aggregation serves all models, and it is the only one if none lacks a cluster.
+    """
     features = points.columns
     centers, moving = dict(starts), list(starts)
     for _ in range(settings.max_iterations):
