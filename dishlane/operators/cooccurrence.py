@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dishlane.functions.numeric import comparable
@@ -22,8 +22,11 @@ from dishlane.runtime import concurrently, materialize
 WIDE_GROUP = 128
 SIGNATURE_LENGTH = 32
 
+# Similarities that are further apart than this cannot become equal by rounding.
+_TIE_MARGIN = 2e-9
+
 # Similarity from the shared groups, the item's groups and the neighbor's groups. It must grow with the
-# first, not grow with the last, and order an item's neighbors the same way whatever the item's own size.
+# first, not grow with the last, and be divided by nothing or by some growing function of the item's own size.
 Measure = Callable[[Column, Column, Column], Column]
 
 
@@ -102,8 +105,18 @@ def _with_signatures(
 
     marks = signed.select("group", "item", F.lit(True).alias("signed"))
     counted = _counted_pairs(memberships.join(marks, ["group", "item"], "left").fillna(False, "signed"))
-    pairs = counted.unionByName(_best_by_signature(items, k, measure))
-    return pairs, items.withColumn("signature", F.col("signature.group"))
+    counted = materialize(counted.groupBy("item", "neighbor").agg(F.sum("counted").alias("counted")))
+    described = items.withColumn("signature", F.col("signature.group"))
+    settled = _settled_items(counted, described, k, measure)
+    return counted.unionByName(_best_by_signature(items, settled, k, measure)), described
+
+
+def _settled_items(counted: DataFrame, items: DataFrame, k: int, measure: Measure) -> DataFrame:
+    """The items whose ``k`` best counted partners beat even one that shares their whole signature and no more."""
+    ranked = top_per_group(_scored(counted, broadcast_if_small(items), measure), ["item"], [F.desc("similarity")], k, "rank")
+    best_uncounted = measure(F.array_size("signature"), F.col("size"), F.array_size("signature"))
+    with_bar = ranked.where(F.col("rank") == k).join(items, "item")
+    return materialize(with_bar.where(F.col("similarity") > best_uncounted + _TIE_MARGIN).select("item"))
 
 
 def _counted_pairs(memberships: DataFrame) -> DataFrame:
@@ -114,8 +127,8 @@ def _counted_pairs(memberships: DataFrame) -> DataFrame:
     return _unordered(met, counted=1)
 
 
-def _best_by_signature(items: DataFrame, k: int, measure: Measure) -> DataFrame:
-    """The partners that could make an item's top ``k`` through their signatures alone.
+def _best_by_signature(items: DataFrame, settled: DataFrame, k: int, measure: Measure) -> DataFrame:
+    """The partners that could make an item's top ``k`` through their signatures alone, unless it is ``settled``.
 
     A pair is sought in the narrowest group of its overlap. All else that it shares is wider, so within
     a group, items form one class for each distinct ``prefix`` of the signature up to that group. One
@@ -126,14 +139,24 @@ def _best_by_signature(items: DataFrame, k: int, measure: Measure) -> DataFrame:
     members = entries.select("item", "size", "entry.group", "entry.tiles", prefix)
     item_class = ["group", "prefix"]
 
-    def best_first(shared: Column) -> list[Column | str]:
-        return [comparable(measure(shared, F.lit(1), F.col("size")), 12).desc(), "neighbor"]
+    (largest_size,) = items.agg(F.max("size")).first()
+
+    def contenders(neighbors: DataFrame, shared: Column) -> DataFrame:
+        """A class's best neighbors, and those that may tie with them for the largest item, whose gaps are least."""
+        rated = neighbors.withColumn("merit", measure(shared, F.lit(largest_size), F.col("size")))
+        best_first = Window.partitionBy(item_class).orderBy(F.desc("merit")).rowsBetween(Window.unboundedPreceding, 0)
+        return (
+            first_per_group(rated, [*item_class, "merit"], ["neighbor"], k + 1)
+            .withColumn("bar", F.coalesce(F.nth_value("merit", k + 1).over(best_first), "merit"))
+            .where(F.col("merit") >= F.col("bar") - _TIE_MARGIN)
+        )
 
-    delegates = first_per_group(members.withColumnRenamed("item", "neighbor"), item_class, best_first(F.lit(1)), k + 1)
+    delegates = contenders(members.withColumnRenamed("item", "neighbor"), F.lit(1))
+    members = members.join(settled, "item", "left_anti")
     offers = _join_in_tiles(
         members.select(*item_class, "tiles").distinct(), delegates.withColumnRenamed("prefix", "offered")
     )
-    partners = first_per_group(offers, item_class, best_first(F.size(F.array_intersect("prefix", "offered"))), k + 1)
+    partners = contenders(offers, F.size(F.array_intersect("prefix", "offered")))
     met = lookup(members, partners.select(*item_class, "neighbor"), item_class, "inner")
     return _unordered(met.where(F.col("item") != F.col("neighbor")), counted=0)
 

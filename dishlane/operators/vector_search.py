@@ -56,9 +56,11 @@ def nearest_vectors(
 
     # Of identical candidates only the first k can ever be chosen.
     queries, candidates = at_root(queries), at_root(first_per_group(candidates, ["vector"], ["id"], k))
-    for share in _pivot_shares(candidates.count(), settings):
+    draw = F.pmod(F.xxhash64("vector"), F.lit(_HASH_RANGE))
+    n_candidates, lowest_draw = candidates.agg(F.count("*"), F.min(draw)).first()
+    for share in _pivot_shares(max(n_candidates, 1), settings):
         # A pivot stays one at every finer level, so no cell is left without pivots.
-        picked = candidates.where(F.pmod(F.xxhash64("vector"), F.lit(_HASH_RANGE)) < share * _HASH_RANGE)
+        picked = candidates.where(draw <= max(share * _HASH_RANGE, lowest_draw or 0))
         pivots = materialize(first_per_group(picked, ["vector"], ["id"]))
         queries, candidates = concurrently(
             queries.sparkSession,
@@ -72,9 +74,7 @@ def nearest_vectors(
 def _pivot_shares(n_candidates: int, settings: SearchSettings) -> list[float]:
     """The share of the candidates that are pivots at each level, coarsest first."""
     n_cells = n_candidates / settings.cell_size
-    if n_cells < 4 * settings.probes:
-        return []
-    levels = math.ceil(math.log(n_cells, settings.max_fanout))
+    levels = max(1, math.ceil(math.log(n_cells, settings.max_fanout)))
     return [n_cells ** (level / levels) / n_candidates for level in range(1, levels + 1)]
 
 

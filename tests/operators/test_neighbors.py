@@ -38,6 +38,16 @@ def test_top_neighbors_are_exact_however_wide_groups_are_handled(spark, measure,
     assert_rows(top_neighbors(table, 4, measure, wide_group, signature_length), expected)
 
 
+@pytest.mark.parametrize("wide_group", [1_000, 5])
+def test_similarities_that_tie_after_rounding_go_to_the_smaller_neighbor(spark, wide_group):
+    def nearly_flat(shared, size, neighbor_size):
+        return shared - neighbor_size * 1e-11
+
+    rows = [(group, item) for item in range(20) for group in ["all", *(f"{item} {n}" for n in range(20 - item))]]
+    found = top_neighbors(small_table(spark, rows, "group string, item bigint"), 2, nearly_flat, wide_group)
+    assert_rows(found.where("item = 10").select("rank", "neighbor"), [(1, 0), (2, 1)])
+
+
 def test_groups_with_billions_of_pairs_are_not_expanded(spark):
     items = spark.range(60_000).select(F.col("id").alias("item"))
     table = items.withColumn("group", F.explode(F.lit(["a", "b", "c"])))
@@ -52,11 +62,11 @@ def vector_table(spark, vectors):
 @pytest.mark.parametrize(
     ("settings", "min_recall"),
     [
-        (SearchSettings(tile_rows=300), 1.0),
+        (SearchSettings(probes=64, tile_rows=300), 1.0),
         (SearchSettings(cell_size=50), 0.95),
         (SearchSettings(cell_size=20, max_fanout=20), 0.9),
     ],
-    ids=["no pivots", "one level", "two levels"],
+    ids=["every cell probed", "one level", "two levels"],
 )
 def test_nearest_vectors_find_most_true_neighbors(spark, settings, min_recall):
     rng = np.random.default_rng(8)
