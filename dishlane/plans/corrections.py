@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 
 from dishlane.features.interactions import PAIR, pair_totals, with_interaction_score
 from dishlane.operators.frames import not_null, union_all
-from dishlane.operators.joins import broadcast_if_small
 from dishlane.operators.ranking import first_per_group
 from dishlane.runtime import concurrently, materialize
 from dishlane.sources import schemas
 from dishlane.sources.upserts import UpsertTable
 
 _VERSION = ["updated_at", "update_id"]
+_ENTRY_KEY = [*PAIR, "order_id"]
 
 
-def newest_versions(rows: DataFrame, keys: Sequence[str] = ("order_id",)) -> DataFrame:
+def newest_versions(rows: DataFrame) -> DataFrame:
     """Each order's latest version, whenever it arrived. An original row has no version and always loses."""
-    return first_per_group(rows, keys, [F.desc_nulls_last(name) for name in _VERSION])
+    return first_per_group(rows, ["order_id"], [F.desc_nulls_last(name) for name in _VERSION])
 
 
 def feed_batches(feed: DataFrame, n_batches: int) -> Iterator[DataFrame]:
@@ -36,12 +36,14 @@ def feed_batches(feed: DataFrame, n_batches: int) -> Iterator[DataFrame]:
 class OrderStore:
     """The order table in ``folder`` and, if it was started with one, the matrix that follows it.
 
-    Applying updates writes only the orders and pairs that they touch. Updates may come in any order and
-    any number of times, so after a stop it is enough to apply the feed again.
+    Applying updates reads only the key ranges, and writes only the orders and pairs, that they touch. To that
+    end a ledger repeats the few columns that the matrix needs, sorted by pair. Updates may come in any order
+    and any number of times, so after a stop it is enough to apply the feed again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._orders = UpsertTable(spark, f"{folder}/orders", ["order_id"], newest_versions)
+        self._orders = UpsertTable(spark, f"{folder}/orders", ["order_id"])
+        self._ledger = UpsertTable(spark, f"{folder}/ledger", _ENTRY_KEY, deleted_if_null="is_current")
         self._pairs = UpsertTable(spark, f"{folder}/pairs", PAIR, deleted_if_null="order_count")
 
     def start(self, orders: DataFrame, with_matrix: bool = False) -> None:
@@ -51,18 +53,20 @@ class OrderStore:
         no_version = [F.lit(None).cast(schemas.ORDER_UPDATES[name].dataType).alias(name) for name in _VERSION]
         wanted = [(self._orders, orders.select(*schemas.ORDER_COLUMNS, *no_version))]
         if with_matrix:
-            wanted.append((self._pairs, pair_totals(orders)))
+            wanted += [(self._ledger, _ledger_entries(orders)), (self._pairs, pair_totals(orders))]
         writes = [partial(table.replace, rows) for table, rows in wanted if not table.exists()]
         concurrently(orders.sparkSession, *writes)
 
     def apply(self, updates: DataFrame) -> None:
         """Merge one batch of whole new order versions."""
-        changes = newest_versions(not_null(updates, "order_id").select(*schemas.ORDER_COLUMNS, *_VERSION))
+        versions = not_null(updates, "order_id").select(*schemas.ORDER_COLUMNS, *_VERSION)
+        changes = materialize(newest_versions(versions))
+        old_and_new = union_all([self._orders.lookup(changes.select("order_id")), changes])
         if self._pairs.exists():
-            changes = materialize(changes)
+            old_and_new = materialize(old_and_new)
             # The matrix goes first. Until the orders follow, a rerun still finds the pairs that they leave.
-            self._pairs.upsert(self._recount(changes))
-        self._orders.upsert(changes)
+            self._recount(old_and_new)
+        self._orders.upsert(newest_versions(old_and_new))
 
     def orders(self) -> DataFrame:
         """The current orders, with the ``update_id`` of those that were updated."""
@@ -72,11 +76,14 @@ class OrderStore:
         """The current matrix. Scores are computed on reading, since one new top spend changes them all."""
         return with_interaction_score(materialize(self._pairs.read()))
 
-    def _recount(self, changes: DataFrame) -> DataFrame:
-        """New totals for the pairs that the changed orders leave or join; all null for a pair left empty."""
-        stored, changed_ids = self._orders.read(), broadcast_if_small(changes.select("order_id"))
-        old_and_new = materialize(union_all([stored.join(changed_ids, "order_id", "left_semi"), changes]))
-        touched = materialize(not_null(old_and_new, *PAIR).select(PAIR).distinct())
-        of_touched_pairs = stored.join(broadcast_if_small(touched), PAIR, "left_semi")
-        current = union_all([of_touched_pairs.join(changed_ids, "order_id", "left_anti"), newest_versions(old_and_new)])
-        return touched.join(pair_totals(current), PAIR, "left")
+    def _recount(self, old_and_new: DataFrame) -> None:
+        """Move the orders in the ledger, and total the pairs that they leave or join. An empty pair is deleted."""
+        places = not_null(old_and_new, *PAIR).select(_ENTRY_KEY).distinct()
+        self._ledger.upsert(places.join(_ledger_entries(newest_versions(old_and_new)), _ENTRY_KEY, "left"))
+        touched = materialize(places.select(PAIR).distinct())
+        self._pairs.upsert(touched.join(pair_totals(self._ledger.lookup(touched)), PAIR, "left"))
+
+
+def _ledger_entries(orders: DataFrame) -> DataFrame:
+    measures = ["grand_total", "is_favorite", "vendor_rating"]
+    return not_null(orders, *PAIR).select(*_ENTRY_KEY, *measures, F.lit(True).alias("is_current"))

@@ -2,29 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dishlane.operators.frames import not_null, small_table, union_all
+from dishlane.operators.joins import broadcast_if_small
 from dishlane.operators.ranking import first_per_group
 from dishlane.sources import storage, versions
 
-WRITE_NUMBER = "_write_number"
-
 # The snapshot is rewritten only once the changes have grown to this share of its size.
 REWRITE_SHARE = 0.25
 
-Resolver = Callable[[DataFrame, Sequence[str]], DataFrame]
-
-
-def last_write_wins(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep each key's most recently written row."""
-    return first_per_group(rows, keys, [F.desc(WRITE_NUMBER)])
+_WRITE_NUMBER = "_write_number"
+_LOOKUP_RANGES = 16
 
 
 @dataclass(frozen=True)
@@ -40,15 +37,14 @@ class _Layout:
 class UpsertTable:
     """A snapshot plus the sets of changed rows written since, each published as a version of ``folder``.
 
-    An upsert costs only as much as its changes, and reading merges them into the snapshot. ``resolve``
-    gets all stored rows of the changed keys, tagged with ``WRITE_NUMBER``, and returns one row per key.
+    An upsert costs only as much as its changes, and reading merges them into one scan of the snapshot. The
+    snapshot is sorted by key, so a lookup skips the files and row groups that lie outside the keys it wants.
     A row with null in the column ``deleted_if_null`` removes its key.
     """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str]
-    resolve: Resolver = last_write_wins
     deleted_if_null: str | None = None
     max_change_sets: int = 24
 
@@ -63,7 +59,8 @@ class UpsertTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, kind="snapshot")
+        # The hash lets the sort cut through a key that very many rows have, such as null.
+        self._write(rows.orderBy(*self.keys, F.xxhash64(*rows.columns)), kind="snapshot")
 
     def upsert(self, changes: DataFrame) -> None:
         """Apply one whole new row per changed key. Applying the same rows twice does no harm."""
@@ -81,8 +78,7 @@ class UpsertTable:
         if layout.snapshot is None or changed_bytes >= REWRITE_SHARE * self._size(layout.snapshot):
             self.replace(self.read())
         else:
-            merged = self.resolve(self._changes(layout), self.keys)
-            self._write(merged.select(layout.schema.names), kind="changes", on=layout.snapshot, after=[])
+            self._write(self._latest(self._changes(layout)), kind="changes", on=layout.snapshot, after=[])
 
     def read(self) -> DataFrame:
         """The current rows. Those of unchanged keys pass straight through."""
@@ -90,10 +86,17 @@ class UpsertTable:
         rows = self._rows(layout, layout.snapshot)
         if layout.change_sets:
             changes = self._changes(layout)
-            contested = union_all([rows.join(changes.select(keys), keys, "left_semi"), changes])
-            rows = union_all([rows.join(changes.select(keys), keys, "left_anti"), self.resolve(contested, keys)])
+            rows = union_all([rows.join(changes.select(keys), keys, "left_anti"), self._latest(changes)])
         return (not_null(rows, self.deleted_if_null) if self.deleted_if_null else rows).select(layout.schema.names)
 
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that match a row of ``wanted``, which has the first keys and is cheap to read."""
+        in_range = self.read().where(_covering_ranges(wanted, self.keys[0]))
+        return in_range.join(broadcast_if_small(wanted), wanted.columns, "left_semi")
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return first_per_group(changes, self.keys, [F.desc(_WRITE_NUMBER)]).drop(_WRITE_NUMBER)
+
     def _write(self, rows: DataFrame, **facts: Any) -> None:
         with versions.publish(self.spark, self.folder, **facts, schema=rows.schema.jsonValue()) as path:
             rows.write.parquet(path)
@@ -111,10 +114,17 @@ class UpsertTable:
         if number is None:
             return small_table(self.spark, [], layout.schema.toNullable().toDDL())
         rows = self.spark.read.schema(layout.schema).parquet(versions.version_path(self.folder, number))
-        return rows.withColumn(WRITE_NUMBER, F.lit(number))
+        return rows.withColumn(_WRITE_NUMBER, F.lit(number))
 
     def _changes(self, layout: _Layout) -> DataFrame:
         return union_all(self._rows(layout, number) for number in layout.change_sets)
 
     def _size(self, number: int) -> int:
         return storage.size_in_bytes(self.spark, versions.version_path(self.folder, number))
+
+
+def _covering_ranges(rows: DataFrame, key: str) -> Column:
+    """A few ranges that hold all values of ``key``, as a filter that Parquet can check against its statistics."""
+    parts = not_null(rows.select(key), key).repartitionByRange(_LOOKUP_RANGES, key)
+    ends = parts.groupBy(F.spark_partition_id()).agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, (F.col(key).between(low, high) for _, low, high in ends), F.lit(False))

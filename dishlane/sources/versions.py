@@ -3,6 +3,9 @@
 Each write goes to a new numbered subfolder and ends with a small marker file. Readers take the newest
 subfolder that has a marker, so a rerun replaces the output in one step, and a run that dies leaves the
 previous output in place. One writer per folder is assumed.
+
+From the hundredth on, versions are nested by their leading digits, as in ``from050000/from054300/v054321``.
+Finding the newest one therefore lists a few hundred names, however many have been written.
 """
 
 from __future__ import annotations
@@ -18,7 +21,8 @@ from pyspark.sql import SparkSession
 from dishlane.sources import storage
 
 MARKER = "_PUBLISHED.json"
-_VERSION_NAME = re.compile(r"v(\d+)")
+_ENTRY_NAME = re.compile(r"(v|from)(\d+)")
+_FANOUT = 100
 
 
 @dataclass(frozen=True)
@@ -33,7 +37,7 @@ class Version:
 @contextmanager
 def publish(spark: SparkSession, folder: str, **facts: Any) -> Iterator[str]:
     """Give the block an unused path under ``folder``, and make it current if the block succeeds."""
-    path = version_path(folder, max(_numbers(spark, folder), default=0) + 1)
+    path = version_path(folder, next(_newest_first(spark, folder), 0) + 1)
     yield path
     storage.write_json(spark, f"{path}/{MARKER}", facts)
 
@@ -52,7 +56,7 @@ def produce(spark: SparkSession, folder: str, write: Callable[[str], Any], sourc
 
 def current(spark: SparkSession, folder: str) -> Version | None:
     """The newest complete version, if there is one."""
-    for number in sorted(_numbers(spark, folder), reverse=True):
+    for number in _newest_first(spark, folder):
         path = version_path(folder, number)
         if storage.exists(spark, f"{path}/{MARKER}"):
             return Version(number, path, storage.read_json(spark, f"{path}/{MARKER}"))
@@ -66,9 +70,19 @@ def current_path(spark: SparkSession, folder: str) -> str:
 
 
 def version_path(folder: str, number: int) -> str:
-    return f"{folder.rstrip('/')}/v{number:06d}"
-
-
-def _numbers(spark: SparkSession, folder: str) -> list[int]:
-    matches = map(_VERSION_NAME.fullmatch, storage.child_names(spark, folder))
-    return [int(match[1]) for match in matches if match]
+    names, step = [f"v{number:06d}"], _FANOUT
+    while number >= step:
+        if number // step % _FANOUT:
+            names.append(f"from{number // step * step:06d}")
+        step *= _FANOUT
+    return "/".join([folder.rstrip("/"), *reversed(names)])
+
+
+def _newest_first(spark: SparkSession, folder: str) -> Iterator[int]:
+    """The numbers of all started versions. A nested folder is only listed once the caller gets that far."""
+    entries = filter(None, map(_ENTRY_NAME.fullmatch, storage.child_names(spark, folder)))
+    for entry in sorted(entries, key=lambda match: int(match[2]), reverse=True):
+        if entry[1] == "v":
+            yield int(entry[2])
+        else:
+            yield from _newest_first(spark, f"{folder}/{entry[0]}")

@@ -98,12 +98,10 @@ class StreamJob(ABC):
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}")
 
     @staticmethod
-    def _upsert(
-        totals: DataFrame, table: UpsertTable, shape: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataStreamWriter:
+    def _upsert(totals: DataFrame, table: UpsertTable) -> DataStreamWriter:
         """Write the changed rows of a running aggregate. They hold totals, so a replayed batch does no harm."""
-        table.create(shape(totals).schema)
-        return totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(shape(changed)))
+        table.create(totals.schema)
+        return totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
 
     def _fitted_once(self, kind: type[State], fit: Callable[[], State]) -> State:
         """The saved state, which is fitted only on the very first start."""

@@ -1,12 +1,10 @@
-"""Jobs on the order stream. Each batch costs only as much as its own rows, whatever came before.
+"""Jobs on the order stream. A batch writes only the rows that it changes; now and then these are compacted.
 
 They set no watermark: a late order corrects the past, and a repeat is known however late it comes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -22,7 +20,7 @@ from dishlane.operators.frames import not_null, union_all
 from dishlane.operators.ranking import with_percentile_ranks
 from dishlane.runtime import materialize
 from dishlane.sources import schemas
-from dishlane.sources.upserts import WRITE_NUMBER, UpsertTable
+from dishlane.sources.upserts import UpsertTable
 from dishlane.streaming.base import StreamJob, first_arrivals
 
 ORDER_KEYS = ("order_id", "customer_id", "vendor_id")
@@ -122,15 +120,14 @@ class CustomerOrderStatsStream(StreamJob):
     """Keeps each customer's main order features.
 
     One aggregate runs at two grains, per customer and per customer and vendor, so no state entry grows
-    with a customer's vendors. A pair's count only rises. The favorite vendor is therefore the best of all
-    pairs ever reported as changed, and no batch has to look at the unchanged ones.
+    with a customer's vendors. The favorite vendor is picked from the stored pairs on reading.
     """
 
     schema = schemas.ORDERS
 
     @property
     def _table(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.folder}/customers", ["customer_id"], self._latest_with_best_pair)
+        return UpsertTable(self.spark, f"{self.folder}/customers", [*PAIR, "is_pair"])
 
     def sinks(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
         for_customer = union_all([not_null(rows, "customer_id"), _first_meetings(rows)]).drop("vendor_id")
@@ -147,26 +144,24 @@ class CustomerOrderStatsStream(StreamJob):
             union_all([for_customer, not_null(rows, *PAIR).select(PAIR)])
             .groupBy(PAIR)
             .agg(F.count("*").alias("n_rows"), features.alias("features"))
+            .withColumn("is_pair", F.col("vendor_id").isNotNull())
+            .fillna({"vendor_id": NO_VENDOR})
         )
-        return {"customers": self._upsert(totals, self._table, self._one_row_per_customer)}
+        return {"customers": self._upsert(totals, self._table)}
 
     def result(self) -> DataFrame:
-        favorite_vendor = F.coalesce("best_pair.vendor_id", F.lit(NO_VENDOR)).alias("favorite_vendor")
-        customers = self._table.read().select("customer_id", "features.*", favorite_vendor)
-        return customers.select(*customers.drop("favorite_rate").columns, "favorite_rate")
-
-    @staticmethod
-    def _one_row_per_customer(changed: DataFrame) -> DataFrame:
-        is_pair = F.col("vendor_id").isNotNull()
-        return changed.groupBy("customer_id").agg(
-            F.max(F.when(~is_pair, F.col("features"))).alias("features"),
-            F.min(F.when(is_pair, F.struct((-F.col("n_rows")).alias("minus_rows"), "vendor_id"))).alias("best_pair"),
+        is_pair = F.col("is_pair")
+        best_pair = F.min(F.when(is_pair, F.struct(-F.col("n_rows"), "vendor_id")))
+        customers = (
+            self._table.read()
+            .groupBy("customer_id")
+            .agg(
+                F.max(F.when(~is_pair, F.col("features"))).alias("features"),
+                F.coalesce(best_pair["vendor_id"], F.lit(NO_VENDOR)).alias("favorite_vendor"),
+            )
+            .select("customer_id", "features.*", "favorite_vendor")
         )
-
-    @staticmethod
-    def _latest_with_best_pair(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        latest = F.max_by("features", WRITE_NUMBER).alias("features")
-        return rows.groupBy(*keys).agg(latest, F.min("best_pair").alias("best_pair"))
+        return customers.select(*customers.drop("favorite_rate").columns, "favorite_rate")
 
 
 def _first_meetings(orders: DataFrame) -> DataFrame:

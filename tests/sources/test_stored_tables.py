@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -22,6 +24,18 @@ def test_a_failed_write_leaves_the_previous_version_current(spark, tmp_path):
     assert versions.current_path(spark, folder) == third
 
 
+def test_the_newest_of_very_many_versions_is_found_from_a_few_names(spark, tmp_path, monkeypatch):
+    folder, child_names, listed = str(tmp_path), storage.child_names, []
+    for number in range(1, 10_102):
+        Path(versions.version_path(folder, number)).mkdir(parents=True)
+    storage.write_json(spark, f"{versions.version_path(folder, 10_099)}/{versions.MARKER}", {})
+    monkeypatch.setattr(storage, "child_names", lambda *where: listed.extend(names := child_names(*where)) or names)
+    assert versions.current(spark, folder).number == 10_099 and len(listed) < 400
+    with versions.publish(spark, folder) as path:
+        assert path == f"{folder}/from010000/from010100/v010102"
+    assert versions.current_path(spark, folder) == path
+
+
 def test_files_are_never_overwritten(spark, tmp_path):
     storage.write_json(spark, f"{tmp_path}/state.json", {"é": [1.5, None]})
     with pytest.raises(FileExistsError):

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from dishlane import cli
 from dishlane.operators.frames import value_counts
 from dishlane.operators.joins import lookup
+from dishlane.plans.corrections import OrderStore
 from dishlane.sources.inputs import read_table
+from dishlane.sources.upserts import UpsertTable
 from dishlane.streaming.base import first_arrivals
 
 # Between them, these queries use every operator.
@@ -96,3 +98,19 @@ def test_a_large_lookup_table_is_joined_with_the_hot_key_split(spark, configure)
 def test_copies_are_dropped_before_they_are_shuffled(spark, tiny_dir):
     plan = plan_of(first_arrivals(read_table(spark, tiny_dir, "train_orders")))
     assert plan.index("Exchange") < plan.index("MapInArrow") < plan.index("Scan parquet")
+
+
+def test_a_stored_table_is_read_in_one_scan_of_its_snapshot(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["id"])
+    table.replace(spark.range(100))
+    table.upsert(spark.range(95, 105))
+    assert plan_of(table.read()).count("v000001") == 1
+
+
+def test_a_refresh_scans_snapshots_only_within_the_touched_key_ranges(spark, tiny_dir, tmp_path, monkeypatch):
+    store, lookup_rows, plans = OrderStore(spark, str(tmp_path)), UpsertTable.lookup, []
+    store.start(read_table(spark, tiny_dir, "train_orders"), with_matrix=True)
+    monkeypatch.setattr(UpsertTable, "lookup", lambda *given: plans.append(plan_of(rows := lookup_rows(*given))) or rows)
+    store.apply(read_table(spark, tiny_dir, "order_updates"))
+    by_order, by_pair = re.findall(r"v000001\]\nPushedFilters: (.*)", "".join(plans))
+    assert "LessThanOrEqual(order_id" in by_order and "LessThanOrEqual(customer_id" in by_pair
