@@ -145,9 +145,9 @@ def _length_feature(words: Words) -> np.ndarray:
     return np.log1p(words.counts / 200)
 
 
-def _feature_rows(terms: list[str], examples: pa.RecordBatch) -> Columns:
+def _feature_rows(terms: list[str], credence: np.ndarray, examples: pa.RecordBatch) -> Columns:
     words = Words.of(examples["text"])
     text, term, strength = _term_strengths(words, terms)
     matrix = np.zeros((len(examples), len(terms) + 1), np.float32)
-    matrix[text, term], matrix[:, -1] = strength, _length_feature(words)
+    matrix[text, term], matrix[:, -1] = strength * credence[term], _length_feature(words)
     return {"features": as_lists(matrix.ravel(), np.full(len(matrix), len(terms) + 1)), "label": examples["toxic"]}
