@@ -35,25 +35,64 @@ _MARKER_PRECISION = 0.8
 _MIN_EVIDENCE = 3.0
 # The log odds that any one term is a marker, before its counts are known.
 _MARKER_LOG_ODDS = -6.0
+# A term only counts once it is this many times as frequent as in clean text.
+_CHANCE_MARGIN = 3.0
 _PENALTY = 0.1
 _EXAMPLES_PER_TASK = 5_000
 
 
+@dataclass(frozen=True)
+class Lexicon:
+    """Candidate ``terms``: words, which end in a space, and stems.
+
+    Each has the ``credence`` that it marks toxic text, and the rate per word at which clean text has it anyway.
+    """
+
+    terms: list[str]
+    credence: np.ndarray
+    clean_rates: np.ndarray
+
+    @classmethod
+    def fit(cls, examples: DataFrame, toxic_share: float, size: int) -> Lexicon:
+        """The terms with the highest log-likelihood ratio of being a marker rather than an ordinary word."""
+        n_words = F.size(F.split("text", " "))
+        usual_words, clean_words = examples.agg(F.avg(n_words), F.sum(n_words * (1 - F.col("toxic")))).first()
+        markers = (
+            map_texts(examples, partial(_weigh_terms, toxic_share, usual_words), "term string, evidence double, n double")
+            .groupBy("term")
+            .agg(F.round(F.sum("evidence"), 6).alias("evidence"), F.sum("n").alias("n_clean"))
+            .where(F.isnotnull("term") & (F.col("evidence") >= _MIN_EVIDENCE))
+        )
+        terms, evidence, n_clean = markers.orderBy(F.desc("evidence"), "term").limit(size).toArrow().columns
+        credence = sigmoid(evidence.to_numpy() + _MARKER_LOG_ODDS)
+        return cls(terms.to_pylist(), credence, (n_clean.to_numpy() + 0.5) / clean_words)
+
+    def strengths(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, term and strength of every term that occurs. Strength grows with its excess over chance."""
+        terms, texts, cells = pa.array(self.terms, pa.string()), owners(words.counts), []
+        for kind in _terms(words.vocabulary):
+            term = pc.index_in(kind, terms).fill_null(-1).to_numpy()[words.codes]
+            cells.append(texts[term >= 0] << 32 | term[term >= 0])
+        cells, repeats = np.unique(np.concatenate(cells), return_counts=True)
+        text, term = cells >> 32, cells.astype(np.int32)
+        by_chance = _CHANCE_MARGIN * self.clean_rates[term] * words.counts[text]
+        return text, term, self.credence[term] * np.log2(np.maximum((1 + repeats) / (1 + by_chance), 1))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Logistic regression on a text's ``terms`` and length. A term that ends in a space is a word, others are stems."""
+    """Logistic regression on the strengths of a lexicon's terms in the restored text."""
 
     characters: CharacterModel
-    terms: list[str]
+    lexicon: Lexicon
     weights: np.ndarray
-    length_weight: float
     intercept: float
 
     @classmethod
     def fit(
         cls, corpus: DataFrame, labelled: DataFrame, max_examples: int = MAX_EXAMPLES, lexicon_size: int = LEXICON_SIZE
     ) -> ToxicityModel:
-        """Learn spelling from every ``text`` of ``corpus``, and toxicity from at most ``max_examples`` of ``labelled``.
+        """Learn spelling from all of ``corpus``, and toxicity from at most ``max_examples`` rows of ``labelled``.
 
         ``labelled`` has ``doc_id``, ``text`` and ``toxic``; rows whose label is not 0 or 1 teach nothing. Without
         both labels, or any term that separates them, all texts score the smoothed share of toxic examples.
@@ -62,23 +101,20 @@ class ToxicityModel:
         characters, sample = concurrently(
             corpus.sparkSession, partial(CharacterModel.fit, corpus), partial(training_sample, labelled, max_examples)
         )
-        distinct = spread(sample.select("text", "toxic"), "text", "toxic").distinct()
+        distinct = spread(sample.select("text", "toxic").distinct(), "text")
         examples = materialize(characters.transform(distinct).select(F.col("restored").alias("text"), "toxic"))
-        n_examples, n_toxic, usual_length = examples.agg(F.count("*"), F.sum("toxic"), F.avg(F.length("text"))).first()
-        has_both_labels = n_toxic not in (None, 0, n_examples)
-        evidence = _candidate_terms(examples, n_toxic / n_examples, usual_length, lexicon_size) if has_both_labels else {}
-        if not evidence:
-            share = ((n_toxic or 0) + 0.5) / (n_examples + 1.5)
-            return cls(characters, [], np.zeros(0), 0.0, math.log(share / (1 - share)))
-
-        # Scaling a term by the chance that it is a marker makes the penalty hold doubtful ones down.
-        terms, credence = list(evidence), sigmoid(np.array(list(evidence.values())) + _MARKER_LOG_ODDS)
-        examples = examples.repartition(math.ceil(n_examples / _EXAMPLES_PER_TASK))
-        rows = materialize(map_texts(examples, partial(_feature_rows, terms, credence), "features array<float>, label int"))
+        n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
+        lexicon = Lexicon([], np.zeros(0), np.zeros(0))
+        if 0 < n_toxic < n_examples:
+            lexicon = Lexicon.fit(examples, n_toxic / n_examples, lexicon_size)
+        if not lexicon.terms:
+            return cls(characters, lexicon, np.zeros(0), math.log((n_toxic + 0.5) / (n_examples - n_toxic + 1)))
+
+        rows = map_texts(examples, partial(_feature_rows, lexicon), "features array<float>, label int")
+        rows = materialize(rows.repartition(math.ceil(n_examples / _EXAMPLES_PER_TASK)))
         regression = LogisticRegression(regParam=_PENALTY / n_examples, standardization=False, maxIter=50, tol=1e-5)
         fitted = regression.fit(rows.withColumn("features", array_to_vector(F.col("features"))))
-        *weights, length_weight = fitted.coefficients.toArray()
-        return cls(characters, terms, credence * weights, length_weight, fitted.intercept)
+        return cls(characters, lexicon, fitted.coefficients.toArray(), fitted.intercept)
 
     def transform(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability that the whole ``text``, however long, is toxic.
@@ -90,10 +126,9 @@ class ToxicityModel:
 
     def predict(self, texts: pa.Array) -> Columns:
         words = Words.of(self.characters.restore(texts))
-        text, term, strength = _term_strengths(words, self.terms)
+        text, term, strength = self.lexicon.strengths(words)
         evidence = np.bincount(text, self.weights[term] * strength, len(texts))
-        logits = self.intercept + evidence + self.length_weight * _length_feature(words)
-        return {"score": sigmoid(logits) * (words.counts > 0)}
+        return {"score": sigmoid(self.intercept + evidence) * (words.counts > 0)}
 
 
 def _terms(vocabulary: pa.Array) -> Iterator[pa.Array]:
@@ -105,49 +140,29 @@ def _terms(vocabulary: pa.Array) -> Iterator[pa.Array]:
         yield pc.if_else(lengths >= length, pc.utf8_slice_codeunits(vocabulary, 0, length), None)
 
 
-def _candidate_terms(examples: DataFrame, toxic_share: float, usual_length: float, limit: int) -> dict[str, float]:
-    """The terms with the highest log-likelihood ratio of being a marker rather than an ordinary word.
+def _weigh_terms(toxic_share: float, usual_words: float, examples: pa.RecordBatch) -> Columns:
+    """Each term's ``evidence`` in these examples, and its number ``n`` of occurrences in the clean ones.
 
     A text counts for more if it has several words with a stem, and a clean text for less if it is unusually long.
     """
-    precision = max(_MARKER_PRECISION, (1 + toxic_share) / 2)
+    words, is_toxic = Words.of(examples["text"]), examples["toxic"].to_numpy() == 1
+    precision, brevity = max(_MARKER_PRECISION, (1 + toxic_share) / 2), np.minimum(1, usual_words / (words.counts + 1))
     per_toxic, per_clean = math.log(precision / toxic_share), math.log((1 - precision) / (1 - toxic_share))
-
-    def weigh(batch: pa.RecordBatch) -> Columns:
-        words, _ = Words.of(batch["text"]).frequencies()
-        brevity = np.minimum(1, usual_length / (pc.utf8_length(batch["text"]).to_numpy() + 1))
-        per_text = np.where(batch["toxic"].to_numpy(), per_toxic, per_clean * brevity)
-        terms, evidence = [], []
-        for encoded in (pc.dictionary_encode(kind, null_encoding="encode") for kind in _terms(words.vocabulary)):
-            held, n_words = Words(encoded.dictionary, encoded.indices.to_numpy()[words.codes], words.counts).frequencies()
-            weights = np.repeat(per_text, held.counts) * np.log2(1 + n_words)
-            terms.append(held.vocabulary)
-            evidence.append(np.bincount(held.codes, weights, len(held.vocabulary)))
-        return {"term": pa.concat_arrays(terms), "evidence": np.concatenate(evidence)}
-
-    totals = map_texts(examples, weigh, "term string, evidence double").dropna().groupBy("term")
-    markers = totals.agg(F.round(F.sum("evidence"), 6).alias("evidence")).where(F.col("evidence") >= _MIN_EVIDENCE)
-    return dict(markers.orderBy(F.desc("evidence"), "term").limit(limit).collect())
-
-
-def _term_strengths(words: Words, terms: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, term and strength of every term that occurs. One occurrence has strength 1, more add less and less."""
-    lexicon, texts, cells = pa.array(terms, pa.string()), owners(words.counts), []
-    for kind in _terms(words.vocabulary):
-        term = pc.index_in(kind, lexicon).fill_null(-1).to_numpy()[words.codes]
-        cells.append(texts[term >= 0] << 32 | term[term >= 0])
-    cells, repeats = np.unique(np.concatenate(cells), return_counts=True)
-    return cells >> 32, cells.astype(np.int32), np.log2(1 + repeats)
-
-
-def _length_feature(words: Words) -> np.ndarray:
-    """Long texts hold a few marked words by chance. This lets the regression ask more of them."""
-    return np.log1p(words.counts / 200)
-
-
-def _feature_rows(terms: list[str], credence: np.ndarray, examples: pa.RecordBatch) -> Columns:
-    words = Words.of(examples["text"])
-    text, term, strength = _term_strengths(words, terms)
-    matrix = np.zeros((len(examples), len(terms) + 1), np.float32)
-    matrix[text, term], matrix[:, -1] = strength * credence[term], _length_feature(words)
-    return {"features": as_lists(matrix.ravel(), np.full(len(matrix), len(terms) + 1)), "label": examples["toxic"]}
+    per_text = np.where(is_toxic, per_toxic, per_clean * brevity)
+    in_clean_texts = np.bincount(words.codes, np.repeat(~is_toxic, words.counts), len(words.vocabulary))
+
+    (distinct, _), terms, evidence, n_clean = words.frequencies(), [], [], []
+    for encoded in (pc.dictionary_encode(kind, null_encoding="encode") for kind in _terms(words.vocabulary)):
+        term_of_word, n_terms = encoded.indices.to_numpy(), len(encoded.dictionary)
+        held, n_words = Words(encoded.dictionary, term_of_word[distinct.codes], distinct.counts).frequencies()
+        terms.append(encoded.dictionary)
+        evidence.append(np.bincount(held.codes, np.repeat(per_text, held.counts) * np.log2(1 + n_words), n_terms))
+        n_clean.append(np.bincount(term_of_word, in_clean_texts, n_terms))
+    return {"term": pa.concat_arrays(terms), "evidence": np.concatenate(evidence), "n": np.concatenate(n_clean)}
+
+
+def _feature_rows(lexicon: Lexicon, examples: pa.RecordBatch) -> Columns:
+    text, term, strength = lexicon.strengths(Words.of(examples["text"]))
+    matrix = np.zeros((len(examples), len(lexicon.terms)), np.float32)
+    matrix[text, term] = strength
+    return {"features": as_lists(matrix.ravel(), np.full(len(matrix), len(lexicon.terms))), "label": examples["toxic"]}
