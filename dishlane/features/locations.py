@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dishlane.functions.numeric import flag
 from dishlane.operators.frames import small_table
-from dishlane.operators.kmeans import Centers, KMeansSettings, cluster_statistics, fit_kmeans
+from dishlane.operators.kmeans import Centers, KMeansSettings, cluster_statistics, fit_kmeans, sweep_kmeans
 from dishlane.operators.quantiles import estimated_quantiles, exact_quantiles
 
 COORDINATES = ["latitude", "longitude"]
@@ -113,9 +113,7 @@ def location_features(locations: DataFrame, model: LocationModel) -> DataFrame:
 def sweep_cluster_counts(locations: DataFrame) -> DataFrame:
     """Size and cost of every cluster for each allowed k that the distinct kept points can fill."""
     points = locations.where(CoordinateBounds.fit(locations).contains())
-    ks = range(MIN_CLUSTERS, MAX_CLUSTERS + 1)
-    fitted = fit_kmeans(points, COORDINATES, lambda _: ks, CLUSTERING)
-    models = [model for k, model in zip(ks, fitted) if model.k == k]
+    models = sweep_kmeans(points, COORDINATES, range(MIN_CLUSTERS, MAX_CLUSTERS + 1), CLUSTERING)
     clusters = cluster_statistics(points, models).collect() if models else []
     n_points = sum(row.n for row in clusters if row.model == 0)
     rows = [

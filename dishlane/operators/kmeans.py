@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -82,10 +83,39 @@ def fit_kmeans(
     trials = [(k, settings.seed + start) for k in ks for start in range(settings.starts)]
     results = concurrently(points.sparkSession, *[partial(_fit_once, vectors, *trial, settings) for trial in trials])
     best = {k: min(result for (own_k, _), result in zip(trials, results) if own_k == k)[1] for k in ks}
-    filled = _fill_empty_clusters(points, {k: np.array(centers) for k, centers in best.items()}, settings)
+    filled = _settle(points, {k: np.array(centers) for k, centers in best.items()}, settings)
     return [Centers(features, sorted(filled[k].tolist())) for k in ks]
 
 
+def sweep_kmeans(
+    points: DataFrame, features: Sequence[str], ks: Sequence[int], settings: KMeansSettings = KMeansSettings()
+) -> list[Centers]:
+    """A model for each of the ``ks`` that the distinct points can fill, for little more than the price of one.
+
+    One fit with twice the largest k is made. Merging its clusters, the cheapest pair first, gives a start for
+    every k, and these then settle on all points in shared scans.
+    """
+    (fine,) = fit_kmeans(points, features, lambda _: [2 * max(ks)], settings)
+    if fine.k < min(ks):
+        return []
+    points = points.select(*[F.col(name).cast("double") for name in features]).dropna()
+    clusters = [(row.n, np.array(fine.centers[row.cluster])) for row in sorted(cluster_statistics(points, [fine]).collect())]
+
+    def added_cost(pair: tuple[int, int]) -> float:
+        (n, center), (other_n, other_center) = clusters[pair[0]], clusters[pair[1]]
+        return n * other_n / (n + other_n) * ((center - other_center) ** 2).sum()
+
+    starts = {}
+    while len(clusters) >= min(ks):
+        if len(clusters) in ks:
+            starts[len(clusters)] = np.array([center for _, center in clusters])
+        first, second = min(combinations(range(len(clusters)), 2), key=added_cost)
+        sizes, centers = zip(clusters.pop(second), clusters.pop(first))
+        clusters.append((sum(sizes), np.average(centers, axis=0, weights=sizes)))
+    settled = _settle(points, starts, settings)
+    return [Centers(fine.features, sorted(settled[k].tolist())) for k in sorted(settled)]
+
+
 def cluster_statistics(points: DataFrame, models: Sequence[Centers]) -> DataFrame:
     """Per ``model`` (its position) and ``cluster``: the count ``n``, the ``cost`` and the feature means."""
     features = models[0].features
@@ -134,12 +164,10 @@ def _fit_once(vectors: DataFrame, k: int, seed: int, settings: KMeansSettings) -
     return model.summary.trainingCost, [center.tolist() for center in model.clusterCenters()]
 
 
-def _fill_empty_clusters(
-    points: DataFrame, starts: dict[int, np.ndarray], settings: KMeansSettings
-) -> dict[int, np.ndarray]:
-    """Spark ML may return fewer than k used centers. Add the missing ones and let all settle again.
+def _settle(points: DataFrame, starts: dict[int, np.ndarray], settings: KMeansSettings) -> dict[int, np.ndarray]:
+    """Move centers to their points' means, and add any that are missing: Spark ML may return fewer than k.
 
-    One aggregation serves all models, and it is the only one if none lacks a cluster.
+    Each aggregation serves all models. One is enough if all are complete and at rest already.
     """
     features = points.columns
     centers, moving = dict(starts), list(starts)
