@@ -101,24 +101,29 @@ def test_lookalikes_are_true_neighbors(spark, data_dir):
     assert np.mean(close) >= 0.95
 
 
-def test_the_ranker_beats_the_overall_favorite_on_held_out_orders(spark, small_dir):
+def test_the_ranker_beats_its_baselines_on_held_out_orders(spark, small_dir):
     rates = {row.strategy: row.hit_rate for row in queries.personalized_ranking_backtest(spark, small_dir).collect()}
-    assert rates["personalized"] > 2 * rates["overall"]
-    assert rates["cold_start"] > rates["overall"]
+    assert rates["personalized"] > 2 * rates["overall"] and rates["personalized"] >= rates["address_favorite"]
+    assert rates["cold_start"] > max(rates["overall"], rates["local_popularity"])
 
 
-def test_the_ranker_picks_the_best_of_all_eligible_vendors(spark, awkward_dir):
+def test_the_ranker_picks_the_best_of_all_open_vendors_in_reach(spark, awkward_dir):
     inputs = read_inputs(spark, awkward_dir)
     profiles = personalized.Profiles.build(inputs)
     market = personalized.Market.describe(profiles, inputs.train_orders)
     weights = dict.fromkeys(personalized.FEATURES, 0.3) | {"segment_taste": 4.0, "distance_km": -0.15}
+    weights["is_overall_favorite"] = -4.0
     requests = inputs.test_locations
-    best = personalized.Ranker(weights).recommend(market, profiles.requests(requests, "test"))
+    best = personalized.Ranker(weights).recommend(market, market.place(profiles.requests(requests, "test")))
     result = personalized.answer_each_row(requests, best)
 
     segment_of = dict(one_cohort(profiles.segments, "test").collect())
-    loyalty = {row[:-1]: row[-1] for table in market.favorites for row in table.collect()}
+    orders = inputs.train_orders.dropna(subset="customer_id").collect()
+    by_customer = Counter((order.customer_id, order.vendor_id) for order in orders)
+    by_address = Counter((o.customer_id, o.location_number, o.vendor_id) for o in orders if o.location_number is not None)
+    reach = {row.id: row.serving_distance for row in inputs.vendor_catalog.where("is_open = 1").collect()}
     vendors = market.vendors.collect()
+    assert {vendor.vendor_id for vendor in vendors} == reach.keys()
 
     def distance(*rows):
         points = [(row.latitude, row.longitude) for row in rows]
@@ -127,14 +132,24 @@ def test_the_ranker_picks_the_best_of_all_eligible_vendors(spark, awkward_dir):
 
     def offers(request):
         segment = segment_of.get(request.customer_id)
-        for vendor in vendors:
-            km = distance(request, vendor)
-            own = [loyalty.get((*owner, vendor.vendor_id), 0.0) for owner in (request[:1], request[:2])]
-            if any(own) or vendor.is_overall_favorite or (vendor.is_open == 1 and km <= personalized.MAX_KM):
-                taste = 0.0 if segment is None else vendor.tastes[segment]
-                pair = {"segment_taste": taste, "distance_km": min(km, personalized.MAX_KM)}
-                features = vendor.asDict() | pair | dict(zip(personalized.LOYALTY_FEATURES, own))
-                yield vendor.vendor_id, sum(weight * features[name] for name, weight in weights.items())
+        distances = {vendor.vendor_id: distance(request, vendor) for vendor in vendors}
+        near = {number: km for number, km in distances.items() if reach[number] is not None and km <= reach[number]}
+        eligible = {v.vendor_id: v for v in vendors if v.is_overall_favorite or v.vendor_id in near}
+        favorite = min(eligible, key=lambda number: (-by_address[(*request[:2], number)], number))
+        local_favorite = min(near, key=lambda number: (-eligible[number].log_orders, number), default=None)
+        for number, vendor in eligible.items():
+            own_orders = by_address[(*request[:2], number)]
+            features = vendor.asDict() | {
+                "segment_taste": 0.0 if segment is None else vendor.tastes[segment],
+                "log_serving": math.log1p(len(near)),
+                "overall_log_serving": math.log1p(len(near)) * vendor.is_overall_favorite,
+                "is_local_favorite": number == local_favorite,
+                "distance_km": near.get(number, 0.0),
+                "log_customer_orders": math.log1p(by_customer[request.customer_id, number]),
+                "log_address_orders": math.log1p(own_orders),
+                "is_address_favorite": own_orders > 0 and number == favorite,
+            }
+            yield number, sum(weight * features[name] for name, weight in weights.items())
 
     expected = [(*row[:2], *max(offers(row), key=lambda offer: (offer[1], -offer[0]))) for row in requests.collect()]
     assert_rows(result, expected)
