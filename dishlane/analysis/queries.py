@@ -1,4 +1,4 @@
-"""Analysis queries over a data folder. What they keep goes to a new folder in the shared folder."""
+"""Analysis queries over a data folder. What they keep goes to ``output``, by default a new scratch folder."""
 
 from __future__ import annotations
 
@@ -20,20 +20,20 @@ def customer_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.demographic_summary(one_cohort(clean, TRAIN), _orders(spark, data_dir))
 
 
-def customer_behavior_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_behavior_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Five k-means segments of the ordering customers. The scaling and centers are saved."""
     behavior = segments.order_behavior(_orders(spark, data_dir))
     model = segments.BehaviorSegments.fit(behavior)
-    storage.save_fitted(spark, f"{new_folder(spark, 'behavior-segments')}/model.json", model)
+    storage.save_fitted(spark, f"{output or new_folder(spark, 'behavior-segments')}/model.json", model)
     return model.assign(behavior)
 
 
-def customer_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_principal_components(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The five principal components of the customers' order statistics. Each customer's scores are written."""
     # The two statistics that are ids are no quantities.
     statistics = materialize(order_statistics(_orders(spark, data_dir)).drop("favorite_vendor", "primary_location"))
     components = PrincipalComponents.fit(statistics, statistics.drop("customer_id").columns, k=5)
-    components.scores(statistics, "customer_id").write.parquet(new_folder(spark, "component-scores"))
+    components.scores(statistics, "customer_id").write.parquet(output or new_folder(spark, "component-scores"))
     return components.describe(spark)
 
 
@@ -47,9 +47,9 @@ def customer_tag_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.tag_affinity(read_table(spark, data_dir, "vendor_catalog"), _orders(spark, data_dir))
 
 
-def approx_vendor_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_vendor_reach(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each vendor's estimated customers per month and overall, from stored monthly sketches."""
-    summaries, folder = reach.monthly_summaries(_orders(spark, data_dir)), new_folder(spark, "monthly-reach")
+    summaries, folder = reach.monthly_summaries(_orders(spark, data_dir)), output or new_folder(spark, "monthly-reach")
     summaries.write.parquet(folder)
     return reach.reach_by_month(spark.read.schema(summaries.schema).parquet(folder))
 

@@ -1,4 +1,4 @@
-"""Recommendation queries over a data folder. Models and reports go to a new folder in the shared folder."""
+"""Recommendation queries over a data folder. Models and reports go to ``output``, by default a new scratch folder."""
 
 from __future__ import annotations
 
@@ -32,11 +32,11 @@ def cluster_top_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     return popularity.regional_favorites(one_cohort(locations, TRAIN), _orders(spark, data_dir), model)
 
 
-def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save the forest, and return every training pair with its prediction."""
     training, _ = _forest_inputs(spark, data_dir)
     model = forest.fit_forest(training)
-    model.save(new_folder(spark, "forest"))
+    model.save(output or new_folder(spark, "forest"))
     return model.transform(training).drop("features")
 
 
@@ -47,11 +47,11 @@ def forest_vendor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.withColumn("is_best", F.col("vendor_id") == forest.best_vendor(scores).vendor_id)
 
 
-def forest_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_cross_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Three-fold predictions for customers that the forest has not seen. Each fold's errors are written."""
     training, _ = _forest_inputs(spark, data_dir)
     predictions = materialize(forest.cross_validate(training))
-    write_table_csv(forest.fold_errors(predictions), new_folder(spark, "fold-errors"))
+    write_table_csv(forest.fold_errors(predictions), output or new_folder(spark, "fold-errors"))
     return predictions
 
 
@@ -78,10 +78,10 @@ def similar_vendor_recommendations(spark: SparkSession, data_dir: str) -> DataFr
     return collaborative.recommend_similar(_orders(spark, data_dir))
 
 
-def collaborative_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def collaborative_recommendations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ten untried vendors per customer, from a saved taste model of the orders before the last month."""
     counts = collaborative.order_counts(_orders(spark, data_dir).where(backtest.is_history()))
-    folder = new_folder(spark, "taste-model")
+    folder = output or new_folder(spark, "taste-model")
     collaborative.TasteModel.fit(counts).save(folder)
     return collaborative.TasteModel.load(spark, folder).recommend(counts)
 
@@ -99,7 +99,7 @@ def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personalized_ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranking model's hit rate on the last month, with and without own history, next to the overall favorite."""
+    """The ranking model's hit rate on the last month, with and without own history, next to three baselines."""
     return backtest.backtest_ranker(read_inputs(spark, data_dir))
 
 
