@@ -13,7 +13,7 @@ from dishlane.analysis import queries as analysis_queries
 from dishlane.features import queries as feature_queries
 from dishlane.features.customers import CleaningRules
 from dishlane.features.interactions import publish_interactions
-from dishlane.plans import corrections, end_to_end, explore, load, preprocess, recommend
+from dishlane.plans import corrections, end_to_end, explore, load, new_customers, preprocess, recommend, score
 from dishlane.plans import queries as job_queries
 from dishlane.profiling import queries as profiling_queries
 from dishlane.recommend import queries as recommend_queries
@@ -21,7 +21,8 @@ from dishlane.recommend.forest import NoTrainingData
 from dishlane.runtime import build_session
 from dishlane.sources import schemas, versions
 from dishlane.sources.delivery import read_delivery_lines
-from dishlane.sources.inputs import InputError, input_paths, load_input
+from dishlane.sources.errors import InputError
+from dishlane.sources.inputs import input_paths, load_input
 from dishlane.streaming import orders as order_streams
 from dishlane.streaming import queries as streaming_queries
 from dishlane.streaming import scoring
@@ -60,17 +61,28 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _load(spark: SparkSession, args: Arguments) -> str:
     """Load a delivery of CSV files into six typed Parquet tables and a quarantine."""
-    return load.run_load(read_delivery_lines(spark, args.delivery), args.output)
+    run = load.run_strict_load if args.strict else load.run_load
+    return run(read_delivery_lines(spark, args.delivery), args.output)
 
 
 def _explore(spark: SparkSession, args: Arguments) -> str:
     """Profile the six inputs into a folder of reports."""
-    return explore.run_explore(spark, _paths(spark, args), args.output, _rules(args), args.multiline)
+    return explore.run_explore(spark, _paths(spark, args), args.output, _rules(args))
 
 
 def _preprocess(spark: SparkSession, args: Arguments) -> str:
     """Build the four feature tables from the six inputs."""
-    return preprocess.run_preprocess(spark, _paths(spark, args), args.output, _rules(args), args.multiline)
+    return preprocess.run_preprocess(spark, _paths(spark, args), args.output, _rules(args))
+
+
+def _fit(spark: SparkSession, args: Arguments) -> str:
+    """Fit the customer preprocessing and save it."""
+    return new_customers.run_fit(spark, _paths(spark, args), args.output, _rules(args))
+
+
+def _apply(spark: SparkSession, args: Arguments) -> str:
+    """Give the new customers of a delivery their features, with saved preprocessing."""
+    return new_customers.run_apply(args.state, read_delivery_lines(spark, args.delivery), args.output).folder
 
 
 def _recommend(spark: SparkSession, args: Arguments) -> str:
@@ -86,7 +98,12 @@ def _popular(spark: SparkSession, args: Arguments) -> str:
 def _personalize(spark: SparkSession, args: Arguments) -> str:
     """Train the ranking model and submit each test location's own best vendor."""
     paths = _paths(spark, args)
-    return recommend.run_personalized_submission(spark, paths, args.output, args.single_file, args.multiline).folder
+    return recommend.run_personalized_submission(spark, paths, args.output, args.single_file).folder
+
+
+def _score(spark: SparkSession, args: Arguments) -> str:
+    """Score submissions against the orders that their requests placed later."""
+    return score.run_scoring(spark, dict(args.submission), args.requests, args.orders, args.later_orders, args.output)
 
 
 def _run(spark: SparkSession, args: Arguments) -> str:
@@ -138,10 +155,9 @@ def _parser() -> argparse.ArgumentParser:
     inputs, rules, submission, delivery = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     inputs.add_argument("--data-dir", help="folder with the six inputs as <name>.<format>, or the output of load")
     inputs.add_argument("--format", choices=["csv", "parquet"], default="csv", help="of the files in --data-dir")
-    inputs.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted CSV fields")
     for name in schemas.INPUT_FILES:
         inputs.add_argument(f"--{name.replace('_', '-')}", metavar="PATH", help="overrides --data-dir for this input")
-    rules.add_argument("--year", type=int, default=CleaningRules.year, help="year that ages count to")
+    rules.add_argument("--year", type=int, default=date.today().year, help="year that ages count to; by default this one")
     rules.add_argument("--as-of", type=date.fromisoformat, default=CleaningRules.as_of, help="end of account ages")
     submission.add_argument("--single-file", action="store_true", help="write the submission as one sorted file")
     delivery.add_argument("--delivery", required=True, help="folder of <input table>/<file>.csv")
@@ -155,9 +171,11 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(job=job)
         return options
 
-    command(_load, delivery)
+    command(_load, delivery).add_argument("--strict", action="store_true", help="load each file whole or not at all")
     command(_explore, inputs, rules)
     command(_preprocess, inputs, rules)
+    command(_fit, inputs, rules)
+    command(_apply, delivery).add_argument("--state", required=True, help="the --output of fit or preprocess")
     forest = command(_recommend, submission)
     forest.add_argument("--features", required=True, help="the --output of preprocess")
     forest.add_argument("--requests", help="locations to answer; by default 0 to 6 of every test customer")
@@ -165,6 +183,11 @@ def _parser() -> argparse.ArgumentParser:
     popular.add_argument("--orders", required=True)
     popular.add_argument("--requests", required=True)
     command(_personalize, inputs, submission)
+    scoring_job = command(_score)
+    scoring_job.add_argument("--submission", nargs=2, metavar=("NAME", "PATH"), action="append", required=True)
+    scoring_job.add_argument("--requests", required=True)
+    scoring_job.add_argument("--orders", required=True, help="earlier orders, which tell returning customers from new")
+    scoring_job.add_argument("--later-orders", required=True)
     command(_run, delivery, rules, submission)
     correct = command(_correct)
     correct.add_argument("--orders", required=True, help="the original orders, stored on the first run")

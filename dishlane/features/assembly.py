@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -40,8 +41,8 @@ FEATURES = {
     "age_group_encoded": "int",
 }
 
-# Filling these with 0 would invent a newborn or a place in the ocean, so they stay null.
-_NEVER_FILLED = ("age_clean", "account_age_days", "avg_latitude", "avg_longitude")
+# Filling these with 0 would invent a newborn, an age group or a place in the ocean, so they stay null.
+_NEVER_FILLED = ("age_clean", "age_group_encoded", "account_age_days", "avg_latitude", "avg_longitude")
 
 _KEY = ["dataset", "customer_id"]
 
@@ -69,31 +70,37 @@ class CustomerModel:
         )
         return cls(*accounts, places)
 
-    def transform(self, customers: DataFrame, locations: DataFrame, history: DataFrame | None = None) -> DataFrame:
-        """``dataset``, ``customer_id`` and the unscaled ``FEATURES`` of every customer row.
+    def transform(
+        self, customers: DataFrame, locations: DataFrame, history: DataFrame | None = None, keep: Sequence[str] = ()
+    ) -> DataFrame:
+        """The columns to ``keep``, ``dataset``, ``customer_id`` and the unscaled ``FEATURES`` of every customer row.
 
         Only train rows take their order ``history``. Test rows start cold, with 0 in all order features.
         """
         accounts = with_category_codes(self.cleaner.transform(customers), self.codes)
-        accounts = accounts.select(*_KEY, *[name for name in FEATURES if name in accounts.columns])
+        accounts = accounts.select(*keep, *_KEY, *[name for name in FEATURES if name in accounts.columns])
         known = location_features(locations, self.locations)
         if history is None:
             joined = lookup(accounts, known, _KEY).withColumns(dict.fromkeys(ORDER_FEATURES, F.lit(0)))
         else:
             # The two tables with unique keys go first, which leaves one join in which a hot id can be split.
             joined = accounts.join(known.join(tag_cohort(history, TRAIN), _KEY, "full"), _KEY, "left")
-        typed = joined.select(*_KEY, *[F.col(name).cast(kind) for name, kind in FEATURES.items()])
+        typed = joined.select(*keep, *_KEY, *[F.col(name).cast(kind) for name, kind in FEATURES.items()])
         return typed.fillna(0, [name for name in FEATURES if name not in _NEVER_FILLED])
 
 
 def assemble_customers(
-    customers: DataFrame, locations: DataFrame, orders: DataFrame, rules: CleaningRules = CleaningRules()
+    customers: DataFrame,
+    locations: DataFrame,
+    orders: DataFrame,
+    rules: CleaningRules = CleaningRules(),
+    tallies: DataFrame | None = None,
 ) -> tuple[DataFrame, CustomerModel]:
     """The unscaled features of both stacked cohorts, and the model that made them."""
     model, history = concurrently(
         customers.sparkSession,
         lambda: CustomerModel.fit(customers, locations, rules),
-        lambda: order_features.order_history(orders),
+        lambda: order_features.order_history(orders, tallies),
     )
     return model.transform(customers, locations, history), model
 
@@ -108,10 +115,15 @@ class CustomerFeatures:
 
     @classmethod
     def build(
-        cls, customers: DataFrame, locations: DataFrame, orders: DataFrame, rules: CleaningRules = CleaningRules()
+        cls,
+        customers: DataFrame,
+        locations: DataFrame,
+        orders: DataFrame,
+        rules: CleaningRules = CleaningRules(),
+        tallies: DataFrame | None = None,
     ) -> CustomerFeatures:
         """``customers`` and ``locations`` hold both cohorts, stacked."""
-        table, model = assemble_customers(customers, locations, orders, rules)
+        table, model = assemble_customers(customers, locations, orders, rules, tallies)
         table = materialize(table)
         return cls(table, model, Standardizer.fit(one_cohort(table, TRAIN), list(FEATURES)))
 
@@ -126,6 +138,10 @@ class CustomerFeatures:
             spark,
             partial(write_table_csv, one_cohort(scaled, TRAIN), f"{folder}/{feature_store.TRAIN_CUSTOMERS}"),
             partial(write_table_csv, one_cohort(scaled, TEST), f"{folder}/{feature_store.TEST_CUSTOMERS}"),
-            partial(storage.save_fitted, spark, f"{folder}/{feature_store.CUSTOMER_MODEL}", self.model),
-            partial(storage.save_fitted, spark, f"{folder}/{feature_store.CUSTOMER_SCALER}", self.scaler),
+            partial(self.write_fitted, folder),
         )
+
+    def write_fitted(self, folder: str) -> None:
+        """Write all that is needed to give new customers the same features."""
+        storage.save_fitted(self.unscaled.sparkSession, f"{folder}/{feature_store.CUSTOMER_MODEL}", self.model)
+        storage.save_fitted(self.unscaled.sparkSession, f"{folder}/{feature_store.CUSTOMER_SCALER}", self.scaler)

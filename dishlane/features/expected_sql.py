@@ -134,8 +134,10 @@ joined AS (
     LEFT JOIN ({LOCATION_FEATURES_WITHOUT_CLUSTER}) USING (dataset, customer_id)
     LEFT JOIN history USING (dataset, customer_id)
 )
-SELECT dataset, customer_id, age_clean, account_age_days, avg_latitude, avg_longitude,
-    coalesce(COLUMNS(* EXCLUDE (dataset, customer_id, age_clean, account_age_days, avg_latitude, avg_longitude)), 0)
+SELECT dataset, customer_id, age_clean, age_group_encoded, account_age_days, avg_latitude, avg_longitude,
+    coalesce(COLUMNS(
+        * EXCLUDE (dataset, customer_id, age_clean, age_group_encoded, account_age_days, avg_latitude, avg_longitude)
+    ), 0)
 FROM joined
 """
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dishlane.features.orders import says_yes
+from dishlane.features.orders import says_yes, tallied_mean
 from dishlane.functions.numeric import comparable, mean_or_zero, sum_or_zero
 from dishlane.operators.frames import not_null
 from dishlane.operators.ranking import with_percentile_ranks
@@ -34,6 +34,20 @@ def pair_totals(orders: DataFrame) -> DataFrame:
     )
 
 
+def tallied_pair_totals(tallies: DataFrame) -> DataFrame:
+    """:func:`pair_totals` from orders that are tallied already."""
+    return (
+        not_null(tallies, *PAIR)
+        .groupBy(PAIR)
+        .agg(
+            F.sum("n_orders").alias("order_count"),
+            sum_or_zero("grand_total").alias("total_spent"),
+            F.sum("n_favorites").alias("favorite_count"),
+            tallied_mean("vendor_rating").alias("avg_rating"),
+        )
+    )
+
+
 def with_interaction_score(totals: DataFrame) -> DataFrame:
     """Score stored :func:`pair_totals`. Spend counts relative to the largest; if that is 0, scores are null."""
     (largest_spend,) = totals.agg(F.max("total_spent")).first()

@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dishlane.functions.numeric import MONEY_DECIMALS, deviation_or_zero, flag, mean_or_zero, sum_or_zero
-from dishlane.operators.frames import melt, value_counts
+from dishlane.operators.frames import melt, not_null
 from dishlane.operators.quantiles import estimated_quantiles, exact_quantiles
 from dishlane.runtime import materialize
 
 HIGH_VALUE_QUANTILE = 0.8
 NO_VENDOR = -1
 
+_TALLIED = ("grand_total", "vendor_rating", "deliverydistance")
+
 STATISTICS = {
     "total_orders": "bigint",
     "avg_order_value": "double",
@@ -50,14 +52,30 @@ def says_yes(order_flag: str) -> Column:
     return F.col(order_flag) == "Yes"
 
 
+def tally_orders(orders: DataFrame, by_address: bool = True) -> DataFrame:
+    """Counts and sums per customer, vendor and address, null keys included. Coarser totals are sums of these."""
+    return orders.groupBy("customer_id", "vendor_id", *["location_number"] * by_address).agg(
+        F.count("*").alias("n_rows"),
+        F.count("order_id").alias("n_orders"),
+        F.count_if(says_yes("is_favorite")).alias("n_favorites"),
+        *[F.count(name).alias(f"n_{name}") for name in _TALLIED],
+        *[F.sum(name).alias(name) for name in _TALLIED],
+    )
+
+
+def tallied_mean(measure: str) -> Column:
+    """Aggregate over :func:`tally_orders`: the mean of a measure over the orders, 0 if none has it."""
+    return F.coalesce(F.try_divide(F.sum(measure), F.sum(f"n_{measure}")), F.lit(0.0))
+
+
 def order_statistics(orders: DataFrame) -> DataFrame:
     """The ``STATISTICS`` of every ordering customer. Undefined ones are 0."""
     return _per_customer(orders).select("customer_id", *STATISTICS)
 
 
-def order_history(orders: DataFrame) -> DataFrame:
-    """The ``STATISTICS`` and ``HABITS`` of every ordering customer."""
-    return _with_habits(_per_customer(orders)).select("customer_id", *STATISTICS, *HABITS)
+def order_history(orders: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
+    """The ``STATISTICS`` and ``HABITS`` of every ordering customer. Stored ``tallies`` spare one scan."""
+    return _with_habits(_per_customer(orders, tallies)).select("customer_id", *STATISTICS, *HABITS)
 
 
 def order_habits(orders: DataFrame) -> DataFrame:
@@ -77,10 +95,10 @@ def estimate_high_value_customers(orders: DataFrame) -> DataFrame:
     )
 
 
-def _per_customer(orders: DataFrame) -> DataFrame:
-    orders = orders.where(F.col("customer_id").isNotNull())
+def _per_customer(orders: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
+    choices = _choices(orders.withColumn("n_rows", F.lit(1)) if tallies is None else tallies)
     without_choices = {"unique_vendors": 0, "favorite_vendor": NO_VENDOR, "primary_location": 0}
-    return _measures(orders).join(_choices(orders), "customer_id", "left").fillna(without_choices)
+    return _measures(not_null(orders, "customer_id")).join(choices, "customer_id", "left").fillna(without_choices)
 
 
 def _measures(orders: DataFrame) -> DataFrame:
@@ -106,13 +124,14 @@ def _measures(orders: DataFrame) -> DataFrame:
     )
 
 
-def _choices(orders: DataFrame) -> DataFrame:
+def _choices(tallies: DataFrame) -> DataFrame:
     """The distinct vendors, and the most frequent vendor and address; ties go to the smallest.
 
     Counting per customer and choice first means that no task holds all of a customer's choices.
     """
     options = {"vendor": F.col("vendor_id"), "address": F.col("location_number").cast("bigint")}
-    counts = value_counts(melt(orders, options, "kind", "choice", ["customer_id"]), "customer_id", "kind", "choice")
+    chosen = not_null(melt(tallies, options, "kind", "choice", ["customer_id", "n_rows"]), "customer_id", "choice")
+    counts = chosen.groupBy("customer_id", "kind", "choice").agg(F.sum("n_rows").alias("n"))
 
     def favorite(kind: str) -> Column:
         return F.min(F.when(F.col("kind") == kind, F.struct(-F.col("n"), "choice")))["choice"]

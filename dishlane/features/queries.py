@@ -1,4 +1,4 @@
-"""Feature queries over a data folder. What they write goes to a new folder in the shared folder."""
+"""Feature queries over a data folder. What they write goes to ``output``, by default a new scratch folder."""
 
 from __future__ import annotations
 
@@ -23,11 +23,11 @@ def customers_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_cohorts(*cohorts).select("dataset", "customer_id", *customers.CLEAN_COLUMNS)
 
 
-def customer_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_category_codes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Gender and age group of both cohorts, with codes that are fitted on train and saved."""
     clean = customers.clean_customers(read_cohorts(spark, data_dir, "customers"))
     codes = customers.fit_category_codes(one_cohort(clean, TRAIN))
-    storage.save_fitted(spark, f"{new_folder(spark, 'category-codes')}/codes.json", codes)
+    storage.save_fitted(spark, f"{output or new_folder(spark, 'category-codes')}/codes.json", codes)
     return customers.with_category_codes(clean.select("dataset", "customer_id", "gender_clean", "age_group"), codes)
 
 
@@ -38,22 +38,22 @@ def locations_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("dataset", "customer_id", "location_number", "location_type_clean", *locations.COORDINATES)
 
 
-def approx_coordinate_trim(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_coordinate_trim(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the locations within estimated bounds, and report the bounds and what each cohort kept."""
     stacked = read_cohorts(spark, data_dir, "locations")
     bounds = locations.CoordinateBounds.fit(stacked, exact=False)
-    locations.trim_locations(stacked, bounds).write.parquet(new_folder(spark, "trimmed-locations"))
+    locations.trim_locations(stacked, bounds).write.parquet(output or new_folder(spark, "trimmed-locations"))
     counts = rows_per_cohort(stacked, n_rows=F.lit(True), n_kept=bounds.contains())
     names = ["latitude_lo", "latitude_hi", "longitude_lo", "longitude_hi"]
     limits = [F.lit(limit).cast("double") for limit in (*bounds.latitude, *bounds.longitude)]
     return counts.withColumns(dict(zip(names, limits)))
 
 
-def location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every kept location with its k-means cluster and center. The model is saved."""
     stacked = read_cohorts(spark, data_dir, "locations")
     model = locations.LocationModel.fit(stacked)
-    storage.save_fitted(spark, f"{new_folder(spark, 'location-clusters')}/model.json", model)
+    storage.save_fitted(spark, f"{output or new_folder(spark, 'location-clusters')}/model.json", model)
     return model.transform(stacked).drop("location_type", "location_type_clean", "in_bounds")
 
 
@@ -96,10 +96,10 @@ def cold_start_customer_features(spark: SparkSession, data_dir: str) -> DataFram
     return one_cohort(model.transform(accounts, addresses.where(F.col("dataset") == TEST)), TEST)
 
 
-def customer_features_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_features_scaled(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The features of both cohorts standardized with train statistics, written as two CSV tables."""
     features = CustomerFeatures.build(*_customer_tables(spark, data_dir), read_table(spark, data_dir, "train_orders"))
-    features.write(new_folder(spark, "customer-features"))
+    features.write(output or new_folder(spark, "customer-features"))
     return features.scaled
 
 
@@ -128,19 +128,18 @@ def vendor_order_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendors.with_demand(read_table(spark, data_dir, "vendor_catalog").select("id"), demand)
 
 
-def vendor_features_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_features_scaled(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the standardized vendor table, and return each feature's raw and scaled value."""
-    features = vendors.VendorFeatures.build(
-        read_table(spark, data_dir, "vendor_catalog"), read_table(spark, data_dir, "train_orders")
-    )
-    features.write(new_folder(spark, "vendor-features"))
+    tallies = orders.tally_orders(read_table(spark, data_dir, "train_orders"), by_address=False)
+    features = vendors.VendorFeatures.build(read_table(spark, data_dir, "vendor_catalog"), tallies)
+    features.write(output or new_folder(spark, "vendor-features"))
     return features.scaler.compare(features.unscaled, "id")
 
 
-def interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def interaction_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the scored customer-vendor pairs as CSV, and return them as read back."""
     matrix = interactions.build_interactions(read_table(spark, data_dir, "train_orders"))
-    return interactions.publish_interactions(matrix, new_folder(spark, "interaction-matrix"))
+    return interactions.publish_interactions(matrix, output or new_folder(spark, "interaction-matrix"))
 
 
 def vendor_model_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,8 +26,17 @@ def strip_space(text: Column) -> Column:
     return F.regexp_replace(text, _OUTER_SPACE, "")
 
 
+def without_carriage_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def ends_in_quotes(text: Column) -> Column:
+    """Whether CSV text stops inside a quoted field."""
+    return text.contains('"') & ~F.concat(text, F.lit(",")).rlike(rf"\A(?:(?:{_FIELD}),)*+\z")
+
+
 def csv_fields(line: Column) -> Column:
-    """The unquoted fields of a one-line CSV record, or null if a quote is never closed.
+    """The unquoted fields of a CSV record, or null if a quote is never closed.
 
     A quote is only special at the start of a field. Most lines hide no comma or quote inside quotes,
     and are simply split.
@@ -37,7 +46,7 @@ def csv_fields(line: Column) -> Column:
     return (
         F.when(~line.contains('"'), F.split(line, ","))
         .when(terminated.rlike(rf"\A(?:(?:{_PLAIN_FIELD}),)*+\z"), F.split(F.replace(line, F.lit('"')), ","))
-        .when(terminated.rlike(rf"\A(?:(?:{_FIELD}),)*+\z"), F.transform(raw_fields, _unquote))
+        .when(~ends_in_quotes(line), F.transform(raw_fields, _unquote))
     )
 
 

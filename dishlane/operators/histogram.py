@@ -11,13 +11,14 @@ from dishlane.operators.frames import small_table
 EDGE_TOLERANCE = 1e-9
 
 
-def histogram(df: DataFrame, column: str, bins: int, count: str) -> DataFrame:
+def histogram(df: DataFrame, column: str, bins: int, count: str, weight: str | None = None) -> DataFrame:
     """Count the values in ``bins`` equal bins from the smallest to the largest, empty bins included.
 
     A bin holds ``lo <= value < hi`` and the last one also its upper edge. If all values are equal,
-    the range is widened by 0.5 each way. Without values there are no rows.
+    the range is widened by 0.5 each way. Without values there are no rows. A row counts ``weight`` times.
     """
-    values = df.select(F.col(column).cast("double").alias("value")).dropna()
+    repeats = F.col(weight) if weight else F.lit(1)
+    values = df.select(F.col(column).cast("double").alias("value"), repeats.alias(count)).dropna()
     low, high = values.agg(F.min("value"), F.max("value")).first()
     if low is None:
         return small_table(df.sparkSession, [], f"bin int, lo double, hi double, {count} bigint")
@@ -25,7 +26,7 @@ def histogram(df: DataFrame, column: str, bins: int, count: str) -> DataFrame:
         low, high = low - 0.5, high + 0.5
 
     position = F.floor((F.col("value") - low + EDGE_TOLERANCE) * bins / (high - low))
-    hits = values.select(F.least(position, F.lit(bins - 1)).alias("id"), F.lit(1).alias(count))
+    hits = values.select(F.least(position, F.lit(bins - 1)).alias("id"), count)
     every_bin = df.sparkSession.range(bins, numPartitions=1).withColumn(count, F.lit(0))
     index, width = F.col("id"), (high - low) / bins
     return (

@@ -12,7 +12,8 @@ from dishlane.plans.recommend import Submission, run_forest_submission
 from dishlane.runtime import concurrently
 from dishlane.sources import schemas
 from dishlane.sources.delivery import read_delivery_lines
-from dishlane.sources.inputs import InputError, input_paths
+from dishlane.sources.errors import InputError
+from dishlane.sources.inputs import input_paths
 
 
 def run_end_to_end(

@@ -1,7 +1,7 @@
 """What each exact job query returns, stated independently in DuckDB SQL. The tests compare the two."""
 
 from dishlane.features import expected_sql as features
-from dishlane.recommend.expected_sql import MOST_ORDERED_VENDOR
+from dishlane.recommend.expected_sql import LOCAL_POPULARITY_RECOMMENDATIONS, MOST_ORDERED_VENDOR, NEAREST_VENDORS
 from dishlane.sources.expected_sql import ORDER_UPDATES, ORDERS
 from dishlane.sources.schemas import INPUT_FILES, ORDER_FILE
 
@@ -86,6 +86,37 @@ FROM (SELECT customer_id, location_number, ({MOST_ORDERED_VENDOR}) AS vendor_id
 WHERE vendor_id IS NOT NULL
 """
 
+SUBMISSION_SCORES = f"""
+WITH answers AS (
+    SELECT 'popularity_submission_job' AS submission, * FROM ({POPULARITY_SUBMISSION_JOB})
+    UNION ALL BY NAME SELECT 'local_popularity_recommendations' AS submission, * FROM ({LOCAL_POPULARITY_RECOMMENDATIONS})
+    UNION ALL BY NAME SELECT 'nearest_vendors' AS submission, * FROM ({NEAREST_VENDORS})
+),
+requests AS (
+    SELECT DISTINCT customer_id, location_number,
+        unnest(['all', if(customer_id IN (SELECT customer_id FROM train_orders), 'returning', 'new')]) AS segment
+    FROM test_locations WHERE customer_id IS NOT NULL AND location_number IS NOT NULL
+),
+outcomes AS (
+    SELECT *, len(list_intersect(coalesce(recommended, []), coalesce(ordered, []))) AS correct
+    FROM (SELECT unnest(['popularity_submission_job', 'local_popularity_recommendations', 'nearest_vendors']) AS submission)
+    CROSS JOIN (SELECT unnest(['new', 'returning', 'all']) AS segment)
+    LEFT JOIN requests USING (segment)
+    LEFT JOIN (SELECT submission, customer_id, location_number, list(DISTINCT vendor_id) AS recommended
+        FROM answers WHERE vendor_id IS NOT NULL GROUP BY ALL) USING (submission, customer_id, location_number)
+    LEFT JOIN (SELECT customer_id, location_number, list(DISTINCT vendor_id) AS ordered
+        FROM test_orders WHERE vendor_id IS NOT NULL GROUP BY ALL) USING (customer_id, location_number)
+)
+SELECT submission, segment, count(customer_id) AS n_requests, count(recommended) AS n_answered,
+    count(ordered) AS n_cases,
+    coalesce(sum(len(recommended)) FILTER (ordered IS NOT NULL), 0)::BIGINT AS n_recommended,
+    coalesce(sum(len(ordered)), 0)::BIGINT AS n_ordered, sum(correct)::BIGINT AS n_correct,
+    count(*) FILTER (correct > 0) / nullif(n_cases, 0) AS hit_rate,
+    n_correct / nullif(n_recommended, 0) AS "precision", n_correct / nullif(n_ordered, 0) AS recall,
+    2 * n_correct / nullif(n_recommended + n_ordered, 0) AS f1
+FROM outcomes GROUP BY submission, segment
+"""
+
 ORDER_UPSERT = f"""
 SELECT * EXCLUDE (received_at), NULL::BIGINT AS update_id FROM {ORDERS} ANTI JOIN order_updates USING (order_id)
 UNION ALL

@@ -22,9 +22,12 @@ KEY_INSIGHTS = "key_insights"
 
 # Every other column is optional.
 REQUIRED_COLUMNS = {
+    "train_customers": ["customer_id"],
+    "test_customers": ["customer_id"],
     "train_locations": ADDRESS,
     "test_locations": ADDRESS,
     "train_orders": ["customer_id", "vendor_id"],
+    "vendor_catalog": ["id"],
 }
 
 # The six summary charts: the report behind each, and the part of it that is drawn.
@@ -45,7 +48,6 @@ def run_explore(
     paths: Mapping[str, str],
     output: str,
     rules: CleaningRules = CleaningRules(),
-    multiline: bool = False,
     reuse: bool = False,
 ) -> str:
     """Publish all reports, the data of the six summary charts and the key insights; return their folder.
@@ -54,7 +56,7 @@ def run_explore(
     """
 
     def write(folder: str) -> None:
-        builders = report_builders(load_inputs(spark, paths, REQUIRED_COLUMNS, multiline), rules)
+        builders = report_builders(load_inputs(spark, paths, REQUIRED_COLUMNS), rules)
         _write_all(spark, builders, folder)
         _write_all(spark, _digest_builders(partial(read_report, spark, folder), builders), folder)
 
@@ -71,16 +73,22 @@ def report_builders(inputs: Inputs, rules: CleaningRules = CleaningRules()) -> B
     tables = inputs.by_name()
     customers, orders, vendors = inputs.train_customers, inputs.train_orders, inputs.vendor_catalog
     locations = stack_cohorts(inputs.train_locations, inputs.test_locations)
-    per_customer = reports.orders_per_customer(orders)
+    profiles, counts = concurrently(
+        orders.sparkSession,
+        lambda: structure.profile(tables, probabilities=[*structure.QUARTILES.values(), reports.HISTOGRAM_QUANTILE]),
+        lambda: reports.OrderCounts.of(orders, "customer_id", "vendor_id", "grand_total", *reports.ORDER_FLAGS),
+    )
+    order_profile = profiles["train_orders"]
 
     builders = {
-        "table_structure": lambda: structure.table_structure(tables),
-        "numeric_column_summary": lambda: structure.numeric_summary(tables),
         "text_column_summary": lambda: structure.text_summary(tables),
-        "missing_values": lambda: structure.missing_values(tables),
-        "order_overview": lambda: reports.order_overview(orders, per_customer),
-        "orders_per_customer_histogram": lambda: reports.orders_per_customer_histogram(per_customer),
-        "top_vendors": lambda: reports.top_vendors(orders),
+        "table_structure": lambda: structure.table_structure(tables, {name: profiles[name].n_rows for name in tables}),
+        "numeric_column_summary": lambda: structure.numeric_summary(profiles),
+        "missing_values": lambda: structure.missing_values(profiles),
+        "order_overview": lambda: reports.order_overview(counts, order_profile),
+        "orders_per_customer_histogram": lambda: reports.orders_per_customer_histogram(counts),
+        "top_vendors": lambda: reports.top_vendors(counts.by("vendor_id")),
+        "cohort_overlap": lambda: reports.cohort_overlap(stack_cohorts(customers, inputs.test_customers)),
         "locations_per_customer_stats": lambda: reports.locations_per_customer_statistics(locations),
         "locations_per_customer_distribution": lambda: reports.locations_per_customer_distribution(
             inputs.train_locations
@@ -89,8 +97,6 @@ def report_builders(inputs: Inputs, rules: CleaningRules = CleaningRules()) -> B
     }
     # Each of these needs at least one of the listed columns in its table.
     optional = {
-        "order_value_histogram": (reports.order_value_histogram, orders, ["grand_total"]),
-        "order_flag_shares": (reports.order_flag_shares, orders, reports.ORDER_FLAGS),
         "location_type_counts": (reports.location_type_counts, locations, ["location_type"]),
         "gender_distribution": (reports.gender_distribution, customers, ["gender"]),
         "customer_age_stats": (partial(reports.age_statistics, rules=rules), customers, ["dob"]),
@@ -101,8 +107,11 @@ def report_builders(inputs: Inputs, rules: CleaningRules = CleaningRules()) -> B
     for name, (report, table, columns) in optional.items():
         if set(columns) & set(table.columns):
             builders[name] = partial(report, table)
-    if "customer_id" in customers.columns and "customer_id" in inputs.test_customers.columns:
-        builders["cohort_overlap"] = lambda: reports.cohort_overlap(stack_cohorts(customers, inputs.test_customers))
+    if set(reports.ORDER_FLAGS) & set(orders.columns):
+        builders["order_flag_shares"] = lambda: reports.order_flag_shares(counts)
+    if values := order_profile.quantiles.get("grand_total"):
+        limit = values[reports.HISTOGRAM_QUANTILE]
+        builders["order_value_histogram"] = lambda: reports.order_value_histogram(counts, limit)
     return builders
 
 

@@ -1,4 +1,4 @@
-"""The loading job: a delivery of raw CSV files in, typed tables and a quarantine out."""
+"""The loading jobs: a delivery of raw CSV files in, typed tables out. One refuses lines, the other files."""
 
 from __future__ import annotations
 
@@ -8,10 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dishlane.runtime import concurrently
+from dishlane.operators.joins import lookup
+from dishlane.runtime import concurrently, materialize_columns
 from dishlane.sources import schemas, versions
-from dishlane.sources.delivery import ORIGIN, Delivery
+from dishlane.sources.delivery import LOADED, ORIGIN, Delivery
 from dishlane.sources.inputs import table_path
+from dishlane.sources.lines import join_quoted_lines
 
 QUARANTINE = "quarantine"
 FILE_REPORT = "file_report"
@@ -45,8 +47,30 @@ def run_load(
     return versions.produce(spark, output, write, source, reuse=True)
 
 
+def run_strict_load(lines: DataFrame, output: str) -> str:
+    """Publish the six typed tables from the files that are sound throughout, and a report per file.
+
+    Line breaks inside quotes belong to their value. A file with a bad header, surplus fields or a quote that is
+    never closed gives no row at all; the report names its first fault. Returns the published folder.
+    """
+    spark = lines.sparkSession
+
+    def write(folder: str) -> None:
+        delivery = Delivery(materialize_columns(Delivery.parse(join_quoted_lines(lines)).lines.drop("line_text")))
+        delivery.verdicts().write.parquet(table_path(folder, FILE_REPORT))
+        sound_files = read_loaded(spark, folder, FILE_REPORT).where(F.col("status") == LOADED).select("file_name")
+        sound = Delivery(lookup(delivery.lines, sound_files, "file_name", "left_semi"))
+
+        def save(name: str) -> None:
+            sound.table(name).drop(*ORIGIN).write.parquet(table_path(folder, name))
+
+        concurrently(spark, *[partial(save, name) for name in schemas.INPUT_FILES])
+
+    return versions.produce(spark, output, write, {"delivery": _fingerprint(lines), "strict": True}, reuse=True)
+
+
 def read_loaded(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table, the ``QUARANTINE`` or the ``FILE_REPORT`` of a folder that :func:`run_load` returned."""
+    """A table, the ``QUARANTINE`` or the ``FILE_REPORT`` of a folder that a load returned."""
     return spark.read.parquet(table_path(folder, name))
 
 

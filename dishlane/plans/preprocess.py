@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from dishlane.features.assembly import FEATURES, CustomerFeatures
 from dishlane.features.cohorts import COHORTS, stack_cohorts
 from dishlane.features.customers import CleaningRules
-from dishlane.features.interactions import build_interactions
+from dishlane.features.interactions import tallied_pair_totals, with_interaction_score
+from dishlane.features.orders import tally_orders
 from dishlane.features.vendors import VendorFeatures
 from dishlane.operators.frames import side_by_side
-from dishlane.runtime import concurrently
+from dishlane.runtime import concurrently, materialize
 from dishlane.sources import feature_store, schemas, versions
 from dishlane.sources.csv_files import read_table_csv, write_table_csv
 from dishlane.sources.inputs import Inputs, load_inputs
@@ -33,7 +34,6 @@ def run_preprocess(
     paths: Mapping[str, str],
     output: str,
     rules: CleaningRules = CleaningRules(),
-    multiline: bool = False,
     reuse: bool = False,
 ) -> str:
     """Publish the four feature tables as CSV, with the fitted state and a summary; return their folder.
@@ -42,12 +42,13 @@ def run_preprocess(
     """
 
     def write(folder: str) -> None:
-        inputs = load_inputs(spark, paths, REQUIRED_COLUMNS, multiline)
+        inputs = load_inputs(spark, paths, REQUIRED_COLUMNS)
+        tallies = materialize(tally_orders(inputs.train_orders))
         summaries = concurrently(
             spark,
-            lambda: _write_customers(inputs, rules, folder),
-            lambda: _write_vendors(inputs, folder),
-            lambda: _write_interactions(inputs, folder),
+            lambda: _write_customers(inputs, tallies, rules, folder),
+            lambda: _write_vendors(inputs, tallies, folder),
+            lambda: _write_interactions(tallies, folder),
         )
         names = ["train_rows", "test_rows", "n_customer_features", "vendor_rows", "n_vendor_features", "pair_rows"]
         write_table_csv(side_by_side(*summaries).select(*names, "n_clusters"), f"{folder}/{SUMMARY}")
@@ -60,12 +61,12 @@ def read_summary(spark: SparkSession, folder: str) -> DataFrame:
     return read_table_csv(spark, f"{folder}/{SUMMARY}")
 
 
-def _write_customers(inputs: Inputs, rules: CleaningRules, folder: str) -> DataFrame:
+def _write_customers(inputs: Inputs, tallies: DataFrame, rules: CleaningRules, folder: str) -> DataFrame:
     def stacked(subject: str) -> DataFrame:
         names = [f"{cohort}_{subject}" for cohort in COHORTS]
         return stack_cohorts(*[inputs.by_name()[name].select(REQUIRED_COLUMNS[name]) for name in names])
 
-    features = CustomerFeatures.build(stacked("customers"), stacked("locations"), inputs.train_orders, rules)
+    features = CustomerFeatures.build(stacked("customers"), stacked("locations"), inputs.train_orders, rules, tallies)
     features.write(folder)
     return features.unscaled.agg(
         *[F.count_if(F.col("dataset") == cohort).alias(f"{cohort}_rows") for cohort in COHORTS],
@@ -74,14 +75,14 @@ def _write_customers(inputs: Inputs, rules: CleaningRules, folder: str) -> DataF
     )
 
 
-def _write_vendors(inputs: Inputs, folder: str) -> DataFrame:
-    features = VendorFeatures.build(inputs.vendor_catalog, inputs.train_orders)
+def _write_vendors(inputs: Inputs, tallies: DataFrame, folder: str) -> DataFrame:
+    features = VendorFeatures.build(inputs.vendor_catalog, tallies)
     features.write(folder)
     n_features = F.lit(len(features.unscaled.columns) - 1)
     return features.unscaled.agg(F.count("*").alias("vendor_rows"), n_features.alias("n_vendor_features"))
 
 
-def _write_interactions(inputs: Inputs, folder: str) -> DataFrame:
-    interactions = build_interactions(inputs.train_orders)
+def _write_interactions(tallies: DataFrame, folder: str) -> DataFrame:
+    interactions = with_interaction_score(materialize(tallied_pair_totals(tallies)))
     write_table_csv(interactions, f"{folder}/{feature_store.INTERACTIONS}")
     return interactions.agg(F.count("*").alias("pair_rows"))

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dishlane.plans import corrections, end_to_end, explore, load, preprocess, recommend
-from dishlane.runtime import new_folder
+from dishlane.plans import corrections, end_to_end, explore, load, new_customers, preprocess, recommend, score
+from dishlane.recommend import nearby
+from dishlane.runtime import concurrently, new_folder
 from dishlane.sources.delivery import Delivery
-from dishlane.sources.inputs import input_paths, read_table, table_path
+from dishlane.sources.inputs import input_paths, read_inputs, read_table, table_path
+from dishlane.sources.submission import with_submission_line, write_submission
 
 FEED_BATCHES = 3
 
@@ -44,6 +46,40 @@ def personalized_ranking_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.run_personalized_submission(spark, input_paths(data_dir), output).rows
 
 
+def submission_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submit the overall favorite, the local favorites and the nearest vendors, and score all three on later orders."""
+    paths, inputs, output = input_paths(data_dir), read_inputs(spark, data_dir), new_folder(spark, "scoring")
+    requests, orders = paths["test_locations"], paths["train_orders"]
+    names = ["popularity_submission_job", "local_popularity_recommendations", "nearest_vendors"]
+    popular, local, nearest = folders = [f"{output}/{name}" for name in names]
+
+    def submit(rows: DataFrame, folder: str) -> None:
+        write_submission(with_submission_line(rows), folder)
+
+    concurrently(
+        spark,
+        lambda: recommend.run_popularity_submission(spark, orders, requests, popular),
+        lambda: submit(nearby.local_favorites(inputs.test_locations, inputs.vendor_catalog, inputs.train_orders), local),
+        lambda: submit(nearby.nearest_open_vendors(inputs.test_locations, inputs.vendor_catalog), nearest),
+    )
+    later = table_path(data_dir, "test_orders")
+    folder = score.run_scoring(spark, dict(zip(names, folders)), requests, orders, later, f"{output}/scores")
+    return score.read_scores(spark, folder)
+
+
+def apply_saved_preprocessing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the fitted customer preprocessing, and with it alone give the delivered new customers their features."""
+    output = new_folder(spark, "new-customers")
+    state = new_customers.run_fit(spark, input_paths(data_dir), f"{output}/state")
+    return new_customers.run_apply(state, read_table(spark, data_dir, "export_lines"), f"{output}/features").rows
+
+
+def strict_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each delivered file whole or refuse it at its first broken record, and say which happened."""
+    folder = load.run_strict_load(read_table(spark, data_dir, "export_lines"), new_folder(spark, "strict-delivery"))
+    return load.read_loaded(spark, folder, load.FILE_REPORT)
+
+
 def raw_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files into six typed tables and a quarantine, and account for each file's lines."""
     folder = load.run_load(read_table(spark, data_dir, "export_lines"), new_folder(spark, "delivery"))

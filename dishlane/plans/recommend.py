@@ -84,11 +84,14 @@ def run_popularity_submission(
 
 
 def run_personalized_submission(
-    spark: SparkSession, paths: Mapping[str, str], output: str, single_file: bool = False, multiline: bool = False
+    spark: SparkSession, paths: Mapping[str, str], output: str, single_file: bool = False
 ) -> Submission:
     """Train the ranking model on the six inputs, and give every test location its own best vendor."""
-    required = {**REQUIRED_COLUMNS, "train_orders": [*schemas.ADDRESS, "vendor_id", "ordered_at"]}
-    inputs = load_inputs(spark, paths, required, multiline)
+    required = REQUIRED_COLUMNS | {
+        "train_orders": ["order_id", *schemas.ADDRESS, "vendor_id"],
+        "vendor_catalog": [*REQUIRED_COLUMNS["vendor_catalog"], "serving_distance"],
+    }
+    inputs = load_inputs(spark, paths, required)
     profiles = Profiles.build(inputs)
     ranker, market, requests = concurrently(
         spark,
@@ -96,7 +99,8 @@ def run_personalized_submission(
         lambda: Market.describe(profiles, inputs.train_orders),
         lambda: profiles.requests(inputs.test_locations, TEST),
     )
-    rows = with_submission_line(answer_each_row(inputs.test_locations, ranker.recommend(market, requests)))
+    picks = ranker.recommend(market, market.place(requests))
+    rows = with_submission_line(answer_each_row(inputs.test_locations, picks))
     with versions.publish(spark, output, source={"inputs": dict(paths)}) as folder:
         storage.save_fitted(spark, f"{folder}/{RANKER_WEIGHTS}", ranker)
         write_submission(rows, folder, single_file)

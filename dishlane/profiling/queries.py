@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dishlane.features.cohorts import read_cohorts
+from dishlane.operators.frames import value_counts
+from dishlane.operators.quantiles import exact_quantiles
 from dishlane.profiling import quality, reports, structure
+from dishlane.runtime import concurrently
 from dishlane.sources.inputs import read_inputs, read_table
 
 
@@ -16,7 +19,7 @@ def table_structure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, range and exact quartiles of every numeric input column."""
-    return structure.numeric_summary(read_inputs(spark, data_dir).by_name())
+    return structure.numeric_summary(structure.profile(read_inputs(spark, data_dir).by_name()))
 
 
 def approx_numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +39,7 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The input columns with missing values, worst first."""
-    return structure.missing_values(read_inputs(spark, data_dir).by_name())
+    return structure.missing_values(structure.profile(read_inputs(spark, data_dir).by_name(), numbers=False))
 
 
 def gender_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,28 +85,36 @@ def location_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order totals, orders per customer and order values in one row."""
     orders = read_table(spark, data_dir, "train_orders")
-    return reports.order_overview(orders, reports.orders_per_customer(orders))
+    counts, profiles = concurrently(
+        spark,
+        lambda: reports.OrderCounts.of(orders, "customer_id", "vendor_id"),
+        lambda: structure.profile({"orders": orders.select("grand_total")}, probabilities=[0.5]),
+    )
+    return reports.order_overview(counts, profiles["orders"])
 
 
 def order_flag_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of orders with each value of the favorite and rated flags."""
-    return reports.order_flag_shares(read_table(spark, data_dir, "train_orders"))
+    orders = read_table(spark, data_dir, "train_orders")
+    return reports.order_flag_shares(reports.OrderCounts.of(orders, *reports.ORDER_FLAGS))
 
 
 def top_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten vendors with the most order rows."""
-    return reports.top_vendors(read_table(spark, data_dir, "train_orders"))
+    return reports.top_vendors(value_counts(read_table(spark, data_dir, "train_orders"), "vendor_id"))
 
 
 def orders_per_customer_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-bin histogram of orders per customer."""
-    per_customer = reports.orders_per_customer(read_table(spark, data_dir, "train_orders"))
-    return reports.orders_per_customer_histogram(per_customer)
+    orders = read_table(spark, data_dir, "train_orders")
+    return reports.orders_per_customer_histogram(reports.OrderCounts.of(orders, "customer_id"))
 
 
 def order_value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50-bin histogram of order values up to their 99th percentile."""
-    return reports.order_value_histogram(read_table(spark, data_dir, "train_orders"))
+    orders = read_table(spark, data_dir, "train_orders")
+    (limit,) = exact_quantiles(orders, {"grand_total": [reports.HISTOGRAM_QUANTILE]})["grand_total"]
+    return reports.order_value_histogram(reports.OrderCounts.of(orders, "grand_total"), limit)
 
 
 def vendor_bounding_box(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +14,16 @@ from dishlane.functions.numeric import percent, sum_or_zero
 from dishlane.operators.frames import melt, not_null, side_by_side, value_counts
 from dishlane.operators.histogram import histogram
 from dishlane.operators.quantiles import exact_median, exact_quantiles
-from dishlane.operators.ranking import top_values
-from dishlane.runtime import concurrently, materialize
+from dishlane.operators.ranking import top_rows, top_values
+from dishlane.profiling.structure import Profile
+from dishlane.runtime import materialize
 
 ACCOUNT_FLAGS = ("status", "verified")
 ORDER_FLAGS = ("is_favorite", "is_rated")
 
+# The histogram of order values ends at this quantile, so that a few huge orders do not flatten it.
+HISTOGRAM_QUANTILE = 0.99
+
 
 def gender_distribution(customers: DataFrame) -> DataFrame:
     """Each gender value's rows, as a rounded percentage of all rows and as one of the rows with a gender."""
@@ -92,60 +97,68 @@ def location_type_counts(locations: DataFrame) -> DataFrame:
     return value_counts(locations, "dataset", "location_type")
 
 
-def orders_per_customer(orders: DataFrame) -> DataFrame:
-    """The number ``n`` of order rows of each ordering customer, cheap to read again."""
-    return materialize(value_counts(orders, "customer_id").select("n"))
+@dataclass(frozen=True)
+class OrderCounts:
+    """How many order rows have each value of some columns. One scan serves all the order reports."""
+
+    counts: DataFrame
 
+    @classmethod
+    def of(cls, orders: DataFrame, *columns: str) -> OrderCounts:
+        """Columns that ``orders`` lacks are left out."""
+        present = [name for name in columns if name in orders.columns]
+        return cls(materialize(orders.groupingSets([[name] for name in present], *present).agg(F.count("*").alias("n"))))
 
-def order_overview(orders: DataFrame, per_customer: DataFrame) -> DataFrame:
-    """One row of order totals, :func:`orders_per_customer` statistics and, if known, order values."""
+    def by(self, column: str) -> DataFrame:
+        """Each non-null value with its number ``n`` of rows."""
+        return not_null(self.counts, column).select(column, "n")
 
-    def customer_part() -> DataFrame:
-        return per_customer.agg(
-            F.count("*").alias("n_customers"),
+
+def order_overview(counts: OrderCounts, orders: Profile) -> DataFrame:
+    """One row of order totals, orders per customer and, if known, order values."""
+    per_customer = counts.by("customer_id")
+    overview = side_by_side(
+        counts.counts.agg(
+            F.lit(orders.n_rows).cast("bigint").alias("n_orders"),
+            F.count("customer_id").alias("n_customers"),
+            F.count("vendor_id").alias("n_vendors"),
+        ),
+        per_customer.agg(
             F.avg("n").alias("mean_orders"),
             _median(per_customer, "n").alias("median_orders"),
             F.max("n").alias("max_orders"),
-        )
-
-    def order_part() -> DataFrame:
-        if "grand_total" not in orders.columns:
-            return orders.agg(F.count("*").alias("n_orders"))
-        return orders.agg(
-            F.count("*").alias("n_orders"),
-            F.avg("grand_total").alias("mean_value"),
-            _median(orders, "grand_total").alias("median_value"),
-            F.max("grand_total").alias("max_value"),
-        )
-
-    vendor_part = orders.agg(F.count_distinct("vendor_id").alias("n_vendors"))
-    overview = side_by_side(vendor_part, *concurrently(orders.sparkSession, customer_part, order_part))
-    totals = ["n_orders", "n_customers", "n_vendors"]
-    return overview.select(*totals, *[name for name in overview.columns if name not in totals])
+        ),
+    )
+    if "grand_total" not in orders.quantiles:
+        return overview
+    value, median = orders.columns["grand_total"], orders.quantiles["grand_total"][0.5]
+    known = {"mean_value": value.mean, "median_value": median, "max_value": value.max}
+    return overview.withColumns({name: F.lit(number).cast("double") for name, number in known.items()})
 
 
-def order_flag_shares(orders: DataFrame) -> DataFrame:
+def order_flag_shares(counts: OrderCounts) -> DataFrame:
     """Each value of the favorite and rated flags, as a rounded percentage of the rows with that flag."""
-    flags = [name for name in ORDER_FLAGS if name in orders.columns]
-    totals = orders.agg(*[F.count(name) for name in flags]).first()
+    flags = {name: F.col(name) for name in ORDER_FLAGS if name in counts.counts.columns}
+    totals = counts.counts.agg(*[F.sum(F.when(value.isNotNull(), F.col("n"))) for value in flags.values()]).first()
     total = F.coalesce(*[F.when(F.col("column_name") == name, n) for name, n in zip(flags, totals)])
-    return _flag_counts(orders, flags).withColumn("pct", F.bround(percent(F.col("n"), total), 2))
+    values = not_null(melt(counts.counts, flags, "column_name", "flag_value", ["n"]), "flag_value")
+    return values.select("column_name", "flag_value", "n", F.bround(percent(F.col("n"), total), 2).alias("pct"))
 
 
-def top_vendors(orders: DataFrame, k: int = 10) -> DataFrame:
-    """The vendors with the most order rows."""
-    return top_values(orders, "vendor_id", k, "vendor_rank")
+def top_vendors(vendor_counts: DataFrame, k: int = 10) -> DataFrame:
+    """The vendors with the highest number ``n`` of order rows."""
+    return top_rows(vendor_counts, [F.desc("n"), "vendor_id"], k, "vendor_rank")
 
 
-def orders_per_customer_histogram(per_customer: DataFrame, bins: int = 30) -> DataFrame:
-    """The histogram of :func:`orders_per_customer`."""
-    return histogram(per_customer, "n", bins, "n_customers")
+def orders_per_customer_histogram(counts: OrderCounts, bins: int = 30) -> DataFrame:
+    """The histogram of the number of order rows per ordering customer."""
+    return histogram(counts.by("customer_id"), "n", bins, "n_customers")
 
 
-def order_value_histogram(orders: DataFrame, bins: int = 50, up_to: float = 0.99) -> DataFrame:
-    """The histogram of order values up to a quantile, so that a few huge orders do not flatten it."""
-    (limit,) = exact_quantiles(orders, {"grand_total": [up_to]})["grand_total"]
-    return histogram(orders.where(F.col("grand_total") <= limit), "grand_total", bins, "n_orders")
+def order_value_histogram(counts: OrderCounts, limit: float | None, bins: int = 50) -> DataFrame:
+    """The histogram of the order values up to ``limit``."""
+    values = counts.by("grand_total").where(F.col("grand_total") <= limit)
+    return histogram(values, "grand_total", bins, "n_orders", weight="n")
 
 
 def vendor_bounding_box(vendors: DataFrame) -> DataFrame:

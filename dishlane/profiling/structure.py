@@ -1,10 +1,12 @@
-"""Column-by-column profiles of any set of named tables. All tables share each Spark job."""
+"""Column-by-column profiles of any set of named tables."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -17,9 +19,10 @@ from pyspark.sql.types import (
 )
 
 from dishlane.functions.columns import columns_of_type, named
-from dishlane.functions.numeric import percent, sum_or_zero
+from dishlane.functions.numeric import sum_or_zero
 from dishlane.operators.frames import melt, small_table, union_all, value_counts
 from dishlane.operators.quantiles import exact_quantiles_by_table, quantile_estimates
+from dishlane.runtime import concurrently
 
 Tables = Mapping[str, DataFrame]
 
@@ -28,6 +31,7 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 # 2^14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
+_COLUMN = "table_name string, column_name string"
 _TYPE_FAMILIES = {
     "integer": IntegralType,
     "float": FractionalType,
@@ -36,62 +40,80 @@ _TYPE_FAMILIES = {
 }
 
 
-def table_structure(tables: Tables) -> DataFrame:
+@dataclass(frozen=True)
+class Profile:
+    """What several reports need to know of a table, measured once.
+
+    A column's row has ``n_values``, and if its numbers were measured also ``mean``, ``std``, ``min`` and ``max``.
+    """
+
+    table: DataFrame
+    n_rows: int
+    columns: dict[str, Row]
+    quantiles: dict[str, dict[float, float | None]]
+
+
+Profiles = Mapping[str, Profile]
+
+
+def profile(tables: Tables, numbers: bool = True, probabilities: Sequence[float] = tuple(QUARTILES.values())) -> Profiles:
+    """Count in one aggregate per table. With ``numbers``, add the moments, and exact quantiles from one search."""
+    frames = list(tables.values())
+    numeric = [columns_of_type(table, NumericType) if numbers else [] for table in frames]
+
+    def aggregate(table: DataFrame, measured: list[str]) -> Row:
+        def describe(column: str) -> Column:
+            value, measures = _as_double(named(column)), {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+            moments = [measure(value).alias(name) for name, measure in measures.items() if column in measured]
+            return F.struct(F.count(named(column)).alias("n_values"), *moments)
+
+        return table.agg(F.count("*"), *map(describe, table.columns)).first()
+
+    search = partial(exact_quantiles_by_table, frames, [dict.fromkeys(columns, probabilities) for columns in numeric])
+    found, *totals = concurrently(frames[0].sparkSession, search, *[partial(aggregate, *own) for own in zip(frames, numeric)])
+    quantiles = [{column: dict(zip(probabilities, values)) for column, values in own.items()} for own in found]
+    return {
+        name: Profile(table, n_rows, dict(zip(table.columns, columns)), own)
+        for (name, table), (n_rows, *columns), own in zip(tables.items(), totals, quantiles)
+    }
+
+
+def table_structure(tables: Tables, n_rows: Mapping[str, int] | None = None) -> DataFrame:
     """One row per column: its position and type family, and the shape of its table."""
+    spark = next(iter(tables.values())).sparkSession
+    n_rows = n_rows or dict(zip(tables, concurrently(spark, *[table.count for table in tables.values()])))
+    rows = [
+        (name, field.name, position, _type_family(field.dataType), n_rows[name], len(table.columns))
+        for name, table in tables.items()
+        for position, field in enumerate(table.schema, 1)
+    ]
+    return small_table(spark, rows, f"{_COLUMN}, column_position int, type_family string, n_rows bigint, n_columns int")
 
-    def describe(name: str, table: DataFrame) -> DataFrame:
-        columns = F.arrays_zip(F.lit(table.columns), F.lit([_type_family(f.dataType) for f in table.schema]))
-        return (
-            table.agg(F.count("*").alias("n_rows"))
-            .select("n_rows", F.posexplode(columns))
-            .select(
-                F.lit(name).alias("table_name"),
-                F.col("col.0").alias("column_name"),
-                (F.col("pos") + 1).alias("column_position"),
-                F.col("col.1").alias("type_family"),
-                "n_rows",
-                F.lit(len(table.columns)).alias("n_columns"),
-            )
-        )
-
-    return union_all(describe(name, table) for name, table in tables.items())
-
-
-def missing_values(tables: Tables) -> DataFrame:
-    """The columns that have nulls, ranked within their table from the worst."""
 
-    def count_nulls(name: str, table: DataFrame) -> DataFrame:
-        present = F.array(*[F.count(named(column)) for column in table.columns])
-        counts = table.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"), present.alias("present"))
-        missing = {column: F.col("n_rows") - F.col("present")[i] for i, column in enumerate(table.columns)}
-        return melt(counts, missing, "column_name", "n_missing", ["table_name", "n_rows"])
-
-    worst_first = Window.partitionBy("table_name").orderBy(F.desc("n_missing"), "column_name")
-    return (
-        union_all(count_nulls(name, table) for name, table in tables.items())
-        .where(F.col("n_missing") > 0)
-        .withColumn("pct_missing", percent(F.col("n_missing"), F.col("n_rows")))
-        .withColumn("missing_rank", F.row_number().over(worst_first))
-        .drop("n_rows")
-    )
+def missing_values(profiles: Profiles) -> DataFrame:
+    """The columns that have nulls, ranked within their table from the worst."""
+    rows = []
+    for name, known in profiles.items():
+        worst_first = sorted(known.columns, key=lambda column: (known.columns[column].n_values, column))
+        for rank, column in enumerate(worst_first, 1):
+            if n_missing := known.n_rows - known.columns[column].n_values:
+                rows.append((name, column, n_missing, 100 * n_missing / known.n_rows, rank))
+    return _report(profiles, rows, "n_missing bigint, pct_missing double, missing_rank int")
 
 
-def numeric_summary(tables: Tables) -> DataFrame:
+def numeric_summary(profiles: Profiles) -> DataFrame:
     """Count, mean, sample deviation, range and exact quartiles of every numeric column."""
-    cells = _Cells(tables, _as_double, NumericType)
-    wanted = [dict.fromkeys(columns_of_type(df, NumericType), list(QUARTILES.values())) for df in tables.values()]
-    by_table = dict(zip(tables, exact_quantiles_by_table(list(tables.values()), wanted)))
-    quartiles = [by_table[table][column] for table, column in cells.names]
-    by_quartile = [F.lit([found[i] for found in quartiles]) for i in range(len(QUARTILES))]
-    return cells.summarize(
-        cells.values,
-        F.count("value").alias("n_values"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("std_value"),
-        F.min("value").alias("min_value"),
-        *[F.get(known, "series").cast("double").alias(name) for name, known in zip(QUARTILES, by_quartile)],
-        F.max("value").alias("max_value"),
-    )
+    rows = []
+    for name, known in profiles.items():
+        for column, quantiles in known.quantiles.items():
+            own, quartiles = known.columns[column], map(quantiles.get, QUARTILES.values())
+            rows.append((name, column, own.n_values, own.mean, own.std, own.min, *quartiles, own.max))
+    measures = ["mean_value", "std_value", "min_value", *QUARTILES, "max_value"]
+    return _report(profiles, rows, "n_values bigint, " + ", ".join(f"{measure} double" for measure in measures))
+
+
+def _report(profiles: Profiles, rows: list[tuple], schema: str) -> DataFrame:
+    return small_table(next(iter(profiles.values())).table.sparkSession, rows, f"{_COLUMN}, {schema}")
 
 
 def estimated_quartiles(tables: Tables) -> DataFrame:

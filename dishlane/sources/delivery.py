@@ -8,47 +8,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dishlane.functions.text import csv_fields, parse_value
+from dishlane.functions.text import csv_fields, parse_value, without_carriage_return
 from dishlane.operators.joins import lookup
-from dishlane.runtime import materialize_columns
-from dishlane.sources import schemas, storage
+from dishlane.sources import schemas
 from dishlane.sources.inputs import is_parquet
+from dishlane.sources.lines import read_lines
 
 ORIGIN = ["file_name", "line_number"]
+LOADED = "loaded"
 
 
 def read_delivery_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``line_number`` and ``line_text`` of a folder of files, or of a Parquet table of lines.
-
-    Large files are read in blocks by many tasks; a line's number is its place in its block plus the
-    lines of the blocks before it.
-    """
-    if is_parquet(path):
-        return spark.read.schema(schemas.DELIVERY_LINES).parquet(path)
-
-    escaped_path = F.regexp_replace("_metadata.file_path", r"\A[^/]*+(//[^/]*+)?", "")
-    full_path = F.url_decode(F.replace(escaped_path, F.lit("+"), F.lit("%2B")))
-    prefix_length = len(storage.absolute_path(spark, path).rstrip("/")) + 1
-    lines = materialize_columns(
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-            F.substr(full_path, F.lit(prefix_length + 1)).alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    lines_before = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block")) - F.col("n_lines")
-    shifts = (
-        lines.groupBy("file_name", "block")
-        .agg(F.count("*").alias("n_lines"), F.min("serial").alias("first_serial"))
-        .select("file_name", "block", (lines_before - F.col("first_serial") + 1).alias("shift"))
-    )
-    return lookup(lines, shifts, ["file_name", "block"], "inner").select(
-        "file_name", (F.col("serial") + F.col("shift")).alias("line_number"), "line_text"
-    )
+    """``file_name``, ``line_number`` and ``line_text`` of a folder of files, or of a Parquet table of lines."""
+    return spark.read.schema(schemas.DELIVERY_LINES).parquet(path) if is_parquet(path) else read_lines(spark, path)
 
 
 @dataclass(frozen=True)
@@ -60,11 +35,10 @@ class Delivery:
     @classmethod
     def parse(cls, lines: DataFrame) -> Delivery:
         """Check every file's header against its table's schema, and every line against its header."""
-        text = F.col("line_text")
         lines = lines.withColumns(
             {
                 "target_table": F.substring_index("file_name", "/", 1),
-                "line_text": F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text),
+                "line_text": without_carriage_return(F.col("line_text")),
             }
         )
         file_fault = (
@@ -117,6 +91,25 @@ class Delivery:
             .withColumn("n_loaded", F.col("n_records") - F.col("n_rejected"))
         )
 
+    def verdicts(self) -> DataFrame:
+        """One row per file: its ``status``, the ``error_line`` of its first fault, and the records before that."""
+        is_broken = F.col("is_record") & F.col("reason").isNotNull()
+        faults = self.lines.where(is_broken).groupBy("file_name").agg(F.min(F.struct("line_number", "reason")).alias("fault"))
+        status = (
+            F.when(~F.col("accepted"), "bad_header")
+            .when(F.col("fault").isNull(), LOADED)
+            .when(F.col("fault.reason") == "too_many_fields", "surplus_fields")
+            .otherwise(F.col("fault.reason"))
+        )
+        error_line = F.when(F.col("accepted"), F.col("fault.line_number")).otherwise(1)
+        is_sound = F.col("is_record") & F.coalesce(F.col("line_number") < F.col("error_line"), F.lit(True))
+        return (
+            lookup(self.lines, faults, "file_name")
+            .withColumns({"status": status, "error_line": error_line})
+            .groupBy("file_name", "target_table", "status", "error_line")
+            .agg(F.count_if(is_sound).alias("n_records"))
+        )
+
 
 def _headers(lines: DataFrame) -> DataFrame:
     """Per file: the header's width, and each declared column's position in it, from 1; 0 if absent."""

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from dishlane.sources import schemas, storage, versions
 from dishlane.sources.csv_files import SCHEMA_FILE, read_raw_csv, read_table_csv
-from dishlane.sources.inputs import InputError
+from dishlane.sources.errors import InputError
 
 TRAIN_CUSTOMERS = "train_customer_features"
 TEST_CUSTOMERS = "test_customer_features"

@@ -14,10 +14,7 @@ from dishlane.operators.frames import nan_to_null
 from dishlane.runtime import concurrently, materialize_columns
 from dishlane.sources import schemas
 from dishlane.sources.csv_files import read_raw_csv
-
-
-class InputError(ValueError):
-    """An input is absent, unreadable or lacks a column that the job needs."""
+from dishlane.sources.errors import InputError
 
 
 @dataclass(frozen=True)
@@ -59,15 +56,13 @@ def read_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     return load_inputs(spark, input_paths(data_dir))
 
 
-def load_input(
-    spark: SparkSession, path: str, schema: StructType, required: Sequence[str] = (), multiline: bool = False
-) -> DataFrame:
+def load_input(spark: SparkSession, path: str, schema: StructType, required: Sequence[str] = ()) -> DataFrame:
     """Read one input: Parquet if its path ends in ``.parquet``, else CSV with a header.
 
-    CSV is parsed once, here, so a broken file stops a job before it writes anything.
+    CSV is checked and parsed here, so a broken file stops a job before it writes anything.
     """
     try:
-        table = spark.read.parquet(path) if is_parquet(path) else read_raw_csv(spark, path, schema, multiline)
+        table = spark.read.parquet(path) if is_parquet(path) else read_raw_csv(spark, path, schema)
     except AnalysisException as error:
         raise InputError(f"Cannot read {path}: {error.getMessage()}") from error
     if missing := [name for name in required if name not in table.columns]:
@@ -76,16 +71,13 @@ def load_input(
 
 
 def load_inputs(
-    spark: SparkSession,
-    paths: Mapping[str, str],
-    required: Mapping[str, Sequence[str]] | None = None,
-    multiline: bool = False,
+    spark: SparkSession, paths: Mapping[str, str], required: Mapping[str, Sequence[str]] | None = None
 ) -> Inputs:
     """Read the six inputs, or raise :class:`InputError` unless each has its ``required`` columns."""
     if missing := [name for name in schemas.INPUT_FILES if name not in paths]:
         raise InputError(f"No path was given for {', '.join(missing)}")
 
     def load(name: str) -> DataFrame:
-        return load_input(spark, paths[name], schemas.TABLES[name], (required or {}).get(name, ()), multiline)
+        return load_input(spark, paths[name], schemas.TABLES[name], (required or {}).get(name, ()))
 
     return Inputs(*concurrently(spark, *[partial(load, name) for name in schemas.INPUT_FILES]))

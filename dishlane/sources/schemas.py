@@ -104,4 +104,10 @@ INPUT_FILES = {
 }
 
 # Every table of a data folder.
-TABLES = {**INPUT_FILES, "train_orders": ORDERS, "order_updates": ORDER_UPDATES, "export_lines": DELIVERY_LINES}
+TABLES = {
+    **INPUT_FILES,
+    "train_orders": ORDERS,
+    "test_orders": StructType([ORDERS[name] for name in ORDER_COLUMNS]),
+    "order_updates": ORDER_UPDATES,
+    "export_lines": DELIVERY_LINES,
+}

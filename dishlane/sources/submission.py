@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dishlane.functions.text import without_carriage_return
+from dishlane.sources import storage, versions
+from dishlane.sources.errors import InputError
+from dishlane.sources.lines import read_lines
+
 # The submission format: header, separator of the three keys, text of a missing key, constant target.
 HEADER = "CID X LOC_NUM X VENDOR target"
 KEY_SEPARATOR = " X "
@@ -14,13 +19,14 @@ TARGET = "0"
 SUBMISSION = "submission"
 MAX_SINGLE_FILE_LINES = 50_000_000
 
+_KEY_TYPES = {"customer_id": "string", "location_number": "int", "vendor_id": "bigint"}
+_NUMBER = rf"(-?\d+|{MISSING_KEY})"
+_LINE = rf"(?s)\A(.*){KEY_SEPARATOR}{_NUMBER}{KEY_SEPARATOR}{_NUMBER} \S+\z"
+
 
 def with_submission_line(recommendations: DataFrame) -> DataFrame:
     """Add ``line``, such as ``0004061 X 2 X 57 0``."""
-    keys = [
-        F.coalesce(F.col(name).cast("string"), F.lit(MISSING_KEY))
-        for name in ("customer_id", "location_number", "vendor_id")
-    ]
+    keys = [F.coalesce(F.col(name).cast("string"), F.lit(MISSING_KEY)) for name in _KEY_TYPES]
     return recommendations.withColumn("line", F.concat(F.concat_ws(KEY_SEPARATOR, *keys), F.lit(f" {TARGET}")))
 
 
@@ -37,3 +43,26 @@ def write_submission(lines: DataFrame, folder: str, single_file: bool = False) -
             raise ValueError(f"A submission of over {MAX_SINGLE_FILE_LINES:,} lines must be written in parts")
         text = text.repartition(1).sortWithinPartitions(F.col("line") != HEADER, "line")
     text.write.text(f"{folder}/{SUBMISSION}", lineSep="\n")
+
+
+def read_submission(spark: SparkSession, path: str) -> DataFrame:
+    """The numbered lines after the header, each with its three keys and whether it ``is_malformed``.
+
+    ``path`` is a text file, a folder of parts, or the output folder of a job that submits. Empty lines are
+    skipped. :class:`InputError` is raised unless the text begins with the header.
+    """
+    if not storage.exists(spark, path):
+        raise InputError(f"There is no submission at {path}")
+    if storage.exists(spark, published := f"{versions.current_path(spark, path)}/{SUBMISSION}"):
+        path = published
+    lines = read_lines(spark, path).withColumn("line_text", without_carriage_return(F.col("line_text")))
+    first = lines.where("line_number = 1").orderBy("file_name").first()
+    if first is None or first.line_text != HEADER:
+        raise InputError(f"{path} does not begin with the header '{HEADER}'")
+
+    texts = {name: F.regexp_extract("line_text", _LINE, group) for group, name in enumerate(_KEY_TYPES, 1)}
+    keys = {name: F.nullif(name, F.lit(MISSING_KEY)).try_cast(kind) for name, kind in _KEY_TYPES.items()}
+    bad_location, bad_vendor = ((F.col(name) != MISSING_KEY) & keys[name].isNull() for name in list(_KEY_TYPES)[1:])
+    is_header = (F.col("file_name") == first.file_name) & (F.col("line_number") == 1)
+    body = lines.where(~is_header & (F.col("line_text") != ""))
+    return body.withColumns(texts).withColumns({**keys, "is_malformed": bad_location | bad_vendor})

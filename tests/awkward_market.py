@@ -36,7 +36,8 @@ def _tables(rng):
         "train_orders": orders,
         "vendor_catalog": _vendors(rng),
     }
-    return {**tables, "order_updates": _updates(rng, orders), "export_lines": _lines(tables)}
+    feeds = {"order_updates": _updates(rng, orders), "export_lines": _lines(tables)}
+    return {**tables, **feeds, "test_orders": [row[:-1] for row in _orders(rng, test_ids[:-8] + ["no-account"], home)]}
 
 
 def _spoil(rng, row, keep=()):

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from dishlane.features import customers, interactions, locations, orders, tags, vendors
+from dishlane.features.assembly import CustomerModel
 from dishlane.features.cohorts import tag_cohort
 from dishlane.operators.kmeans import Centers
 from dishlane.sources import schemas
@@ -111,3 +112,10 @@ def test_tag_matching(spark, whole_token, expected):
     catalog = frame(spark, [{"vendor_tag_name": text} for text in lists], schemas.VENDORS)
     flags = tags.tag_flags(["rice", "Rice"], whole_token)
     assert [row.tag_rice for row in catalog.withColumns(flags).collect()] == expected
+
+
+def test_without_any_birth_year_the_age_code_stays_missing(spark):
+    accounts = tag_cohort(frame(spark, [{"customer_id": "A"}], schemas.CUSTOMERS), "train")
+    addresses = tag_cohort(frame(spark, [], schemas.LOCATIONS), "train")
+    features = CustomerModel.fit(accounts, addresses).transform(accounts, addresses)
+    assert_rows(features.select("age_group_encoded", "gender_encoded", "num_locations"), [(None, 0, 0)])

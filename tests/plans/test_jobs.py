@@ -15,7 +15,8 @@ from dishlane.profiling import expected_sql as report_sql
 from dishlane.recommend import forest
 from dishlane.recommend.expected_sql import REQUEST_GRID
 from dishlane.sources import feature_store, schemas, storage, versions
-from dishlane.sources.inputs import InputError, input_paths, read_table
+from dishlane.sources.errors import InputError
+from dishlane.sources.inputs import input_paths, read_table
 from dishlane.sources.submission import HEADER
 from tests.awkward_market import HOT_VENDOR
 from tests.support import assert_matches_sql, assert_rows, sql_frame, submission_lines, write_csv_inputs, write_delivery
@@ -66,7 +67,13 @@ def test_explore_reads_csv_and_skips_reports_on_absent_columns(spark, tiny_dir,
 def test_jobs_write_nothing_unless_all_inputs_load(spark, job, csv_inputs, tiny_dir, tmp_path):
     without_file = {**csv_inputs, "vendor_catalog": str(tmp_path / "absent.csv")}
     without_column = write_csv_inputs(tiny_dir, tmp_path / "in", ["vendor_id"])
-    for paths in (without_file, without_column, {}):
+    # These broken files are made up for the test.
+    vendors = Path(csv_inputs["vendor_catalog"]).read_text()
+    texts = {"no_key": "hello\nworld\n", "surplus": vendors + "," * 20 + "\n", "unclosed": vendors + '1,"2\n'}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    broken = [{**csv_inputs, "vendor_catalog": str(tmp_path / name)} for name in texts]
+    for paths in (without_file, without_column, {}, *broken):
         with pytest.raises(InputError):
             job(spark, paths, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
@@ -138,20 +145,22 @@ def test_a_second_submission_replaces_the_first(spark, tiny_dir, awkward_dir, tm
         assert_submitted(latest)
 
 
-def personalized_vendors(spark, data_dir, output):
-    submission = recommend.run_personalized_submission(spark, input_paths(data_dir), str(output))
+def personalized_vendors(spark, data_dir, output, paths=None):
+    submission = recommend.run_personalized_submission(spark, paths or input_paths(data_dir), str(output))
     assert_submitted(submission)
     assert_matches_sql(submission.rows.select(schemas.ADDRESS), data_dir, REQUESTS)
-    return {row.vendor_id for row in submission.rows.collect()}
+    vendors = {row.vendor_id for row in submission.rows.collect()}
+    assert vendors <= set(sql_frame(data_dir, "SELECT id FROM vendor_catalog WHERE is_open = 1")["id"])
+    return vendors
 
 
 def test_the_personalized_job_answers_requests_with_their_own_vendors(spark, small_dir, tmp_path):
-    vendors = personalized_vendors(spark, small_dir, tmp_path)
-    assert None not in vendors and len(vendors) > 20
+    assert len(personalized_vendors(spark, small_dir, tmp_path)) > 20
 
 
-def test_the_personalized_job_sticks_to_a_vendor_that_dominates_every_town(spark, awkward_dir, tmp_path):
-    assert personalized_vendors(spark, awkward_dir, tmp_path) == {HOT_VENDOR}
+def test_the_personalized_job_takes_undated_orders_and_sticks_to_a_dominant_vendor(spark, awkward_dir, tmp_path):
+    order_files = write_csv_inputs(awkward_dir, tmp_path / "in")
+    assert personalized_vendors(spark, awkward_dir, tmp_path / "out", order_files) == {HOT_VENDOR}
 
 
 def test_loading_a_delivery_restores_the_tables_once(spark, awkward_dir, tmp_path):

@@ -36,7 +36,7 @@ def test_estimated_distinct_counts(spark, any_dir):
 
 def test_percentages_round_half_to_even(spark):
     rows = [{"is_favorite": "Yes"}] + [{"is_favorite": "No"}] * 799 + [{}]
-    shares = reports.order_flag_shares(frame(spark, rows, schemas.ORDERS))
+    shares = reports.order_flag_shares(reports.OrderCounts.of(frame(spark, rows, schemas.ORDERS), *reports.ORDER_FLAGS))
     assert_rows(shares, [("is_favorite", "Yes", 1, 0.12), ("is_favorite", "No", 799, 99.88)])
 
 
@@ -44,6 +44,6 @@ def test_profiles_take_any_table(spark):
     tables = {"odd": small_table(spark, [(True, "x"), (None, "")], "`is.set` boolean, value string")}
     layout = [("odd", "is.set", 1, "boolean", 2, 2), ("odd", "value", 2, "text", 2, 2)]
     assert_rows(structure.table_structure(tables), layout)
-    assert_rows(structure.missing_values(tables), [("odd", "is.set", 1, 50.0, 1)])
+    assert_rows(structure.missing_values(structure.profile(tables)), [("odd", "is.set", 1, 50.0, 1)])
     assert_rows(structure.text_summary(tables), [("odd", "value", 2, 2, "", 1)])
-    assert_rows(structure.numeric_summary(tables), [])
+    assert_rows(structure.numeric_summary(structure.profile(tables)), [])

@@ -1,3 +1,6 @@
+import csv
+import random
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
@@ -6,7 +9,9 @@ from dishlane.operators.frames import small_table
 from dishlane.sources import schemas, submission
 from dishlane.sources.csv_files import read_table_csv, write_table_csv
 from dishlane.sources.delivery import Delivery, read_delivery_lines
-from dishlane.sources.inputs import InputError, load_input, read_table
+from dishlane.sources.errors import InputError
+from dishlane.sources.inputs import load_input, read_table
+from dishlane.sources.lines import join_quoted_lines
 from tests.support import assert_rows, frame, submission_lines, write_delivery
 
 LOCATION_HEADER = "customer_id,location_number,location_type,latitude,longitude"
@@ -21,9 +26,18 @@ def test_raw_csv_is_read_by_header_with_ids_as_text(spark, tmp_path):
     assert_rows(table, [(7, "0119E80", None, 2, 1.5, 'a,"b"'), (None, "0004061", 10.0, None, 2.0, "3")])
 
 
-def test_line_breaks_in_quotes_are_read_on_request(spark, tmp_path):
-    (tmp_path / "in.csv").write_text('customer_id,gender\nA,"two\nlines"\n')
-    assert_rows(load_input(spark, str(tmp_path), schemas.CUSTOMERS, multiline=True), [("A", "two\nlines")])
+def test_line_breaks_in_quotes_are_read_and_short_records_padded(spark, tmp_path):
+    (tmp_path / "in.csv").write_bytes(b'customer_id,gender\r\nA,"two\r\n\nlines, ""quoted"""\r\n\r\nB\r\n')
+    expected = [("A", 'two\r\n\nlines, "quoted"'), ("B", None)]
+    assert_rows(load_input(spark, str(tmp_path / "in.csv"), schemas.CUSTOMERS), expected)
+
+
+# These broken lines are made up for the test.
+@pytest.mark.parametrize(("line", "fault"), [("B,0,Ho,me,3,4", "more fields"), ('C,0,"Home,5,6', "a quote")])
+def test_broken_records_are_refused_with_their_line(spark, tmp_path, line, fault):
+    (tmp_path / "in.csv").write_text(f'{LOCATION_HEADER}\nA,0,"Ho\nme",1,2\n{line}\nD,0,Work,7,8\n')
+    with pytest.raises(InputError, match=f"line 4 of in.csv has {fault}"):
+        load_input(spark, str(tmp_path), schemas.LOCATIONS)
 
 
 def test_unusable_inputs_are_refused(spark, tmp_path):
@@ -48,6 +62,31 @@ def test_written_tables_come_back_exactly(spark, tmp_path):
     assert_rows(read_back, table)
 
 
+def test_a_written_table_without_line_breaks_is_read_by_many_tasks(spark, tmp_path, configure):
+    write_table_csv(spark.range(20_000, numPartitions=1).selectExpr("string(id)"), str(tmp_path / "table"))
+    configure({"spark.sql.files.maxPartitionBytes": "20000"})
+    read_back = read_table_csv(spark, str(tmp_path / "table"))
+    assert read_back.count() == 20_000 and read_back.select(F.spark_partition_id()).distinct().count() > 3
+
+
+@pytest.mark.parametrize("lines_per_block", [1_000, 3])
+def test_records_are_put_together_like_a_sequential_reader_does(spark, lines_per_block):
+    rng = random.Random(3)
+    files = {str(n): ["".join(rng.choices('a,""', k=rng.randrange(6))) for _ in range(40)] for n in range(30)}
+    files["plain"] = ["a", '"b"']
+    expected = []
+    for name, (header, *body) in files.items():
+        expected.append((name, 1, header))
+        reader, done = csv.reader([*body, "end"]), 0
+        for _ in reader:
+            if done < len(body):
+                end = reader.line_num if reader.line_num <= len(body) else done + 1
+                expected.append((name, done + 2, "\n".join(body[done:end])))
+            done = reader.line_num
+    lines = [(name, *line) for name, texts in files.items() for line in enumerate(texts, 1)]
+    assert_rows(join_quoted_lines(frame(spark, lines, schemas.DELIVERY_LINES), lines_per_block), expected)
+
+
 def test_lines_of_real_files_are_numbered_across_blocks(spark, awkward_dir, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "1"})
     lines = read_delivery_lines(spark, write_delivery(awkward_dir, tmp_path / "a delivery"))
