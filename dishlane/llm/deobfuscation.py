@@ -100,7 +100,8 @@ class CharacterModel:
         starts, lengths = offsets_of(lengths)[:-1][is_open], lengths[is_open]
         n_parts = -(-lengths // _LATTICE_CHARS)
         skipped = ranges(0, n_parts) * _LATTICE_CHARS
-        starts, lengths = starts.repeat(n_parts) + skipped, np.minimum(lengths.repeat(n_parts) - skipped, _LATTICE_CHARS)
+        starts = starts.repeat(n_parts) + skipped
+        lengths = np.minimum(lengths.repeat(n_parts) - skipped, _LATTICE_CHARS)
         parts: list[str] = []
         for first in range(0, len(starts), _LATTICES_AT_ONCE):
             chosen = slice(first, first + _LATTICES_AT_ONCE)

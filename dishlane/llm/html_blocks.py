@@ -152,7 +152,8 @@ def _names(attributes: dict[str, str | None]) -> tuple[str, ...]:
     if not attributes:
         return ()
     tokens = re.split(r"[\W_]+", " ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
-    return tuple(word.lower() for token in tokens if not _GENERATED_NAME.search(token) for word in _NAME_WORD.findall(token))
+    written_by_hand = " ".join(token for token in tokens if not _GENERATED_NAME.search(token))
+    return tuple(word.lower() for word in _NAME_WORD.findall(written_by_hand))
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

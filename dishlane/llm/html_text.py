@@ -124,7 +124,8 @@ def _tag_paths(elements: list[Element]) -> dict[Element, _Path]:
     for element in elements[1:]:
         # A name like "has-sidebar" on what wraps the whole article does not make that furniture.
         wraps_article = element in with_main or (element in titled and element in with_paragraphs)
-        is_container = element.tag in _CONTAINERS and bool(element.n_children or element.names or element.tag == "article")
+        is_bare_text = not element.n_children and not element.names
+        is_container = element.tag == "article" or (element.tag in _CONTAINERS and not is_bare_text)
         label = element.names or (element.position if is_container or element.tag in _LISTS else None)
         step = (path_of[element.parent], element.tag, label, wraps_article, element in titled)
         if step not in known:
@@ -147,7 +148,8 @@ def _extended(parent: _Path, element: Element, is_container: bool, wraps_article
         in_main=parent.in_main or tag == "main",
         in_titled_article=has_title if tag == "article" else parent.in_titled_article,
     )
-    is_part_of_text = parent.in_article or (tag == "section" and not element.names) or (tag == "td" and not element.n_children)
+    is_table_cell = tag == "td" and not element.n_children
+    is_part_of_text = parent.in_article or is_table_cell or (tag == "section" and not element.names)
     if tag == "article" or (is_container and not is_part_of_text):
         path.region, path.outer_region = path, parent.region
     return path

@@ -66,7 +66,8 @@ def top_inner_products(
             return F.explode(F.sequence(F.lit(numbers[0]).cast("bigint"), F.lit(numbers[-1])))
 
         seekers = floored_queries.withColumn("shard", each(shards))
-        targets = vectors.where(F.col("shard").between(shards[0], shards[-1])).withColumn("block", each(range(n_blocks)))
+        targets = vectors.where(F.col("shard").between(shards[0], shards[-1]))
+        targets = targets.withColumn("block", each(range(n_blocks)))
         seekers, targets = (spread(side, "block", "shard").groupBy("block", "shard") for side in (seekers, targets))
 
         def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
@@ -77,7 +78,7 @@ def top_inner_products(
     hits = search(queries.withColumn("floor", F.lit(_LOWEST)), range(1))
     if n_shards > 1:
         hits = materialize(hits)
-        kth = hits.where(F.col("rank") == k).groupBy(F.col("query_id").alias("vec_id")).agg(F.max("score").alias("floor"))
+        kth = hits.where(F.col("rank") == k).groupBy("query_id").max("score").toDF("vec_id", "floor")
         floored = queries.join(kth, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(_LOWEST)))
         hits = hits.unionByName(search(floored, range(1, n_shards)))
     return top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")

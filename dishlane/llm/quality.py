@@ -103,7 +103,8 @@ def signals(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     text, codes = owners(words.counts), mix(words.codes)
     repeats_previous = (codes == np.roll(codes, 1)) & (np.diff(text, prepend=-1) == 0)
     positions = np.arange(len(text)) - np.searchsorted(text, text)
-    trigrams = np.where(positions < 2, mix(positions), (np.roll(codes, 2) * GOLDEN + np.roll(codes, 1)) * GOLDEN + codes)
+    last_three = (np.roll(codes, 2) * GOLDEN + np.roll(codes, 1)) * GOLDEN + codes
+    trigrams = np.where(positions < 2, mix(positions), last_three)
 
     def n_repeats(keys: np.ndarray) -> np.ndarray:
         tagged = np.sort(text << 40 | (keys >> 24).astype(np.int64))

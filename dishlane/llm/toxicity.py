@@ -57,8 +57,9 @@ class Lexicon:
         """The terms with the highest log-likelihood ratio of being a marker rather than an ordinary word."""
         n_words = F.size(F.split("text", " "))
         usual_words, clean_words = examples.agg(F.avg(n_words), F.sum(n_words * (1 - F.col("toxic")))).first()
+        weigh = partial(_weigh_terms, toxic_share, usual_words)
         markers = (
-            map_texts(examples, partial(_weigh_terms, toxic_share, usual_words), "term string, evidence double, n double")
+            map_texts(examples, weigh, "term string, evidence double, n double")
             .groupBy("term")
             .agg(F.round(F.sum("evidence"), 6).alias("evidence"), F.sum("n").alias("n_clean"))
             .where(F.isnotnull("term") & (F.col("evidence") >= _MIN_EVIDENCE))

@@ -98,7 +98,8 @@ def enclosing_prefixes(points: DataFrame, prefixes: DataFrame) -> DataFrame:
         .groupBy(F.col("prefix").alias("key"), "value")
         .agg(F.min("stretch").alias("first"), F.max("stretch").alias("last"))
         .where("first < last")
-        .select("key", "value", F.lit(_PUSH).alias("step"), F.explode(F.sequence(F.col("first") + 1, "last")).alias("stretch"))
+        .withColumn("stretch", F.explode(F.sequence(F.col("first") + 1, "last")))
+        .select("key", "value", "stretch", F.lit(_PUSH).alias("step"))
     )
     events = union_all([events, reopened]).drop("prefix")
 

@@ -45,7 +45,8 @@ def test_each_stage_removes_its_own_kind_and_the_rest_is_packed_whole(spark, fol
         return run
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
-    pieces = corpus_pipeline.run(spark, folder_with(rows + unreadable + boilerplate + copies + leaking, [(1, question)]))
+    folder = folder_with(rows + unreadable + boilerplate + copies + leaking, [(1, question)])
+    pieces = corpus_pipeline.run(spark, folder)
 
     assert [docs.count() for docs in seen] == [48, 45, 44, 41, 40]
     assert all(docs.dtypes == seen[0].dtypes for docs in seen)

@@ -48,7 +48,8 @@ def test_the_filter_loses_no_match_of_a_full_alignment(monkeypatch, rule, max_hi
     expected = {}
     for number, item in enumerate(map(folded, items)):
         width = min(len(item), rule.passage_chars)
-        passages = {item[start : start + width] for start in [*range(0, len(item) - width, rule.stride), len(item) - width]}
+        starts = [*range(0, len(item) - width, rule.stride), len(item) - width]
+        passages = {item[start : start + width] for start in starts}
         for doc, text in enumerate(map(folded, texts)):
             edits = min(fewest_edits(passage, text) for passage in passages)
             if width >= rule.min_chars and edits <= rule.edit_budget(width):
@@ -71,7 +72,8 @@ def test_leaks_are_located_and_clean_documents_stay(spark, block_chars):
     clean = [(4, first[:50]), (4, first[50:100]), (1, prose(rng, 50)), *ODD_ROWS]
     docs = with_clashing_columns(documents(spark, leaking + clean).coalesce(1), "key", "leaks")
 
-    found = {row.doc_id: list(map(tuple, row.leaks)) for row in find_leaks(docs, benchmark, block_chars=block_chars).collect() if row.leaks}
+    marked = find_leaks(docs, benchmark, block_chars=block_chars).collect()
+    found = {row.doc_id: list(map(tuple, row.leaks)) for row in marked if row.leaks}
     assert found.keys() == {1, 2, 3, None} and [leak[0] for leak in found[3]] == [2]
     assert found[1] == [(1, len(long_text), len(long_text + first), 0)]
     assert found[2] == [(1, 0, len(shouted), 0), (2, len(shouted) + 1, len(leaking[1][1]), 0)]

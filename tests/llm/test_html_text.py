@@ -13,7 +13,7 @@ from dishlane.operators.frames import small_table
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_rows, stored_rows
 
-FIRST = "The harbour reopened on Monday, three weeks after the storm, and the first ferry left at dawn. " * 2 + "It was full."
+FIRST = "The harbour reopened on Monday, three weeks after the storm, and a ferry left at dawn. " * 2 + "It was full."
 SECOND = "Repairs to the northern pier will take longer. The council expects them to last until spring, at least."
 CHATTER = "I was there, and it was not like that at all. People should check first."
 
@@ -85,7 +85,8 @@ def test_every_page_row_is_returned(spark):
 def test_the_query_returns_the_article_of_each_page(spark, small_dir):
     def article(page):
         parts = re.split("</?(?:p|h1)>", page.partition("<article>")[2].partition("</article>")[0])
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", "", part)).split()) for part in parts)))
+        blocks = [" ".join(html.unescape(re.sub("<[^>]*>", "", part)).split()) for part in parts]
+        return "\n\n".join(filter(None, blocks))
 
     expected = [(row["page_id"], row["url"], article(row["html"])) for row in stored_rows(small_dir, "pages")]
     assert_rows(queries.page_main_text(spark, small_dir), [(*row, len(row[2])) for row in expected])

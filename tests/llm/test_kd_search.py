@@ -37,7 +37,8 @@ def test_the_search_is_exact_with_ties_copies_and_odd_vectors(spark, shard_rows,
 
 def test_large_scores_stay_exact_and_few_vectors_are_all_returned(spark):
     rows = [(1, [2**30 + 1, 1]), (2, [2**30 + 1, 2]), (3, [2**30 + 1, 3])]
-    assert_rows(top_inner_products(table(spark, rows), table(spark, rows), 20, True, 2), list(brute_force(rows, rows, 20)))
+    found = top_inner_products(table(spark, rows), table(spark, rows), 20, skip_own_id=True, shard_rows=2)
+    assert_rows(found, list(brute_force(rows, rows, 20)))
 
 
 @pytest.mark.parametrize(("asked", "rows"), [([], [(1, [1])]), ([(1, [1])], [])])
@@ -61,6 +62,7 @@ def test_only_finite_vectors_are_quantized(spark):
 
 
 def test_the_query_matches_brute_force(spark, tiny_dir):
-    rows = [(row["vec_id"], [math.floor(64 * x) for x in row["embedding"]]) for row in stored_rows(tiny_dir, "embeddings")]
+    embeddings = stored_rows(tiny_dir, "embeddings")
+    rows = [(row["vec_id"], [math.floor(64 * x) for x in row["embedding"]]) for row in embeddings]
     expected = brute_force([row for row in rows if row[0] % 20 == 0], rows, 20)
     assert_rows(queries.exact_vector_search(spark, tiny_dir), list(expected))

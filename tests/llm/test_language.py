@@ -46,12 +46,14 @@ def test_close_relatives_are_told_apart_by_a_few_words(spark):
     rows = [(n, *row) for n, row in enumerate(texts)]
     fitted = LanguageModel.fit(labelled(spark, rows[:400]))
     assert fitted.families == [["da", "nb", "sv"], ["xx"]]
-    assert np.mean([row.lang == row.lang_pred for row in fitted.transform(labelled(spark, rows[400:])).collect()]) > 0.95
+    predicted = fitted.transform(labelled(spark, rows[400:])).collect()
+    assert np.mean([row.lang == row.lang_pred for row in predicted]) > 0.95
 
 
 @pytest.mark.parametrize(("training", "answer"), [([], ("und", 0.0)), ([(1, "one", "xx")], ("xx", 1.0))])
 def test_fewer_than_two_languages(spark, training, answer):
-    assert_rows(LanguageModel.fit(labelled(spark, training)).transform(documents(spark, [(1, "a")])), [(1, "a", *answer)])
+    fitted = LanguageModel.fit(labelled(spark, training))
+    assert_rows(fitted.transform(documents(spark, [(1, "a")])), [(1, "a", *answer)])
 
 
 def test_a_tie_goes_to_the_first_language(spark):

@@ -21,7 +21,7 @@ def cleaned_by_brute_force(rows, tree, keep_first):
     support = Counter(cell for _, _, cells in lines for cell in cells)
 
     def template(cells):
-        least = sorted((support[cell] for cell in cells), reverse=True)[math.ceil(tree.similarity * len(cells) - 1e-9) - 1]
+        least = sorted(support[cell] for cell in cells)[-math.ceil(tree.similarity * len(cells) - 1e-9)]
         return tuple(cell for cell in cells if support[cell] >= least)
 
     holders = defaultdict(list)
@@ -67,7 +67,7 @@ def test_variable_fields_are_generalized_and_prose_and_copies_stay(spark):
     bodies = [prose(rng, 30), prose(rng, 200_000), "\n".join(prose(rng, 12) for _ in range(5000))]
     footers = [f"Written by {name} for the paper on {day} May" for name, day in (("Ann", 1), ("Bo", 22), ("Cy", 3))]
     copies = [(n, "The same page\nthree times over") for n in (10, 11, 12)]
-    docs = documents(spark, [(n, f"{body}\n{footer}") for n, (body, footer) in enumerate(zip(bodies, footers))] + copies)
+    docs = documents(spark, [*enumerate(map("\n".join, zip(bodies, footers))), *copies])
     result = drop_template_lines(with_clashing_columns(docs, "key", "line", "dropped_lines"))
     assert_rows(result.select("doc_id", "text"), [*enumerate(bodies), *copies])
     assert_rows(result.select("key", "line", "`a.b`").distinct(), [("own key", "own line", "own a.b")])

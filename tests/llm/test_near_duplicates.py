@@ -33,7 +33,8 @@ def classes_by_brute_force(rows):
         return 9 * shared >= 4 * (first.total() + second.total())
 
     sets = {doc_id: shingles(text) for doc_id, text in rows}
-    smallest = smallest_of_each_class(sets, [pair for pair in combinations(sets, 2) if are_similar(*map(sets.get, pair))])
+    links = [pair for pair in combinations(sets, 2) if are_similar(*map(sets.get, pair))]
+    smallest = smallest_of_each_class(sets, links)
     return [(doc_id, first, doc_id != first) for doc_id, first in smallest.items()]
 
 
@@ -67,7 +68,8 @@ def test_classes_match_brute_force_in_a_crowd_of_near_copies(spark, block_texts)
     for _ in range(25):
         chain.append(variant(chain[-1], 2))
     strays = [variant(original, 5) for _ in range(15)]
-    texts = [variant(original, rng.randrange(6)) for _ in range(120)] + chain + strays + [variant(own, 1) for own in strays]
+    texts = [variant(original, rng.randrange(6)) for _ in range(120)]
+    texts += chain + strays + [variant(own, 1) for own in strays]
     texts += [original[:70] + words(rng, 60) for _ in range(30)] + [original[:10] * n for n in (2, 10, 11)]
     rows = list(zip(rng.sample(range(1000), len(texts)), map(" ".join, texts)))
     expected = classes_by_brute_force(rows)
@@ -78,7 +80,7 @@ def test_classes_match_brute_force_in_a_crowd_of_near_copies(spark, block_texts)
 def test_one_row_of_each_class_stays(spark):
     long_text, counting = prose(random.Random(10), 150_000), [str(n) for n in range(104)]
     rows = [(1, long_text), (2, f"{long_text} more"), (3, long_text[:400_000]), (5, "LONE\n"), (None, long_text)]
-    rows += [(6, " ".join(counting)), (7, " ".join(counting[:84])), (8, " ".join(counting[21:])), (8, "other"), (8, "other")]
+    rows += [(6, " ".join(counting)), (7, " ".join(counting[:84])), (8, " ".join(counting[21:])), *[(8, "other")] * 2]
     docs = with_clashing_columns(documents(spark, rows + ODD_ROWS), "key", "node", "keeper")
     kept = [rows[n] for n in (0, 2, 3, 5, 7, 8)] + [(9001, None), (None, "unnamed")]
     assert_rows(drop_near_duplicates(docs), [(*row, "own key", "own node", "own keeper", "own a.b") for row in kept])

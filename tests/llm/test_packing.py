@@ -19,7 +19,8 @@ from dishlane.operators.frames import small_table
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import stored_rows
 
-FRAGMENTS = [*" \n\r\t.,'<|a1Zé語🙂\x00\x1c\x85\xa0\u2003\u3000\u0301", "  ", "\n\n", "'s", "word", "<|endoftext|>", "x" * 70]
+CHARACTERS = " \n\r\t.,'<|a1Zé語🙂\x00\x1c\x85\xa0 　́"
+FRAGMENTS = st.sampled_from([*CHARACTERS, "  ", "\n\n", "'s", "word", "<|endoftext|>", "x" * 70])
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +35,7 @@ def encoders(request):
 
 
 @settings(max_examples=400, deadline=None)
-@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join) | st.text(max_size=20), max_size=8))
+@given(texts=st.lists(st.lists(FRAGMENTS, max_size=20).map("".join) | st.text(max_size=20), max_size=8))
 def test_encoding_word_by_word_gives_the_tokenizers_ids(encoders, texts):
     encoder, plain = encoders
     expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
@@ -74,7 +75,8 @@ def test_sequences_hold_exactly_the_tokens_of_all_documents(spark, tokenizer):
     rng = random.Random(3)
     rows = [(n, prose(rng, rng.choice([2, 5, 9, 40]))) for n in range(200)] + [(n, "one") for n in range(200, 300)]
     rows += [(300, " a" * 63), (301, " a" * 64), (302, " a" * 127), (303, prose(rng, 30_000)), *ODD_ROWS]
-    pieces = cut_into_pieces(with_clashing_columns(documents(spark, rows), "ids"), queries.tokenizer_file(), 64, id_bytes=2)
+    docs = with_clashing_columns(documents(spark, rows), "ids")
+    pieces = cut_into_pieces(docs, queries.tokenizer_file(), 64, id_bytes=2)
     packed = pack_pieces(with_clashing_columns(pieces, "offset", "count"), 64)
     placed = packed.collect()
     assert_gapless(placed, 64)
@@ -92,7 +94,8 @@ def test_sequences_hold_exactly_the_tokens_of_all_documents(spark, tokenizer):
 
 def test_the_query_gives_the_checksum_of_every_piece(spark, tiny_dir, tokenizer):
     pieces = queries.sequence_packing(spark, tiny_dir).collect()
-    ids = {row["doc_id"]: np.array([*tokenizer.encode(row["text"]).ids, 0], "<u4") for row in stored_rows(tiny_dir, "documents")}
+    docs = stored_rows(tiny_dir, "documents")
+    ids = {doc["doc_id"]: np.array([*tokenizer.encode(doc["text"]).ids, 0], "<u4") for doc in docs}
     assert_gapless(pieces, 2048)
     assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
     assert all(piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length]) for piece in pieces)
