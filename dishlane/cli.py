@@ -157,7 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     inputs.add_argument("--format", choices=["csv", "parquet"], default="csv", help="of the files in --data-dir")
     for name in schemas.INPUT_FILES:
         inputs.add_argument(f"--{name.replace('_', '-')}", metavar="PATH", help="overrides --data-dir for this input")
-    rules.add_argument("--year", type=int, default=date.today().year, help="year that ages count to; by default this one")
+    rules.add_argument("--year", type=int, default=date.today().year, help="year that ages count to (default: now)")
     rules.add_argument("--as-of", type=date.fromisoformat, default=CleaningRules.as_of, help="end of account ages")
     submission.add_argument("--single-file", action="store_true", help="write the submission as one sorted file")
     delivery.add_argument("--delivery", required=True, help="folder of <input table>/<file>.csv")

@@ -113,7 +113,8 @@ def _with_signatures(
 
 def _settled_items(counted: DataFrame, items: DataFrame, k: int, measure: Measure) -> DataFrame:
     """The items whose ``k`` best counted partners beat even one that shares their whole signature and no more."""
-    ranked = top_per_group(_scored(counted, broadcast_if_small(items), measure), ["item"], [F.desc("similarity")], k, "rank")
+    scored = _scored(counted, broadcast_if_small(items), measure)
+    ranked = top_per_group(scored, ["item"], [F.desc("similarity")], k, "rank")
     best_uncounted = measure(F.array_size("signature"), F.col("size"), F.array_size("signature"))
     with_bar = ranked.where(F.col("rank") == k).join(items, "item")
     return materialize(with_bar.where(F.col("similarity") > best_uncounted + _TIE_MARGIN).select("item"))

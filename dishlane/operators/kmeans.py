@@ -99,7 +99,8 @@ def sweep_kmeans(
     if fine.k < min(ks):
         return []
     points = points.select(*[F.col(name).cast("double") for name in features]).dropna()
-    clusters = [(row.n, np.array(fine.centers[row.cluster])) for row in sorted(cluster_statistics(points, [fine]).collect())]
+    sizes = sorted(cluster_statistics(points, [fine]).select("cluster", "n").collect())
+    clusters = [(n, np.array(fine.centers[cluster])) for cluster, n in sizes]
 
     def added_cost(pair: tuple[int, int]) -> float:
         (n, center), (other_n, other_center) = clusters[pair[0]], clusters[pair[1]]

@@ -89,7 +89,8 @@ WHERE vendor_id IS NOT NULL
 SUBMISSION_SCORES = f"""
 WITH answers AS (
     SELECT 'popularity_submission_job' AS submission, * FROM ({POPULARITY_SUBMISSION_JOB})
-    UNION ALL BY NAME SELECT 'local_popularity_recommendations' AS submission, * FROM ({LOCAL_POPULARITY_RECOMMENDATIONS})
+    UNION ALL BY NAME
+    SELECT 'local_popularity_recommendations' AS submission, * FROM ({LOCAL_POPULARITY_RECOMMENDATIONS})
     UNION ALL BY NAME SELECT 'nearest_vendors' AS submission, * FROM ({NEAREST_VENDORS})
 ),
 requests AS (
@@ -99,7 +100,7 @@ requests AS (
 ),
 outcomes AS (
     SELECT *, len(list_intersect(coalesce(recommended, []), coalesce(ordered, []))) AS correct
-    FROM (SELECT unnest(['popularity_submission_job', 'local_popularity_recommendations', 'nearest_vendors']) AS submission)
+    FROM (VALUES ('popularity_submission_job'), ('local_popularity_recommendations'), ('nearest_vendors')) s(submission)
     CROSS JOIN (SELECT unnest(['new', 'returning', 'all']) AS segment)
     LEFT JOIN requests USING (segment)
     LEFT JOIN (SELECT submission, customer_id, location_number, list(DISTINCT vendor_id) AS recommended

@@ -50,6 +50,7 @@ def submission_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submit the overall favorite, the local favorites and the nearest vendors, and score all three on later orders."""
     paths, inputs, output = input_paths(data_dir), read_inputs(spark, data_dir), new_folder(spark, "scoring")
     requests, orders = paths["test_locations"], paths["train_orders"]
+    places = inputs.test_locations, inputs.vendor_catalog
     names = ["popularity_submission_job", "local_popularity_recommendations", "nearest_vendors"]
     popular, local, nearest = folders = [f"{output}/{name}" for name in names]
 
@@ -59,8 +60,8 @@ def submission_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     concurrently(
         spark,
         lambda: recommend.run_popularity_submission(spark, orders, requests, popular),
-        lambda: submit(nearby.local_favorites(inputs.test_locations, inputs.vendor_catalog, inputs.train_orders), local),
-        lambda: submit(nearby.nearest_open_vendors(inputs.test_locations, inputs.vendor_catalog), nearest),
+        lambda: submit(nearby.local_favorites(*places, inputs.train_orders), local),
+        lambda: submit(nearby.nearest_open_vendors(*places), nearest),
     )
     later = table_path(data_dir, "test_orders")
     folder = score.run_scoring(spark, dict(zip(names, folders)), requests, orders, later, f"{output}/scores")

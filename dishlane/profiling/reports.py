@@ -107,7 +107,8 @@ class OrderCounts:
     def of(cls, orders: DataFrame, *columns: str) -> OrderCounts:
         """Columns that ``orders`` lacks are left out."""
         present = [name for name in columns if name in orders.columns]
-        return cls(materialize(orders.groupingSets([[name] for name in present], *present).agg(F.count("*").alias("n"))))
+        by_each = orders.groupingSets([[name] for name in present], *present)
+        return cls(materialize(by_each.agg(F.count("*").alias("n"))))
 
     def by(self, column: str) -> DataFrame:
         """Each non-null value with its number ``n`` of rows."""

@@ -31,6 +31,7 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 # 2^14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
+_MOMENTS = {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
 _COLUMN = "table_name string, column_name string"
 _TYPE_FAMILIES = {
     "integer": IntegralType,
@@ -56,21 +57,24 @@ class Profile:
 Profiles = Mapping[str, Profile]
 
 
-def profile(tables: Tables, numbers: bool = True, probabilities: Sequence[float] = tuple(QUARTILES.values())) -> Profiles:
+def profile(
+    tables: Tables, numbers: bool = True, probabilities: Sequence[float] = tuple(QUARTILES.values())
+) -> Profiles:
     """Count in one aggregate per table. With ``numbers``, add the moments, and exact quantiles from one search."""
     frames = list(tables.values())
     numeric = [columns_of_type(table, NumericType) if numbers else [] for table in frames]
 
     def aggregate(table: DataFrame, measured: list[str]) -> Row:
         def describe(column: str) -> Column:
-            value, measures = _as_double(named(column)), {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
-            moments = [measure(value).alias(name) for name, measure in measures.items() if column in measured]
+            value = _as_double(named(column))
+            moments = [measure(value).alias(name) for name, measure in _MOMENTS.items() if column in measured]
             return F.struct(F.count(named(column)).alias("n_values"), *moments)
 
         return table.agg(F.count("*"), *map(describe, table.columns)).first()
 
     search = partial(exact_quantiles_by_table, frames, [dict.fromkeys(columns, probabilities) for columns in numeric])
-    found, *totals = concurrently(frames[0].sparkSession, search, *[partial(aggregate, *own) for own in zip(frames, numeric)])
+    aggregates = [partial(aggregate, table, columns) for table, columns in zip(frames, numeric)]
+    found, *totals = concurrently(frames[0].sparkSession, search, *aggregates)
     quantiles = [{column: dict(zip(probabilities, values)) for column, values in own.items()} for own in found]
     return {
         name: Profile(table, n_rows, dict(zip(table.columns, columns)), own)

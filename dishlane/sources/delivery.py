@@ -94,7 +94,8 @@ class Delivery:
     def verdicts(self) -> DataFrame:
         """One row per file: its ``status``, the ``error_line`` of its first fault, and the records before that."""
         is_broken = F.col("is_record") & F.col("reason").isNotNull()
-        faults = self.lines.where(is_broken).groupBy("file_name").agg(F.min(F.struct("line_number", "reason")).alias("fault"))
+        first_fault = F.min(F.struct("line_number", "reason")).alias("fault")
+        faults = self.lines.where(is_broken).groupBy("file_name").agg(first_fault)
         status = (
             F.when(~F.col("accepted"), "bad_header")
             .when(F.col("fault").isNull(), LOADED)

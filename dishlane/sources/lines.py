@@ -94,7 +94,7 @@ def _with_record_bounds(lines: DataFrame) -> DataFrame:
         )
         .withColumns(_composed(by_block))
         .withColumn("begins_inside", F.lag("opens", 1, False).over(by_block))
-        .withColumn("end", F.when(F.col("begins_inside"), F.col("end_from_inside")).otherwise(F.col("end_from_outside")))
+        .withColumn("end", F.expr("if(begins_inside, end_from_inside, end_from_outside)"))
         .select(
             "file_name",
             "block",
@@ -125,4 +125,4 @@ def _composed(so_far: WindowSpec) -> dict[str, Column]:
     opens, stays = F.col("opens"), F.col("stays")
     swaps = F.count_if(opens & ~stays).over(so_far)
     last_set = F.last(F.when(opens == stays, opens.cast("int") - swaps), ignorenulls=True).over(so_far)
-    return {case: (F.coalesce(last_set, F.lit(start)) + swaps) % 2 == 1 for start, case in enumerate(("opens", "stays"))}
+    return {case: (F.coalesce(last_set, F.lit(start)) + swaps) % 2 == 1 for case, start in (("opens", 0), ("stays", 1))}

@@ -42,7 +42,8 @@ def test_a_submission_is_scored_and_its_faults_are_listed(spark, run, tmp_path):
     )
     reasons = list(enumerate(["no_such_request"] * 2 + ["malformed"] * 3, 9))
     assert_rows(load.read_loaded(spark, folder, load.QUARANTINE).select("line_number", "reason"), reasons)
-    assert_rows(load.read_loaded(spark, folder, score.UNANSWERED), [("mine", "007", 1, "returning"), ("mine", "B", 0, "new")])
+    unanswered = [("mine", "007", 1, "returning"), ("mine", "B", 0, "new")]
+    assert_rows(load.read_loaded(spark, folder, score.UNANSWERED), unanswered)
 
 
 @pytest.mark.parametrize("lines", [[], ["007 X 0 X 1 0", HEADER]])

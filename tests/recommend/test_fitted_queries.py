@@ -120,7 +120,7 @@ def test_the_ranker_picks_the_best_of_all_open_vendors_in_reach(spark, awkward_d
     segment_of = dict(one_cohort(profiles.segments, "test").collect())
     orders = inputs.train_orders.dropna(subset="customer_id").collect()
     by_customer = Counter((order.customer_id, order.vendor_id) for order in orders)
-    by_address = Counter((o.customer_id, o.location_number, o.vendor_id) for o in orders if o.location_number is not None)
+    by_address = Counter(map(tuple, inputs.train_orders.select(*ADDRESS, "vendor_id").dropna().collect()))
     reach = {row.id: row.serving_distance for row in inputs.vendor_catalog.where("is_open = 1").collect()}
     vendors = market.vendors.collect()
     assert {vendor.vendor_id for vendor in vendors} == reach.keys()

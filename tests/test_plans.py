@@ -110,7 +110,12 @@ def test_a_stored_table_is_read_in_one_scan_of_its_snapshot(spark, tmp_path):
 def test_a_refresh_scans_snapshots_only_within_the_touched_key_ranges(spark, tiny_dir, tmp_path, monkeypatch):
     store, lookup_rows, plans = OrderStore(spark, str(tmp_path)), UpsertTable.lookup, []
     store.start(read_table(spark, tiny_dir, "train_orders"), with_matrix=True)
-    monkeypatch.setattr(UpsertTable, "lookup", lambda *given: plans.append(plan_of(rows := lookup_rows(*given))) or rows)
+
+    def recording_lookup(table, wanted):
+        plans.append(plan_of(rows := lookup_rows(table, wanted)))
+        return rows
+
+    monkeypatch.setattr(UpsertTable, "lookup", recording_lookup)
     store.apply(read_table(spark, tiny_dir, "order_updates"))
     by_order, by_pair = re.findall(r"v000001\]\nPushedFilters: (.*)", "".join(plans))
     assert "LessThanOrEqual(order_id" in by_order and "LessThanOrEqual(customer_id" in by_pair
