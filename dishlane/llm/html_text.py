@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,8 +31,10 @@ _FURNITURE_NAMES = frozenset(
     "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply "
     "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+_CONTENT_NAMES = frozenset("article entry post story".split())
 # Elements that lay out a page, unlike those that structure a text.
 _CONTAINERS = frozenset("article body div form header main section td".split())
+_SUBHEADINGS = HEADINGS - {"h1"}
 _LISTS = frozenset("dl ol table ul".split())
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 
@@ -63,7 +66,12 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     blocks = [block for block in blocks if path_of[block.element].may_be_content]
     for block in blocks:
         path_of[block.element].add(block)
-    blocks = [block for block in blocks if not path_of[block.element].is_link_list]
+    in_link_list = [path_of[block.element].is_link_list for block in blocks] + [False]
+    blocks = [
+        block
+        for block, (is_link, precedes_link) in zip(blocks, pairwise(in_link_list))
+        if not is_link and not (precedes_link and block.element.tag in _SUBHEADINGS)
+    ]
     # Where the page says which article its title belongs to, nothing outside of that competes.
     blocks = [block for block in blocks if path_of[block.element].in_titled_article] or blocks
 
@@ -145,7 +153,7 @@ def _extended(parent: _Path, element: Element, is_container: bool, wraps_article
         in_furniture=parent.in_furniture or tag in _FURNITURE_TAGS or (is_suspect and judged_by_name),
         in_header=parent.in_header or tag == "header" or ("header" in element.names and judged_by_name),
         in_article=parent.in_article or tag == "article",
-        in_main=parent.in_main or tag == "main",
+        in_main=parent.in_main or tag == "main" or (tag == "div" and not _CONTENT_NAMES.isdisjoint(element.names)),
         in_titled_article=has_title if tag == "article" else parent.in_titled_article,
     )
     is_table_cell = tag == "td" and not element.n_children

@@ -28,7 +28,7 @@ LAYOUTS = {
     "class names": f"""<body class="has-sidebar"><div class="cookieNotice">{CHATTER}</div>
         <div class="wrap with-sidebar"><div id="story">{STORY}<div class="ad-slot">{CHATTER}</div></div>
         <div class="sidebar"><p>{CHATTER * 9}</div></div><div id="comments"><p>{CHATTER * 9}</p></div>""",
-    "no hints": f"""<div>{LINKS}</div><div><div>{STORY}{LINKS}</div><div><p>{CHATTER}</p></div></div>
+    "no hints": f"""<div>{LINKS}</div><div><div>{STORY}<h3>More</h3>{LINKS}</div><div><p>{CHATTER}</p></div></div>
         <div>{f"<div><b>Kim</b><p>{CHATTER}</p></div>" * 12}</div><div>© The Daily. All rights reserved.</div>""",
     "meaningless names": f"""<div class="aa">{CHATTER}</div><div class="bb">{STORY}</div>
         <div class="cc">{f'<div class="dd"><p>{CHATTER}</p></div>' * 12}</div>""",
@@ -50,12 +50,13 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<b><p>one</b> two</p>", "one two"),
         ("<p>seen<span hidden>not<span>this</span>either</span><i style='display: none'>no</i></p>", "seen"),
         ("<article><header><h1><a href=/>Title</a></h1><p>By Kim</header><p>Text</article>", "Title\n\nText"),
+        (f"<div class=post><div class=post-header><h1>Title</h1>By Kim</div><p>{SECOND}", f"Title\n\n{SECOND}"),
         (f"<div><p>{FIRST}</p><div class=quote><p>Yes.</div><p>{SECOND}</div>", f"{FIRST}\n\nYes.\n\n{SECOND}"),
         (f"<nav>Home</nav><article></article><footer>{CHATTER}</footer>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
         (f"<p>&#{'9' * 5000};<![if x]>", "\ufffd"),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_text_is_decoded_and_laid_out(page, text):
     assert main_text(page) == text
