@@ -11,10 +11,11 @@ from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dishlane.functions.columns import named
@@ -42,7 +43,7 @@ def cut_into_pieces(
     A null or empty text is one piece holding ``end_id``. Every row is a document, even if its id is null or
     repeats. Other columns are ignored.
     """
-    definition = json.dumps(storage.read_json(docs.sparkSession, tokenizer_file))
+    definition = _read_definition(docs.sparkSession, tokenizer_file)
     if max(encoder_for(definition).vocabulary_size - 1, end_id) >= 256**id_bytes:
         raise ValueError(f"The ids of {tokenizer_file} do not fit in {id_bytes} bytes")
     cut = partial(_cut, definition=definition, capacity=capacity, end_id=end_id, id_type=f"<u{id_bytes}")
@@ -50,6 +51,11 @@ def cut_into_pieces(
     return map_texts(docs.select("doc_id", "text"), cut, schema)
 
 
+def _read_definition(spark: SparkSession, path: str) -> str:
+    """The text of a file on the submitting machine, or else on any file system that Spark reads."""
+    return Path(path).read_text("utf-8") if Path(path).is_file() else json.dumps(storage.read_json(spark, path))
+
+
 def _cut(docs: pa.RecordBatch, definition: str, capacity: int, end_id: int, id_type: str) -> Columns:
     ids, counts = encoder_for(definition).encode(docs["text"])
     ids, counts = np.insert(ids, offsets_of(counts)[1:], end_id), counts + 1
