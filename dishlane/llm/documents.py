@@ -28,7 +28,7 @@ Columns = dict[str, np.ndarray | pa.Array]
 
 def document_key() -> Column:
     """A ``key`` that tells documents apart even if ids are null or repeat. Only repeated rows share one."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("content")).alias("key")
+    return F.struct("doc_id", F.xxhash64("text")).cast(KEY_TYPE).alias("key")
 
 
 def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
@@ -57,7 +57,8 @@ def map_batches(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):
-        return (_record_batch(columns, arrow_schema) for columns in work(batches))
+        yield from (_record_batch(columns, arrow_schema) for columns in work(batches))
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

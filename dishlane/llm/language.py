@@ -7,9 +7,10 @@ close relatives apart.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishlane.llm.arrays import GOLDEN, as_binary, from_binary, offsets_of, ranges, row_sums, sigmoid
-from dishlane.llm.documents import Columns, annotate, map_texts, training_sample
+from dishlane.llm.documents import Columns, annotate, map_batches, map_texts, training_sample
 from dishlane.llm.words import Words, code_points, hashes, matches
 from dishlane.operators.frames import small_table, spread
 from dishlane.operators.joins import lookup
@@ -70,10 +71,10 @@ class LanguageModel:
 
         Rows with a null ``lang`` or without a letter teach nothing. Each machine is trained in a task of its own.
         """
-        labelled = docs.select("doc_id", "text", "lang").where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
-        sample = training_sample(labelled, examples_per_language, F.col("lang"))
-        schema = "lang string, draw bigint, slots binary, values binary"
-        examples = materialize(map_texts(spread(sample.withColumn("draw", F.xxhash64("text")), "doc_id"), _vectorize, schema))
+        labelled = docs.select("doc_id", "text", "lang").where(F.isnotnull("lang"))
+        sample = spread(training_sample(labelled, examples_per_language, F.col("lang")), "doc_id")
+        sample = sample.where(F.col("text").rlike(_LETTER)).withColumn("draw", F.xxhash64("text"))
+        examples = materialize(map_texts(sample, _vectorize, "lang string, draw bigint, slots binary, values binary"))
 
         family_of = {code: family for family, codes in families.items() for code in codes}
         learned: dict[str | None, list[str]] = {}
@@ -87,9 +88,11 @@ class LanguageModel:
             for side, sign in zip(sides, (1, -1))
             for lang in side
         ]
-        dealt = lookup(examples, small_table(docs.sparkSession, roles, "duel int, lang string, sign int"), "lang", "inner")
+        sides = small_table(docs.sparkSession, roles, "duel int, lang string, sign int")
+        dealt = lookup(examples, sides, "lang", "inner")
+        in_order = spread(dealt, "duel").sortWithinPartitions("duel", "draw", "sign")
         weights = np.zeros((len(duels), 1 << _FEATURE_BITS), np.float32)
-        for duel, fitted in spread(dealt, "duel").groupBy("duel").applyInArrow(_train, "duel int, weights binary").collect():
+        for duel, fitted in map_batches(in_order, _train_duels, "duel int, weights binary").collect():
             weights[duel] = np.frombuffer(fitted, np.float32)
         return cls(list(learned.values()), weights)
 
@@ -172,7 +175,7 @@ def _vectorize(docs: pa.RecordBatch) -> Columns:
         distinct, numbers = np.unique(slots[ranges(starts[codes], lengths[codes])], return_inverse=True)
         counts = np.bincount(numbers, np.repeat(times, lengths[codes]))
         used.append(distinct)
-        values.append((counts / _norms(counts.sum())).astype(np.float32))
+        values.append((counts / _norms(counts.sum())).astype(np.float16))
     sizes = np.array([len(distinct) for distinct in used])
     return {
         "lang": docs["lang"],
@@ -182,20 +185,29 @@ def _vectorize(docs: pa.RecordBatch) -> Columns:
     }
 
 
-def _train(examples: pa.Table) -> pa.Table:
-    """Minimize the squared hinge loss by coordinate descent on its dual (Hsieh et al., 2008)."""
-    examples = examples.sort_by([("draw", "ascending"), ("sign", "ascending")])
-    slots, sizes = from_binary(examples["slots"].combine_chunks(), np.int32)
-    values, _ = from_binary(examples["values"].combine_chunks(), np.float32)
-    bounds = offsets_of(sizes)[1:-1]
-    rows = list(zip(np.split(slots, bounds), np.split(values, bounds), examples["sign"].to_pylist()))
+def _train_duels(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Train one machine after another, on views of the batches, so that a task holds one copy of one sample."""
+
+    def examples() -> Iterator[tuple]:
+        for batch in batches:
+            slots, sizes = from_binary(batch["slots"], np.int32)
+            values, _ = from_binary(batch["values"], np.float16)
+            vectors = (np.split(flat, offsets_of(sizes)[1:-1]) for flat in (slots, values))
+            yield from zip(batch["duel"].to_pylist(), *vectors, batch["sign"].to_pylist())
+
+    for duel, own in groupby(examples(), key=itemgetter(0)):
+        yield {"duel": [duel], "weights": [_train([example[1:] for example in own]).tobytes()]}
 
+
+def _train(rows: list[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
+    """Minimize the squared hinge loss by coordinate descent on its dual (Hsieh et al., 2008)."""
     weights, duals, softness = np.zeros(1 << _FEATURE_BITS, np.float32), [0.0] * len(rows), 1 / (2 * _COST)
     shuffler = np.random.default_rng(0)
     for _ in range(_MAX_EPOCHS):
         worst = 0.0
         for number in shuffler.permutation(len(rows)):
             slots, values, sign = rows[number]
+            values = values.astype(np.float32)
             gradient = sign * float(weights.take(slots) @ values) - 1 + softness * duals[number]
             if gradient < 0 or duals[number]:
                 step = max(-gradient / (float(values @ values) + softness), -duals[number])
@@ -204,4 +216,4 @@ def _train(examples: pa.Table) -> pa.Table:
                 worst = max(worst, abs(gradient))
         if worst < _TOLERANCE:
             break
-    return pa.table({"duel": examples["duel"][:1], "weights": [weights.tobytes()]})
+    return weights

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,8 @@ _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _MAY_BEGIN_SPACE = b"\xc2\xe1\xe2\xe3"
 _IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
-_REMEMBERED_WORDS = 600_000
+# Words that repeat within a batch are remembered for later ones, up to this many.
+_REMEMBERED_WORDS = 250_000
 
 
 class Encoder:
@@ -36,9 +37,7 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition = definition
         settings = json.loads(definition)
         self._merger = _byte_pair_merger(settings) if _is_plain_byte_level(settings) else None
 
@@ -48,6 +47,13 @@ class Encoder:
         self._begins_word[list(_MAY_BEGIN_SPACE + special_starts)] = False
         self._memo: dict[bytes, bytes] = {}
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     @property
     def vocabulary_size(self) -> int:
         return self._tokenizer.get_vocab_size()
@@ -64,10 +70,10 @@ class Encoder:
 
         if len(self._memo) > _REMEMBERED_WORDS:
             self._memo.clear()
-        recall = self._memo.get
-        encoded = [recall(word) or self._encode_word(word) for word in to_numpy(words.dictionary)]
+        recall, codes = self._memo.get, words.indices.to_numpy()
+        distinct = zip(to_numpy(words.dictionary), (np.bincount(codes) > 1).tolist())
+        encoded = [recall(word) or self._encode_word(word, repeats) for word, repeats in distinct]
         ids, lengths = from_binary(pa.array(encoded, pa.large_binary()), np.uint32)
-        codes = words.indices.to_numpy()
         words_per_text = np.diff(np.searchsorted(cuts, offsets_of(sizes)))
         return ids[ranges(offsets_of(lengths)[codes], lengths[codes])], row_sums(lengths[codes], words_per_text)
 
@@ -80,11 +86,13 @@ class Encoder:
         marks = np.flatnonzero((content == ord(",")) | (content == ord(".")))
         return np.concatenate([spaces, line_feeds, line_feeds + 1, marks[_IS_ASCII_LETTER[content[marks - 1]]]])
 
-    def _encode_word(self, word: bytes) -> bytes:
-        if self._merger and self._is_ordinary(word):
-            ids = self._memo[word] = array("I", self._merger.encode_ordinary(word.decode())).tobytes()
-            return ids
-        return array("I", self._tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+    def _encode_word(self, word: bytes, remember: bool) -> bytes:
+        if not (self._merger and self._is_ordinary(word)):
+            return array("I", self._tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+        ids = array("I", self._merger.encode_ordinary(word.decode())).tobytes()
+        if remember:
+            self._memo[word] = ids
+        return ids
 
 
 @lru_cache(maxsize=1)
