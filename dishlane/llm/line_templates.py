@@ -20,7 +20,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishlane.llm.arrays import as_lists, from_lists, mix, offsets_of, owners, ranges, row_sums, run_starts, whole_groups
+from dishlane.llm.arrays import (
+    as_lists,
+    from_lists,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+    row_sums,
+    run_starts,
+    whole_groups,
+)
 from dishlane.llm.documents import KEY_TYPE, Columns, attach, document_key, map_batches, map_texts
 from dishlane.llm.words import Words, hashes, matches, to_numpy
 from dishlane.operators.frames import spread
@@ -31,6 +41,7 @@ from dishlane.runtime import materialize, shuffle_width
 MAX_LEAF_TOKENS = 2_000_000
 
 _VALUE_TOKEN = r"\p{Nd}|://|\S@\S"
+_ONLY_VALUES = rf"^(?:\S*(?:{_VALUE_TOKEN})\S*\s*)+$"
 _MASK = 0
 _ROUNDING = 1e-9
 _PLACES = f"places array<struct<key: {KEY_TYPE}, line: int>>"
@@ -60,9 +71,7 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), ke
     constant. A line of nothing but values must match verbatim. Other columns pass through; an existing
     ``dropped_lines`` is replaced.
     """
-    keyed = docs.select(document_key(), "text")
-    lines = map_texts(keyed, partial(_parse, tree=tree), f"leaf bigint, tokens array<int>, {_PLACES}")
-    places = _with_templates(lines, tree).select("leaf", "template", F.inline("places"))
+    places = _with_templates(docs, tree).select("leaf", "template", F.inline("places"))
 
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "content"))["content"]
     recurring = (
@@ -94,29 +103,53 @@ def _without_dropped_lines() -> Column:
     return F.transform(F.array(F.split("text", "\n")), remainder)[0]
 
 
+@dataclass(frozen=True)
+class _Lines:
+    """The non-blank lines of some texts, split into ``tokens``, each with its text and its ``number`` there."""
+
+    text: np.ndarray
+    number: np.ndarray
+    tokens: pa.ListArray
+    only_values: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> _Lines:
+        by_text = pc.split_pattern(texts, "\n")
+        counts, lines = pc.list_value_length(by_text).to_numpy(), pc.ascii_trim_whitespace(by_text.flatten())
+        filled = pc.binary_length(lines).to_numpy() > 0
+        lines = lines.filter(filled)
+        places = owners(counts)[filled], ranges(0, counts)[filled]
+        return cls(*places, pc.ascii_split_whitespace(lines), matches(lines, _ONLY_VALUES))
+
+    def masked(self, tokens: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of some tokens of each line, with values masked, and how many each line has."""
+        words = Words.of_lists(tokens)
+        is_masked = matches(words.vocabulary, _VALUE_TOKEN)[words.codes] & ~np.repeat(self.only_values, words.counts)
+        return np.where(is_masked, _MASK, hashes(words.vocabulary).astype(np.int32)[words.codes]), words.counts
+
+    def leaves(self, tree: TemplateTree) -> Columns:
+        """The ``leaf`` of each line and its ``size`` in tokens. Only the leading tokens are looked at."""
+        sizes = pc.list_value_length(self.tokens).to_numpy()
+        depths = np.minimum(sizes, tree.leading_tokens)
+        leading = as_lists(self.tokens.flatten().take(ranges(offsets_of(sizes)[:-1], depths)), depths)
+        paths = row_sums(_cells(*self.masked(leading)), depths)
+        return {"leaf": mix(paths ^ mix(mix(sizes))).view(np.int64), "size": sizes}
+
+
 def _parse(docs: pa.RecordBatch, tree: TemplateTree) -> Columns:
     """One row per distinct masked line of a slice: its leaf, its hashed tokens and the places where it stands."""
-    lines = pc.split_pattern(docs["text"], "\n")
-    lines_per_doc = pc.list_value_length(lines).to_numpy()
-    words = Words.of(lines.flatten())
-    is_value = matches(words.vocabulary, _VALUE_TOKEN)
-    masked = is_value[words.codes] & np.repeat(words.totals(is_value) < words.counts, words.counts)
-    tokens = np.where(masked, _MASK, hashes(words.vocabulary).astype(np.int32)[words.codes])
-
-    cells = _cells(tokens, words.counts)
-    shapes = row_sums(cells, words.counts)
-    filled = np.flatnonzero(words.counts)
-    by_shape = filled[np.argsort(shapes[filled])]
+    lines = _Lines.of(docs["text"])
+    tokens, counts = lines.masked(lines.tokens)
+    shapes = row_sums(_cells(tokens, counts), counts)
+    by_shape = np.argsort(shapes)
     firsts = run_starts(shapes[by_shape])
-    starts, lengths = offsets_of(words.counts)[by_shape[firsts]], words.counts[by_shape[firsts]]
-
-    depths = np.minimum(lengths, tree.leading_tokens)
-    leaves = mix(row_sums(cells[ranges(starts, depths)], depths) ^ mix(mix(lengths)))
-    places = [docs["key"].take(owners(lines_per_doc)[by_shape]), ranges(0, lines_per_doc)[by_shape]]
+    distinct = by_shape[firsts]
+    keys, numbers = docs["key"].take(lines.text[by_shape]), lines.number[by_shape]
+    places = pa.StructArray.from_arrays([keys, numbers], ["key", "line"])
     return {
-        "leaf": leaves.view(np.int64),
-        "tokens": as_lists(tokens[ranges(starts, lengths)], lengths),
-        "places": as_lists(pa.StructArray.from_arrays(places, ["key", "line"]), np.diff(firsts, append=len(by_shape))),
+        "leaf": lines.leaves(tree)["leaf"][distinct],
+        "tokens": as_lists(tokens, counts).take(distinct),
+        "places": as_lists(places, np.diff(firsts, append=len(by_shape))),
     }
 
 
@@ -125,12 +158,15 @@ def _cells(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return mix(tokens.astype(np.int64) << 32 | ranges(0, lengths))
 
 
-def _with_templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+def _with_templates(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``leaf``, ``template`` and ``places`` of all lines but those whose template is known to be rare."""
-    sizes = materialize(lines.groupBy("leaf").agg(F.sum(F.size("tokens")).alias("size")))
-    share = (sizes.agg(F.sum("size")).first()[0] or 0) / shuffle_width(lines.sparkSession)
+    leaves = map_texts(docs.select("text"), lambda part: _Lines.of(part["text"]).leaves(tree), "leaf bigint, size int")
+    sizes = materialize(leaves.groupBy("leaf").agg(F.sum("size").alias("size")))
+    share = (sizes.agg(F.sum("size")).first()[0] or 0) / shuffle_width(docs.sparkSession)
     crowded = sizes.where(F.col("size") > min(share, MAX_LEAF_TOKENS)).select("leaf", F.lit(True).alias("crowded"))
 
+    keyed = docs.select(document_key(), "text")
+    lines = map_texts(keyed, partial(_parse, tree=tree), f"leaf bigint, tokens array<int>, {_PLACES}")
     group = F.when(F.col("crowded"), F.xxhash64("places")).otherwise(F.col("leaf"))
     grouped = spread(lookup(lines, crowded, "leaf").withColumn("group", group), "group").sortWithinPartitions("group")
     schema = f"leaf bigint, template bigint, tokens array<int>, {_PLACES}"

@@ -27,7 +27,11 @@ class Words:
     def of(cls, texts: pa.Array) -> Words:
         """Split texts, none of them null, at white space."""
         # Without trimming, Arrow now and then takes white space at the very end of its buffer for a word.
-        pieces = pc.utf8_split_whitespace(pc.utf8_rtrim_whitespace(texts))
+        return cls.of_lists(pc.utf8_split_whitespace(pc.utf8_rtrim_whitespace(texts)))
+
+    @classmethod
+    def of_lists(cls, pieces: pa.Array) -> Words:
+        """From texts that are split already. Empty pieces are left out."""
         words = pieces.flatten()
         counts = pc.list_value_length(pieces).to_numpy()
         filled = pc.binary_length(words).to_numpy() > 0
