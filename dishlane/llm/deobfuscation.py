@@ -126,9 +126,7 @@ class CharacterModel:
             cost[writes] += self.costs(grams)
             state[writes] = (grams & (1 << _SYMBOL_BITS * (_ORDER - 1)) - 1) * (reading[writes] != _WORD_END)
 
-            nodes = stretch.astype(np.uint64) << _SYMBOL_BITS * (_ORDER - 1) | state
-            order = np.lexsort((cost, nodes))
-            best = order[run_starts(nodes[order])]
+            best = _cheapest_per_node(stretch.astype(np.uint64) << _SYMBOL_BITS * (_ORDER - 1) | state, cost)
             stretch, state, cost = stretch[best], state[best], cost[best]
             history.append((stretch, before[best], reading[best]))
 
@@ -177,6 +175,16 @@ class _Lattice:
         return owners(end - first), self.readings[arcs], self.costs[arcs]
 
 
+def _cheapest_per_node(nodes: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """The index of the first cheapest path into each node. Nodes arrive almost sorted, which a stable sort exploits."""
+    order = np.argsort(nodes, kind="stable")
+    nodes, costs = nodes[order], costs[order]
+    firsts = run_starts(nodes)
+    lowest = np.repeat(np.minimum.reduceat(costs, firsts), np.diff(firsts, append=len(nodes)))
+    cheapest = np.flatnonzero(costs == lowest)
+    return order[cheapest[run_starts(nodes[cheapest])]]
+
+
 def _readings(character: str, repeat: int, is_inside: bool) -> dict[int, float]:
     """The channel: what a character may stand for, at what cost.
 
