@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dishlane.llm.arrays import mix
 from dishlane.llm.documents import Columns, map_batches
-from dishlane.operators.joins import lookup
+from dishlane.operators.joins import broadcast_if_small
 from dishlane.runtime import materialize
 
 EDGES_PER_TASK = 1_000_000
@@ -41,14 +41,15 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         ends = [F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")]
         edges = materialize(edges.where(F.col("left") != F.col("right")).select(ends).distinct())
     for step in reversed(steps):
-        components = renamed_by(step, components, "component")
+        components = materialize(renamed_by(step, components, "component").select("node", "component"))
     return components
 
 
 def renamed_by(rows: DataFrame, components: DataFrame, column: str) -> DataFrame:
     """Replace each node in ``column`` by its component; a node that has none stands for itself."""
     names = components.select(F.col("node").alias(column), F.col("component").alias("new_name"))
-    return lookup(rows, names, column).withColumn(column, F.coalesce("new_name", column)).drop("new_name")
+    renamed = rows.join(broadcast_if_small(names), column, "left")
+    return renamed.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
 
 
 def smallest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:

@@ -5,7 +5,7 @@ texts of a bucket are linked if their exact similarity reaches the threshold. Cl
 of the links, so most pairs need no comparing:
 
 1. Copies of a text become one node.
-2. Every node is compared with the most central node of each of its buckets. That connects most of a class.
+2. Every node is compared with one pivot per bucket, the text with the most copies. That connects most of a class.
 3. Where a bucket still holds several components, the nodes outside its largest are compared with all the others,
    in tiles of bounded size. No link between different components is lost, however large the bucket is.
 """
@@ -19,17 +19,17 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from dishlane.llm.arrays import GOLDEN, as_binary, as_lists, from_binary, mix, offsets_of, owners, ranges
 from dishlane.llm.components import connected_components, renamed_by, smallest_connected
 from dishlane.llm.dart_minhash import signatures
-from dishlane.llm.documents import KEY_TYPE, Columns, attach, document_key, map_batches, map_texts, unused_name
+from dishlane.llm.documents import KEY_TYPE, Columns, document_key, map_batches, map_texts, unused_name
 from dishlane.llm.words import Words, hashes
-from dishlane.operators.frames import spread
-from dishlane.operators.joins import lookup
+from dishlane.operators.frames import not_null, spread, union_all
+from dishlane.operators.joins import broadcast_if_small, lookup
 from dishlane.operators.ranking import first_per_group
 from dishlane.runtime import materialize
 
@@ -78,50 +78,60 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, unchanged, of each of the :func:`near_duplicate_classes`: one with its smallest id."""
     key = unused_name()
-    dropped = _keepers(docs, similarity, block_texts).where("key != keeper").select("key")
-    kept = attach(docs, dropped.distinct(), "left_anti").withColumn(key, document_key())
-    return first_per_group(kept, [key], [key]).drop(key)
+    keepers = _keepers(docs, similarity, block_texts).where("key = keeper").select(F.col("key").alias(key))
+    distinct_rows = first_per_group(docs.withColumn(key, document_key()), [key], ["doc_id"])
+    return distinct_rows.join(keepers.distinct(), key, "left_semi").drop(key)
 
 
 def _keepers(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
     """The ``key`` of each row, and that of the ``keeper`` of its class."""
-    docs = docs.select("doc_id", "text")
-    schema = f"key {KEY_TYPE}, fingerprint binary, buckets array<bigint>"
-    sketches = materialize(map_texts(docs.select(document_key(), "text"), partial(_sketch, similarity), schema))
-    by_id = [F.asc_nulls_last("key.doc_id"), "key.content"]
-    texts = materialize(first_per_group(sketches, ["fingerprint"], by_id).withColumn("node", F.monotonically_increasing_id()))
+    docs = docs.select(document_key(), "text")
+    schema = f"key {KEY_TYPE}, fingerprint binary, size bigint, buckets array<bigint>"
+    sketches = materialize(map_texts(docs, partial(_sketch, similarity), schema))
+    # The top bits of a node's number grow with its copies, which makes the largest number a good pivot.
+    node = F.shiftleft(F.floor(F.log2("copies")), 56) + F.monotonically_increasing_id()
+    alike = [F.first(name).alias(name) for name in ("size", "buckets")]
+    copies = sketches.groupBy("fingerprint").agg(F.count("*").alias("copies"), _first_key().alias("key"), *alike)
+    texts = materialize(copies.withColumn("node", node))
+
+    components = broadcast_if_small(connected_components(_links(docs, texts, similarity, block_texts)))
+    texts = materialize(texts.select("fingerprint", "key", "node", "copies").join(components, "node", "left"))
+    linked = not_null(texts, "component")
+    keepers = [
+        lookup(linked, linked.groupBy("component").agg(_first_key().alias("keeper")), "component"),
+        texts.where("component IS NULL AND copies > 1").withColumn("keeper", F.col("key")),
+    ]
+    with_keeper = sketches.join(union_all(keepers).select("fingerprint", "keeper"), "fingerprint", "left")
+    return with_keeper.select("key", F.coalesce("keeper", "key").alias("keeper"))
+
 
-    components = connected_components(_links(docs, texts, similarity, block_texts))
-    texts = materialize(renamed_by(texts.select("fingerprint", "key", "node"), components, "node"))
-    keepers = first_per_group(texts, ["node"], by_id).select("node", F.col("key").alias("keeper"))
-    text_keepers = lookup(texts, keepers, "node").select("fingerprint", "keeper")
-    return lookup(sketches.select("key", "fingerprint"), text_keepers, "fingerprint").select("key", "keeper")
+def _first_key() -> Column:
+    """Aggregate: the key with the smallest id; a null id comes last."""
+    return F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"]
 
 
 def _links(docs: DataFrame, texts: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
     """Edges between nodes that connect exactly what the similar pairs of all buckets connect."""
-    entries = texts.select("node", F.explode("buckets").alias("bucket"))
-    shared = lookup(entries, entries.groupBy("bucket").count().where("count > 1"), "bucket", "inner")
-    members = materialize(shared.withColumn("centrality", F.sum("count").over(Window.partitionBy("node"))))
-    pivots = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("pivot"))
-    followers = materialize(lookup(members, pivots, "bucket").where("node != pivot").select("bucket", "node", "pivot"))
-
-    candidates = lookup(texts.select("key", "node"), members.select("node").distinct(), "node", "inner")
-    shingle = partial(_shingle_sets, similarity)
-    shingles = materialize(
-        map_texts(attach(docs, candidates, "inner"), shingle, "node bigint, size bigint, shingles binary")
-    )
-    compare = partial(map_batches, work=partial(_compare_tiles, similarity.threshold), schema="left bigint, right bigint")
+    entries = texts.select("node", "size", F.explode("buckets").alias("bucket"))
+    ends = entries.groupBy("bucket").agg(F.min("node").alias("lowest"), F.max("node").alias("pivot"))
+    members = materialize(entries.join(materialize(ends.where("lowest < pivot").drop("lowest")), "bucket"))
+    followers = members.where("node != pivot")
+
+    candidates = texts.select("key", "node").join(members, "node", "left_semi")
+    candidates = first_per_group(docs, ["key"], ["key"]).join(candidates, "key")
+    shingles = materialize(map_texts(candidates, partial(_shingle_sets, similarity), "node bigint, shingles binary"))
 
     def alone(node: str) -> DataFrame:
         return shingles.select(F.col("node").alias(node), F.array(F.struct("node", "shingles")).alias(f"{node}_block"))
 
-    stars = followers.select("node", "pivot").distinct().join(alone("node"), "node").join(alone("pivot"), "pivot")
+    def compare(tiles: DataFrame) -> DataFrame:
+        return map_batches(tiles, partial(_compare_tiles, similarity.threshold), "left bigint, right bigint")
+
+    stars = followers.select("node", "pivot").repartition("node").distinct()
+    stars = stars.join(alone("node"), "node").join(alone("pivot"), "pivot")
     components = connected_components(compare(stars.select(F.array("node_block", "pivot_block").alias("blocks"))))
     followers = renamed_by(followers.withColumn("component", F.col("node")), components, "component")
-    return components.select(F.col("node").alias("left"), F.col("component").alias("right")).unionByName(
-        compare(_unsettled_tiles(followers, shingles, block_texts))
-    )
+    return components.toDF("left", "right").unionByName(compare(_unsettled_tiles(followers, shingles, block_texts)))
 
 
 def _unsettled_tiles(members: DataFrame, shingles: DataFrame, block_texts: int) -> DataFrame:
@@ -131,11 +141,10 @@ def _unsettled_tiles(members: DataFrame, shingles: DataFrame, block_texts: int)
     component gets blocks of its own, which meet only the mixed ones.
     """
     load = F.greatest(F.col("size") / _USUAL_SHINGLES, F.lit(1)) / block_texts
-    members = materialize(lookup(members, shingles.select("node", load.alias("load")), "node"))
     settled_load = F.when(F.sum("load") > 1, F.max("load")).otherwise(0)
     layouts = (
         members.groupBy("bucket", "component")
-        .agg(F.sum("load").alias("load"))
+        .agg(F.sum(load).alias("load"))
         .groupBy("bucket")
         .agg(
             F.count("*").alias("n_components"),
@@ -168,6 +177,7 @@ def _sketch(similarity: Similarity, docs: pa.RecordBatch) -> Columns:
     return {
         "key": docs["key"],
         "fingerprint": pa.array(map(xxh3_128_digest, np.split(words, offsets_of(counts)[1:-1]))),
+        "size": counts,
         "buckets": as_lists(buckets.view(np.int64), np.full(len(docs), similarity.bands)),
     }
 
@@ -180,7 +190,7 @@ def _shingle_sets(similarity: Similarity, docs: pa.RecordBatch) -> Columns:
         for shingles, weights, _ in _weighted_shingles(words, counts, similarity.shingle_words)
     ]
     sizes = np.maximum(counts - similarity.shingle_words + 1, 1)
-    return {"node": docs["node"], "size": sizes, "shingles": as_binary(np.concatenate(occurrences), sizes)}
+    return {"node": docs["node"], "shingles": as_binary(np.concatenate(occurrences), sizes)}
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -217,7 +227,8 @@ def _compare_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Itera
             start, left_end, right_start, end = block_bounds[[first_block, first_block + 1, end_block - 1, end_block]]
             tile = shingles[set_bounds[start] : set_bounds[end]]
             shared = _overlaps(tile, sizes[start:end], left_end - start, end - right_start)
-            left, right = np.nonzero(shared / (sizes[start:left_end, None] + sizes[right_start:end] - shared) >= threshold)
+            either = sizes[start:left_end, None] + sizes[right_start:end] - shared
+            left, right = np.nonzero(shared / either >= threshold)
             roots = smallest_connected(left, right + right_start - start, end - start)
             edges.append([nodes[start:end], nodes[start + roots]])
         edges = np.hstack(edges)
