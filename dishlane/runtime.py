@@ -67,6 +67,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize_packed(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, with small files read together, as Spark reads those of a table.
+
+    What a filter leaves of a wide shuffle would otherwise start every later shuffle with as many tasks again.
+    """
+    spark, stored = df.sparkSession, materialize(df)
+    size = storage.size_in_bytes(spark, stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    n_tasks = size // spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() + 1
+    return stored.coalesce(max(n_tasks, spark.sparkContext.defaultParallelism))
+
+
 def materialize_columns(df: DataFrame) -> DataFrame:
     """Like :func:`materialize`, as Parquet: dearer to write, but later scans read only what they need."""
     spark = df.sparkSession

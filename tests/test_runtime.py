@@ -27,3 +27,9 @@ def test_concurrent_steps_keep_their_order_and_raise_their_errors(spark):
     assert runtime.concurrently(spark, spark.range(5).count, lambda: "second") == [5, "second"]
     with pytest.raises(ZeroDivisionError):
         runtime.concurrently(spark, lambda: 1, lambda: 1 / 0)
+
+
+def test_small_stored_partitions_are_read_together(spark):
+    n_cores = spark.sparkContext.defaultParallelism
+    stored = runtime.materialize_packed(spark.range(1000, numPartitions=3 * n_cores))
+    assert stored.count() == 1000 and stored.selectExpr("spark_partition_id()").distinct().count() == n_cores
