@@ -31,7 +31,7 @@ from dishlane.llm.words import Words, hashes
 from dishlane.operators.frames import not_null, spread, union_all
 from dishlane.operators.joins import broadcast_if_small, lookup
 from dishlane.operators.ranking import first_per_group
-from dishlane.runtime import materialize
+from dishlane.runtime import materialize_packed
 
 # One side of a tile holds about this many texts, fewer if they have over _USUAL_SHINGLES each.
 BLOCK_TEXTS = 256
@@ -87,15 +87,15 @@ def _keepers(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataF
     """The ``key`` of each row, and that of the ``keeper`` of its class."""
     docs = docs.select(document_key(), "text")
     schema = f"key {KEY_TYPE}, fingerprint binary, size bigint, buckets array<bigint>"
-    sketches = materialize(map_texts(docs, partial(_sketch, similarity), schema))
+    sketches = materialize_packed(map_texts(docs, partial(_sketch, similarity), schema))
     # The top bits of a node's number grow with its copies, which makes the largest number a good pivot.
     node = F.shiftleft(F.floor(F.log2("copies")), 56) + F.monotonically_increasing_id()
     alike = [F.first(name).alias(name) for name in ("size", "buckets")]
     copies = sketches.groupBy("fingerprint").agg(F.count("*").alias("copies"), _first_key().alias("key"), *alike)
-    texts = materialize(copies.withColumn("node", node))
+    texts = materialize_packed(copies.withColumn("node", node))
 
     components = broadcast_if_small(connected_components(_links(docs, texts, similarity, block_texts)))
-    texts = materialize(texts.select("fingerprint", "key", "node", "copies").join(components, "node", "left"))
+    texts = materialize_packed(texts.select("fingerprint", "key", "node", "copies").join(components, "node", "left"))
     linked = not_null(texts, "component")
     keepers = [
         lookup(linked, linked.groupBy("component").agg(_first_key().alias("keeper")), "component"),
@@ -114,12 +114,14 @@ def _links(docs: DataFrame, texts: DataFrame, similarity: Similarity, block_text
     """Edges between nodes that connect exactly what the similar pairs of all buckets connect."""
     entries = texts.select("node", "size", F.explode("buckets").alias("bucket"))
     ends = entries.groupBy("bucket").agg(F.min("node").alias("lowest"), F.max("node").alias("pivot"))
-    members = materialize(entries.join(materialize(ends.where("lowest < pivot").drop("lowest")), "bucket"))
+    pivots = materialize_packed(ends.where("lowest < pivot").drop("lowest"))
+    members = materialize_packed(entries.join(pivots, "bucket"))
     followers = members.where("node != pivot")
 
     candidates = texts.select("key", "node").join(members, "node", "left_semi")
     candidates = first_per_group(docs, ["key"], ["key"]).join(candidates, "key")
-    shingles = materialize(map_texts(candidates, partial(_shingle_sets, similarity), "node bigint, shingles binary"))
+    shingle = partial(_shingle_sets, similarity)
+    shingles = materialize_packed(map_texts(candidates, shingle, "node bigint, shingles binary"))
 
     def alone(node: str) -> DataFrame:
         return shingles.select(F.col("node").alias(node), F.array(F.struct("node", "shingles")).alias(f"{node}_block"))
