@@ -4,6 +4,9 @@ Pairs are counted directly within ordinary groups, whose size is bounded. A wide
 into pairs. Instead each item carries a short signature of its widest groups, and what two items share
 there is the overlap of their signatures. Items with equal signatures differ only in their own size, so
 just the few smallest of them can be anyone's best partner on the strength of wide groups alone.
+
+An item is settled if its best partners from ordinary groups beat anything that wide groups alone could offer.
+Wide groups that do not fit in a signature are expanded only for the items that are not.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dishlane.functions.numeric import comparable
-from dishlane.operators.frames import not_null, spread, value_counts
+from dishlane.operators.frames import not_null, spread, union_all, value_counts
 from dishlane.operators.joins import broadcast_if_small, lookup
 from dishlane.operators.ranking import first_per_group, top_per_group
 from dishlane.runtime import concurrently, materialize
@@ -59,7 +62,7 @@ def top_neighbors(
         lambda: materialize(widths.where(F.col("width") > wide_group)),
     )
     if wide_groups.isEmpty():
-        pairs = _counted_pairs(memberships.withColumns({"tiles": F.lit(1), "signed": F.lit(False)}))
+        pairs = _counted_pairs(memberships.withColumn("tiles", F.lit(1)), F.lit(True))
         items = items.withColumn("signature", F.array())
     else:
         tiled = memberships.join(broadcast_if_small(wide_groups), "group", "left").withColumn(
@@ -98,36 +101,86 @@ def _with_signatures(
     memberships: DataFrame, items: DataFrame, k: int, measure: Measure, signature_length: int
 ) -> tuple[DataFrame, DataFrame]:
     """The pairs worth scoring when some groups are wide, and the items with their ``signature``."""
+    wide = not_null(memberships, "width")
     widest_first = F.struct((-F.col("width")).alias("order"), "group", "tiles")
-    signed = materialize(first_per_group(not_null(memberships, "width"), ["item"], [widest_first], signature_length))
+    signed = materialize(first_per_group(wide, ["item"], [widest_first], signature_length))
     signatures = signed.groupBy("item").agg(F.sort_array(F.collect_list(widest_first)).alias("signature"))
-    items = materialize(items.join(signatures, "item", "left"))
-
-    marks = signed.select("group", "item", F.lit(True).alias("signed"))
-    counted = _counted_pairs(memberships.join(marks, ["group", "item"], "left").fillna(False, "signed"))
-    counted = materialize(counted.groupBy("item", "neighbor").agg(F.sum("counted").alias("counted")))
+    items = materialize(items.join(signatures.join(value_counts(wide, "item", count="n_wide"), "item"), "item", "left"))
     described = items.withColumn("signature", F.col("signature.group"))
-    settled = _settled_items(counted, described, k, measure)
-    return counted.unionByName(_best_by_signature(items, settled, k, measure)), described
+
+    ordinary = _counted_pairs(memberships.where(F.isnull("width")), F.lit(True))
+    ordinary = materialize(ordinary.groupBy("item", "neighbor").agg(F.sum("counted").alias("counted")))
+    settled = _settled_items(ordinary, described, k, measure)
+    wide = materialize(
+        wide.join(signed.select("group", "item", F.lit(True).alias("signed")), ["group", "item"], "left")
+        .join(settled.select("item", F.lit(True).alias("settled")), "item", "left")
+        .fillna(False, ["signed", "settled"])
+    )
+    pairs = [
+        ordinary,
+        _expanded_beyond_signatures(wide),
+        _looked_up_beyond_signatures(_open_contests(ordinary, settled, measure, signature_length), wide),
+        _best_by_signature(items, settled, k, measure),
+    ]
+    return union_all(pairs), described
 
 
-def _settled_items(counted: DataFrame, items: DataFrame, k: int, measure: Measure) -> DataFrame:
-    """The items whose ``k`` best counted partners beat even one that shares their whole signature and no more."""
-    scored = _scored(counted, broadcast_if_small(items), measure)
+def _settled_items(ordinary: DataFrame, items: DataFrame, k: int, measure: Measure) -> DataFrame:
+    """The items whose ``k`` best ordinary partners beat even one that shares all their wide groups and no more.
+
+    ``bar`` is a similarity that all those partners reach.
+    """
+    scored = _scored(ordinary, broadcast_if_small(items), measure)
     ranked = top_per_group(scored, ["item"], [F.desc("similarity")], k, "rank")
-    best_uncounted = measure(F.array_size("signature"), F.col("size"), F.array_size("signature"))
-    with_bar = ranked.where(F.col("rank") == k).join(items, "item")
-    return materialize(with_bar.where(F.col("similarity") > best_uncounted + _TIE_MARGIN).select("item"))
+    bars = ranked.where(F.col("rank") == k).select("item", F.col("similarity").alias("bar"))
+    with_bar = bars.join(items.select("item", "size", "n_wide"), "item")
+    best_stranger = measure(F.col("n_wide"), F.col("size"), F.col("n_wide"))
+    return materialize(with_bar.where(F.col("bar") > best_stranger + _TIE_MARGIN))
 
 
-def _counted_pairs(memberships: DataFrame) -> DataFrame:
-    """One row for each group that two items share, unless it is in the signatures of both."""
-    unsigned = memberships.where(~F.col("signed")).select("group", "tiles", "item")
-    others = memberships.select("group", "tiles", F.col("item").alias("neighbor"), "signed")
-    met = _join_in_tiles(unsigned, others).where(F.col("signed") | (F.col("item") < F.col("neighbor")))
+def _counted_pairs(memberships: DataFrame, seeks: Column) -> DataFrame:
+    """One row for each group that two items share, if at least one of them ``seeks`` partners in it."""
+    seekers = memberships.where(seeks).select("group", "tiles", "item")
+    others = memberships.select("group", "tiles", F.col("item").alias("neighbor"), seeks.alias("seeks_too"))
+    met = _join_in_tiles(seekers, others).where(~F.col("seeks_too") | (F.col("item") < F.col("neighbor")))
     return _unordered(met, counted=1)
 
 
+def _expanded_beyond_signatures(wide: DataFrame) -> DataFrame:
+    """One row for each wide group that two items share, unless both have signed it or both are settled."""
+    only_signed = wide.where("signed AND NOT settled").select("group", "tiles", "item")
+    only_settled = wide.where("settled AND NOT signed").select("group", "tiles", F.col("item").alias("neighbor"))
+    mixed = _unordered(_join_in_tiles(only_signed, only_settled), counted=1)
+    return _counted_pairs(wide, ~F.col("signed") & ~F.col("settled")).unionByName(mixed)
+
+
+def _open_contests(ordinary: DataFrame, settled: DataFrame, measure: Measure, signature_length: int) -> DataFrame:
+    """The pairs of settled items that may share more than their signatures show, and then reach either's bar.
+
+    ``item`` is the end with fewer wide groups.
+    """
+    facts = settled.select("item", F.struct("n_wide", "item", "size", "bar").alias("first"))
+    first, second = F.col("first"), F.col("second")
+    fewer, more = F.least(first, second), F.greatest(first, second)
+
+    def may_reach_bar(end: Column, other: Column) -> Column:
+        return measure(F.col("counted") + fewer["n_wide"], end["size"], other["size"]) >= end["bar"] - _TIE_MARGIN
+
+    return (
+        ordinary.join(facts, "item")
+        .join(facts.toDF("neighbor", "second"), "neighbor")
+        .where((more["n_wide"] > signature_length) & (may_reach_bar(first, second) | may_reach_bar(second, first)))
+        .select(fewer["item"].alias("item"), more["item"].alias("neighbor"))
+    )
+
+
+def _looked_up_beyond_signatures(pairs: DataFrame, wide: DataFrame) -> DataFrame:
+    """One row for each wide group that one of these pairs shares, unless both ends have signed it."""
+    held = wide.select("group", "item", "signed")
+    shared = pairs.join(held, "item").join(held.toDF("group", "neighbor", "signed_too"), ["group", "neighbor"])
+    return _unordered(shared.where("NOT (signed AND signed_too)"), counted=1)
+
+
 def _best_by_signature(items: DataFrame, settled: DataFrame, k: int, measure: Measure) -> DataFrame:
     """The partners that could make an item's top ``k`` through their signatures alone, unless it is ``settled``.
 

@@ -21,23 +21,39 @@ def memberships():
     return [(f"g{group}", item) for group, width in enumerate(widths) for item in rng.sample(range(160), width)]
 
 
-@pytest.mark.parametrize("measure", FORMULAS)
-@pytest.mark.parametrize(("wide_group", "signature_length"), [(1_000, 32), (50, 32), (6, 32), (6, 2)])
-def test_top_neighbors_are_exact_however_wide_groups_are_handled(spark, measure, wide_group, signature_length):
-    rows, groups = memberships(), defaultdict(set)
+def neighbors_by_brute_force(rows, k, measure):
+    groups = defaultdict(set)
     for group, item in rows:
         groups[item].add(group)
     expected = []
     for item, own in groups.items():
         shared = {other: len(own & theirs) for other, theirs in groups.items() if other != item and own & theirs}
         scored = [(other, n, FORMULAS[measure](n, len(own), len(groups[other]))) for other, n in shared.items()]
-        best = sorted(scored, key=lambda hit: (-round(hit[2], 9), hit[0]))[:4]
+        best = sorted(scored, key=lambda hit: (-round(hit[2], 9), hit[0]))[:k]
         expected += [(item, rank, *hit) for rank, hit in enumerate(best, 1)]
+    return expected
+
 
+@pytest.mark.parametrize("measure", FORMULAS)
+@pytest.mark.parametrize(("wide_group", "signature_length"), [(1_000, 32), (50, 32), (6, 32), (6, 2)])
+def test_top_neighbors_are_exact_however_wide_groups_are_handled(spark, measure, wide_group, signature_length):
+    rows = memberships()
+    expected = neighbors_by_brute_force(rows, 4, measure)
     table = small_table(spark, rows + rows[:200] + [(None, 1), (None, 2), ("g0", None)], "group string, item bigint")
     assert_rows(top_neighbors(table, 4, measure, wide_group, signature_length), expected)
 
 
+@pytest.mark.parametrize("measure", FORMULAS)
+def test_top_neighbors_are_exact_when_ordinary_groups_settle_only_some_items(spark, measure):
+    rng = random.Random(11)
+    towns = [range(first, first + 6) for first in range(0, 120, 6)]
+    members = [rng.sample(town, 4) for town in towns for _ in range(rng.choice([3, 20, 60]))]
+    members += [rng.sample(range(120), rng.randint(20, 90)) for _ in range(12)]
+    rows = [(group, item) for group, items in enumerate(members) for item in items]
+    found = top_neighbors(small_table(spark, rows, "group bigint, item bigint"), 2, measure, 6, 3)
+    assert_rows(found, neighbors_by_brute_force(rows, 2, measure))
+
+
 @pytest.mark.parametrize("wide_group", [1_000, 5])
 def test_similarities_that_tie_after_rounding_go_to_the_smaller_neighbor(spark, wide_group):
     def nearly_flat(shared, size, neighbor_size):
@@ -55,6 +71,14 @@ def test_groups_with_billions_of_pairs_are_not_expanded(spark):
     assert_rows(found, [(1, 0, 3, 1.0, 59_998), (2, 1, 3, 1.0, 59_998)])
 
 
+def test_wide_groups_beyond_the_signature_are_not_expanded_for_settled_items(spark):
+    couple = [F.concat(F.lit(name), F.shiftright("item", 1)) for name in "uvwxyz"]
+    items = spark.range(60_000).select(F.col("id").alias("item"))
+    table = items.withColumn("group", F.explode(F.array(*map(F.lit, "abc"), *couple)))
+    found = top_neighbors(table, 1, signature_length=1).groupBy(F.expr("item ^ neighbor"), "n_shared").count()
+    assert_rows(found, [(1, 9, 60_000)])
+
+
 def vector_table(spark, vectors):
     return small_table(spark, [(str(n), list(v)) for n, v in enumerate(vectors)], "id string, vector array<double>")
 
