@@ -69,8 +69,8 @@ def submission_lines(folder):
 def run_sql(data_dir, sql):
     """The Arrow result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in schemas.TABLES:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         return pa.table(connection.sql(sql))
 
 
