@@ -1,6 +1,6 @@
 """Exact top-k search by inner product, with one KD-tree per shard of the vectors.
 
-Vectors are hashed into shards and queries into blocks, both of bounded size, and every block visits every shard.
+Vectors are dealt into shards and queries into blocks, both of bounded size, and every block visits every shard.
 A block searches one shard first. The k-th score that it finds there travels with it to all other shards, which
 then skip whatever cannot reach it.
 """
@@ -58,8 +58,8 @@ def top_inner_products(
     queries, vectors = materialize(_usable(queries)), materialize(_usable(vectors))
     n_shards = max(1, math.ceil(vectors.count() / shard_rows))
     n_blocks = max(1, math.ceil(queries.count() / block_rows))
-    queries = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)))
-    vectors = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n_shards)))
+    queries = queries.withColumn("block", F.pmod("draw", F.lit(n_blocks))).drop("draw")
+    vectors = vectors.withColumn("shard", F.pmod("draw", F.lit(n_shards))).drop("draw")
 
     def search(floored_queries: DataFrame, shards: range) -> DataFrame:
         def each(numbers: range) -> Column:
@@ -85,7 +85,9 @@ def top_inner_products(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    typed = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
+    """The rows that take part, each with a ``draw`` of its own, which spreads even the repeats of one row."""
+    draw = F.xxhash64(F.monotonically_increasing_id()).alias("draw")
+    typed = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"), draw)
     return typed.where(F.isnotnull("vec_id") & ~F.exists("vector", F.isnull))
 
 

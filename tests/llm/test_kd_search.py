@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dishlane.llm import queries
+from dishlane.llm import kd_search, queries
 from dishlane.llm.kd_search import Node, Shortlists, quantized, top_inner_products, traverse
 from dishlane.operators.frames import small_table
 from tests.llm.corpus import with_clashing_columns
@@ -35,6 +35,20 @@ def test_the_search_is_exact_with_ties_copies_and_odd_vectors(spark, shard_rows,
     assert_rows(found, list(brute_force(asked, rows, 7)))
 
 
+def test_the_repeats_of_one_row_do_not_meet_in_one_task(spark, monkeypatch):
+    def search_few_rows(block, shard, *settings):
+        from dishlane.llm.kd_search import _search_shard
+
+        if max(len(block), len(shard)) > 200:
+            raise MemoryError(f"{len(block)} queries and {len(shard)} vectors in one task")
+        return _search_shard(block, shard, *settings)
+
+    monkeypatch.setattr(kd_search, "_search_shard", search_few_rows)
+    rows = table(spark, [(1, [2, 3])] * 500 + [(2, [9, 9])])
+    found = top_inner_products(rows, rows, 2, shard_rows=100, block_rows=100)
+    assert_rows(found.where("query_id = 2"), [(2, 1, 2, 162), (2, 2, 1, 45)])
+
+
 def test_large_scores_stay_exact_and_few_vectors_are_all_returned(spark):
     rows = [(1, [2**30 + 1, 1]), (2, [2**30 + 1, 2]), (3, [2**30 + 1, 3])]
     found = top_inner_products(table(spark, rows), table(spark, rows), 20, skip_own_id=True, shard_rows=2)
