@@ -7,9 +7,12 @@ executor never costs more than a part of the current stage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dishlane.llm.cli import folder_arguments, publish_result
 from dishlane.llm.decontamination import drop_contaminated
 from dishlane.llm.documents import set_aside
 from dishlane.llm.language import UNDETERMINED, LanguageModel
@@ -76,3 +79,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_columns(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = folder_arguments("Clean a folder's documents and pack them into training sequences.").parse_args(argv)
+    print(publish_result("pipeline", run, args.data_dir, args.output))
+
+
+if __name__ == "__main__":
+    main()
