@@ -64,7 +64,8 @@ def test_a_batch_writes_only_what_it_changed(spark, tmp_path):
         job.follow(str(tmp_path / "in"))
     assert_rows(job.result().select("customer_id", "unique_vendors", "favorite_vendor"), [("A", 2, 5), ("B", 1, 1)])
     last_write = spark.read.parquet(versions.current_path(spark, f"{job.folder}/customers"))
-    assert_rows(last_write.select("customer_id"), [("A",)])
+    assert_rows(last_write.where("NOT is_pair").select("customer_id"), [("A",)])
+    assert_rows(last_write.where("is_pair").select("customer_id", "vendor_id"), [("A", 2)])
 
 
 def test_intake_drops_redeliveries_across_restarts_and_quarantines_the_keyless(spark, awkward_dir, tmp_path):
