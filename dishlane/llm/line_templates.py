@@ -49,16 +49,24 @@ _PLACES = f"places array<struct<key: {KEY_TYPE}, line: int>>"
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """``leading_tokens`` levels lie below the token count; a template recurs once ``min_documents`` have it."""
+    """``leading_tokens`` levels lie below the token count.
+
+    A template recurs once two documents have it. Lines of fewer than ``long_tokens`` also agree by chance, so
+    theirs must be in ``min_documents``.
+    """
 
     leading_tokens: int = 2
     similarity: float = 0.7
     min_documents: int = 3
+    long_tokens: int = 10
 
     def __post_init__(self) -> None:
         if self.leading_tokens < 0 or not 0 < self.similarity <= 1 or self.min_documents < 2:
             raise ValueError(f"Need leading_tokens >= 0, similarity in (0, 1] and min_documents >= 2, not {self}")
 
+    def documents_needed(self, n_tokens: np.ndarray) -> np.ndarray:
+        return np.where(n_tokens >= self.long_tokens, 2, self.min_documents)
+
 
 def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False) -> DataFrame:
     """Remove from ``text`` the lines whose template recurs, and list their numbers from 0 in ``dropped_lines``.
@@ -71,17 +79,17 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), ke
     constant. A line of nothing but values must match verbatim. Other columns pass through; an existing
     ``dropped_lines`` is replaced.
     """
-    places = _with_templates(docs, tree).select("leaf", "template", F.inline("places"))
+    places = _with_templates(docs, tree).select("leaf", "template", "needed", F.inline("places"))
 
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "content"))["content"]
     recurring = (
-        places.groupBy("leaf", "template", "key.content")
+        places.groupBy("leaf", "template", "needed", "key.content")
         .agg(F.min("key.doc_id").alias("doc_id"))
-        .groupBy("leaf", "template")
+        .groupBy("leaf", "template", "needed")
         .agg(F.count("*").alias("documents"), first.alias("first_content"))
-        .where(F.col("documents") >= tree.min_documents)
+        .where(F.col("documents") >= F.col("needed"))
     )
-    dropped = lookup(places, recurring.drop("documents"), ["leaf", "template"], "inner")
+    dropped = lookup(places.drop("needed"), recurring.drop("documents", "needed"), ["leaf", "template"], "inner")
     if keep_first:
         dropped = dropped.where("key.content != first_content")
 
@@ -159,7 +167,7 @@ def _cells(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def _with_templates(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``leaf``, ``template`` and ``places`` of all lines but those whose template is known to be rare."""
+    """The ``leaf``, ``template``, documents ``needed`` and ``places`` of all lines but those known to be rare."""
     leaves = map_texts(docs.select("text"), lambda part: _Lines.of(part["text"]).leaves(tree), "leaf bigint, size int")
     sizes = materialize(leaves.groupBy("leaf").agg(F.sum("size").alias("size")))
     share = (sizes.agg(F.sum("size")).first()[0] or 0) / shuffle_width(docs.sparkSession)
@@ -169,23 +177,25 @@ def _with_templates(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     lines = map_texts(keyed, partial(_parse, tree=tree), f"leaf bigint, tokens array<int>, {_PLACES}")
     group = F.when(F.col("crowded"), F.xxhash64("places")).otherwise(F.col("leaf"))
     grouped = spread(lookup(lines, crowded, "leaf").withColumn("group", group), "group").sortWithinPartitions("group")
-    schema = f"leaf bigint, template bigint, tokens array<int>, {_PLACES}"
+    schema = f"leaf bigint, template bigint, needed int, tokens array<int>, {_PLACES}"
     found = map_batches(grouped, partial(_generalize_whole_leaves, tree=tree), schema)
     found = materialize(found.withColumn("row", F.monotonically_increasing_id()))
     from_crowded = _generalize_crowded_leaves(found.where(F.isnull("template")).drop("template"), tree)
-    return found.where(F.isnotnull("template")).select("leaf", "template", "places").unionByName(from_crowded)
+    return found.where(F.isnotnull("template")).select(*from_crowded.columns).unionByName(from_crowded)
 
 
 def _generalize_whole_leaves(batches: Iterator[pa.RecordBatch], tree: TemplateTree) -> Iterator[Columns]:
     """Find the templates of leaves that fit in a task, and pass on the lines of the others with their tokens."""
     for batch in whole_groups(batches, "group"):
+        needed = tree.documents_needed(pc.list_value_length(batch["tokens"]).to_numpy())
+        batch = batch.append_column("needed", pa.array(needed))
         is_crowded = to_numpy(batch["crowded"].is_valid())
         if is_crowded.any():
             crowded = batch.filter(is_crowded)
             yield {**dict(zip(crowded.column_names, crowded.columns)), "template": pa.nulls(len(crowded))}
 
         repeats = pc.list_value_length(batch["places"]).to_numpy()
-        may_recur = ~is_crowded & (_group_totals(batch["leaf"].to_numpy(), repeats) >= tree.min_documents)
+        may_recur = ~is_crowded & (_group_totals(batch["leaf"].to_numpy(), repeats) >= needed)
         lines, repeats = batch.filter(may_recur), repeats[may_recur]
         tokens, lengths = from_lists(lines["tokens"])
         cells = _cells(tokens, lengths) ^ np.repeat(mix(lines["leaf"].to_numpy()), lengths)
@@ -195,10 +205,11 @@ def _generalize_whole_leaves(batches: Iterator[pa.RecordBatch], tree: TemplateTr
         n_constant = np.ceil(tree.similarity * lengths - _ROUNDING).astype(np.int64)
         least_support = ascending[offsets_of(lengths)[1:] - n_constant]
         templates = row_sums(cells * (support >= np.repeat(least_support, lengths)), lengths).view(np.int64)
-        frequent = _group_totals(templates, repeats) >= tree.min_documents
+        frequent = _group_totals(templates, repeats) >= needed[may_recur]
         yield {
             "leaf": lines["leaf"].filter(frequent),
             "template": templates[frequent],
+            "needed": lines["needed"].filter(frequent),
             "tokens": pa.nulls(frequent.sum()),
             "places": lines["places"].filter(frequent),
         }
@@ -224,4 +235,4 @@ def _generalize_crowded_leaves(lines: DataFrame, tree: TemplateTree) -> DataFram
         .withColumn("least_support", F.element_at("cells", n_constant)["support"])
         .select("row", F.xxhash64(constant).alias("template"))
     )
-    return lookup(lines, templates, "row").select("leaf", "template", "places")
+    return lookup(lines, templates, "row").select("leaf", "template", "needed", "places")

@@ -31,7 +31,8 @@ def cleaned_by_brute_force(rows, tree, keep_first):
 
     def is_dropped(text, line):
         found = holders[template(parse(line))] if line.split() else []
-        return len({other for _, other in found}) >= tree.min_documents and not (keep_first and min(found)[1] == text)
+        needed = 2 if len(line.split()) >= tree.long_tokens else tree.min_documents
+        return len({other for _, other in found}) >= needed and not (keep_first and min(found)[1] == text)
 
     for doc_id, text in rows:
         own = (text or "").split("\n")
@@ -73,6 +74,16 @@ def test_variable_fields_are_generalized_and_prose_and_copies_stay(spark):
     assert_rows(result.select("key", "line", "`a.b`").distinct(), [("own key", "own line", "own a.b")])
 
 
+@pytest.mark.parametrize(("max_leaf_tokens", "keep_first"), [(2_000_000, False), (2_000_000, True), (0, False)])
+def test_a_long_line_recurs_from_two_documents(spark, monkeypatch, max_leaf_tokens, keep_first):
+    monkeypatch.setattr(line_templates, "MAX_LEAF_TOKENS", max_leaf_tokens)
+    rng = random.Random(3)
+    passage, sentence, copied = prose(rng, 60), prose(rng, 10), prose(rng, 60)
+    rows = [(n, f"{prose(rng, 5000)}\n{passage}\nThank you\n{sentence}") for n in (1, 2)] + [(3, copied), (4, copied)]
+    result = drop_template_lines(documents(spark, rows), keep_first=keep_first).select("doc_id", "dropped_lines")
+    assert_rows(result, [(1, [] if keep_first else [1, 3]), (2, [1, 3]), (3, []), (4, [])])
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_template_lines(documents(spark, [])).collect() == []
 
