@@ -4,6 +4,7 @@ Texts are compared in lower case, with each run of punctuation and white space a
 a passage of ``w`` characters that occurs with at most ``e`` edits shares at least ``w + 1 - q * (e + 1)`` q-grams
 with that place, all within ``e + 1`` neighbouring diagonals. Shared q-grams are therefore counted in overlapping
 bands of diagonals, and only the bands that reach this bound are aligned. The filter loses no match.
+Phrases too short to allow for edits are looked up word by word and must occur exactly.
 """
 
 from __future__ import annotations
@@ -14,12 +15,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dishlane.llm.arrays import offsets_of, owners, ranges, run_starts
+from dishlane.llm.arrays import GOLDEN, mix, offsets_of, owners, ranges, row_sums, run_starts
 from dishlane.llm.documents import KEY_TYPE, Columns, attach, document_key, map_texts
-from dishlane.llm.words import code_points, folded_characters
+from dishlane.llm.words import code_points, folded_characters, to_numpy
 from dishlane.operators.frames import union_all
 from dishlane.runtime import materialize
 
@@ -37,22 +39,33 @@ _LEAK = "item_id bigint, start bigint, end bigint, edits int"
 class MatchRule:
     """What counts as a leak: a passage of an item that occurs with at most ``error_rate`` edits per character.
 
-    An item's passages are its windows of ``passage_chars`` that start at multiples of ``stride``, and its last
-    window. A shorter item is one passage. Items under ``min_chars`` would match by chance and are not searched.
+    An item's passages are its windows of ``passage_chars`` and of ``long_passage_chars``, in which more edits may lie
+    close together. A shorter item is one passage. Windows start at every offset, unless a ``stride`` is given.
+
+    Items under ``min_chars`` would match by chance if edited, so they must occur exactly, as whole words. Any
+    ``excerpt_words`` consecutive words of an item that occur so are a leak too, however short they are.
     """
 
-    passage_chars: int = 80
-    stride: int = 10
+    passage_chars: int = 50
+    stride: int = 1
     error_rate: float = 0.075
     q: int = 10
     min_chars: int = 30
+    long_passage_chars: int = 80
+    excerpt_words: int = 13
 
     def __post_init__(self) -> None:
         if not 0 < self.q <= self.min_chars <= self.passage_chars or self.stride < 1 or self.error_rate < 0:
             raise ValueError(f"Need 0 < q <= min_chars <= passage_chars, a stride and an error rate, not {self}")
-        if self.shared_grams(np.arange(self.min_chars, self.passage_chars + 1)).min() < 1:
+        if self.excerpt_words < 1:
+            raise ValueError(f"Need excerpt_words >= 1, not {self.excerpt_words}")
+        if self.shared_grams(np.arange(self.min_chars, self.widths[-1] + 1)).min() < 1:
             raise ValueError(f"With an error rate of {self.error_rate}, a match need not share any {self.q}-gram")
 
+    @property
+    def widths(self) -> list[int]:
+        return sorted({self.passage_chars, max(self.passage_chars, self.long_passage_chars)})
+
     def edit_budget(self, length: np.ndarray | int) -> np.ndarray:
         return np.floor(length * self.error_rate + 1e-9).astype(np.int64)
 
@@ -128,6 +141,92 @@ class _Folded:
         ends[filled] -= characters[ends[filled] - 1] == _GAP
         return cls(characters, starts, ends, origins, text_origins)
 
+    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The text, start and end of every word, and a hash of it."""
+        in_word = self.characters != _GAP
+        continues = np.append(False, in_word) & np.append(in_word, False)
+        continues[self.starts] = False
+        starts, ends = np.flatnonzero(in_word & ~continues[:-1]), np.flatnonzero(in_word & ~continues[1:]) + 1
+        letters = mix(ranges(0, ends - starts) << 32 | self.characters[in_word])
+        texts = owners(np.diff(np.searchsorted(starts, self.starts), append=len(starts)))
+        return texts, starts, ends, row_sums(letters, ends - starts)
+
+
+class _Phrases:
+    """The short items and short excerpts of a block. ``levels[n]`` holds the hashes of their first ``n + 1`` words."""
+
+    def __init__(self, folded: _Folded, rule: MatchRule) -> None:
+        items, starts, ends, words = folded.words()
+        n_words = np.bincount(items)
+        positions, is_short = ranges(0, n_words), (folded.ends - folded.starts)[items] < rule.min_chars
+        sizes = np.where(is_short, np.minimum(n_words[items], rule.excerpt_words), rule.excerpt_words)
+        firsts = np.flatnonzero(positions + sizes <= n_words[items])
+        lengths = ends[firsts + sizes[firsts] - 1] - starts[firsts]
+        # A longer excerpt holds a whole passage and is found as one.
+        kept = lengths < rule.passage_chars + rule.stride - 1
+        firsts, sizes = firsts[kept], sizes[firsts[kept]]
+        self.items, self.starts, self.lengths = items[firsts], starts[firsts], lengths[kept]
+
+        self.characters, self.levels = folded.characters, []
+        phrases, hashes = np.arange(len(firsts)), np.zeros(len(firsts), np.uint64)
+        for depth in range(sizes.max(initial=0)):
+            hashes = hashes * GOLDEN + words[firsts[phrases] + depth]
+            order = np.argsort(hashes)
+            phrases, hashes = phrases[order], hashes[order]
+            is_whole = sizes[phrases] == depth + 1
+            self.levels.append((pa.array(hashes).unique(), hashes[is_whole], phrases[is_whole]))
+            phrases, hashes = phrases[~is_whole], hashes[~is_whole]
+
+    def search(self, texts: _Folded) -> Iterator[np.ndarray]:
+        """The rows document, item, start, end and edits of the phrases that stand in the texts as whole words."""
+        if not self.levels:
+            return
+        docs, starts, ends, words = texts.words()
+        firsts, hashes, docs = np.arange(len(words)), np.zeros(len(words), np.uint64), np.append(docs, -1)
+        for depth, (beginnings, wholes, phrases) in enumerate(self.levels):
+            hashes = hashes * GOLDEN + words.take(firsts + depth, mode="clip")
+            goes_on = (docs[firsts + depth] == docs[firsts]) & to_numpy(pc.is_in(pa.array(hashes), beginnings))
+            firsts, hashes = firsts[goes_on], hashes[goes_on]
+            entries = np.searchsorted(wholes, hashes)
+            for hit, entry in _in_parts(entries, np.searchsorted(wholes, hashes, side="right") - entries):
+                first, phrase = firsts[hit], phrases[entry]
+                start, end, lengths = starts[first], ends[first + depth], self.lengths[phrase]
+                same = _are_equal(texts.characters, start, self.characters, self.starts[phrase], lengths)
+                matched = np.stack([docs[first], self.items[phrase], start, end, np.zeros_like(start)])
+                yield _merged(matched[:, same & (end - start == lengths)])
+
+
+def _in_parts(starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ``owners`` and values of these ``ranges``, a bounded number at a time."""
+    offsets = offsets_of(lengths)
+    for first in range(0, offsets[-1], _ALIGNED_AT_ONCE):
+        places = np.arange(first, min(first + _ALIGNED_AT_ONCE, offsets[-1]))
+        rows = np.searchsorted(offsets, places, side="right") - 1
+        yield rows, starts[rows] + places - offsets[rows]
+
+
+def _are_equal(
+    left: np.ndarray, left_starts: np.ndarray, right: np.ndarray, right_starts: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
+    """Whether stretches of two arrays are the same. Those that slide on by one share their comparisons."""
+    numbers = np.arange(len(lengths))
+    firsts = run_starts(left_starts - numbers, right_starts - numbers, lengths)
+    sizes = np.diff(firsts, append=len(lengths))
+    spans = lengths[firsts] + sizes - 1
+    own, other = ranges(left_starts[firsts], spans), ranges(right_starts[firsts], spans)
+    differences = offsets_of(left.take(own, mode="clip") != right.take(other, mode="clip"))
+    places = ranges(offsets_of(spans)[:-1], sizes)
+    return differences[places + lengths] == differences[places]
+
+
+def _merged(matched: np.ndarray) -> np.ndarray:
+    """One match for each document and item: from the first start to the last end, with the fewest edits."""
+    matched = matched[:, np.lexsort(matched[1::-1])]
+    firsts = run_starts(matched[0], matched[1])
+    merged = np.minimum.reduceat(matched, firsts, axis=1)
+    merged[3] = np.maximum.reduceat(matched[3], firsts)
+    return merged
+
 
 def _gram_hashes(characters: np.ndarray, q: int) -> np.ndarray:
     """A 32-bit hash of every ``q`` consecutive characters, built by doubling the width."""
@@ -144,14 +243,14 @@ class GramIndex:
 
     def __init__(self, item_ids: pa.Array, texts: pa.Array, rule: MatchRule) -> None:
         folded = _Folded.of(texts)
-        searched = folded.ends - folded.starts >= rule.min_chars
-        self.rule, self.item_ids, self.characters = rule, item_ids.filter(searched), folded.characters
-        self.starts, self.lengths = folded.starts[searched], (folded.ends - folded.starts)[searched]
-        self.widths = np.minimum(self.lengths, rule.passage_chars)
+        self.rule, self.item_ids, self.characters = rule, item_ids, folded.characters
+        self.starts, self.lengths, self.phrases = folded.starts, folded.ends - folded.starts, _Phrases(folded, rule)
+        # By kind of passage, then by item.
+        self.widths = np.minimum(self.lengths, np.array(rule.widths)[:, None])
         # Bands are twice this wide and start this far apart, so the diagonals of any match lie within one.
-        self.band_step = int(rule.edit_budget(rule.passage_chars)) + 1
+        self.band_step = int(rule.edit_budget(rule.widths[-1])) + 1
 
-        places = ranges(self.starts, self.lengths - rule.q + 1)
+        places = ranges(self.starts, (self.lengths - rule.q + 1) * (self.lengths >= rule.min_chars))
         grams = _gram_hashes(self.characters, rule.q)[places]
         order = np.argsort(grams)
         self.grams, self.places = grams[order], places[order].astype(np.int32)
@@ -163,11 +262,10 @@ class GramIndex:
     def search(self, docs: pa.RecordBatch) -> Columns:
         """The matching stretches of each document and item; a long document may have several for one item."""
         texts = _Folded.of(docs["text"])
-        found = [np.empty((5, 0), np.int64)]
+        found = [np.empty((5, 0), np.int64), *self.phrases.search(texts)]
         for text_places, item_places in self._hits(texts.characters):
-            regions = self._promising_regions(texts, text_places, item_places)
-            for first in range(0, regions.shape[1], _ALIGNED_AT_ONCE):
-                found.append(self._align(texts, *regions[:, first : first + _ALIGNED_AT_ONCE]))
+            for regions in self._promising_regions(texts, text_places, item_places):
+                found.append(self._verify(texts, regions))
         doc, item, start, end, edits = np.hstack(found)
         return {
             "key": docs["key"].take(doc),
@@ -184,7 +282,7 @@ class GramIndex:
         slots = grams[places] >> self.slot_shift
         firsts = self.slot_starts[slots]
         counts = self.slot_starts[slots + 1] - firsts
-        hits_before, overlap, first = offsets_of(counts), self.rule.passage_chars + self.band_step, 0
+        hits_before, overlap, first = offsets_of(counts), self.rule.widths[-1] + self.band_step, 0
         while first < len(places):
             following = max(np.searchsorted(hits_before, hits_before[first] + _MAX_HITS), first + overlap)
             part = slice(first, following + overlap)
@@ -193,10 +291,12 @@ class GramIndex:
             yield text_places[same], self.places[entries[same]].astype(np.int64)
             first = following
 
-    def _promising_regions(self, texts: _Folded, text_places: np.ndarray, item_places: np.ndarray) -> np.ndarray:
-        """The rows document, item, passage start and band of each region that shares enough q-grams."""
+    def _promising_regions(
+        self, texts: _Folded, text_places: np.ndarray, item_places: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """The regions that share enough q-grams, as rows: document, item, passage start, width, band and diagonal."""
         rule = self.rule
-        needed = rule.shared_grams(self.widths)
+        needed = rule.shared_grams(self.widths).min(axis=0)
         items = np.searchsorted(self.starts, item_places, side="right") - 1
         offsets = item_places - self.starts[items]
         bands = (text_places - offsets) // self.band_step
@@ -207,35 +307,58 @@ class GramIndex:
         kept = np.flatnonzero(np.isin(keys, distinct[counts >= needed[distinct % len(needed)]]))
         hits, bands = kept % max(len(items), 1), keys[kept] // len(needed)
         docs = np.searchsorted(texts.starts, text_places[hits], side="right") - 1
-        items, offsets = items[hits], offsets[hits]
-
-        widths, last_starts = self.widths[items], (self.lengths - self.widths)[items]
-        first = -(-np.maximum(offsets + rule.q - widths, 0) // rule.stride)
-        last = np.where(offsets >= last_starts, -(-last_starts // rule.stride), offsets // rule.stride)
-        n_passages = np.maximum(last - first + 1, 0)
-        hit = owners(n_passages)
-        passages = np.minimum(ranges(first, n_passages) * rule.stride, last_starts[hit])
-        regions = np.stack([docs[hit], items[hit], passages, bands[hit]])
-        regions = regions[:, np.lexsort(regions[::-1])]
-        firsts = run_starts(*regions)
-        return regions[:, firsts[np.diff(firsts, append=len(hit)) >= needed[regions[1, firsts]]]]
-
-    def _align(
-        self, texts: _Folded, docs: np.ndarray, items: np.ndarray, passages: np.ndarray, bands: np.ndarray
-    ) -> np.ndarray:
+        order = np.lexsort([offsets[hits], keys[kept], docs])
+        hits, docs, bands = hits[order], docs[order], bands[order]
+        items, offsets, diagonals = items[hits], offsets[hits], (text_places - offsets)[hits]
+        firsts = run_starts(docs, items, bands)
+        sizes = np.diff(firsts, append=len(hits))
+        band_ends, after_previous = np.repeat(firsts + sizes, sizes), np.roll(offsets, 1) + 1
+        after_previous[firsts] = 0
+
+        # Each hit stands for the passages in which it is the first of its band, and which reach enough further ones.
+        for widths in self.widths[:, items]:
+            last_hits, last_starts = np.arange(len(hits)) + rule.shared_grams(widths) - 1, self.lengths[items] - widths
+            first = np.maximum(offsets.take(last_hits, mode="clip") + rule.q - widths, after_previous)
+            n_passages = np.maximum(np.minimum(offsets, last_starts) - first + 1, 0) * (last_hits < band_ends)
+            for hit, passages in _in_parts(first, n_passages):
+                regions = np.stack([docs[hit], items[hit], passages, widths[hit], bands[hit], diagonals[hit]])
+                yield regions[:, (passages % rule.stride == 0) | (passages == last_starts[hit])]
+
+    def _verify(self, texts: _Folded, regions: np.ndarray) -> np.ndarray:
+        """The rows document, item, start, end and edits of the matches. A verbatim passage needs no alignment."""
+        docs, items, passages, widths, _, diagonals = regions
+        starts = diagonals + passages
+        is_verbatim = _are_equal(texts.characters, starts, self.characters, self.starts[items] + passages, widths)
+        is_verbatim &= (starts >= texts.starts[docs]) & (starts + widths <= texts.ends[docs])
+        verbatim = np.stack([docs, items, starts, starts + widths, np.zeros_like(starts)])[:, is_verbatim]
+
+        # Neighbouring passages have a core in common. If that alone exceeds the budget, so does each of them.
+        docs, items, passages, widths, bands = regions = regions[:5, ~is_verbatim]
+        firsts = run_starts(docs, items, widths, bands, passages // (widths // 3 + 1))
+        sizes = np.diff(firsts, append=len(docs))
+        latest = passages[firsts + sizes - 1]
+        core_widths = (passages + widths)[firsts] - latest
+        core_edits = self._align(texts, docs[firsts], items[firsts], latest, core_widths, bands[firsts])[4]
+        regions = regions[:, np.repeat(core_edits, sizes) <= self.rule.edit_budget(widths)]
+
+        aligned = self._align(texts, *regions)
+        return _merged(np.hstack([verbatim, aligned[:, aligned[4] <= self.rule.edit_budget(regions[3])]]))
+
+    def _align(self, texts: _Folded, *regions: np.ndarray) -> np.ndarray:
         """Align passages within their bands, all at once; give the rows document, item, start, end and edits.
 
         The band is widened by the budget, since edits before the first or after the last shared q-gram may leave
         it. A cell holds its edits times the band's width plus the diagonal on which its alignment began.
         """
-        margin = self.band_step - 1
+        docs, items, passages, widths, bands = regions
+        margin, longest = self.band_step - 1, widths.max(initial=0)
         n_diagonals = 2 * self.band_step + 2 * margin
         diagonals = np.arange(n_diagonals, dtype=np.int32)[:, None]
-        corners, widths = bands * self.band_step - margin + passages, self.widths[items]
-        places = corners + np.arange(widths.max() + n_diagonals)[:, None]
+        corners = bands * self.band_step - margin + passages
+        places = corners + np.arange(longest + n_diagonals)[:, None]
         inside = (places >= texts.starts[docs]) & (places < texts.ends[docs])
         text = np.where(inside, texts.characters.take(places, mode="clip").astype(np.int32), -1)
-        passage = self.characters.take(self.starts[items] + passages + np.arange(widths.max())[:, None], mode="clip")
+        passage = self.characters.take(self.starts[items] + passages + np.arange(longest)[:, None], mode="clip")
 
         cells = np.repeat(diagonals, len(docs), axis=1)
         final, one_edit = cells.copy(), np.int32(n_diagonals)
@@ -248,8 +371,4 @@ class GramIndex:
         edits, first_diagonals = np.divmod(final.min(axis=0), n_diagonals)
         starts = np.maximum(corners + first_diagonals, texts.starts[docs])
         ends = np.minimum(corners + final.argmin(axis=0) + widths, texts.ends[docs])
-        matched = np.stack([docs, items, starts, ends, edits])[:, edits <= self.rule.edit_budget(widths)]
-        firsts = run_starts(matched[0], matched[1])
-        merged = np.minimum.reduceat(matched, firsts, axis=1)
-        merged[3] = np.maximum.reduceat(matched[3], firsts)
-        return merged
+        return np.stack([docs, items, starts, ends, edits])

@@ -16,14 +16,14 @@ def folded(text):
     return " ".join(re.findall(r"[^\W_]+", text.lower()))
 
 
-def fewest_edits(passage, text):
-    """The edit distance of the passage to the closest stretch of the text."""
+def fewest_edits(passages, text):
+    """The least edit distance of any of these equally long passages to any stretch of the text."""
     characters, steps = np.array(list(map(ord, text))), np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, int)
-    for character in passage:
-        row = np.append(row[0] + 1, np.minimum(row[:-1] + (characters != ord(character)), row[1:] + 1))
-        row = np.minimum.accumulate(row - steps) + steps
-    return row.min()
+    rows = np.zeros((len(passages), len(text) + 1), int)
+    for column in np.array([list(map(ord, passage)) for passage in passages]).T:
+        inner = np.minimum(rows[:, :-1] + (characters != column[:, None]), rows[:, 1:] + 1)
+        rows = np.minimum.accumulate(np.hstack([rows[:, :1] + 1, inner]) - steps, axis=1) + steps
+    return rows.min()
 
 
 def edited(rng, text, n_edits):
@@ -47,13 +47,17 @@ def test_the_filter_loses_no_match_of_a_full_alignment(monkeypatch, rule, max_hi
 
     expected = {}
     for number, item in enumerate(map(folded, items)):
-        width = min(len(item), rule.passage_chars)
-        starts = [*range(0, len(item) - width, rule.stride), len(item) - width]
-        passages = {item[start : start + width] for start in starts}
+        for width in {min(len(item), chars) for chars in (rule.passage_chars, rule.long_passage_chars)}:
+            starts = [*range(0, len(item) - width, rule.stride), len(item) - width]
+            passages = {item[start : start + width] for start in starts}
+            for doc, text in enumerate(map(folded, texts)):
+                edits = fewest_edits(passages, text)
+                if edits <= rule.edit_budget(width) if width >= rule.min_chars else f" {item} " in f" {text} ":
+                    expected[doc, number] = min(edits, expected.get((doc, number), edits))
+        own = item.split()
         for doc, text in enumerate(map(folded, texts)):
-            edits = min(fewest_edits(passage, text) for passage in passages)
-            if width >= rule.min_chars and edits <= rule.edit_budget(width):
-                expected[doc, number] = edits
+            if any(f" {' '.join(own[at : at + 13])} " in f" {text} " for at in range(len(own) - 12)):
+                expected[doc, number] = 0
 
     index = GramIndex(pa.array(range(len(items))), pa.array(items), rule)
     found = pa.table(index.search(pa.record_batch({"key": range(len(texts)), "text": texts}))).to_pandas()
@@ -69,18 +73,46 @@ def test_leaks_are_located_and_clean_documents_stay(spark, block_chars):
     benchmark = small_table(spark, items, "item_id bigint, text string")
     shouted = first.upper().replace(" ", "!!\n")
     leaking = [(1, long_text + first), (2, f"{shouted} {second}"), (3, second[:150].rpartition(" ")[0]), (None, first)]
-    clean = [(4, first[:50]), (4, first[50:100]), (1, prose(rng, 50)), *ODD_ROWS]
+    leaking += [(5, first[:50]), (6, first[50:100]), *(row for row in ODD_ROWS if row[1] == "lone")]
+    clean = [(4, first[:40]), (4, first[40:80]), (1, prose(rng, 50)), *(row for row in ODD_ROWS if row[1] != "lone")]
     docs = with_clashing_columns(documents(spark, leaking + clean).coalesce(1), "key", "leaks")
 
     marked = find_leaks(docs, benchmark, block_chars=block_chars).collect()
     found = {row.doc_id: list(map(tuple, row.leaks)) for row in marked if row.leaks}
-    assert found.keys() == {1, 2, 3, None} and [leak[0] for leak in found[3]] == [2]
+    assert found.keys() == {1, 2, 3, 5, 6, 9004, None} and [leak[0] for leak in found[3]] == [2]
     assert found[1] == [(1, len(long_text), len(long_text + first), 0)]
     assert found[2] == [(1, 0, len(shouted), 0), (2, len(shouted) + 1, len(leaking[1][1]), 0)]
     own = ("own key", "own leaks", "own a.b")
     assert_rows(drop_contaminated(docs, benchmark, block_chars=block_chars), [(*row, *own) for row in clean])
 
 
+def leaks_in(texts, items):
+    index = GramIndex(pa.array(range(len(items))), pa.array(items), MatchRule())
+    found = pa.table(index.search(pa.record_batch({"key": range(len(texts)), "text": texts})))
+    return {tuple(row.values()) for row in found.to_pylist()}
+
+
+def test_short_items_match_exactly_and_as_whole_words():
+    texts = ["So: who WROTE  it?", "who wrote items", "who wrate it", "who wrote", "it", "", "Émile", "xémile"]
+    found = leaks_in(texts, ["Who wrote it", "", "?", "émile", "who wrote it!"])
+    assert found == {(0, 0, 4, 17, 0), (0, 4, 4, 17, 0), (6, 3, 0, 5, 0)}
+    assert leaks_in(["", "..."], ["émile"]) == set()
+
+
+def test_every_excerpt_of_thirteen_words_is_found():
+    own = words(random.Random(9), 30) + list("abcdefghijklmnop")
+    texts = [f"zzzzzzzz {' '.join(own[at : at + 13])} zzzzzzzz" for at in range(len(own) - 12)]
+    assert {leak[0] for leak in leaks_in([*texts, " ".join(own[-12:])], [" ".join(own)])} == set(range(len(texts)))
+
+
+@pytest.mark.parametrize("places", [range(5, 80, 14), range(32, 50, 3)], ids=["spread", "close"])
+def test_six_edits_in_eighty_characters_are_allowed_at_every_offset(places):
+    # A made-up item, and excerpts of it that are corrupted on purpose.
+    item = "".join(random.Random(10).choices("abcdefghijklmnop", k=200))
+    texts = ["".join("z" if n in places else item[at + n] for n in range(80)) for at in range(121)]
+    assert {leak[0] for leak in leaks_in(texts, [item])} == set(range(121))
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "x" * 99)]), (ODD_ROWS, [])])
 def test_empty_tables(spark, rows, items):
     found = find_leaks(documents(spark, rows), small_table(spark, items, "item_id bigint, text string"))
