@@ -4,23 +4,28 @@ Web text is a mixture of good and bad documents. Given the share of good ones, t
 documents is the loss on the mixture less that share of the loss on trusted ones. That estimate is unbiased but
 turns negative when a model overfits, so training keeps it at zero or above (Kiryo et al., "Positive-Unlabeled
 Learning with Non-Negative Risk Estimator").
+
+Every unlabelled document enters the prior and the risk. Their signals are stored once, and each step of the fit sums
+over them across the cluster. The steps are Newton's, so that few are needed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dishlane.llm.arrays import GOLDEN, as_binary, from_binary, mix, owners, row_sums, run_starts, sigmoid
-from dishlane.llm.documents import Columns, annotate, map_texts, training_sample
+from dishlane.llm.documents import Columns, annotate, map_batches, map_texts, training_sample
 from dishlane.llm.words import Words, matches
 from dishlane.operators.frames import spread
-from dishlane.runtime import concurrently
+from dishlane.runtime import concurrently, materialize_packed
 
 MAX_EXAMPLES = 10_000
 
@@ -45,13 +50,24 @@ _NEARBY_WORDS = 64
 
 # Each signal counts by how far it passes these quantiles of the trusted documents.
 _KNOTS = (0.0, 0.5, 0.9, 0.99)
-_STEPS = 250
-_LEARNING_RATE = 0.3
+# A fit ends when its next step promises to lower the objective by less than this.
+_TOLERANCE = 1e-8
 _WEIGHT_DECAY = 3e-4
 # The chance that the upper bound on the prior fails.
 _BOUND_RISK = 0.001
 
 
+@dataclass(frozen=True)
+class _StoredRows:
+    """Rows that stay on the cluster: a table of ``signals``, and what turns these into the model's inputs."""
+
+    table: DataFrame
+    basis: Callable[[np.ndarray], np.ndarray]
+
+
+_Rows = np.ndarray | _StoredRows
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """An additive model over :func:`signals`; ``prior`` is the estimated share of good documents in web text."""
@@ -65,21 +81,26 @@ class QualityModel:
     def fit(
         cls, trusted: DataFrame, unlabelled: DataFrame, max_examples: int = MAX_EXAMPLES, prior: float | None = None
     ) -> QualityModel:
-        """Learn from the ``text`` of at most ``max_examples`` documents of either table.
+        """Learn from the ``text`` of all ``unlabelled`` documents and at most ``max_examples`` trusted ones.
 
         The ``prior`` is estimated unless it is given. Null and blank texts teach nothing; if either table has no
         other, every text with a word scores 0.5.
         """
-        steps = [lambda docs=docs: _sampled_signals(docs, max_examples) for docs in (trusted, unlabelled)]
-        return cls.from_signals(*concurrently(trusted.sparkSession, *steps), prior)
+        sampled, stored = concurrently(
+            trusted.sparkSession,
+            lambda: _sampled_signals(trusted, max_examples),
+            lambda: materialize_packed(_signal_table(unlabelled)),
+        )
+        return cls.from_signals(sampled, stored, prior)
 
     @classmethod
-    def from_signals(cls, trusted: np.ndarray, unlabelled: np.ndarray, prior: float | None = None) -> QualityModel:
-        if not len(trusted) or not len(unlabelled):
+    def from_signals(cls, trusted: np.ndarray, unlabelled: DataFrame, prior: float | None = None) -> QualityModel:
+        if not len(trusted) or unlabelled.isEmpty():
             knots = np.zeros((len(_KNOTS), _N_SIGNALS))
             return cls(knots, np.ones(_N_SIGNALS), np.zeros(knots.size + 1), 0.5)
         knots, scales = np.quantile(trusted, _KNOTS, axis=0), 3 * trusted.std(axis=0) + 0.05
-        trusted, unlabelled = _basis(trusted, knots, scales), _basis(unlabelled, knots, scales)
+        basis = partial(_basis, knots=knots, scales=scales)
+        trusted, unlabelled = basis(trusted), _StoredRows(unlabelled, basis)
         if prior is None:
             prior = estimate_prior(trusted, unlabelled)
         return cls(knots, scales, minimize_non_negative_risk(trusted, unlabelled, prior), prior)
@@ -122,56 +143,120 @@ def signals(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack([shares, np.log1p(words.counts)]), words.counts > 0
 
 
-def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
+def estimate_prior(trusted: np.ndarray, unlabelled: _Rows) -> float:
     """The share of good rows among the unlabelled, by best-bin estimation (Garg et al., 2021).
 
     A first model tells trusted from unlabelled rows, and scores the half of the rows that it has not seen. Above
     a score that no bad row reaches, the share of the unlabelled rows is the prior times the share of the trusted.
     The cut with the lowest upper bound is taken.
     """
-    if min(len(trusted), len(unlabelled)) < 2:
+    sizes = _total(unlabelled, lambda rows: np.bincount(_half_of(rows), minlength=2))
+    if min(len(trusted), sizes.sum()) < 2:
         return 0.5
+    trusted_sizes = np.bincount(_half_of(trusted), minlength=2)
+
+    def mean_losses(rows: np.ndarray, weights: np.ndarray, label: int, sizes: np.ndarray) -> np.ndarray:
+        halves = _half_of(rows)
+        return np.concatenate([_loss(rows[halves == n], weights[n], label) / max(sizes[n], 1) for n in (0, 1)])
 
-    def unseen_scores(half: int) -> tuple[np.ndarray, np.ndarray]:
-        def gradient(weights: np.ndarray) -> np.ndarray:
-            return _mean_loss(trusted[half::2], weights, 1)[1] + _mean_loss(unlabelled[half::2], weights, -1)[1]
+    def newton_step(weights: np.ndarray) -> tuple[float, np.ndarray, float]:
+        losses = _total(unlabelled, partial(mean_losses, weights=weights, label=-1, sizes=sizes))
+        losses = (losses + mean_losses(trusted, weights, 1, trusted_sizes)).reshape(2, -1)
+        values, slopes, curvatures = map(np.array, zip(*map(_with_decay, losses, weights)))
+        step = -np.linalg.solve(curvatures, slopes[:, :, None])[:, :, 0]
+        return values.sum(), step, -(slopes * step).sum()
 
-        weights = _descend(gradient, trusted.shape[1])
-        return trusted[1 - half :: 2] @ weights, unlabelled[1 - half :: 2] @ weights
+    weights = _descend(newton_step, np.zeros((2, trusted.shape[1])))
 
-    cuts, others = (np.sort(np.concatenate(halves)) for halves in zip(unseen_scores(0), unseen_scores(1)))
+    def unseen_scores(rows: np.ndarray) -> np.ndarray:
+        return (rows * weights[1 - _half_of(rows)]).sum(axis=1)
+
+    def histogram(rows: np.ndarray) -> np.ndarray:
+        return np.bincount(np.searchsorted(cuts, unseen_scores(rows), side="right"), minlength=len(cuts) + 1)
+
+    cuts = np.sort(unseen_scores(trusted))
     trusted_above = 1 - np.searchsorted(cuts, cuts) / len(cuts)
-    unlabelled_above = 1 - np.searchsorted(others, cuts) / len(others)
-    sampling_error = sum(np.sqrt(np.log(4 / _BOUND_RISK) / (2 * len(rows))) for rows in (cuts, others))
+    unlabelled_above = 1 - np.cumsum(_total(unlabelled, histogram))[:-1] / sizes.sum()
+    sampling_error = sum(np.sqrt(np.log(4 / _BOUND_RISK) / (2 * n_rows)) for n_rows in (len(cuts), sizes.sum()))
     best = np.argmin((unlabelled_above + sampling_error) / trusted_above)
     return float(np.clip(unlabelled_above[best] / trusted_above[best], 0.01, 0.99))
 
 
-def minimize_non_negative_risk(trusted: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """The weights of a logistic model. Whenever the estimated loss on bad rows is negative, a step raises it."""
+def minimize_non_negative_risk(trusted: np.ndarray, unlabelled: _Rows, prior: float) -> np.ndarray:
+    """The weights of a logistic model. Whenever the estimated loss on bad rows is negative, a step raises it.
+
+    That loss counts by its absolute value. Each step takes the ``blend`` of its gradient that brings it closest to 0.
+    """
+    (n_unlabelled,), blend = _total(unlabelled, lambda rows: np.array([len(rows)])), 1.0
+
+    def newton_step(weights: np.ndarray) -> tuple[float, np.ndarray, float]:
+        nonlocal blend
+        as_good, as_bad = (prior * _loss(trusted, weights, label) / len(trusted) for label in (1, -1))
+        mixed = _total(unlabelled, partial(_loss, weights=weights, label=-1)) / n_unlabelled
+        good, good_slope, good_curvature = _with_decay(as_good, weights)
+        bad, bad_slope, bad_curvature = _unpacked(mixed - as_bad, len(weights))
+
+        # A negative blend may bend the objective downwards, where a plain Newton step would climb.
+        bends, axes = np.linalg.eigh(good_curvature + blend * bad_curvature)
+        inverse = (axes / np.maximum(np.abs(bends), _WEIGHT_DECAY)) @ axes.T
+        for_good, for_bad = -inverse @ good_slope, -inverse @ bad_slope
+        bad_left, reach = bad + bad_slope @ for_good, -bad_slope @ for_bad
+        blend = np.sign(bad_left) if abs(bad_left) >= reach else bad_left / reach
+        step, risk = for_good + blend * for_bad, good + abs(bad)
+        return risk, step, risk - (good + good_slope @ step + abs(bad + bad_slope @ step))
+
+    return _descend(newton_step, np.zeros(trusted.shape[1]))
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        (mixed, mixed_slope), (good, good_slope) = (_mean_loss(rows, weights, -1) for rows in (unlabelled, trusted))
-        bad_slope = mixed_slope - prior * good_slope
-        return -bad_slope if mixed < prior * good else bad_slope + prior * _mean_loss(trusted, weights, 1)[1]
 
-    return _descend(gradient, trusted.shape[1])
+def _total(rows: _Rows, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """A vector that adds up over rows, measured on all of them."""
+    if isinstance(rows, np.ndarray):
+        return measure(rows)
+    basis = rows.basis
 
+    def subtotal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        values = sum(measure(basis(_signal_rows(batch["signals"]))) for batch in batches if len(batch))
+        if np.ndim(values):
+            yield {"position": np.arange(len(values)), "value": values}
 
-def _mean_loss(rows: np.ndarray, weights: np.ndarray, label: int) -> tuple[float, np.ndarray]:
-    """The logistic loss of giving all rows the label 1 or -1, and its gradient."""
+    subtotals = map_batches(rows.table, subtotal, "position int, value double")
+    totals = subtotals.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
+    return totals.sort_by("position")["value"].to_numpy()
+
+
+def _half_of(rows: np.ndarray) -> np.ndarray:
+    """0 or 1 by a row's content, so that no model has seen a copy of a row that it scores."""
+    bits = np.ascontiguousarray(rows, np.float32).view(np.uint32)
+    return (mix(bits.sum(axis=1, dtype=np.uint64)) & 1).astype(np.int64)
+
+
+def _loss(rows: np.ndarray, weights: np.ndarray, label: int) -> np.ndarray:
+    """The summed logistic loss of giving all rows the label 1 or -1, its gradient and its Hessian, end to end."""
     margins = label * (rows @ weights)
-    return np.logaddexp(0, -margins).mean(), -label * sigmoid(-margins) @ rows / len(rows)
+    wrong = sigmoid(-margins)
+    curvature = (rows.T * (wrong * (1 - wrong))) @ rows
+    return np.concatenate([[np.logaddexp(0, -margins).sum()], -label * wrong @ rows, curvature.ravel()])
+
+
+def _unpacked(loss: np.ndarray, n_weights: int) -> tuple[float, np.ndarray, np.ndarray]:
+    return loss[0], loss[1 : n_weights + 1], loss[n_weights + 1 :].reshape(n_weights, n_weights)
+
 
+def _with_decay(loss: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    decay = np.concatenate([[weights @ weights / 2], weights, np.eye(len(weights)).ravel()])
+    return _unpacked(loss + _WEIGHT_DECAY * decay, len(weights))
 
-def _descend(gradient: Callable[[np.ndarray], np.ndarray], n_weights: int) -> np.ndarray:
-    """Gradient descent with a step size per weight (AdaGrad) and a little weight decay."""
-    weights, squares = np.zeros(n_weights), np.full(n_weights, 1e-4)
-    for _ in range(_STEPS):
-        slope = gradient(weights) + _WEIGHT_DECAY * weights
-        squares += slope**2
-        weights -= _LEARNING_RATE * slope / np.sqrt(squares)
-    return weights
+
+def _descend(newton_step: Callable[[np.ndarray], tuple[float, np.ndarray, float]], weights: np.ndarray) -> np.ndarray:
+    """Minimize, given the objective, a step and its promised gain at any weights. A step that fails is halved."""
+    value, step, gain = newton_step(weights)
+    while gain > _TOLERANCE:
+        trial = newton_step(weights + step)
+        if trial[0] <= value - 1e-4 * gain:
+            weights, (value, step, gain) = weights + step, trial
+        else:
+            step, gain = step / 2, gain / 2
+    return weights + step
 
 
 def _basis(values: np.ndarray, knots: np.ndarray, scales: np.ndarray) -> np.ndarray:
@@ -179,11 +264,18 @@ def _basis(values: np.ndarray, knots: np.ndarray, scales: np.ndarray) -> np.ndar
     return np.column_stack([excess.reshape(len(values), knots.size), np.ones(len(values))])
 
 
-def _sampled_signals(docs: DataFrame, limit: int) -> np.ndarray:
+def _signal_table(docs: DataFrame) -> DataFrame:
     def measure(batch: pa.RecordBatch) -> Columns:
         values, has_words = signals(batch["text"])
         return {"signals": as_binary(values[has_words].ravel(), np.full(has_words.sum(), _N_SIGNALS))}
 
+    return map_texts(docs.select("text"), measure, "signals binary")
+
+
+def _signal_rows(stored: pa.Array) -> np.ndarray:
+    return from_binary(stored, np.float64)[0].reshape(-1, _N_SIGNALS)
+
+
+def _sampled_signals(docs: DataFrame, limit: int) -> np.ndarray:
     sample = spread(training_sample(docs.select("doc_id", "text"), limit), "doc_id")
-    rows = map_texts(sample, measure, "signals binary").toArrow().sort_by("signals")
-    return from_binary(rows["signals"].combine_chunks(), np.float64)[0].reshape(-1, _N_SIGNALS)
+    return _signal_rows(_signal_table(sample).toArrow().sort_by("signals")["signals"].combine_chunks())

@@ -31,6 +31,15 @@ def test_the_share_of_good_web_text_is_estimated(model):
     assert model.prior == pytest.approx(0.7, abs=0.05)
 
 
+def test_every_unlabelled_document_counts_whatever_the_bound_on_trusted_ones(spark):
+    rng = random.Random(23)
+    trusted = documents(spark, [(n, good(rng)) for n in range(100)])
+    web = documents(spark, [(n, good(rng) if n % 10 < 7 else junk(rng)) for n in range(600)])
+    bounded, whole = QualityModel.fit(trusted, web.repartition(3), max_examples=100), QualityModel.fit(trusted, web)
+    assert bounded.prior == pytest.approx(whole.prior)
+    assert bounded.weights == pytest.approx(whole.weights, abs=1e-6)
+
+
 def test_unseen_junk_is_recognized_without_a_negative_example(spark, model):
     rng = random.Random(15)
     rows = [(1, good(rng)) for _ in range(100)] + [(0, junk(rng)) for _ in range(100)]
