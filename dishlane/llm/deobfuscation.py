@@ -41,7 +41,8 @@ _NOTHING, _WORD_END = 0, ord(" ")
 
 _ORDER = 5
 _SYMBOL_BITS = 12
-_TABLE_BITS = 20
+# A task passes its counts on once it holds this many distinct grams, which bounds its memory.
+_GRAMS_AT_ONCE = 1 << 19
 # How many observations the shorter context is worth when smoothing a longer one.
 _SMOOTHING = 4.0
 _ALPHABET_SIZE = 100
@@ -57,18 +58,35 @@ _SENTENCE_MARKS = ".,;:?\"')"
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """A smoothed 5-gram model of the characters within words, as counts in a hash table of fixed size."""
+    """A smoothed 5-gram model of the characters within words.
 
+    Every gram and context has its own slot in ``keys`` and ``counts``, a hash table that is sized to hold them all.
+    A key lies in the first free slot from its home on; free slots have the key 0.
+    """
+
+    keys: np.ndarray
     counts: np.ndarray
+    home_bits: int
 
     @classmethod
     def fit(cls, docs: DataFrame) -> CharacterModel:
         """Count the undisguised words of every ``text``."""
-        counted = map_slices(docs.select("text"), _count_grams, "slot int, count bigint")
-        totals = counted.groupBy("slot").agg(F.sum("count").alias("count")).toArrow()
-        counts = np.zeros(1 << _TABLE_BITS, np.float32)
-        counts[totals["slot"].to_numpy()] = totals["count"].to_numpy()
-        return cls(counts)
+        counted = map_slices(docs.select("text"), _count_grams, "gram bigint, count bigint")
+        totals = counted.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
+        grams, repeats = totals["gram"].to_numpy().astype(np.uint64), totals["count"].to_numpy()
+        summed = (_summed(keys, repeats) for pair in _keys(grams) for keys in pair)
+        return cls.of(*map(np.concatenate, zip(*summed)))
+
+    @classmethod
+    def of(cls, keys: np.ndarray, counts: np.ndarray) -> CharacterModel:
+        bits = len(keys).bit_length() + 1
+        homes, ranks = _homes(keys, bits), np.arange(len(keys))
+        order = np.argsort(homes)
+        slots = np.maximum.accumulate(homes[order] - ranks) + ranks
+        size = slots.max(initial=1 << bits) + 2
+        model = cls(np.zeros(size, np.uint64), np.zeros(size, np.float32), bits)
+        model.keys[slots], model.counts[slots] = keys[order], counts[order]
+        return model
 
     def transform(self, docs: DataFrame) -> DataFrame:
         """Add ``restored``: the likeliest words behind ``text``, in lower case; empty for a null text."""
@@ -84,11 +102,20 @@ class CharacterModel:
 
     def costs(self, grams: np.ndarray) -> np.ndarray:
         """The negative log probability of each gram's last symbol, given those before it."""
+        distinct = pa.array(grams).dictionary_encode()
+        grams = distinct.dictionary.to_numpy()
         chance = np.full(len(grams), 1 / _ALPHABET_SIZE)
-        for gram_slots, context_slots in _slots(grams):
-            in_context = self.counts[context_slots]
-            chance = (np.minimum(self.counts[gram_slots], in_context) + _SMOOTHING * chance) / (in_context + _SMOOTHING)
-        return -np.log(chance)
+        for ends, contexts in _keys(grams):
+            chance = (self._counts_of(ends) + _SMOOTHING * chance) / (self._counts_of(contexts) + _SMOOTHING)
+        return -np.log(chance)[distinct.indices.to_numpy()]
+
+    def _counts_of(self, keys: np.ndarray) -> np.ndarray:
+        slots, pending = _homes(keys, self.home_bits), np.arange(len(keys))
+        while len(pending):
+            held = self.keys[slots[pending]]
+            pending = pending[(held != keys[pending]) & (held != 0)]
+            slots[pending] += 1
+        return self.counts[slots]
 
     def _decode(self, spellings: pa.Array) -> pa.Array:
         """The best reading of each spelling. One without a letter reads as nothing, one without choices as itself."""
@@ -230,16 +257,26 @@ def _symbols(points: np.ndarray) -> np.ndarray:
     return (points % ((1 << _SYMBOL_BITS) - 1) + 1).astype(np.uint64)
 
 
-def _slots(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order from 1 up: the table slots of the grams' ends of that length, and of those ends' contexts."""
+def _keys(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each order from 1 up: the keys of the grams' ends of that length, and of those ends' contexts."""
     for order in range(1, _ORDER + 1):
         ends = grams & (1 << _SYMBOL_BITS * order) - 1 | order << _SYMBOL_BITS * _ORDER
-        contexts = ends >> _SYMBOL_BITS << _SYMBOL_BITS
-        yield tuple(((keys ^ keys >> 29) * GOLDEN >> 64 - _TABLE_BITS).view(np.int64) for keys in (ends, contexts))
+        yield ends, ends >> _SYMBOL_BITS << _SYMBOL_BITS
+
+
+def _homes(keys: np.ndarray, bits: int) -> np.ndarray:
+    return ((keys ^ keys >> 29) * GOLDEN >> 64 - bits).view(np.int64)
+
+
+def _summed(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and the sum of the amounts of each."""
+    distinct = pa.array(keys).dictionary_encode()
+    return distinct.dictionary.to_numpy(), np.bincount(distinct.indices.to_numpy(), amounts).astype(np.int64)
 
 
 def _count_grams(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    counts = np.zeros(1 << _TABLE_BITS, np.int64)
+    """How often each gram of the highest order occurs. The counts of shorter ones follow from these."""
+    held, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     for docs in slices:
         words = Words.of(docs["text"])
         spellings = _normalized(words.vocabulary).dictionary_encode()
@@ -250,8 +287,8 @@ def _count_grams(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         grams, positions, weights = symbols.copy(), ranges(0, lengths), np.repeat(repeats[is_plain], lengths)
         for back in range(1, _ORDER):
             grams |= (np.roll(symbols, back) << _SYMBOL_BITS * back) * (positions >= back)
-        for gram_slots, context_slots in _slots(grams):
-            np.add.at(counts, gram_slots, weights)
-            np.add.at(counts, context_slots, weights)
-    used = np.flatnonzero(counts)
-    yield {"slot": used, "count": counts[used]}
+        held, counts = _summed(np.concatenate([held, grams]), np.concatenate([counts, weights]))
+        if len(held) >= _GRAMS_AT_ONCE:
+            yield {"gram": held, "count": counts}
+            held, counts = held[:0], counts[:0]
+    yield {"gram": held, "count": counts}
