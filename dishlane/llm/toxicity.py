@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +27,6 @@ from dishlane.operators.frames import spread
 from dishlane.runtime import concurrently, materialize
 
 MAX_EXAMPLES = 20_000
-LEXICON_SIZE = 600
 
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
 # A term is a candidate if its counts suit "this share of its documents is toxic" better than chance.
@@ -53,8 +52,8 @@ class Lexicon:
     clean_rates: np.ndarray
 
     @classmethod
-    def fit(cls, examples: DataFrame, toxic_share: float, size: int) -> Lexicon:
-        """The terms with the highest log-likelihood ratio of being a marker rather than an ordinary word."""
+    def fit(cls, examples: DataFrame, toxic_share: float) -> Lexicon:
+        """All terms with a high enough log-likelihood ratio of being a marker rather than an ordinary word."""
         n_words = F.size(F.split("text", " "))
         usual_words, clean_words = examples.agg(F.avg(n_words), F.sum(n_words * (1 - F.col("toxic")))).first()
         weigh = partial(_weigh_terms, toxic_share, usual_words)
@@ -64,7 +63,7 @@ class Lexicon:
             .agg(F.round(F.sum("evidence"), 6).alias("evidence"), F.sum("n").alias("n_clean"))
             .where(F.isnotnull("term") & (F.col("evidence") >= _MIN_EVIDENCE))
         )
-        terms, evidence, n_clean = markers.orderBy(F.desc("evidence"), "term").limit(size).toArrow().columns
+        terms, evidence, n_clean = markers.orderBy(F.desc("evidence"), "term").toArrow().columns
         credence = sigmoid(evidence.to_numpy() + _MARKER_LOG_ODDS)
         return cls(terms.to_pylist(), credence, (n_clean.to_numpy() + 0.5) / clean_words)
 
@@ -90,9 +89,7 @@ class ToxicityModel:
     intercept: float
 
     @classmethod
-    def fit(
-        cls, corpus: DataFrame, labelled: DataFrame, max_examples: int = MAX_EXAMPLES, lexicon_size: int = LEXICON_SIZE
-    ) -> ToxicityModel:
+    def fit(cls, corpus: DataFrame, labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
         """Learn spelling from all of ``corpus``, and toxicity from at most ``max_examples`` rows of ``labelled``.
 
         ``labelled`` has ``doc_id``, ``text`` and ``toxic``; rows whose label is not 0 or 1 teach nothing. Without
@@ -107,14 +104,16 @@ class ToxicityModel:
         n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
         lexicon = Lexicon([], np.zeros(0), np.zeros(0))
         if 0 < n_toxic < n_examples:
-            lexicon = Lexicon.fit(examples, n_toxic / n_examples, lexicon_size)
+            lexicon = Lexicon.fit(examples, n_toxic / n_examples)
         if not lexicon.terms:
             return cls(characters, lexicon, np.zeros(0), math.log((n_toxic + 0.5) / (n_examples - n_toxic + 1)))
 
-        rows = map_texts(examples, partial(_feature_rows, lexicon), "features array<float>, label int")
-        rows = materialize(rows.repartition(math.ceil(n_examples / _EXAMPLES_PER_TASK)))
+        rows = map_texts(examples, partial(_feature_rows, lexicon), "terms array<int>, values array<float>, label int")
+        rows = rows.repartition(math.ceil(n_examples / _EXAMPLES_PER_TASK))
+        as_vector = F.udf(partial(SparseVector, len(lexicon.terms)), VectorUDT(), useArrow=False)
+        rows = materialize(rows.select(as_vector("terms", "values").alias("features"), "label"))
         regression = LogisticRegression(regParam=_PENALTY / n_examples, standardization=False, maxIter=50, tol=1e-5)
-        fitted = regression.fit(rows.withColumn("features", array_to_vector(F.col("features"))))
+        fitted = regression.fit(rows)
         return cls(characters, lexicon, fitted.coefficients.toArray(), fitted.intercept)
 
     def transform(self, docs: DataFrame) -> DataFrame:
@@ -164,6 +163,5 @@ def _weigh_terms(toxic_share: float, usual_words: float, examples: pa.RecordBatc
 
 def _feature_rows(lexicon: Lexicon, examples: pa.RecordBatch) -> Columns:
     text, term, strength = lexicon.strengths(Words.of(examples["text"]))
-    matrix = np.zeros((len(examples), len(lexicon.terms)), np.float32)
-    matrix[text, term] = strength
-    return {"features": as_lists(matrix.ravel(), np.full(len(matrix), len(lexicon.terms))), "label": examples["toxic"]}
+    counts = np.bincount(text, minlength=len(examples))
+    return {"terms": as_lists(term, counts), "values": as_lists(strength, counts), "label": examples["toxic"]}
