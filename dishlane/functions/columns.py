@@ -1,4 +1,4 @@
-"""Referring to columns whose names come from the data, and passing long constants to Spark."""
+"""Referring to columns whose names come from the data, sizing them, and passing long constants to Spark."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+
+_SLOT_BYTES = 8
 
 
 def named(name: str) -> Column:
@@ -22,3 +24,22 @@ def columns_of_type(df: DataFrame, *types: type[DataType]) -> list[str]:
 def number_array(values: Iterable[float], element_type: str = "double") -> Column:
     """A constant array of at least one number, built in one JVM call however long it is."""
     return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{element_type}>")
+
+
+def total_bytes(schema: StructType) -> Column:
+    """Aggregate: about the room that all rows of a table with this schema take in memory."""
+    return F.coalesce(F.sum(F.lit(sum(_bytes(named(field.name), field.dataType) for field in schema))), F.lit(0))
+
+
+def _bytes(value: Column, data_type: DataType) -> Column | int:
+    if isinstance(data_type, (StringType, BinaryType)):
+        return 2 * _SLOT_BYTES + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(data_type, ArrayType):
+        if isinstance(each := _bytes(value[0], data_type.elementType), int):
+            content = each * F.array_size(value)
+        else:
+            content = F.aggregate(value, F.lit(0), lambda total, item: total + _bytes(item, data_type.elementType))
+        return 3 * _SLOT_BYTES + F.coalesce(content, F.lit(0))
+    if isinstance(data_type, StructType):
+        return 2 * _SLOT_BYTES + sum(_bytes(value[field.name], field.dataType) for field in data_type)
+    return _SLOT_BYTES

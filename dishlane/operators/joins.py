@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
-
-from dishlane.functions.columns import named
-from dishlane.runtime import materialize
 
-_SLOT_BYTES = 8
+from dishlane.functions.columns import total_bytes
+from dishlane.runtime import materialize_measured, size_setting
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
@@ -20,7 +15,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
     A small table is broadcast. Otherwise adaptive execution splits the hot partition, which it does only
     when both sides come straight from a shuffle; materializing ``table`` gives the join that shape.
     """
-    return rows.join(broadcast_if_small(materialize(table)), on, how)
+    return rows.join(_broadcast_within_limit(*materialize_measured(table)), on, how)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -29,24 +24,9 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     Spark takes an aggregate to be as large as its input, and learns better only after it has already
     shuffled the other side of the join.
     """
-    row_bytes = sum(_bytes(named(field.name), field.dataType) for field in table.schema)
-    (size,) = table.agg(F.sum(F.lit(row_bytes))).first()
-    return F.broadcast(table) if (size or 0) <= _broadcast_limit(table.sparkSession) else table
-
-
-def _bytes(value: Column, data_type: DataType) -> Column | int:
-    """About the room that a value takes in a row."""
-    if isinstance(data_type, (StringType, BinaryType)):
-        return 2 * _SLOT_BYTES + F.coalesce(F.octet_length(value), F.lit(0))
-    if isinstance(data_type, ArrayType):
-        content = F.aggregate(value, F.lit(0), lambda total, item: total + _bytes(item, data_type.elementType))
-        return 3 * _SLOT_BYTES + F.coalesce(content, F.lit(0))
-    if isinstance(data_type, StructType):
-        return 2 * _SLOT_BYTES + sum(_bytes(value[field.name], field.dataType) for field in data_type)
-    return _SLOT_BYTES
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    return _broadcast_within_limit(table, table.agg(total_bytes(table.schema)).first()[0])
+
+
+def _broadcast_within_limit(table: DataFrame, size: int) -> DataFrame:
+    limit = size_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    return F.broadcast(table) if size <= limit else table

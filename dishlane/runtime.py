@@ -15,8 +15,9 @@ from importlib import resources
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from dishlane.functions.columns import total_bytes
 from dishlane.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -67,14 +68,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize_measured(df: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and the size of the rows in bytes, which is taken while they are written."""
+    measured = Observation()
+    stored = materialize(df.observe(measured, total_bytes(df.schema).alias("size")))
+    return stored, measured.get["size"]
+
+
 def materialize_packed(df: DataFrame) -> DataFrame:
     """Like :func:`materialize`, with small files read together, as Spark reads those of a table.
 
     What a filter leaves of a wide shuffle would otherwise start every later shuffle with as many tasks again.
     """
-    spark, stored = df.sparkSession, materialize(df)
-    size = storage.size_in_bytes(spark, stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
-    n_tasks = size // spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() + 1
+    spark, (stored, size) = df.sparkSession, materialize_measured(df)
+    n_tasks = size // size_setting(spark, "spark.sql.files.maxPartitionBytes") + 1
     return stored.coalesce(max(n_tasks, spark.sparkContext.defaultParallelism))
 
 
@@ -126,5 +133,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return cores if _is_single_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A setting of the session such as ``10MB``, in bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 def _is_single_machine(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -33,3 +33,10 @@ def test_small_stored_partitions_are_read_together(spark):
     n_cores = spark.sparkContext.defaultParallelism
     stored = runtime.materialize_packed(spark.range(1000, numPartitions=3 * n_cores))
     assert stored.count() == 1000 and stored.selectExpr("spark_partition_id()").distinct().count() == n_cores
+
+
+@pytest.mark.parametrize("n_rows", [0, 100])
+def test_rows_are_measured_while_they_are_stored(spark, n_rows):
+    rows = spark.range(n_rows).groupBy("id").count().selectExpr("repeat('x', 1000) AS text", "array(id, id) AS ids")
+    stored, size = runtime.materialize_measured(rows)
+    assert stored.count() == n_rows and 1016 * n_rows <= size <= 1100 * n_rows
