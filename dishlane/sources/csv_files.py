@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructType
 
 from dishlane.functions.columns import columns_of_type, named
-from dishlane.functions.text import csv_fields, parse_value, without_carriage_return
+from dishlane.functions.text import parse_value
 from dishlane.operators.frames import melt
-from dishlane.runtime import materialize
 from dishlane.sources import storage
-from dishlane.sources.errors import InputError
-from dishlane.sources.lines import join_quoted_lines, read_lines
+from dishlane.sources.records import read_records
 
 SCHEMA_FILE = "_schema.json"
 
@@ -25,36 +23,16 @@ def read_raw_csv(spark: SparkSession, path: str, schema: StructType) -> DataFram
     """Read a foreign CSV file, or a folder of files with the same header, matching columns by name.
 
     Columns of ``schema`` take its spelling and type, so ids like 0119E80 stay text. Other columns are
-    kept, as numbers if all their values are. Line breaks inside quotes belong to the value, and short
-    records are padded with nulls. Surplus fields or a quote that is never closed raise :class:`InputError`.
+    kept, as numbers if all their values are. See :func:`~dishlane.sources.records.read_records` for the
+    dialect and for the faults that raise :class:`InputError`.
     """
-    text = spark.read.csv(path, **_DIALECT)
-    # Spark's reader is the fastest, but only right if every line is a sound record by itself.
-    if not spark.read.text(path).where(_is_broken(csv_fields(F.col("value")), len(text.columns))).isEmpty():
-        text = _read_records(spark, path, text.columns)
+    text = read_records(spark, path)
     declared = {field.name: field.dataType for field in schema}
     text = text.toDF(*[name.lower() if name.lower() in declared else name for name in text.columns])
     types = {**declared, **_infer_types(text, [name for name in text.columns if name not in declared])}
     return text.select(*[parse_value(named(name), types[name]).alias(name) for name in text.columns])
 
 
-def _is_broken(fields: Column, header_width: int) -> Column:
-    return F.coalesce(F.array_size(fields) > header_width, F.lit(True))
-
-
-def _read_records(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The fields of records that may span lines, as text."""
-    fields = csv_fields(without_carriage_return(F.col("line_text"))).alias("fields")
-    records = join_quoted_lines(read_lines(spark, path)).where(~F.col("line_text").isin("", "\r"))
-    records = materialize(records.select("file_name", "line_number", fields))
-    if broken := records.where(_is_broken(F.col("fields"), len(columns))).orderBy("file_name", "line_number").first():
-        fault = "a quote that is never closed" if broken.fields is None else "more fields than the header"
-        raise InputError(f"Cannot read {path}: line {broken.line_number} of {broken.file_name} has {fault}")
-    if records.where("line_number = 1").select(F.transform("fields", F.lower)).distinct().count() != 1:
-        raise InputError(f"Cannot read {path}: its files do not all begin with the same header")
-    return records.where("line_number > 1").select(*[F.get("fields", n).alias(name) for n, name in enumerate(columns)])
-
-
 def _infer_types(text: DataFrame, columns: list[str]) -> dict[str, DataType]:
     """The narrowest type that reads all the values of each column."""
     if not columns:

@@ -14,7 +14,7 @@ from dishlane.sources import storage
 LINES_PER_BLOCK = 100_000
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
     """``file_name`` below ``path``, ``line_number`` and ``line_text`` of a file or a folder of files.
 
     Large files are read in blocks by many tasks; a line's number is its place in its block plus the
@@ -25,7 +25,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     prefix = storage.absolute_path(spark, path).rstrip("/") + "/"
     file_name = F.when(full_path.startswith(prefix), F.substr(full_path, F.lit(len(prefix) + 1))).otherwise(full_path)
     lines = materialize_columns(
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).select(
             file_name.alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),

@@ -2,7 +2,6 @@ import csv
 import random
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from dishlane.operators.frames import small_table
@@ -47,7 +46,7 @@ def test_unusable_inputs_are_refused(spark, tmp_path):
     with pytest.raises(InputError, match="Cannot read"):
         load_input(spark, str(tmp_path / "absent.csv"), schemas.CUSTOMERS)
     (tmp_path / "b.csv").write_text("gender,customer_id\nMale,B\n")
-    with pytest.raises(Py4JJavaError, match="CSV header does not conform"):
+    with pytest.raises(InputError, match=r"line 1 of [ab]\.csv has another header"):
         load_input(spark, str(tmp_path), schemas.CUSTOMERS)
 
 
