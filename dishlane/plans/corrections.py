@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from dishlane.operators.frames import not_null, union_all
 from dishlane.operators.ranking import first_per_group
 from dishlane.runtime import concurrently, materialize
 from dishlane.sources import schemas
-from dishlane.sources.upserts import UpsertTable
+from dishlane.sources.upserts import ROWS_PER_FILE, UpsertTable
 
 _VERSION = ["updated_at", "update_id"]
 _ENTRY_KEY = [*PAIR, "order_id"]
@@ -36,22 +37,25 @@ def feed_batches(feed: DataFrame, n_batches: int) -> Iterator[DataFrame]:
 class OrderStore:
     """The order table in ``folder`` and, if it was started with one, the matrix that follows it.
 
-    Applying updates reads only the key ranges, and writes only the orders and pairs, that they touch. To that
+    Order versions are only appended, and the newest is picked on reading, so a batch reads nothing of the stored
+    orders. Keeping the matrix current reads just the files, and writes just the pairs, that a batch touches. To that
     end a ledger repeats the few columns that the matrix needs, sorted by pair. Updates may come in any order
     and any number of times, so after a stop it is enough to apply the feed again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._orders = UpsertTable(spark, f"{folder}/orders", ["order_id"])
-        self._ledger = UpsertTable(spark, f"{folder}/ledger", _ENTRY_KEY, deleted_if_null="is_current")
-        self._pairs = UpsertTable(spark, f"{folder}/pairs", PAIR, deleted_if_null="order_count")
+    def __init__(self, spark: SparkSession, folder: str, rows_per_file: int = ROWS_PER_FILE):
+        table = partial(UpsertTable, spark, indexed=True, rows_per_file=rows_per_file)
+        self._orders = table(f"{folder}/orders", ["order_id"], newest_by=_VERSION)
+        self._ledger = table(f"{folder}/ledger", _ENTRY_KEY, deleted_if_null="is_current")
+        self._pairs = table(f"{folder}/pairs", PAIR, deleted_if_null="order_count", indexed=False)
 
     def start(self, orders: DataFrame, with_matrix: bool = False) -> None:
         """Store the original orders and their matrix. What is stored already stays as it is."""
         if self._orders.exists():
             orders = self._orders.read()
         no_version = [F.lit(None).cast(schemas.ORDER_UPDATES[name].dataType).alias(name) for name in _VERSION]
-        wanted = [(self._orders, orders.select(*schemas.ORDER_COLUMNS, *no_version))]
+        # Only the matrix ever looks an order up, so without it the orders need no sorting.
+        wanted = [(replace(self._orders, indexed=with_matrix), orders.select(*schemas.ORDER_COLUMNS, *no_version))]
         if with_matrix:
             wanted += [(self._ledger, _ledger_entries(orders)), (self._pairs, pair_totals(orders))]
         writes = [partial(table.replace, rows) for table, rows in wanted if not table.exists()]
@@ -60,13 +64,11 @@ class OrderStore:
     def apply(self, updates: DataFrame) -> None:
         """Merge one batch of whole new order versions."""
         versions = not_null(updates, "order_id").select(*schemas.ORDER_COLUMNS, *_VERSION)
-        changes = materialize(newest_versions(versions))
-        old_and_new = union_all([self._orders.lookup(changes.select("order_id")), changes])
         if self._pairs.exists():
-            old_and_new = materialize(old_and_new)
+            versions = materialize(newest_versions(versions))
             # The matrix goes first. Until the orders follow, a rerun still finds the pairs that they leave.
-            self._recount(old_and_new)
-        self._orders.upsert(newest_versions(old_and_new))
+            self._recount(materialize(union_all([self._orders.lookup(versions.select("order_id")), versions])))
+        self._orders.upsert(versions)
 
     def orders(self) -> DataFrame:
         """The current orders, with the ``update_id`` of those that were updated."""

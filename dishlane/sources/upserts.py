@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -14,14 +15,16 @@ from pyspark.sql.types import StructType
 
 from dishlane.operators.frames import not_null, small_table, union_all
 from dishlane.operators.joins import broadcast_if_small
-from dishlane.operators.ranking import first_per_group
+from dishlane.operators.ranking import first_per_group, with_position
 from dishlane.sources import storage, versions
 
 # The snapshot is rewritten only once the changes have grown to this share of its size.
 REWRITE_SHARE = 0.25
+ROWS_PER_FILE = 1_000_000
 
 _WRITE_NUMBER = "_write_number"
 _LOOKUP_RANGES = 16
+_FILE_INDEX = "_index/key_ranges"
 
 
 @dataclass(frozen=True)
@@ -37,9 +40,14 @@ class _Layout:
 class UpsertTable:
     """A snapshot plus the sets of changed rows written since, each published as a version of ``folder``.
 
-    An upsert costs only as much as its changes, and reading merges them into one scan of the snapshot. The
-    snapshot is sorted by key, so a lookup skips the files and row groups that lie outside the keys it wants.
+    An upsert costs only as much as its changes, and reading merges them into one scan of the snapshot.
     A row with null in the column ``deleted_if_null`` removes its key.
+
+    The change written last wins, unless ``newest_by`` names columns that order the versions of a row. Changes
+    may then come in any order and any number of times, and each beats the snapshot, which is never rewritten.
+
+    An ``indexed`` table sorts its snapshot and its merged changes by key and notes the key range of each file.
+    A lookup then opens only the files that can hold a wanted key, however scattered the keys are.
     """
 
     spark: SparkSession
@@ -47,6 +55,9 @@ class UpsertTable:
     keys: Sequence[str]
     deleted_if_null: str | None = None
     max_change_sets: int = 24
+    newest_by: Sequence[str] = ()
+    indexed: bool = False
+    rows_per_file: int = ROWS_PER_FILE
 
     def exists(self) -> bool:
         return versions.current(self.spark, self.folder) is not None
@@ -59,11 +70,10 @@ class UpsertTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        # The hash lets the sort cut through a key that very many rows have, such as null.
-        self._write(rows.orderBy(*self.keys, F.xxhash64(*rows.columns)), kind="snapshot")
+        self._write(rows, self.indexed, kind="snapshot")
 
     def upsert(self, changes: DataFrame) -> None:
-        """Apply one whole new row per changed key. Applying the same rows twice does no harm."""
+        """Append whole new rows, one per key unless ``newest_by`` orders them. Doing so twice does no harm."""
         layout = self._layout()
         self._write(changes.select(layout.schema.names), kind="changes", on=layout.snapshot, after=layout.change_sets)
         if len(layout.change_sets) + 1 >= self.max_change_sets:
@@ -75,31 +85,42 @@ class UpsertTable:
         if not layout.change_sets:
             return
         changed_bytes = sum(map(self._size, layout.change_sets))
-        if layout.snapshot is None or changed_bytes >= REWRITE_SHARE * self._size(layout.snapshot):
-            self.replace(self.read())
+        if self.newest_by or (layout.snapshot and changed_bytes < REWRITE_SHARE * self._size(layout.snapshot)):
+            self._write(self._latest(self._changes(layout)), self.indexed, kind="changes", on=layout.snapshot, after=[])
         else:
-            self._write(self._latest(self._changes(layout)), kind="changes", on=layout.snapshot, after=[])
+            self.replace(self.read())
 
     def read(self) -> DataFrame:
         """The current rows. Those of unchanged keys pass straight through."""
-        layout, keys = self._layout(), list(self.keys)
-        rows = self._rows(layout, layout.snapshot)
-        if layout.change_sets:
-            changes = self._changes(layout)
-            rows = union_all([rows.join(changes.select(keys), keys, "left_anti"), self._latest(changes)])
-        return (not_null(rows, self.deleted_if_null) if self.deleted_if_null else rows).select(layout.schema.names)
+        return self._merged()
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match a row of ``wanted``, which has the first keys and is cheap to read."""
-        in_range = self.read().where(_covering_ranges(wanted, self.keys[0]))
+        in_range = self._merged(wanted).where(_covering_ranges(wanted, self.keys[0]))
         return in_range.join(broadcast_if_small(wanted), wanted.columns, "left_semi")
 
+    def _merged(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The current rows. Given ``wanted``, only those with its keys are sure to be complete and current."""
+        layout, keys = self._layout(), list(self.keys)
+        rows = self._rows(layout, layout.snapshot, wanted)
+        if layout.change_sets:
+            changes = self._changes(layout, wanted)
+            rows = union_all([rows.join(changes.select(keys), keys, "left_anti"), self._latest(changes)])
+        return (not_null(rows, self.deleted_if_null) if self.deleted_if_null else rows).select(layout.schema.names)
+
     def _latest(self, changes: DataFrame) -> DataFrame:
-        return first_per_group(changes, self.keys, [F.desc(_WRITE_NUMBER)]).drop(_WRITE_NUMBER)
+        newest_first = [F.desc_nulls_last(name) for name in (*self.newest_by, _WRITE_NUMBER)]
+        return first_per_group(changes, self.keys, newest_first).drop(_WRITE_NUMBER)
 
-    def _write(self, rows: DataFrame, **facts: Any) -> None:
+    def _write(self, rows: DataFrame, indexed: bool = False, **facts: Any) -> None:
         with versions.publish(self.spark, self.folder, **facts, schema=rows.schema.jsonValue()) as path:
-            rows.write.parquet(path)
+            # The hash lets the sort cut through a key that very many rows have, such as null.
+            laid_out = rows.orderBy(*self.keys, F.xxhash64(*rows.columns)) if indexed else rows
+            laid_out.write.option("maxRecordsPerFile", self.rows_per_file).parquet(path)
+            if indexed:
+                keys = not_null(self.spark.read.schema(rows.schema).parquet(path), self.keys[0])
+                ends = F.min(self.keys[0]).alias("low"), F.max(self.keys[0]).alias("high")
+                keys.groupBy("_metadata.file_name").agg(*ends).write.parquet(f"{path}/{_FILE_INDEX}")
 
     def _layout(self) -> _Layout:
         latest = versions.current(self.spark, self.folder)
@@ -110,14 +131,21 @@ class UpsertTable:
             return _Layout(schema, facts["on"], [*facts["after"], latest.number])
         return _Layout(schema, latest.number if facts["kind"] == "snapshot" else None, [])
 
-    def _rows(self, layout: _Layout, number: int | None) -> DataFrame:
-        if number is None:
-            return small_table(self.spark, [], layout.schema.toNullable().toDDL())
-        rows = self.spark.read.schema(layout.schema).parquet(versions.version_path(self.folder, number))
-        return rows.withColumn(_WRITE_NUMBER, F.lit(number))
+    def _rows(self, layout: _Layout, number: int | None, wanted: DataFrame | None) -> DataFrame:
+        paths = [] if number is None else self._paths(versions.version_path(self.folder, number), wanted)
+        if not paths:
+            return small_table(self.spark, [], f"{layout.schema.toNullable().toDDL()}, {_WRITE_NUMBER} int")
+        return self.spark.read.schema(layout.schema).parquet(*paths).withColumn(_WRITE_NUMBER, F.lit(number))
+
+    def _paths(self, version: str, wanted: DataFrame | None) -> list[str]:
+        """What to read of a version: the files that can hold a wanted key, or its folder if that is all of them."""
+        if wanted is None or not storage.exists(self.spark, f"{version}/{_FILE_INDEX}"):
+            return [version]
+        counts = _keys_per_file(wanted, self.keys[0], self.spark.read.parquet(f"{version}/{_FILE_INDEX}"))
+        return [version] if all(counts.values()) else [f"{version}/{name}" for name in counts if counts[name]]
 
-    def _changes(self, layout: _Layout) -> DataFrame:
-        return union_all(self._rows(layout, number) for number in layout.change_sets)
+    def _changes(self, layout: _Layout, wanted: DataFrame | None = None) -> DataFrame:
+        return union_all(self._rows(layout, number, wanted) for number in layout.change_sets)
 
     def _size(self, number: int) -> int:
         return storage.size_in_bytes(self.spark, versions.version_path(self.folder, number))
@@ -128,3 +156,17 @@ def _covering_ranges(rows: DataFrame, key: str) -> Column:
     parts = not_null(rows.select(key), key).repartitionByRange(_LOOKUP_RANGES, key)
     ends = parts.groupBy(F.spark_partition_id()).agg(F.min(key), F.max(key)).collect()
     return reduce(or_, (F.col(key).between(low, high) for _, low, high in ends), F.lit(False))
+
+
+def _keys_per_file(rows: DataFrame, key: str, key_ranges: DataFrame) -> dict[str, int]:
+    """How many values of ``key`` lie in each file's range. The ends of the ranges are sorted in among the values.
+
+    Two rows per file are collected, where Spark's own listing of the files holds one.
+    """
+    ends = key_ranges.selectExpr("file_name", "stack(2, low, -1, high, 1) AS (value, side)")
+    values = not_null(rows, key).select(F.col(key).alias("value"), F.lit(0).alias("side"))
+    numbered = with_position(union_all([ends, values]), ["value", "side"], "position").where("side != 0")
+    counts = Counter()
+    for n_ends, (position, name, side) in enumerate(sorted(numbered.select("position", "file_name", "side").collect())):
+        counts[name] += side * (position - n_ends)
+    return counts

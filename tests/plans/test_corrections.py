@@ -62,3 +62,14 @@ def test_only_touched_pairs_are_written_but_all_scores_follow(spark, tmp_path):
     assert_rows(scores, [("A", 20, 0.7), ("B", 10, 0.5)])
     written = spark.read.parquet(versions.current_path(spark, f"{tmp_path}/pairs"))
     assert_rows(written.select("customer_id", "vendor_id", "order_count"), [("A", 10, None), ("A", 20, 1)])
+
+
+def test_a_batch_reads_nothing_of_the_stored_orders_without_a_matrix(spark, awkward_dir, tmp_path, monkeypatch):
+    store = OrderStore(spark, str(tmp_path))
+    store.start(read_table(spark, awkward_dir, "train_orders"))
+    batches = list(feed_batches(read_table(spark, awkward_dir, "order_updates"), 3))
+    with monkeypatch.context() as patch:
+        patch.delattr(UpsertTable, "_rows")
+        for batch in [*reversed(batches), batches[1]]:
+            store.apply(batch)
+    assert_matches_sql(store.orders(), awkward_dir, ORDER_UPSERT)

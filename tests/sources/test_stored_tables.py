@@ -68,3 +68,22 @@ def test_a_failed_upsert_changes_nothing(spark, tmp_path):
     with pytest.raises(PySparkException):
         table.upsert(keyed(spark, {"a": 2}).withColumn("value", F.raise_error("lost").cast("int")))
     assert_rows(table.read(), [("a", 1)])
+
+
+def test_the_newest_version_wins_whenever_it_was_written(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["key"], newest_by=["value"], max_change_sets=2)
+    table.replace(keyed(spark, {"a": None, "b": None}).union(keyed(spark, {"a": None})))
+    for changes in ({"a": 5, "c": 1}, {"a": 3}, {"a": 4, "c": 2}):
+        table.upsert(keyed(spark, changes).union(keyed(spark, {"c": 0})))
+    assert_rows(table.read(), [("a", 5), ("b", None), ("c", 2)])
+
+
+def test_a_lookup_of_scattered_keys_opens_only_their_files(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["id"], max_change_sets=1, indexed=True, rows_per_file=50)
+    table.replace(spark.range(5000).selectExpr("nullif(id, 0) AS id", "'old' AS state"))
+    table.upsert(spark.range(100, 300).selectExpr("id", "'new' AS state"))
+    keys = [*range(49, 5000, 200), 4950]
+    found = table.lookup(small_table(spark, [(key,) for key in (*keys, -7, 9999, None)], "id bigint"))
+    assert_rows(found, [(key, "new" if key == 249 else "old") for key in keys])
+    assert len(found.inputFiles()) == len(keys) + 1
+    assert_rows(table.lookup(spark.range(0)), [])
