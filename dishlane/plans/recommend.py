@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +15,15 @@ from dishlane.recommend import forest, popularity
 from dishlane.recommend.personalized import Market, Profiles, Ranker, answer_each_row
 from dishlane.runtime import concurrently, materialize
 from dishlane.sources import feature_store, schemas, storage, versions
+from dishlane.sources.csv_files import write_table_csv
+from dishlane.sources.errors import InputError
 from dishlane.sources.inputs import load_input, load_inputs
 from dishlane.sources.submission import with_submission_line, write_submission
 
 FOREST_MODEL = "model"
 FOREST_CHOICE = "choice.json"
+FOREST_REPORT = "fit.json"
+VENDOR_SCORES = "vendor_scores"
 RANKER_WEIGHTS = "ranker.json"
 
 
@@ -37,14 +42,22 @@ def run_forest_submission(
     requests: str | None = None,
     single_file: bool = False,
     reuse: bool = False,
+    settings: forest.ForestSettings = forest.ForestSettings(),
+    trained: str | None = None,
 ) -> Submission:
     """Train the forest on the saved feature tables, and recommend its best vendor for every request.
 
+    The submission is published with the forest, a report on its fit and the score of every vendor. If
+    ``trained`` names the output of an earlier run, that run's forest scores today's vendors and none is trained.
+
     Without a ``requests`` file, every test customer is asked for at each of the first seven locations.
     Nothing is written if a feature table is missing or there are no pairs to train on.
     """
     features = versions.current_path(spark, features)
     tables = feature_store.read_feature_tables(spark, features)
+    saved_model = trained and f"{versions.current_path(spark, trained)}/{FOREST_MODEL}"
+    if saved_model and not storage.exists(spark, saved_model):
+        raise InputError(f"There is no trained forest in {trained}")
     if requests is None:
         asked = popularity.request_grid(tables[feature_store.TEST_CUSTOMERS])
     else:
@@ -57,16 +70,25 @@ def run_forest_submission(
     def write(folder: str) -> None:
         interactions = materialize(tables[feature_store.INTERACTIONS].drop("favorite_count", "avg_rating"))
         ranks = forest.popularity_ranks(interactions)
-        model = forest.fit_forest(forest.training_set(interactions, ranks))
-        choice, _ = concurrently(
+        pairs = forest.training_set(interactions, ranks)
+        model = PipelineModel.load(saved_model) if saved_model else forest.fit_forest(pairs, settings)
+
+        def submit() -> None:
+            scores = materialize(forest.score_vendors(model, ranks))
+            choice = forest.best_vendor(scores)
+            storage.save_fitted(spark, f"{folder}/{FOREST_CHOICE}", choice)
+            write_table_csv(scores, f"{folder}/{VENDOR_SCORES}")
+            write_submission(answer(choice), folder, single_file)
+
+        concurrently(
             spark,
-            lambda: forest.best_vendor(forest.score_vendors(model, ranks)),
+            submit,
             lambda: model.save(f"{folder}/{FOREST_MODEL}"),
+            lambda: storage.save_fitted(spark, f"{folder}/{FOREST_REPORT}", forest.report_fit(model, pairs)),
         )
-        storage.save_fitted(spark, f"{folder}/{FOREST_CHOICE}", choice)
-        write_submission(answer(choice), folder, single_file)
 
     source = {"features": features, "requests": requests, "single_file": single_file}
+    source["forest"] = saved_model or asdict(settings)
     folder = versions.produce(spark, output, write, source, reuse)
     return Submission(folder, answer(storage.load_fitted(spark, f"{folder}/{FOREST_CHOICE}", forest.Choice)))
 

@@ -1,6 +1,6 @@
 """What each exact recommendation query returns, stated by brute force in DuckDB SQL. The tests compare the two."""
 
-from dishlane.features.expected_sql import INTERACTION_MATRIX
+from dishlane.features.expected_sql import INTERACTION_MATRIX, VENDOR_MODEL_RANKS
 from dishlane.sources.expected_sql import TEST_LOCATIONS, VENDORS
 
 _ON_GLOBE = "abs(latitude) <= 90 AND abs(longitude) <= 180"
@@ -120,3 +120,27 @@ SELECT strategy, count(ordered) AS n_cases, count(*) FILTER (list_contains(order
 FROM (VALUES ('overall'), ('customer'), ('location')) strategies(strategy) LEFT JOIN picks USING (strategy)
 GROUP BY strategy
 """
+
+POPULARITY_RANKS = f"SELECT vendor_id, popularity_rank FROM ({VENDOR_MODEL_RANKS})"
+
+FOREST_TRAINING_SET = f"""
+SELECT customer_id, vendor_id, popularity_rank, order_count, total_spent, interaction_score AS label
+FROM ({INTERACTION_MATRIX}) JOIN ({POPULARITY_RANKS}) USING (vendor_id)
+"""
+
+# Walks each vendor down every tree of a saved forest. $nodes names the Parquet files that hold the trees.
+SAVED_FOREST_VENDOR_SCORES = f"""
+WITH RECURSIVE nodes AS (SELECT treeID AS tree, nodeData AS node FROM read_parquet($nodes)),
+visits(vendor_id, features, tree, node) AS (
+    SELECT vendor_id, [popularity_rank, 1, 10], tree, node FROM ({POPULARITY_RANKS}), nodes WHERE node.id = 0
+    UNION ALL
+    SELECT vendor_id, features, n.tree, n.node
+    FROM visits v JOIN nodes n ON n.tree = v.tree AND n.node.id = if(
+        features[v.node.split.featureIndex + 1] <= v.node.split.leftCategoriesOrThreshold[1],
+        v.node.leftChild, v.node.rightChild)
+),
+labels AS (SELECT avg(label) AS mean, min(label) AS lowest, max(label) AS highest FROM ({FOREST_TRAINING_SET}))
+SELECT vendor_id, features[1] AS popularity_rank, least(greatest(avg(node.prediction) + mean, lowest), highest) AS score
+FROM visits, labels WHERE node.leftChild = -1
+GROUP BY vendor_id, features, mean, lowest, highest
+"""

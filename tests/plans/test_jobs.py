@@ -13,8 +13,9 @@ from dishlane.plans import end_to_end, explore, load, preprocess, queries, recom
 from dishlane.plans.expected_sql import EXPLORE_JOB, PREPROCESS_JOB
 from dishlane.profiling import expected_sql as report_sql
 from dishlane.recommend import forest
-from dishlane.recommend.expected_sql import REQUEST_GRID
+from dishlane.recommend.expected_sql import REQUEST_GRID, SAVED_FOREST_VENDOR_SCORES
 from dishlane.sources import feature_store, schemas, storage, versions
+from dishlane.sources.csv_files import read_table_csv
 from dishlane.sources.errors import InputError
 from dishlane.sources.inputs import input_paths, read_table
 from dishlane.sources.submission import HEADER
@@ -113,10 +114,43 @@ def test_the_forest_job_submits_the_saved_models_best_vendor(spark, features, cs
     assert_rows(queries.recommend_job(spark, tiny_dir), submission.rows)
 
 
-def test_the_forest_job_falls_back_to_the_request_grid(spark, features, tiny_dir, tmp_path):
-    submission = recommend.run_forest_submission(spark, features, str(tmp_path))
-    assert_submitted(submission)
-    assert_matches_sql(submission.rows.select(schemas.ADDRESS), tiny_dir, REQUEST_GRID)
+@pytest.fixture(scope="module")
+def trained(spark, features, tmp_path_factory):
+    return recommend.run_forest_submission(spark, features, str(tmp_path_factory.mktemp("trained")))
+
+
+def test_the_forest_job_falls_back_to_the_request_grid(trained, tiny_dir):
+    assert_submitted(trained)
+    assert_matches_sql(trained.rows.select(schemas.ADDRESS), tiny_dir, REQUEST_GRID)
+
+
+def test_the_published_scores_are_those_of_the_published_trees(spark, trained, tiny_dir):
+    nodes = f"'{trained.folder}/{recommend.FOREST_MODEL}/stages/1_*/data/*.parquet'"
+    scores = read_table_csv(spark, f"{trained.folder}/{recommend.VENDOR_SCORES}")
+    assert_matches_sql(scores, tiny_dir, SAVED_FOREST_VENDOR_SCORES.replace("$nodes", nodes))
+    report = storage.load_fitted(spark, f"{trained.folder}/{recommend.FOREST_REPORT}", forest.FitReport)
+    assert report.n_pairs == len(sql_frame(tiny_dir, expected_sql.INTERACTION_MATRIX))
+    assert report.rmse <= 0.7 * report.label_deviation and sum(report.importances.values()) == pytest.approx(1)
+
+
+def test_a_trained_forest_scores_new_feature_tables_without_another_fit(spark, trained, tmp_path, monkeypatch):
+    def submit(model=str(Path(trained.folder).parent)):
+        return recommend.run_forest_submission(spark, str(tmp_path), str(tmp_path / "out"), trained=model)
+
+    monkeypatch.delattr(forest, "fit_forest")
+    for name in (feature_store.TRAIN_CUSTOMERS, feature_store.TEST_CUSTOMERS, feature_store.VENDORS):
+        (tmp_path / f"{name}.csv").write_text("id\n3\n" if name == feature_store.VENDORS else "customer_id\nA\n")
+    matrix, header = tmp_path / "interaction_matrix.csv", ",".join(schemas.INTERACTIONS.names) + "\n"
+    matrix.write_text(header)
+    with pytest.raises(InputError, match="no trained forest"):
+        submit(str(tmp_path))
+    with pytest.raises(forest.NoTrainingData):
+        submit()
+    assert versions.current(spark, str(tmp_path / "out")) is None
+
+    matrix.write_text(f"{header}A,9000001,1,10.0,0,0.0,0.7\n")
+    top_ranked = read_table_csv(spark, f"{trained.folder}/{recommend.VENDOR_SCORES}").where("popularity_rank = 1")
+    assert_rows(submit().rows.select("vendor_id", "score").distinct(), [(9000001, top_ranked.first().score)])
 
 
 def test_the_forest_job_takes_plain_files_and_needs_all_four_with_pairs(spark, tmp_path):
