@@ -15,9 +15,10 @@ from dishlane.features.customers import CleaningRules
 from dishlane.features.interactions import publish_interactions
 from dishlane.plans import corrections, end_to_end, explore, load, new_customers, preprocess, recommend, score
 from dishlane.plans import queries as job_queries
+from dishlane.plans.training_table import run_training_table
 from dishlane.profiling import queries as profiling_queries
 from dishlane.recommend import queries as recommend_queries
-from dishlane.recommend.forest import NoTrainingData
+from dishlane.recommend.forest import ForestSettings, NoTrainingData
 from dishlane.runtime import build_session
 from dishlane.sources import schemas, versions
 from dishlane.sources.delivery import read_delivery_lines
@@ -85,9 +86,17 @@ def _apply(spark: SparkSession, args: Arguments) -> str:
     return new_customers.run_apply(args.state, read_delivery_lines(spark, args.delivery), args.output).folder
 
 
+def _history(spark: SparkSession, args: Arguments) -> str:
+    """Write a training table: every order with its features as known when it was placed."""
+    return run_training_table(spark, args.orders, args.output)
+
+
 def _recommend(spark: SparkSession, args: Arguments) -> str:
     """Train the random forest on a feature folder and submit its best vendor."""
-    return recommend.run_forest_submission(spark, args.features, args.output, args.requests, args.single_file).folder
+    settings = ForestSettings(args.trees, args.depth, args.seed)
+    return recommend.run_forest_submission(
+        spark, args.features, args.output, args.requests, args.single_file, settings=settings, trained=args.trained
+    ).folder
 
 
 def _popular(spark: SparkSession, args: Arguments) -> str:
@@ -176,9 +185,14 @@ def _parser() -> argparse.ArgumentParser:
     command(_preprocess, inputs, rules)
     command(_fit, inputs, rules)
     command(_apply, delivery).add_argument("--state", required=True, help="the --output of fit or preprocess")
+    command(_history).add_argument("--orders", required=True, help="orders with ordered_at and received_at")
     forest = command(_recommend, submission)
     forest.add_argument("--features", required=True, help="the --output of preprocess")
     forest.add_argument("--requests", help="locations to answer; by default 0 to 6 of every test customer")
+    forest.add_argument("--trained", help="the --output of an earlier run, whose forest is used instead of a new one")
+    for setting in ("trees", "depth", "seed"):
+        default = getattr(ForestSettings, setting)
+        forest.add_argument(f"--{setting}", type=int, default=default, help="of the forest (default: %(default)s)")
     popular = command(_popular, submission)
     popular.add_argument("--orders", required=True)
     popular.add_argument("--requests", required=True)

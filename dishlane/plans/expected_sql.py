@@ -126,3 +126,31 @@ QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC, updat
 """
 
 INTERACTION_MATRIX_REFRESH = features.scored_pairs(f"({ORDER_UPSERT})")
+
+
+def _history(prefix: str, same_keys: str, more: str = "") -> str:
+    """The features of each numbered order over the earlier records that share these keys."""
+    return f"""(
+    SELECT number, count(h.order_id) AS {prefix}_orders, coalesce(sum(h.grand_total), 0) AS {prefix}_spent,
+        count(*) FILTER (h.is_favorite = 'Yes') AS {prefix}_favorites,
+        coalesce(avg(h.vendor_rating), 0) AS {prefix}_avg_rating{more}
+    FROM placed o LEFT JOIN {ORDERS} h
+        ON {same_keys} AND h.received_at < o.ordered_at AND coalesce(h.ordered_at, h.received_at) < o.ordered_at
+    GROUP BY number
+)"""
+
+
+_SAME_CUSTOMER, _SAME_VENDOR = "h.customer_id = o.customer_id", "h.vendor_id = o.vendor_id"
+_VENDOR_REACH = """, count(DISTINCT h.customer_id) AS vendor_customers,
+        (0.4 * vendor_orders + 0.3 * vendor_customers + 0.3 * vendor_favorites)::DOUBLE AS popularity_score"""
+
+POINT_IN_TIME_FEATURES = f"""
+WITH placed AS MATERIALIZED (
+    SELECT row_number() OVER () AS number, order_id, customer_id, vendor_id, location_number, ordered_at
+    FROM train_orders WHERE customer_id IS NOT NULL AND vendor_id IS NOT NULL AND ordered_at IS NOT NULL
+)
+SELECT * EXCLUDE (number) FROM placed
+JOIN {_history("customer", _SAME_CUSTOMER, ", count(DISTINCT h.vendor_id) AS customer_vendors")} USING (number)
+JOIN {_history("vendor", _SAME_VENDOR, _VENDOR_REACH)} USING (number)
+JOIN {_history("pair", f"{_SAME_CUSTOMER} AND {_SAME_VENDOR}")} USING (number)
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishlane.plans import corrections, end_to_end, explore, load, new_customers, preprocess, recommend, score
+from dishlane.plans.training_table import read_training_table, run_training_table
 from dishlane.recommend import nearby
 from dishlane.runtime import concurrently, new_folder
 from dishlane.sources.delivery import Delivery
@@ -75,6 +76,12 @@ def apply_saved_preprocessing_job(spark: SparkSession, data_dir: str) -> DataFra
     return new_customers.run_apply(state, read_table(spark, data_dir, "export_lines"), f"{output}/features").rows
 
 
+def point_in_time_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return every order with its customer, vendor and pair features as known when it was placed."""
+    folder = run_training_table(spark, table_path(data_dir, "train_orders"), new_folder(spark, "training-table"))
+    return read_training_table(spark, folder)
+
+
 def strict_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each delivered file whole or refuse it at its first broken record, and say which happened."""
     folder = load.run_strict_load(read_table(spark, data_dir, "export_lines"), new_folder(spark, "strict-delivery"))

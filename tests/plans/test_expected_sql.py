@@ -8,6 +8,7 @@ CASES = [
     (queries.preprocess_job, expected_sql.PREPROCESS_JOB),
     (queries.popularity_submission_job, expected_sql.POPULARITY_SUBMISSION_JOB),
     (queries.submission_scoring_job, expected_sql.SUBMISSION_SCORES),
+    (queries.point_in_time_features_job, expected_sql.POINT_IN_TIME_FEATURES),
     (queries.raw_files_load, expected_sql.RAW_FILES_LOAD),
     (queries.order_files_load, expected_sql.ORDER_FILES_LOAD),
     (queries.rejected_delivery_lines, expected_sql.REJECTED_DELIVERY_LINES),

@@ -24,6 +24,7 @@ CHECKED_QUERIES = [
     "local_popularity_recommendations",
     "nearest_vendors",
     "order_value_histogram",
+    "point_in_time_features_job",
     "recommendation_backtest",
     "rejected_delivery_lines",
     "tag_performance",
