@@ -79,15 +79,19 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
     write_text(spark, path, json.dumps(content, indent=2) + "\n")
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    return json.loads(read_bytes(spark, path))
+
+
 def save_fitted(spark: SparkSession, path: str, state: Any) -> None:
     """Keep fitted state, a dataclass of plain values and other such dataclasses, as readable JSON."""
     write_json(spark, path, dataclasses.asdict(state))
