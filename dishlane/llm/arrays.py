@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,18 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def bounded_slices(lengths: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive rows that hold about ``limit`` values together. No row is cut."""
+    firsts = run_starts(offsets_of(lengths)[:-1] // limit)
+    return (slice(first, end) for first, end in pairwise([*firsts, len(lengths)]))
+
+
+def summed(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and the sum of the whole amounts of each."""
+    distinct = pa.array(keys).dictionary_encode()
+    return distinct.dictionary.to_numpy(), np.bincount(distinct.indices.to_numpy(), amounts).astype(np.int64)
+
+
 def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 

@@ -3,7 +3,6 @@
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from dishlane.llm.arrays import offsets_of, run_starts
+from dishlane.llm.arrays import bounded_slices
 from dishlane.operators.joins import lookup
 from dishlane.operators.ranking import first_per_group
 from dishlane.runtime import ship_library
@@ -116,8 +115,7 @@ def _readable_text() -> Column:
 
 
 def _slices(texts: pa.Array) -> Iterator[slice]:
-    starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
-    return (slice(first, end) for first, end in pairwise([*run_starts(starts // SLICE_BYTES), len(texts)]))
+    return bounded_slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
 
 
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:

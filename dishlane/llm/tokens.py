@@ -18,6 +18,7 @@ from dishlane.llm.words import to_numpy
 # How byte-level tokenizers split a text, and the bytes that their vocabularies spell as themselves.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_OTHER_BYTES = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE_BYTES)), 256))
 
 # The first bytes of the white-space characters beyond ASCII, in UTF-8.
 _MAY_BEGIN_SPACE = b"\xc2\xe1\xe2\xe3"
@@ -58,6 +59,10 @@ class Encoder:
     def vocabulary_size(self) -> int:
         return self._tokenizer.get_vocab_size()
 
+    @property
+    def restarts_at_words(self) -> bool:
+        return self._merger is not None
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the number that each has."""
         content, sizes = from_binary(texts, np.uint8)
@@ -101,6 +106,11 @@ def encoder_for(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+def token_bytes(token: str) -> bytes:
+    """The bytes that an entry of a byte-level vocabulary stands for."""
+    return token.translate(_OTHER_BYTES).encode("latin-1")
+
+
 def _is_plain_byte_level(settings: dict) -> bool:
     """Whether the tokenizer does nothing but split by the usual pattern and merge bytes in the order of its ids."""
     splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
@@ -121,11 +131,6 @@ def _is_plain_byte_level(settings: dict) -> bool:
 
 
 def _byte_pair_merger(settings: dict) -> tiktoken.Encoding:
-    others = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
-    unspell, model = dict(enumerate(others, 256)), settings["model"]
-    ranks = {
-        token.translate(unspell).encode("latin-1"): rank
-        for token, rank in model["vocab"].items()
-        if rank < 256 + len(model["merges"])
-    }
+    model = settings["model"]
+    ranks = {token_bytes(token): rank for token, rank in model["vocab"].items() if rank < 256 + len(model["merges"])}
     return tiktoken.Encoding("byte-level", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
