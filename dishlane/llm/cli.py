@@ -23,9 +23,12 @@ QUERIES: dict[str, Query] = {
         queries.toxicity_scores,
         queries.template_line_dedup,
         queries.near_duplicates,
+        queries.simhash_duplicates,
         queries.benchmark_leaks,
         queries.sequence_packing,
+        queries.tokenizer_alignment,
         queries.exact_vector_search,
+        queries.embedding_clusters,
     )
 }
 

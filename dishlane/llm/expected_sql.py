@@ -30,3 +30,39 @@ SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(verdict, 'a
 FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
 QUALIFY row_number() OVER (PARTITION BY number ORDER BY length(rule_host || rule_path) DESC) = 1
 """
+
+
+def _assigned(step: int) -> str:
+    return f"""assigned_{step} AS (
+    SELECT vec_id, vector, cluster, centroid,
+        list_sum([(vector[n] - centroid[n]) * (vector[n] - centroid[n]) FOR n IN range(1, 65)])::BIGINT AS distance
+    FROM vectors, centroids_{step}
+    QUALIFY row_number() OVER (PARTITION BY number ORDER BY distance, cluster) = 1
+)"""
+
+
+def _moved(step: int) -> str:
+    return f"""centroids_{step + 1} AS (
+    SELECT cluster, coalesce(moved, centroid) AS centroid FROM centroids_{step} LEFT JOIN (
+        SELECT cluster, list(mean ORDER BY n) AS moved FROM (
+            SELECT cluster, n, floor(sum(vector[n]) / count(*))::BIGINT AS mean
+            FROM assigned_{step}, range(1, 65) dimensions(n) GROUP BY cluster, n
+        ) GROUP BY cluster
+    ) USING (cluster)
+)"""
+
+
+EMBEDDING_CLUSTERS = f"""
+WITH vectors AS MATERIALIZED (
+    SELECT row_number() OVER () AS number, vec_id, [floor(64 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+), centroids_0 AS (
+    SELECT (row_number() OVER (ORDER BY sha256('1:' || vec_id) NULLS LAST, vector) - 1)::INT AS cluster,
+        vector AS centroid
+    FROM vectors QUALIFY cluster < 16
+), {", ".join(f"{_assigned(step)}, {_moved(step)}" for step in range(3))}, {_assigned(3)}
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+    (sum(distance) OVER ())::BIGINT AS inertia, sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM assigned_3
+"""

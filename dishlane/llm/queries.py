@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dishlane.llm.alignment import align_tokenizers
+from dishlane.llm.centroids import cluster_vectors
 from dishlane.llm.decontamination import find_leaks
 from dishlane.llm.documents import training_sample
 from dishlane.llm.html_text import extract_main_text
@@ -17,13 +19,16 @@ from dishlane.llm.near_duplicates import near_duplicate_classes
 from dishlane.llm.packing import cut_into_pieces, pack_pieces
 from dishlane.llm.quality import MAX_EXAMPLES as QUALITY_EXAMPLES
 from dishlane.llm.quality import QualityModel
+from dishlane.llm.simhash import simhash_components
+from dishlane.llm.token_links import count_links, groups_as_text, with_link_totals
 from dishlane.llm.toxicity import MAX_EXAMPLES as TOXICITY_EXAMPLES
 from dishlane.llm.toxicity import ToxicityModel
 from dishlane.llm.url_rules import judge_urls
 from dishlane.operators.frames import small_table
-from dishlane.runtime import materialize
+from dishlane.runtime import materialize, materialize_columns
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_TOKENIZER_FILE = "piece_bpe_32k.model"
 URL_RULES = [
     ("net", "/", "block"),
     ("example.net", "/en/", "allow"),
@@ -38,9 +43,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def tokenizer_file(tokenizer_dir: str | None = None) -> str:
-    """The tokenizer in a folder that defaults to the one named by the environment variable ``TOKENIZER_DIR``."""
-    return f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}"
+def tokenizer_file(tokenizer_dir: str | None = None, name: str = TOKENIZER_FILE) -> str:
+    """A tokenizer in a folder that defaults to the one named by the environment variable ``TOKENIZER_DIR``."""
+    return f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{name}"
 
 
 def template_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +113,38 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and the smallest id that it reaches in steps of at most three bits."""
+    components = simhash_components(read_table(spark, data_dir, "documents"))
+    return components.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual their links are in the corpus."""
+    files = tokenizer_file(tokenizer_dir), tokenizer_file(tokenizer_dir, PIECE_TOKENIZER_FILE)
+    alignments = materialize_columns(align_tokenizers(read_table(spark, data_dir, "documents"), *files))
+    counted = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
+    return with_link_totals(alignments, count_links(alignments)).select(
+        "doc_id",
+        *[F.size(values).cast("bigint").alias(name) for name, values in counted.items()],
+        "n_links",
+        "n_best",
+        "count_sum",
+        F.when(F.size("a_ids") > 0, F.sha2(groups_as_text(), 256)).otherwise("").alias("groups_sha256"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among 16 after three iterations of exact k-means on components quantized to 1/64."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantized(F.col("embedding"), 64).alias("vector"))
+    found = cluster_vectors(vectors, dimensions=64, k=16, iterations=3)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    clusters = found.clusters.select("cluster", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+    described = found.assignments.join(F.broadcast(clusters), "cluster")
+    return described.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds
 

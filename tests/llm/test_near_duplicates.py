@@ -11,18 +11,10 @@ from dishlane.llm.components import connected_components
 from dishlane.llm.dart_minhash import NO_DART, signatures
 from dishlane.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from dishlane.operators.frames import small_table
-from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns, words
+from tests.llm.corpus import ODD_ROWS, documents, prose, smallest_of_each_class, with_clashing_columns, words
 from tests.support import assert_rows, stored_rows
 
 
-def smallest_of_each_class(nodes, links):
-    classes = {node: {node} for node in nodes}
-    for left, right in links:
-        if classes[left] is not classes[right]:
-            classes.update(dict.fromkeys(merged := classes[left] | classes[right], merged))
-    return {node: min(members) for node, members in classes.items()}
-
-
 def classes_by_brute_force(rows):
     def shingles(text):
         own = text.lower().split()
