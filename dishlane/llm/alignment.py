@@ -1,15 +1,18 @@
 """Aligning the tokens that two tokenizers, A and B, give for the same text.
 
 The byte offsets at which a token of A and a token of B both end cut a text into groups, the smallest stretches that
-both spell with whole tokens. Any byte range of a text, a chunk, yields a *fragment*: the tokens that end in it, and
-the sizes of the runs into which its cuts divide them.
+both spell with whole tokens. Any byte range of a text, a chunk, yields a *fragment* of the tokens that end in it:
 
-    sizes = [open prefix, closed group, ..., closed group, open suffix]
+- the open prefix, up to its first cut, which completes a group that may have begun in an earlier chunk;
+- the closed groups between its cuts;
+- the open suffix after its last cut, which begins a group that a later chunk completes.
 
-The prefix completes a group that began in an earlier chunk, and the suffix begins one that a later chunk completes.
-A chunk without a cut has a single run, which is open at both ends. Composing two fragments joins the suffix of the
-first with the prefix of the second. That is associative, with the empty chunk as its identity, so the chunks of a
-long document are tokenized in different tasks and put together by a tree of small aggregations.
+A chunk without a cut is all prefix. Composing two fragments closes the suffix of the first with the prefix of the
+second. That is associative, with the empty chunk as its identity, so the chunks of a long document are tokenized in
+different tasks and put together by a tree of small aggregations.
+
+Tokens are packed as little-endian 32-bit numbers: twice the id, plus one for a token of B. A group is its tokens of
+A followed by those of B. It has at least one of each, so consecutive groups need no separator.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,19 +28,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishlane.llm.arrays import as_lists, offsets_of, owners, run_starts
+from dishlane.llm.arrays import as_binary, as_lists, from_binary, offsets_of, owners, ranges, row_sums, run_starts
 from dishlane.llm.documents import Columns, map_slices, map_texts
 from dishlane.llm.vocabularies import TokenizerFile, vocabulary_of
 from dishlane.llm.words import to_numpy
 from dishlane.operators.frames import spread
-from dishlane.runtime import materialize_packed
+from dishlane.runtime import materialize_packed, ship_library
 
 CHUNK_BYTES = 1 << 15
 FAN_IN = 8
 
-IDS, SIZES = ("a_ids", "b_ids"), ("a_sizes", "b_sizes")
+TOKEN_TYPE = np.dtype("<u4")
 
-_FRAGMENT = ", ".join(["is_exact boolean", *(f"{name} array<int>" for name in IDS + SIZES)])
+_PARTS = ("a_prefix", "b_prefix", "groups", "a_suffix", "b_suffix")
+_FRAGMENT = ", ".join(["is_exact boolean, has_cut boolean", *(f"{name} binary" for name in _PARTS)])
 _PLACE = "doc_id bigint, row bigint, chunk int"
 
 # Both kinds of tokenizer start afresh at a line feed, or a single space, that no other white space follows.
@@ -48,15 +53,23 @@ _RESTART = re.compile(
 _Files = tuple[TokenizerFile, TokenizerFile]
 
 
+class _Tokens(NamedTuple):
+    """One tokenizer's tokens in some chunks, each with its chunk and the offset at which it ends."""
+
+    ids: np.ndarray
+    chunks: np.ndarray
+    ends: np.ndarray
+
+
 def align_tokenizers(
     docs: DataFrame, a_file: str, b_file: str, chunk_bytes: int = CHUNK_BYTES, fan_in: int = FAN_IN
 ) -> DataFrame:
-    """One row per document: ``doc_id``, its ``a_ids`` and ``b_ids``, and the ``a_sizes`` and ``b_sizes`` of its groups.
+    """One row per document: its ``doc_id`` and its packed ``groups``; see :func:`unpack_groups`.
 
-    Group ``n`` consists of the next ``a_sizes[n]`` tokens of A and the next ``b_sizes[n]`` of B. Both encode a space
-    followed by the whole text, however long, and read the strings of their special tokens as plain text.
+    Both tokenizers encode a space followed by the whole text, however long, and read the strings of their special
+    tokens as plain text.
 
-    All four lists are empty if the text is null or empty, or if the tokens of A or of B do not spell it exactly.
+    There are no groups if the text is null or empty, or if the tokens of A or of B do not spell it exactly.
     Every row is a document, even if its id is null or repeats. Other columns are ignored. No documents give no rows.
     """
     if chunk_bytes < 1 or fan_in < 2:
@@ -81,28 +94,54 @@ def align_tokenizers(
     return _closed(whole.unionByName(parts))
 
 
+def unpack_groups(alignments: DataFrame) -> DataFrame:
+    """Replace the packed ``groups`` by a list that holds the ``a_ids`` and ``b_ids`` of each."""
+    ship_library(alignments.sparkSession)
+    unpacked = F.arrow_udf(_unpacked, "array<struct<a_ids: array<int>, b_ids: array<int>>>")
+    return alignments.withColumn("groups", unpacked("groups"))
+
+
+def _unpacked(groups: pa.Array) -> pa.Array:
+    tokens, counts = from_binary(groups, TOKEN_TYPE)
+    runs = as_lists((tokens >> 1).astype(np.int32), np.diff(run_starts(tokens & 1), append=len(tokens)))
+    sides = [runs.take(np.arange(side, len(runs), 2)) for side in (0, 1)]
+    return as_lists(pa.StructArray.from_arrays(sides, ["a_ids", "b_ids"]), row_sums(ends_side(tokens), counts) // 2)
+
+
+def ends_side(tokens: np.ndarray) -> np.ndarray:
+    """Whether each token of some whole groups is the last of A, or the last of B, in its group."""
+    return (tokens ^ np.roll(tokens, -1)) & 1 == 1
+
+
 def empty_fragment() -> Column:
     """The identity of :func:`compose`."""
-    return F.expr(f"CAST(struct(true, array(), array(), array(0), array(0)) AS struct<{_FRAGMENT}>)")
+    return F.struct(F.lit(True), F.lit(False), *[F.lit(b"")] * len(_PARTS)).cast(f"struct<{_FRAGMENT}>")
 
 
 def compose(left: Column, right: Column) -> Column:
-    """The fragment of two neighboring chunks."""
-
-    def bridged(before: Column, after: Column) -> Column:
-        joint = F.array(F.element_at(before, -1) + after[0])
-        return F.concat(F.slice(before, 1, F.size(before) - 1), joint, F.slice(after, 2, F.size(after) - 1))
+    """The fragment of two neighboring chunks.
 
+    Their open ends meet in a joint. Between two cuts it is a closed group, and otherwise it stays open.
+    """
+    nothing, is_closed = F.lit(b""), left["has_cut"] & right["has_cut"]
+    open_ends = [F.when(left["has_cut"], left[f"{side}_suffix"]).otherwise(left[f"{side}_prefix"]) for side in "ab"]
+    joints = {side: F.concat(open_end, right[f"{side}_prefix"]) for side, open_end in zip("ab", open_ends)}
+    bridge = F.when(is_closed, F.concat(*joints.values())).otherwise(nothing)
+    parts = {"groups": F.concat(left["groups"], bridge, right["groups"])}
+    for side, joint in joints.items():
+        prefix, suffix = f"{side}_prefix", f"{side}_suffix"
+        parts[prefix] = F.when(left["has_cut"], left[prefix]).otherwise(joint)
+        parts[suffix] = F.when(left["has_cut"] & ~right["has_cut"], joint).otherwise(right[suffix])
     return F.struct(
         (left["is_exact"] & right["is_exact"]).alias("is_exact"),
-        *[F.concat(left[name], right[name]).alias(name) for name in IDS],
-        *[bridged(left[name], right[name]).alias(name) for name in SIZES],
+        (left["has_cut"] | right["has_cut"]).alias("has_cut"),
+        *[parts[name].alias(name) for name in _PARTS],
     )
 
 
 def _compose_neighbors(fragments: DataFrame, fan_in: int) -> DataFrame:
     """One level of the tree: every ``fan_in`` consecutive chunks of a document become one."""
-    numbered = F.struct("chunk", F.struct("is_exact", *IDS, *SIZES).alias("fragment"))
+    numbered = F.struct("chunk", F.struct("is_exact", "has_cut", *_PARTS).alias("fragment"))
     composed = F.reduce(F.sort_array(F.collect_list(numbered))["fragment"], empty_fragment(), compose)
     parents = fragments.groupBy("doc_id", "row", F.floor(F.col("chunk") / fan_in).cast("int").alias("parent"))
     return parents.agg(composed.alias("fragment")).selectExpr("doc_id", "row", "parent AS chunk", "fragment.*")
@@ -110,9 +149,8 @@ def _compose_neighbors(fragments: DataFrame, fan_in: int) -> DataFrame:
 
 def _closed(fragments: DataFrame) -> DataFrame:
     """A whole text starts and ends at a cut, so its prefix is its first group and its suffix is empty."""
-    lists = {name: F.col(name) for name in IDS} | {name: F.slice(name, 1, F.size(name) - 1) for name in SIZES}
-    kept = [F.when(F.col("is_exact"), values).otherwise(F.array()).alias(name) for name, values in lists.items()]
-    return fragments.select("doc_id", *kept)
+    groups = F.when(F.col("is_exact"), F.concat("a_prefix", "b_prefix", "groups")).otherwise(F.lit(b""))
+    return fragments.select("doc_id", groups.alias("groups"))
 
 
 def _cut_into_chunks(files: _Files, chunk_bytes: int, slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -149,19 +187,30 @@ def _fragments(files: _Files, chunks: pa.RecordBatch) -> Columns:
     # Offsets run through the exact texts of the slice, end to end, and so mean the same for A and B.
     bounds, sides = offsets_of(pc.binary_length(texts).to_numpy() * is_exact), []
     starts, ends = bounds[:-1] + chunks["n_before"].to_numpy(), bounds[1:] - chunks["n_after"].to_numpy()
-    n_ending = np.zeros(bounds[-1] + 1, np.uint8)
     for vocabulary, (ids, counts) in zip(vocabularies, encodings):
         ids, chunk = ids[np.repeat(is_exact, counts)], owners(counts * is_exact)
         token_ends = np.cumsum(pc.binary_length(vocabulary.spellings).to_numpy()[ids], dtype=np.int64)
         is_own = (token_ends > starts[chunk]) & (token_ends <= ends[chunk])
-        sides.append((ids[is_own], chunk[is_own], token_ends[is_own]))
-        n_ending[token_ends] += 1
-
-    columns = {name: chunks[name] for name in ("doc_id", "row", "chunk")} | {"is_exact": is_exact}
-    for ids_name, sizes_name, (ids, chunk, token_ends) in zip(IDS, SIZES, sides):
-        closes = n_ending[token_ends] == len(sides)
-        n_runs = np.bincount(chunk[closes], minlength=len(chunks)) + 1
-        sizes = np.bincount(offsets_of(closes)[:-1] + chunk, minlength=n_runs.sum())
-        columns[ids_name] = as_lists(ids.view(np.int32), np.bincount(chunk, minlength=len(chunks)))
-        columns[sizes_name] = as_lists(sizes.astype(np.int32), n_runs)
-    return columns
+        sides.append(_Tokens(ids[is_own], chunk[is_own], token_ends[is_own]))
+    places = {name: chunks[name] for name in ("doc_id", "row", "chunk")}
+    return {**places, "is_exact": is_exact, **_split_at_cuts(*sides, len(chunks))}
+
+
+def _split_at_cuts(a: _Tokens, b: _Tokens, n_chunks: int) -> Columns:
+    """The parts of each chunk's fragment. Its cuts divide it into runs: the prefix, the groups and the suffix."""
+    sizes = []
+    for own, other in ((a, b), (b, a)):
+        is_cut = np.isin(own.ends, other.ends, kind="table")
+        n_runs = np.bincount(own.chunks[is_cut], minlength=n_chunks) + 1
+        sizes.append(np.bincount(offsets_of(is_cut)[:-1] + own.chunks, minlength=n_runs.sum()))
+    (a_sizes, b_sizes), tokens = sizes, np.empty(len(a.ids) + len(b.ids), TOKEN_TYPE)
+    run_offsets = offsets_of(a_sizes + b_sizes)[:-1]
+    tokens[ranges(run_offsets, a_sizes)] = 2 * a.ids
+    tokens[ranges(run_offsets + a_sizes, b_sizes)] = 2 * b.ids + 1
+
+    has_cut, first_runs, last_runs = n_runs > 1, offsets_of(n_runs)[:-1], offsets_of(n_runs)[1:] - 1
+    prefixes, suffixes = [own[first_runs] for own in sizes], [own[last_runs] * has_cut for own in sizes]
+    n_closed = row_sums(a_sizes + b_sizes, n_runs) - sum(prefixes + suffixes)
+    parts = as_binary(tokens, np.column_stack([*prefixes, n_closed, *suffixes]).ravel())
+    by_name = {name: parts.take(np.arange(number, len(parts), len(_PARTS))) for number, name in enumerate(_PARTS)}
+    return {"has_cut": has_cut, **by_name}

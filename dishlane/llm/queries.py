@@ -20,7 +20,7 @@ from dishlane.llm.packing import cut_into_pieces, pack_pieces
 from dishlane.llm.quality import MAX_EXAMPLES as QUALITY_EXAMPLES
 from dishlane.llm.quality import QualityModel
 from dishlane.llm.simhash import simhash_components
-from dishlane.llm.token_links import count_links, groups_as_text, with_link_totals
+from dishlane.llm.token_links import count_links, summarize_alignments
 from dishlane.llm.toxicity import MAX_EXAMPLES as TOXICITY_EXAMPLES
 from dishlane.llm.toxicity import ToxicityModel
 from dishlane.llm.url_rules import judge_urls
@@ -123,15 +123,7 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     """How each document's byte-level and SentencePiece tokens line up, and how usual their links are in the corpus."""
     files = tokenizer_file(tokenizer_dir), tokenizer_file(tokenizer_dir, PIECE_TOKENIZER_FILE)
     alignments = materialize_columns(align_tokenizers(read_table(spark, data_dir, "documents"), *files))
-    counted = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
-    return with_link_totals(alignments, count_links(alignments)).select(
-        "doc_id",
-        *[F.size(values).cast("bigint").alias(name) for name, values in counted.items()],
-        "n_links",
-        "n_best",
-        "count_sum",
-        F.when(F.size("a_ids") > 0, F.sha2(groups_as_text(), 256)).otherwise("").alias("groups_sha256"),
-    )
+    return summarize_alignments(alignments, count_links(alignments))
 
 
 def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

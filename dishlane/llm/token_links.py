@@ -6,22 +6,22 @@ to the token of A that it is most often linked with carries a model's prediction
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dishlane.llm.alignment import IDS, SIZES
-from dishlane.llm.arrays import as_lists, bounded_slices, from_lists, offsets_of, ranges, row_sums, summed
-from dishlane.llm.documents import Columns, map_batches, unused_name
+from dishlane.llm.alignment import TOKEN_TYPE, ends_side
+from dishlane.llm.arrays import as_lists, bounded_slices, from_binary, row_sums, summed
+from dishlane.llm.documents import SLICE_BYTES, Columns, map_batches
 from dishlane.llm.words import to_numpy
-from dishlane.runtime import ship_library
 
-_TOKENS_AT_ONCE = 1 << 19
+_TOTALS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
 
 def count_links(alignments: DataFrame) -> DataFrame:
@@ -32,81 +32,67 @@ def count_links(alignments: DataFrame) -> DataFrame:
     One of two linked tokens is a suffix of the other. The table therefore has at most about as many rows as the two
     vocabularies have bytes, however large the corpus is, and each task sums its own links before any is shuffled.
     """
-    subtotals = map_batches(alignments.select(*IDS, *SIZES), _count_pairs, "a_id int, b_id int, count bigint")
+    subtotals = map_batches(alignments.select("groups"), _count_pairs, "a_id int, b_id int, count bigint")
     counts = subtotals.groupBy("a_id", "b_id").agg(F.sum("count").alias("count"))
     return counts.withColumn("is_best", F.col("count") == F.max("count").over(Window.partitionBy("b_id")))
 
 
-def with_link_totals(alignments: DataFrame, links: DataFrame) -> DataFrame:
-    """Add each document's ``n_links``, the ``n_best`` of them, and the ``count_sum`` of their counts.
+def summarize_alignments(alignments: DataFrame, links: DataFrame) -> DataFrame:
+    """For each row: ``doc_id``, its ``n_a`` and ``n_b`` tokens, ``n_groups``, ``n_links``, the ``n_best`` of these and
+    the ``count_sum`` of their counts, and ``groups_sha256``, the digest of its groups written as ``1,2|7;3|8,9``.
 
     ``links`` comes from :func:`count_links`, which bounds its size, and is sent to every task. A pair that it lacks
-    counts 0. A document without tokens gets zeros. Other columns pass through; the three added ones are replaced.
+    counts 0. A document without tokens gets zeros and an empty digest. Other columns are ignored.
     """
-    ship_library(alignments.sparkSession)
     a_ids, b_ids, counts, is_best = map(to_numpy, links.select("a_id", "b_id", "count", "is_best").toArrow().columns)
-    add_up = partial(_link_totals, _pair(a_ids, b_ids), np.append(counts, 0), np.append(is_best, False))
-    totals, names = unused_name(), ["n_links", "n_best", "count_sum"]
-    added = alignments.withColumn(totals, _per_alignment(add_up, ", ".join(f"{name} bigint" for name in names)))
-    return added.withColumns({name: F.col(totals)[name] for name in names}).drop(totals)
+    summarize = partial(_summaries, _pair(a_ids, b_ids), np.append(counts, 0), np.append(is_best, False))
+    numbers = ", ".join(f"{name} bigint" for name in ("doc_id", *_TOTALS))
+    return map_batches(alignments.select("doc_id", "groups"), summarize, f"{numbers}, groups_sha256 string")
 
 
-def groups_as_text() -> Column:
-    """An alignment's groups with their decimal ids, those of A first, as in ``1,2|7;3|8,9``; empty without tokens."""
-    return _per_alignment(_spell_groups, "string")
-
-
-def _per_alignment(work: Callable[[pa.RecordBatch], pa.Array], result_type: str) -> Column:
-    def run(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
-        alignments = pa.record_batch([a_ids, b_ids, a_sizes, b_sizes], names=[*IDS, *SIZES])
-        return pa.concat_arrays(list(map(work, _in_slices(alignments))))
-
-    return F.arrow_udf(run, result_type)(*IDS, *SIZES)
-
-
-def _in_slices(alignments: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    n_tokens = pc.list_value_length(alignments["a_ids"]).to_numpy()
-    return (alignments[part] for part in bounded_slices(n_tokens, _TOKENS_AT_ONCE))
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch[part] for part in bounded_slices(pc.binary_length(batch["groups"]).to_numpy(), SLICE_BYTES))
 
 
 def _pair(a_ids: np.ndarray, b_ids: np.ndarray) -> np.ndarray:
     return a_ids.astype(np.int64) << 32 | b_ids
 
 
-def _sides(alignments: pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For A and for B: the ids and the sizes of the groups, of all documents end to end."""
-    return [(from_lists(alignments[ids])[0], from_lists(alignments[sizes])[0]) for ids, sizes in zip(IDS, SIZES)]
-
-
-def _linked_pairs(alignments: pa.RecordBatch) -> np.ndarray:
-    return _pair(*(ids[offsets_of(sizes)[1:] - 1] for ids, sizes in _sides(alignments)))
+def _linked_pairs(tokens: np.ndarray) -> np.ndarray:
+    return _pair(*(tokens[ends_side(tokens)] >> 1).reshape(-1, 2).T)
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for links in (_linked_pairs(part) for batch in batches for part in _in_slices(batch)):
+    for alignments in _in_slices(batches):
+        links = _linked_pairs(from_binary(alignments["groups"], TOKEN_TYPE)[0])
         pairs, counts = summed(np.concatenate([pairs, links]), np.concatenate([counts, np.ones_like(links)]))
     yield {"a_id": pairs >> 32, "b_id": pairs.astype(np.int32), "count": counts}
 
 
-def _link_totals(pairs: np.ndarray, counts: np.ndarray, is_best: np.ndarray, alignments: pa.RecordBatch) -> pa.Array:
-    entries = pc.index_in(_linked_pairs(alignments), pa.array(pairs)).fill_null(len(pairs)).to_numpy()
-    n_links = pc.list_value_length(alignments["a_sizes"]).to_numpy().astype(np.int64)
-    totals = [n_links, row_sums(is_best[entries], n_links), row_sums(counts[entries], n_links)]
-    return pa.StructArray.from_arrays(totals, ["n_links", "n_best", "count_sum"])
-
-
-def _spell_groups(alignments: pa.RecordBatch) -> pa.Array:
-    """Each id is followed by a comma, or as the last of its side by a bar or a semicolon."""
-    (a_ids, a_sizes), (b_ids, b_sizes) = _sides(alignments)
-    group_starts, items = offsets_of(a_sizes + b_sizes), np.empty(len(a_ids) + len(b_ids), np.int64)
-    items[ranges(group_starts[:-1], a_sizes)] = 3 * a_ids
-    items[ranges(group_starts[:-1] + a_sizes, b_sizes)] = 3 * b_ids
-    items[group_starts[:-1] + a_sizes - 1] += 1
-    items[group_starts[1:] - 1] += 2
-
-    distinct = pa.array(items).dictionary_encode()
-    ids, marks = np.divmod(distinct.dictionary.to_numpy(), 3)
-    spelled = pc.binary_join_element_wise(pa.array(ids).cast(pa.string()), pa.array(",|;").take(marks), "")
-    n_items = sum(pc.list_value_length(alignments[name]).to_numpy() for name in IDS)
-    return pc.ascii_rtrim(pc.binary_join(as_lists(spelled.take(distinct.indices), n_items), ""), ";")
+def _summaries(
+    pairs: np.ndarray, counts: np.ndarray, is_best: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    for alignments in _in_slices(batches):
+        tokens, n_tokens = from_binary(alignments["groups"], TOKEN_TYPE)
+        entries = pc.index_in(_linked_pairs(tokens), pa.array(pairs)).fill_null(len(pairs)).to_numpy()
+        n_b, n_groups = row_sums(tokens & 1 == 1, n_tokens), row_sums(ends_side(tokens), n_tokens) // 2
+        yield {
+            "doc_id": alignments["doc_id"],
+            "n_a": n_tokens - n_b,
+            "n_b": n_b,
+            "n_groups": n_groups,
+            "n_links": n_groups,
+            "n_best": row_sums(is_best[entries], n_groups),
+            "count_sum": row_sums(counts[entries], n_groups),
+            "groups_sha256": [sha256(text[:-1]).hexdigest() if text else "" for text in _written(tokens, n_tokens)],
+        }
+
+
+def _written(tokens: np.ndarray, n_tokens: np.ndarray) -> list[bytes]:
+    """Each document's ids, each followed by a comma, or as the last of its side by a bar or a semicolon."""
+    distinct = pa.array(2 * tokens + ends_side(tokens)).dictionary_encode()
+    ids, marks = np.divmod(distinct.dictionary.to_numpy(), 4)
+    written = pc.binary_join_element_wise(pa.array(ids).cast(pa.string()), pa.array(",|,;").take(marks), "")
+    return pc.binary_join(as_lists(written.take(distinct.indices), n_tokens), "").cast(pa.binary()).to_pylist()

@@ -11,14 +11,14 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from dishlane.llm import queries
-from dishlane.llm.alignment import align_tokenizers, compose, empty_fragment
-from dishlane.llm.token_links import count_links, groups_as_text, with_link_totals
+from dishlane.llm.alignment import align_tokenizers, compose, empty_fragment, unpack_groups
+from dishlane.llm.token_links import count_links, summarize_alignments
 from dishlane.operators.frames import small_table
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import assert_rows, stored_rows, write_parquet
 
 FILES = queries.tokenizer_file(), queries.tokenizer_file(name=queries.PIECE_TOKENIZER_FILE)
-ALIGNMENT = "a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
+PARTS = "a_prefix binary, b_prefix binary, groups binary, a_suffix binary, b_suffix binary"
 AWKWARD = [" ", " ", "  ", "\n", "\r\n", "\t", "\xa0", " ", "　", "\x85", "\x1c", "\0", "the", "'s", "'"]
 AWKWARD += ["Unbelievable", "2024", "...", ",", "é", "麺類", "か", "🙂", "ﬁ", "<|endoftext|>", "<s>", "<0x41>", "{"]
 
@@ -43,9 +43,9 @@ def groups_of(text):
     return [(a_ids[a_at[start] : a_at[end]], b_ids[b_at[start] : b_at[end]]) for start, end in pairwise(cuts)]
 
 
-def alignment_of(text):
-    sides = [[group[side] for group in groups_of(text)] for side in (0, 1)]
-    return *[[n for ids in side for n in ids] for side in sides], *[list(map(len, side)) for side in sides]
+def packed(*groups):
+    tokens = [2 * n + side for group in groups for side, ids in enumerate(group) for n in ids]
+    return b"".join(token.to_bytes(4, "little") for token in tokens)
 
 
 def report_by_brute_force(rows):
@@ -69,20 +69,19 @@ def test_any_chunks_and_any_tree_give_the_alignment_of_the_whole_text(spark, chu
     rng = random.Random(28)
     rows = [(n, "".join(rng.choices(AWKWARD, k=rng.randrange(30)))) for n in range(400)]
     rows += [*ODD_ROWS, rows[0], (500, "x" * 150), (501, "words before the mark ▁ and words after it")]
-    docs = with_clashing_columns(documents(spark, rows), "row", "chunk", "a_ids")
-    expected = [(doc_id, *alignment_of(text)) for doc_id, text in rows]
-    assert_rows(align_tokenizers(docs, *FILES, chunk_bytes, fan_in), expected)
+    docs = with_clashing_columns(documents(spark, rows), "row", "chunk", "groups")
+    expected = [(doc_id, [{"a_ids": a, "b_ids": b} for a, b in groups_of(text)]) for doc_id, text in rows]
+    assert_rows(unpack_groups(align_tokenizers(docs, *FILES, chunk_bytes, fan_in)), expected)
 
 
 def test_fragments_form_a_monoid(spark):
     rng = random.Random(29)
 
     def fragment():
-        n_runs = rng.randint(1, 4)
-        sizes = [[rng.randrange(3) for _ in range(n_runs)] for _ in "ab"]
-        return rng.random() < 0.9, *[rng.sample(range(99), sum(own)) for own in sizes], *sizes
+        has_cut, parts = rng.random() < 0.5, [rng.randbytes(rng.randrange(3)) for _ in range(5)]
+        return rng.random() < 0.9, has_cut, *parts[:2], *[part * has_cut for part in parts[2:]]
 
-    schema = ", ".join(f"{name} struct<is_exact boolean, {ALIGNMENT}>" for name in "xyz")
+    schema = ", ".join(f"{name} struct<is_exact boolean, has_cut boolean, {PARTS}>" for name in "xyz")
     triples = small_table(spark, [(fragment(), fragment(), fragment()) for _ in range(200)], schema)
     x, y, z = map(F.col, "xyz")
     is_associative = compose(compose(x, y), z) == compose(x, compose(y, z))
@@ -91,13 +90,14 @@ def test_fragments_form_a_monoid(spark):
 
 
 def test_links_that_tie_are_all_best_and_unknown_ones_count_nothing(spark):
-    corpus = small_table(spark, [([1, 2, 3], [7, 8, 7], [2, 1], [1, 2])] * 2 + [([4], [7], [1], [1])], ALIGNMENT)
-    links = count_links(corpus)
+    def alignments(*rows):
+        return with_clashing_columns(small_table(spark, enumerate(rows), "doc_id bigint, groups binary"), "count")
+
+    links = count_links(alignments(*[packed(([1, 2], [7]), ([3], [8, 7]))] * 2, packed(([4], [7]))))
     assert_rows(links, [(2, 7, 2, True), (3, 7, 2, True), (4, 7, 1, False)])
-    others = small_table(spark, [([1, 3, 4, 5], [7, 7, 6, 7], [2, 1, 1], [1, 1, 2]), ([], [], [], [])], ALIGNMENT)
-    totals = with_link_totals(with_clashing_columns(others, "n_best"), links)
-    expected = [(3, 1, 3, "1,3|7;4|7;5|6,7"), (0, 0, 0, "")]
-    assert_rows(totals.select("n_links", "n_best", "count_sum", groups_as_text()), expected)
+    others = alignments(packed(([1, 3], [7]), ([4], [7]), ([5], [6, 7])), b"")
+    expected = [(0, 4, 4, 3, 3, 1, 3, sha256(b"1,3|7;4|7;5|6,7").hexdigest()), (1, 0, 0, 0, 0, 0, 0, "")]
+    assert_rows(summarize_alignments(others, links), expected)
 
 
 @pytest.mark.parametrize("is_empty", [False, True])
