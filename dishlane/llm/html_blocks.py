@@ -30,15 +30,14 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(("p", *HEADINGS), HEADINGS),
 }
 
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_GENERATED_NAME = re.compile(r"\d[A-Za-z]")
+_SERIAL_NUMBER = re.compile(r"[-_]\d+$|(?<=[A-Za-z]{4})\d+$")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block-level element. ``names`` are the words of its class, id and role; ``position`` is among its siblings."""
+    """A block-level element. ``names`` are its classes, id and role; ``position`` is among its siblings."""
 
     tag: str
     names: tuple[str, ...] = ()
@@ -54,12 +53,9 @@ class Block:
     link_chars: int
 
 
-def read_blocks(html: str, silent_names: frozenset[str]) -> tuple[list[Element], list[Block]]:
-    """All block-level elements, parents first, and the non-empty blocks in page order.
-
-    Hidden elements give no text, nor do inline elements with one of ``silent_names``.
-    """
-    parser = _BlockParser(silent_names)
+def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
+    """All block-level elements, parents first, and the non-empty blocks in page order. What is hidden has no text."""
+    parser = _BlockParser()
     parser.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     parser.close()
     parser.end_block()
@@ -74,11 +70,10 @@ class _OpenTag:
 
 
 class _BlockParser(HTMLParser):
-    def __init__(self, silent_names: frozenset[str]) -> None:
+    def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.elements = [Element("body")]
         self.blocks: list[Block] = []
-        self._silent_names = silent_names
         self._open = [_OpenTag("", self.elements[0], False)]
         self._n_open: Counter[str] = Counter()
         self._parts: list[str] = []
@@ -131,7 +126,7 @@ class _BlockParser(HTMLParser):
 
     def _start_inline(self, tag: str, attributes: dict[str, str | None]) -> None:
         """Plain formatting is not tracked, so that a misnested ``</b>`` cannot end a block."""
-        is_silent = tag in _SILENT or _is_hidden(attributes) or not self._silent_names.isdisjoint(_names(attributes))
+        is_silent = tag in _SILENT or _is_hidden(attributes)
         if is_silent or self._n_open[tag] or (tag == "a" and "href" in attributes):
             self._push(tag, self._open[-1].holder, is_silent)
 
@@ -151,9 +146,8 @@ class _BlockParser(HTMLParser):
 def _names(attributes: dict[str, str | None]) -> tuple[str, ...]:
     if not attributes:
         return ()
-    tokens = re.split(r"[\W_]+", " ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
-    written_by_hand = " ".join(token for token in tokens if not _GENERATED_NAME.search(token))
-    return tuple(word.lower() for word in _NAME_WORD.findall(written_by_hand))
+    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).split()
+    return tuple(_SERIAL_NUMBER.sub("", name) for name in names)
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

@@ -1,55 +1,39 @@
 """Extracting the main text of web pages by tag-path ratios (after Wu et al., "Web News Extraction via Path Ratios").
 
 The paragraphs of an article share one path of tags from the root, and that path holds much text and punctuation
-per block. For every path these measures are fused into a score. Scores are smoothed over related paths, so that
+per block. For every path these measures are fused into a score. Scores are smoothed over the tree of paths, so that
 the headings, lists and tables of an article rise with its paragraphs, and the paths near the best are selected.
 """
 
 from __future__ import annotations
 
 import math
-import re
-from collections import Counter
-from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishlane.llm.documents import Columns, annotate
-from dishlane.llm.html_blocks import HEADINGS, Block, Element, read_blocks
+from dishlane.llm.html_blocks import HEADINGS, Block, read_blocks
+from dishlane.llm.tag_paths import PathTree, TagPath
 
 THRESHOLD = 0.5
 
-# Elements, and words in a class, id or role, that mark the furniture of a page.
-_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-_FURNITURE_NAMES = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr login "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply "
-    "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-_CONTENT_NAMES = frozenset("article entry post story".split())
-# Elements that lay out a page, unlike those that structure a text.
-_CONTAINERS = frozenset("article body div form header main section td".split())
-_SUBHEADINGS = HEADINGS - {"h1"}
-_LISTS = frozenset("dl ol table ul".split())
-_PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
-
 # Blocks of this mean length earn half of their path's text; shorter ones look like labels.
 _HALF_CREDIT_CHARS = 40
-_MAX_LINK_SHARE = 0.6
-_SEMANTIC_BONUS = 4
+# A path keeps half of its score if this share of its text is in links.
+_HALF_CREDIT_LINKS = 0.6
+# The best score counts as at least this, which any text reaches and furniture does not.
+_LEAST_BEST = 0.05
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Add the :func:`main_text` of each page's ``html`` as ``text``, and its code points as ``n_chars``.
 
-    Every row is returned, repeated or not. Null or empty html, or a page of furniture alone, gives an empty text.
-    Pages of any length and depth are read whole, and paths that tie are all selected. Other columns pass
-    through; an existing ``text`` or ``n_chars`` is replaced.
+    Every row is returned, repeated or not, and no pages give no rows. Null or empty html, or a page of furniture
+    alone, gives an empty text. Pages of any length and depth are read whole, and paths that tie are all selected.
+    Other columns pass through; an existing ``text`` or ``n_chars`` is replaced.
     """
     extracted = annotate(pages.withColumn("text", F.col("html")), partial(_extract, threshold), "text string")
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
@@ -61,143 +45,56 @@ def _extract(threshold: float, pages: pa.Array) -> Columns:
 
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The blocks whose smoothed score is at least ``threshold`` times the best, joined by blank lines."""
-    elements, blocks = read_blocks(html, _FURNITURE_NAMES)
-    path_of = _tag_paths(elements)
-    blocks = [block for block in blocks if path_of[block.element].may_be_content]
-    for block in blocks:
-        path_of[block.element].add(block)
-    in_link_list = [path_of[block.element].is_link_list for block in blocks] + [False]
-    blocks = [
-        block
-        for block, (is_link, precedes_link) in zip(blocks, pairwise(in_link_list))
-        if not is_link and not (precedes_link and block.element.tag in _SUBHEADINGS)
-    ]
-    # Where the page says which article its title belongs to, nothing outside of that competes.
-    blocks = [block for block in blocks if path_of[block.element].in_titled_article] or blocks
-
-    scores = _smoothed_scores([path_of[block.element] for block in blocks])
-    cutoff = threshold * max(scores, default=0)
+    elements, blocks = read_blocks(html)
+    tree = PathTree(elements, blocks)
+    by_path = smoothed_scores(tree.paths)
+    scores = _with_headings([by_path[path] for path in tree.of_blocks], blocks, tree)
+    cutoff = threshold * max([_LEAST_BEST, *scores])
     return "\n\n".join(block.text for block, score in zip(blocks, scores) if score >= cutoff)
 
 
-@dataclass(slots=True, eq=False)
-class _Path:
-    """A path of tags from the root, with totals over its blocks. ``region`` is the path of its layout container."""
-
-    tag: str
-    region: _Path | None = None
-    outer_region: _Path | None = None
-    in_furniture: bool = False
-    in_header: bool = False
-    in_article: bool = False
-    in_main: bool = False
-    in_titled_article: bool = False
-    n_elements: int = 0
-    n_blocks: int = 0
-    chars: int = 0
-    link_chars: int = 0
-    marks: int = 0
-
-    def add(self, block: Block) -> None:
-        self.n_blocks += 1
-        self.chars += len(block.text)
-        self.link_chars += block.link_chars
-        self.marks += len(_PUNCTUATION.findall(block.text))
-
-    @property
-    def may_be_content(self) -> bool:
-        """Of a header, only the headings of an article's own header are."""
-        is_title = self.tag in HEADINGS and (self.in_article or self.in_main)
-        return not self.in_furniture and (is_title or not self.in_header)
-
-    @property
-    def is_link_list(self) -> bool:
-        return self.link_chars > _MAX_LINK_SHARE * self.chars and not (self.tag in HEADINGS and self.in_titled_article)
-
-    @property
-    def fused_score(self) -> float:
-        """The geometric mean of plain text and punctuation, discounted where a block has little of either."""
-        text = self.chars - self.link_chars
-        text_ratio, mark_ratio = text / self.n_blocks, self.marks / self.n_blocks
-        credit = text_ratio / (text_ratio + _HALF_CREDIT_CHARS) * (mark_ratio + 0.5) / (mark_ratio + 1)
-        return math.sqrt(text * (self.marks + 1)) * credit * (_SEMANTIC_BONUS if self.in_article or self.in_main else 1)
-
-
-def _tag_paths(elements: list[Element]) -> dict[Element, _Path]:
-    """Containers and lists are told apart by their names, or by their position if they have none."""
-    titled, with_paragraphs, with_main = (_ancestors(elements, tag) for tag in ("h1", "p", "main"))
-    root = _Path("body", n_elements=1)
-    root.region = root
-    path_of, known = {elements[0]: root}, {}
-    for element in elements[1:]:
-        # A name like "has-sidebar" on what wraps the whole article does not make that furniture.
-        wraps_article = element in with_main or (element in titled and element in with_paragraphs)
-        is_bare_text = not element.n_children and not element.names
-        is_container = element.tag == "article" or (element.tag in _CONTAINERS and not is_bare_text)
-        label = element.names or (element.position if is_container or element.tag in _LISTS else None)
-        step = (path_of[element.parent], element.tag, label, wraps_article, element in titled)
-        if step not in known:
-            known[step] = _extended(path_of[element.parent], element, is_container, wraps_article, element in titled)
-        path_of[element] = known[step]
-        path_of[element].n_elements += 1
-    return path_of
-
-
-def _extended(parent: _Path, element: Element, is_container: bool, wraps_article: bool, has_title: bool) -> _Path:
-    tag = element.tag
-    judged_by_name = not wraps_article and tag != "body"
-    is_suspect = tag == "form" or not _FURNITURE_NAMES.isdisjoint(element.names)
-    path = _Path(
-        tag,
-        region=parent.region,
-        in_furniture=parent.in_furniture or tag in _FURNITURE_TAGS or (is_suspect and judged_by_name),
-        in_header=parent.in_header or tag == "header" or ("header" in element.names and judged_by_name),
-        in_article=parent.in_article or tag == "article",
-        in_main=parent.in_main or tag == "main" or (tag == "div" and not _CONTENT_NAMES.isdisjoint(element.names)),
-        in_titled_article=has_title if tag == "article" else parent.in_titled_article,
-    )
-    is_table_cell = tag == "td" and not element.n_children
-    is_part_of_text = parent.in_article or is_table_cell or (tag == "section" and not element.names)
-    if tag == "article" or (is_container and not is_part_of_text):
-        path.region, path.outer_region = path, parent.region
-    return path
-
-
-def _ancestors(elements: list[Element], tag: str) -> set[Element]:
-    """The elements that have this tag or hold one that has."""
-    found = set()
-    for element in reversed(elements):
-        if element.tag == tag or element in found:
-            found.update((element, element.parent))
-    return found
-
-
-def _smoothed_scores(paths: list[_Path]) -> list[float]:
-    """A score for each block, given the paths of the blocks in page order.
-
-    The paths of a region pool their scores, averaged over the region's elements, so that many small comments do
-    not add up to an article. A region amid the text of the one around it, and a heading, take their
-    surroundings' score if that is higher.
+def fused_score(path: TagPath) -> float:
+    """The geometric mean of plain text and punctuation, discounted where a block has little of either.
+
+    It is taken per container, so that many small comments do not add up to an article.
+    """
+    if not (text := path.chars - path.link_chars) > 0:
+        return 0.0
+    text_ratio, mark_ratio = text / path.n_blocks, path.marks / path.n_blocks
+    credit = text_ratio / (text_ratio + _HALF_CREDIT_CHARS) * (mark_ratio + 0.5) / (mark_ratio + 1)
+    return (1 + math.sqrt(text * (path.marks + 1)) * credit / path.n_holders) * path.weight * path.pull
+
+
+def own_share(path: TagPath) -> float:
+    """How much of its neighborhood's score a path keeps: little if it is furniture or a list of links."""
+    return path.weight / (1 + (path.link_chars / max(path.chars, 1) / _HALF_CREDIT_LINKS) ** 8)
+
+
+def smoothed_scores(paths: list[TagPath]) -> dict[TagPath, float]:
+    """Each path's own share of the fused scores of all paths, each times the flows on the way between the two.
+
+    One pass up the tree and one pass down give all of these sums.
     """
-    pooled: Counter[_Path] = Counter()
-    for path in dict.fromkeys(paths):
-        pooled[path.region] += path.fused_score / (1 if path is path.region else path.region.n_elements)
-    last = {path.region: number for number, path in enumerate(paths)}
-
-    scores, open_regions = [], []
-    for number, path in enumerate(paths):
-        while open_regions and last[open_regions[-1][0]] < number:
-            open_regions.pop()
-        if not open_regions or open_regions[-1][0] is not path.region:
-            around, its_score = open_regions[-1] if open_regions else (None, 0.0)
-            is_inset = around is not None and around in (path.region.outer_region, _second_outer(path.region))
-            open_regions.append((path.region, max(pooled[path.region], its_score * is_inset)))
-        scores.append(open_regions[-1][1])
-    for number in reversed(range(len(paths) - 1)):
-        if paths[number].tag in HEADINGS and paths[number + 1].tag != "h1":
-            scores[number] = max(scores[number], scores[number + 1])
-    return scores
-
-
-def _second_outer(region: _Path) -> _Path | None:
-    return region.outer_region and region.outer_region.outer_region
+    below = {path: fused_score(path) for path in paths}
+    for path in reversed(paths[1:]):
+        below[path.parent] += path.flow * below[path]
+    total = dict(below)
+    for path in paths[1:]:
+        total[path] += path.flow * (total[path.parent] - path.flow * below[path])
+    return {path: total[path] * own_share(path) for path in paths}
+
+
+def _with_headings(scores: list[float], blocks: list[Block], tree: PathTree) -> list[float]:
+    """A heading stands and falls with the best block that it heads. A title may head text outside its container."""
+    smoothed, ends = list(scores), dict.fromkeys(HEADINGS, len(blocks))
+    for number in reversed(range(len(blocks))):
+        heading, path = blocks[number].element, tree.of_blocks[number]
+        if heading.tag not in HEADINGS:
+            continue
+        end = ends["h1"] if heading.tag == "h1" else min(ends[heading.tag], tree.end_of_scope(heading) + 1)
+        if number + 1 < end:
+            best = max(range(number + 1, end), key=scores.__getitem__)
+            inherited = scores[best] * min(1.0, own_share(path) / tree.of_blocks[best].weight)
+            smoothed[number] = max(inherited, scores[number]) if heading.tag == "h1" else inherited
+        ends.update((tag, number) for tag in HEADINGS if tag >= heading.tag)
+    return smoothed

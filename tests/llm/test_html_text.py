@@ -1,6 +1,7 @@
 """The pages here are made up for the tests."""
 
 import html
+import math
 import re
 
 import pytest
@@ -8,7 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from dishlane.llm import queries
-from dishlane.llm.html_text import extract_main_text, main_text
+from dishlane.llm.html_blocks import read_blocks
+from dishlane.llm.html_text import extract_main_text, fused_score, main_text, own_share, smoothed_scores
+from dishlane.llm.tag_paths import PathTree
 from dishlane.operators.frames import small_table
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_rows, stored_rows
@@ -42,6 +45,65 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(head + LAYOUTS[layout]) == STORY_TEXT
 
 
+BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
+WHOLE_ARTICLES = {
+    "section ids": f"""<article><h1>Trial</h1>{BODY}<section id="side-effects"><h2>Side effects</h2><p>None.</section>
+        <section id="related-work"><p>{SECOND}</section></article>""",
+    "heading id": f'<article><h1>Vote</h1>{BODY}<h2 id="social-policy">Social policy</h2>{BODY}</article>',
+    "code": f'<article>{BODY}<div class="hl"><pre>x = 1 <span class="hljs-comment"># one</span></pre></div></article>',
+    "title above a tagged article": f'<h1>Feeds</h1><article class="post tag-social-media">{BODY}</article>',
+    "wrapper name": f'<div class="content has-sidebar"><h2>Harbour</h2>{BODY}</div>',
+    "page-wide form": f"<form><h2>Harbour</h2>{BODY * 2}</form>",
+    "two parts": f"<div><h1>Harbour</h1>{BODY * 2}<p>{FIRST}</div><div>{BODY}</div>",
+    "two untitled parts": f"<div>{BODY * 10}</div><img><div>{BODY}</div>",
+    "boxed paragraphs": "<main><h1>Harbour</h1>" + f'<div class="p"><p>{FIRST}</div>' * 5 + '<div class="p"><p>Ends.',
+    "lines without paragraphs": f"<div><h1>Harbour</h1>{FIRST}<br><br>{SECOND}<br><br>Ends.</div>",
+    "table and quote": f"<div>{BODY}<table><tr><td class=n>1<td>2</table><blockquote>Yes.</blockquote></div>",
+}
+
+
+@pytest.mark.parametrize("case", WHOLE_ARTICLES)
+def test_no_part_of_an_article_is_lost_to_a_name_or_a_wrapper(case):
+    whole = "\n\n".join(block.text for block in read_blocks(WHOLE_ARTICLES[case])[1])
+    assert main_text(f"<div>{LINKS}</div>{WHOLE_ARTICLES[case]}<footer>{CHATTER}</footer>") == whole
+
+
+@pytest.mark.parametrize("names", [("werbung", "kommentare"), ("x7", "y9")])
+def test_adverts_and_comments_inside_an_article_go_whatever_they_are_called(names):
+    advert = f'<div class="{names[0]}">Jetzt kaufen und sparen!</div>'
+    comments = f'<div class="{names[1]}"><p>Toller Artikel, danke!</p><p>{CHATTER}</p></div>'
+    page = f"<article><h1>Hafen</h1>{BODY}{advert}{BODY}{comments}</article>"
+    assert main_text(page) == "\n\n".join(["Hafen", FIRST, SECOND, FIRST, SECOND])
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_nothing_but_the_threshold_drops_a_block(layout):
+    assert main_text(LAYOUTS[layout], 0).split("\n\n") == [block.text for block in read_blocks(LAYOUTS[layout])[1]]
+
+
+def test_text_and_punctuation_decide_between_paths_that_look_alike():
+    def page(*texts):
+        return "".join(f"<div><p>{text}</p></div>" for text in texts)
+
+    unpunctuated = re.sub("[.,]", "", FIRST)
+    assert main_text(page(FIRST, unpunctuated)) == main_text(page(unpunctuated, "Yes, no.", FIRST)) == FIRST
+
+
+@pytest.mark.parametrize("page", [*LAYOUTS.values(), *WHOLE_ARTICLES.values()], ids=[*LAYOUTS, *WHOLE_ARTICLES])
+def test_scores_match_a_sum_over_all_pairs_of_paths(page):
+    def steps(path):
+        return {path, *steps(path.parent)} if path else set()
+
+    elements, blocks = read_blocks(page)
+    tree = PathTree(elements, blocks)
+    for path, score in smoothed_scores(tree.paths).items():
+        own = "".join(block.text for block, its_path in zip(blocks, tree.of_blocks) if its_path is path)
+        assert (path.chars, path.marks) == (len(own), sum(map(own.count, ".,;:!?")))
+        flows = [math.prod(step.flow for step in steps(path) ^ steps(other)) for other in tree.paths]
+        total = sum(flow * fused_score(other) for flow, other in zip(flows, tree.paths))
+        assert score == pytest.approx(own_share(path) * total)
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
@@ -83,11 +145,19 @@ def test_every_page_row_is_returned(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
-def test_the_query_returns_the_article_of_each_page(spark, small_dir):
-    def article(page):
-        parts = re.split("</?(?:p|h1)>", page.partition("<article>")[2].partition("</article>")[0])
-        blocks = [" ".join(html.unescape(re.sub("<[^>]*>", "", part)).split()) for part in parts]
-        return "\n\n".join(filter(None, blocks))
+def article(page):
+    parts = re.split("</?(?:p|h1)>", page.partition("<article>")[2].partition("</article>")[0])
+    blocks = [" ".join(html.unescape(re.sub("<[^>]*>", "", part)).split()) for part in parts]
+    return "\n\n".join(filter(None, blocks))
+
+
+@pytest.mark.parametrize("name", ["", ' class="k3"'])
+def test_articles_are_found_without_telling_tags_or_names(small_dir, name):
+    for row in stored_rows(small_dir, "pages"):
+        plain = re.sub(r"(</?)(?:article|aside|footer|header|main|nav)\b", r"\1div", row["html"])
+        assert main_text(re.sub(' (?:class|id)="[^"]*"', name, plain)) == article(row["html"])
 
+
+def test_the_query_returns_the_article_of_each_page(spark, small_dir):
     expected = [(row["page_id"], row["url"], article(row["html"])) for row in stored_rows(small_dir, "pages")]
     assert_rows(queries.page_main_text(spark, small_dir), [(*row, len(row[2])) for row in expected])
