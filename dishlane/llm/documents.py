@@ -7,15 +7,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dishlane.llm.arrays import bounded_slices
 from dishlane.operators.joins import lookup
-from dishlane.operators.ranking import first_per_group
-from dishlane.runtime import ship_library
+from dishlane.runtime import materialize, ship_library
 
 # Texts are worked on in slices of about this size, which bounds a task's memory. No text is ever cut.
 SLICE_BYTES = 2 << 20
@@ -49,11 +48,11 @@ def set_aside(docs: DataFrame, names: Sequence[str], step: Callable[[DataFrame],
 
 
 def map_batches(
-    df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+    df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """Run ``work`` on the batches of each partition. It yields columns by name, which are cast to ``schema``."""
     ship_library(df.sparkSession)
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches):
         yield from (_record_batch(columns, arrow_schema) for columns in work(batches))
@@ -97,17 +96,27 @@ def annotate(docs: DataFrame, work: Callable[[pa.Array], Columns], schema: str)
 def training_sample(rows: DataFrame, limit: int, stratum: Column | None = None) -> DataFrame:
     """At most ``limit`` pseudo-random rows of each stratum, chosen by ``doc_id``; all rows of a smaller one.
 
-    Rows are thinned where they lie, so little more than the sample itself is shuffled.
+    Only the draws of about as many ids are shuffled, to find each stratum's cutoff. The rows stay where they lie.
     """
-    group, size = unused_name(), unused_name()
-    rows = rows.withColumn(group, F.lit(0) if stratum is None else stratum)
-    draw = F.xxhash64(F.lit("sample"), "doc_id")
-    if stratum is None:
-        sized = rows.withColumn(size, F.lit(rows.count()))
-    else:
-        sized = lookup(rows, rows.groupBy(group).agg(F.count("*").alias(size)), group, "inner")
-    thinned = sized.where((draw / 2.0**64 + 0.5) * F.col(size) <= limit)
-    return first_per_group(thinned, [group], [draw], limit).drop(group, size)
+    group, cutoff, draw = unused_name(), unused_name(), F.xxhash64(F.lit("sample"), "doc_id") / 2.0**64 + 0.5
+    # With a literal as the only stratum, Spark would turn the joins below into cross joins.
+    rows = rows.withColumn(group, draw < 0 if stratum is None else stratum)
+    draws = rows.select(group, draw.alias("draw"))
+    thinned = lookup(draws, draws.groupBy(group).count(), group, "inner").where(F.expr("draw * count") <= limit)
+    ranked = thinned.withColumn("rank", F.count("*").over(Window.partitionBy(group).orderBy("draw")))
+    cutoffs = ranked.where(F.col("rank") <= limit).groupBy(group).agg(F.max("draw").alias(cutoff))
+    return lookup(rows, cutoffs, group, "inner").where(draw <= F.col(cutoff)).drop(group, cutoff)
+
+
+def labelled_sample(labelled: DataFrame, corpus: DataFrame, limit: int) -> DataFrame:
+    """A :func:`training_sample` of ``labelled``, each row with its own ``text`` or else that of its id in ``corpus``.
+
+    So few labels can be broadcast, and the corpus stays where it is.
+    """
+    sample = training_sample(labelled, limit)
+    if "text" in labelled.columns:
+        return sample
+    return corpus.select("doc_id", "text").join(F.broadcast(materialize(sample)), "doc_id")
 
 
 def _readable_text() -> Column:
