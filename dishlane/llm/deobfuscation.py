@@ -1,294 +1,104 @@
-"""Restoring disguised words, such as ``h3ll0``, ``h e l l o`` and ``helloooo``, with a noisy-channel model.
+"""Restoring the disguised words of a corpus under a character model that is counted on that corpus.
 
-Each written character has a few readings: itself, a letter that it resembles, nothing, or the end of a word.
-Every reading has a cost, the negative logarithm of how likely a writer is to use it. A character language model
-adds the cost of the resulting letters, and the Viterbi algorithm finds the cheapest path through this lattice.
+The counts grow with the corpus and stay in a table. If it is measured to be small, every task gets all of it.
+Otherwise each block of documents lists the grams that its lattices can reach, and a join brings it only those.
+Both ways give the same text. See :mod:`dishlane.llm.lattices` for the decoding itself.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dishlane.llm.arrays import GOLDEN, as_lists, offsets_of, owners, ranges, run_starts
-from dishlane.llm.documents import Columns, annotate, map_slices
-from dishlane.llm.words import Words, code_points, folded_characters, matches
+from dishlane.llm.arrays import as_lists
+from dishlane.llm.character_grams import GramCounts, count_grams, keys_of
+from dishlane.llm.documents import KEY_TYPE, Columns, annotate, attach, document_key, map_batches, map_slices, map_texts
+from dishlane.llm.lattices import normalized, restore
+from dishlane.llm.words import Words, matches
+from dishlane.operators.frames import spread
+from dishlane.operators.ranking import first_per_group
+from dishlane.runtime import materialize
 
-# The letters that a character may stand for: leetspeak, censoring marks, and Cyrillic and Greek look-alikes.
-LOOK_ALIKES = {
-    "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "bg", "7": "t", "8": "b", "9": "g",
-    "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l", "*": "aeiou", "#": "h",
-    "а": "a", "е": "e", "і": "i", "к": "k", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x", "ѕ": "s",
-    "α": "a", "ι": "i", "ν": "v", "ο": "o",
-}
+# A table of this many counts takes at most 50 MB in a task.
+MAX_SHIPPED_COUNTS = 2_000_000
 
-_DISGUISE_COST = 3.0
-_FILLER_COST = 1.5
-_DOUBLING_COST = 5.0
-_STRETCHING_COST = 0.5
-_STRAY_DIGIT_COST = 4.0
-_MISSING_SPACE_COST = 2.0
-
-# A reading is a code point or one of these.
-_NOTHING, _WORD_END = 0, ord(" ")
-
-_ORDER = 5
-_SYMBOL_BITS = 12
-# A task passes its counts on once it holds this many distinct grams, which bounds its memory.
-_GRAMS_AT_ONCE = 1 << 19
-# How many observations the shorter context is worth when smoothing a longer one.
-_SMOOTHING = 4.0
-_ALPHABET_SIZE = 100
-
-# Longer runs of characters without white space are decoded in parts of this length.
-_LATTICE_CHARS = 128
-_LATTICES_AT_ONCE = 8192
-_MIN_SPACED_RUN = 3
 _PLAIN_WORD = r"^[\p{L}\p{M}]+$"
-_WORD_DIVIDERS = " -'’(,;:/"
-_SENTENCE_MARKS = ".,;:?\"')"
+_KEYS_AT_ONCE = 1 << 22
+
+_Work = Callable[[pa.Array], Columns]
 
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """A smoothed 5-gram model of the characters within words.
-
-    Every gram and context has its own slot in ``keys`` and ``counts``, a hash table that is sized to hold them all.
-    A key lies in the first free slot from its home on; free slots have the key 0.
-    """
+    """The ``count`` under each ``key`` of :mod:`dishlane.llm.character_grams`, and if small also a ``shipped`` copy."""
 
-    keys: np.ndarray
-    counts: np.ndarray
-    home_bits: int
+    counts: DataFrame
+    shipped: GramCounts | None
 
     @classmethod
-    def fit(cls, docs: DataFrame) -> CharacterModel:
+    def fit(cls, docs: DataFrame, max_shipped: int = MAX_SHIPPED_COUNTS) -> CharacterModel:
         """Count the undisguised words of every ``text``."""
-        counted = map_slices(docs.select("text"), _count_grams, "gram bigint, count bigint")
-        totals = counted.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
-        grams, repeats = totals["gram"].to_numpy().astype(np.uint64), totals["count"].to_numpy()
-        summed = (_summed(keys, repeats) for pair in _keys(grams) for keys in pair)
-        return cls.of(*map(np.concatenate, zip(*summed)))
-
-    @classmethod
-    def of(cls, keys: np.ndarray, counts: np.ndarray) -> CharacterModel:
-        bits = len(keys).bit_length() + 1
-        homes, ranks = _homes(keys, bits), np.arange(len(keys))
-        order = np.argsort(homes)
-        slots = np.maximum.accumulate(homes[order] - ranks) + ranks
-        size = slots.max(initial=1 << bits) + 2
-        model = cls(np.zeros(size, np.uint64), np.zeros(size, np.float32), bits)
-        model.keys[slots], model.counts[slots] = keys[order], counts[order]
-        return model
+        schema = "key bigint, count bigint"
+        counted = map_slices(docs.select("text"), lambda slices: count_grams(map(_plain_words, slices)), schema)
+        counts = materialize(counted.groupBy("key").agg(F.sum("count").alias("count")))
+        if counts.count() > max_shipped:
+            return cls(counts, None)
+        return cls(counts, GramCounts.of(*(column.to_numpy() for column in counts.toArrow().columns)))
 
     def transform(self, docs: DataFrame) -> DataFrame:
-        """Add ``restored``: the likeliest words behind ``text``, in lower case; empty for a null text."""
-        return annotate(docs, lambda texts: {"restored": self.restore(texts)}, "restored string")
-
-    def restore(self, texts: pa.Array) -> pa.Array:
-        units = _with_spaced_words_joined(Words.of(texts))
-        spellings = _normalized(units.vocabulary).dictionary_encode()
-        readings = self._decode(spellings.dictionary).take(spellings.indices)
-        is_word = pc.binary_length(readings).to_numpy() > 0
-        words = readings.take(units.codes[is_word[units.codes]])
-        return pc.binary_join(as_lists(words, units.totals(is_word)), " ")
-
-    def costs(self, grams: np.ndarray) -> np.ndarray:
-        """The negative log probability of each gram's last symbol, given those before it."""
-        distinct = pa.array(grams).dictionary_encode()
-        grams = distinct.dictionary.to_numpy()
-        chance = np.full(len(grams), 1 / _ALPHABET_SIZE)
-        for ends, contexts in _keys(grams):
-            chance = (self._counts_of(ends) + _SMOOTHING * chance) / (self._counts_of(contexts) + _SMOOTHING)
-        return -np.log(chance)[distinct.indices.to_numpy()]
-
-    def _counts_of(self, keys: np.ndarray) -> np.ndarray:
-        slots, pending = _homes(keys, self.home_bits), np.arange(len(keys))
-        while len(pending):
-            held = self.keys[slots[pending]]
-            pending = pending[(held != keys[pending]) & (held != 0)]
-            slots[pending] += 1
-        return self.counts[slots]
-
-    def _decode(self, spellings: pa.Array) -> pa.Array:
-        """The best reading of each spelling. One without a letter reads as nothing, one without choices as itself."""
-        spellings = pc.if_else(matches(spellings, r"\p{L}"), spellings, "").cast(pa.string())
-        points, lengths = code_points(spellings)
-        lattice = _Lattice.of(points, lengths)
-        is_open = np.bincount(owners(lengths), lattice.has_choice, len(lengths)) > 0
-
-        starts, lengths = offsets_of(lengths)[:-1][is_open], lengths[is_open]
-        n_parts = -(-lengths // _LATTICE_CHARS)
-        skipped = ranges(0, n_parts) * _LATTICE_CHARS
-        starts = starts.repeat(n_parts) + skipped
-        lengths = np.minimum(lengths.repeat(n_parts) - skipped, _LATTICE_CHARS)
-        parts: list[str] = []
-        for first in range(0, len(starts), _LATTICES_AT_ONCE):
-            chosen = slice(first, first + _LATTICES_AT_ONCE)
-            parts += self._viterbi(lattice, starts[chosen], lengths[chosen])
-        decoded = pc.utf8_trim_whitespace(pc.binary_join(as_lists(pa.array(parts, pa.string()), n_parts), ""))
-        return pc.replace_with_mask(spellings, is_open, decoded)
-
-    def _viterbi(self, lattice: _Lattice, starts: np.ndarray, lengths: np.ndarray) -> list[str]:
-        """Decode many stretches of a lattice side by side. A state is the last four symbols of the current word."""
-        stretch, state, cost = np.arange(len(starts)), np.zeros(len(starts), np.uint64), np.zeros(len(starts))
-        history = []
-        for step in range(lengths.max() + 1):
-            alive = np.flatnonzero(lengths[stretch] >= step)
-            places = np.where(lengths[stretch[alive]] > step, starts[stretch[alive]] + step, -1)
-            path, reading, channel_cost = lattice.arcs(places)
-            before = alive[path]
-            stretch, state, cost = stretch[before], state[before], cost[before] + channel_cost
-            reading[(reading == _WORD_END) & (state == 0)] = _NOTHING
-
-            writes = np.flatnonzero(reading != _NOTHING)
-            grams = state[writes] << _SYMBOL_BITS | _symbols(reading[writes])
-            cost[writes] += self.costs(grams)
-            state[writes] = (grams & (1 << _SYMBOL_BITS * (_ORDER - 1)) - 1) * (reading[writes] != _WORD_END)
-
-            best = _cheapest_per_node(stretch.astype(np.uint64) << _SYMBOL_BITS * (_ORDER - 1) | state, cost)
-            stretch, state, cost = stretch[best], state[best], cost[best]
-            history.append((stretch, before[best], reading[best]))
-
-        written, current = np.zeros((len(starts), len(history) + 1), np.uint32), np.empty(0, np.int64)
-        written[:, -1] = ord("\n")
-        for step, (stretch, before, reading) in reversed(list(enumerate(history))):
-            current = np.concatenate([current, np.flatnonzero(lengths[stretch] == step)])
-            written[stretch[current], step] = reading[current]
-            current = before[current]
-        return written[written != _NOTHING].tobytes().decode("utf-32-le").split("\n")[:-1]
-
-
-@dataclass(frozen=True)
-class _Lattice:
-    """The readings of each written character. Place -1 is the end of a stretch, which can only end the word."""
-
-    kinds: np.ndarray
-    first_arcs: np.ndarray
-    readings: np.ndarray
-    costs: np.ndarray
-
-    @classmethod
-    def of(cls, points: np.ndarray, lengths: np.ndarray) -> _Lattice:
-        spelling = owners(lengths)
-        runs = np.diff(run_starts(points, spelling), append=len(points))
-        repeat = np.minimum(np.repeat(runs, runs), 3) * (ranges(0, runs) > 0)
-        is_inside = np.append((spelling[1:] == spelling[:-1]) & (folded_characters()[points[1:]] > 0), False)
-        situations = pa.array(points.astype(np.int64) << 3 | repeat << 1 | is_inside[: len(points)]).dictionary_encode()
-        arcs = [_readings(chr(code >> 3), code >> 1 & 3, bool(code & 1)) for code in situations.dictionary.to_pylist()]
-        arcs.append({_WORD_END: 0.0})
-        return cls(
-            np.append(situations.indices.to_numpy(), len(arcs) - 1),
-            offsets_of([len(choices) for choices in arcs]),
-            np.array([reading for choices in arcs for reading in choices], np.uint32),
-            np.array([cost for choices in arcs for cost in choices.values()]),
-        )
-
-    @property
-    def has_choice(self) -> np.ndarray:
-        return (np.diff(self.first_arcs) > 1)[self.kinds[:-1]]
-
-    def arcs(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All readings at these places: the index of the place, the reading and its cost."""
-        first, end = self.first_arcs[self.kinds[places]], self.first_arcs[self.kinds[places] + 1]
-        arcs = ranges(first, end - first)
-        return owners(end - first), self.readings[arcs], self.costs[arcs]
-
-
-def _cheapest_per_node(nodes: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """The index of the first cheapest path into each node. Nodes arrive almost sorted, which a stable sort exploits."""
-    order = np.argsort(nodes, kind="stable")
-    nodes, costs = nodes[order], costs[order]
-    firsts = run_starts(nodes)
-    lowest = np.repeat(np.minimum.reduceat(costs, firsts), np.diff(firsts, append=len(nodes)))
-    cheapest = np.flatnonzero(costs == lowest)
-    return order[cheapest[run_starts(nodes[cheapest])]]
-
-
-def _readings(character: str, repeat: int, is_inside: bool) -> dict[int, float]:
-    """The channel: what a character may stand for, at what cost.
-
-    ``repeat`` is 2 for the second of two equal characters, 3 for all but the first of more, and otherwise 0.
-    ``is_inside`` says that a letter or digit follows directly.
-    """
-    readings = dict.fromkeys(map(ord, LOOK_ALIKES.get(character, "")), _DISGUISE_COST)
-    if character.isdigit():
-        readings[_WORD_END] = _STRAY_DIGIT_COST
-    elif folded_characters()[ord(character)]:
-        readings[ord(character)] = 0.0
-    else:
-        readings[_WORD_END] = _MISSING_SPACE_COST * (is_inside and character not in _WORD_DIVIDERS)
-        readings[_NOTHING] = _FILLER_COST
-    if repeat:
-        readings[_NOTHING] = min(readings.get(_NOTHING, math.inf), _DOUBLING_COST if repeat == 2 else _STRETCHING_COST)
-    return readings
-
-
-def _with_spaced_words_joined(words: Words) -> Words:
-    """Make one unit of each run of single characters, so that the decoder decides which spaces are real."""
-    is_single = matches(words.vocabulary, r"^.[.,;:!?]*$")[words.codes]
-    text = owners(words.counts)
-    firsts = run_starts(is_single, text)
-    sizes = np.diff(firsts, append=len(text))
-    is_spaced = is_single[firsts] & (sizes >= _MIN_SPACED_RUN)
-    firsts, sizes = firsts[is_spaced], sizes[is_spaced]
-
-    vocabulary = words.vocabulary.cast(pa.string())
-    joined = pc.binary_join(as_lists(vocabulary.take(words.codes[ranges(firsts, sizes)]), sizes), " ")
-    codes, absorbed = words.codes.copy(), ranges(firsts + 1, sizes - 1)
-    codes[firsts] = len(vocabulary) + np.arange(len(firsts))
-    counts = words.counts - np.bincount(text[absorbed], minlength=len(words.counts))
-    return Words(pa.concat_arrays([vocabulary, joined]), np.delete(codes, absorbed), counts)
-
-
-def _normalized(vocabulary: pa.Array) -> pa.Array:
-    return pc.utf8_trim(pc.utf8_lower(pc.utf8_normalize(vocabulary, "NFKC")), _SENTENCE_MARKS)
-
-
-def _symbols(points: np.ndarray) -> np.ndarray:
-    """Characters folded into 12 bits. The symbol 0 is kept for what precedes a word."""
-    return (points % ((1 << _SYMBOL_BITS) - 1) + 1).astype(np.uint64)
-
-
-def _keys(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order from 1 up: the keys of the grams' ends of that length, and of those ends' contexts."""
-    for order in range(1, _ORDER + 1):
-        ends = grams & (1 << _SYMBOL_BITS * order) - 1 | order << _SYMBOL_BITS * _ORDER
-        yield ends, ends >> _SYMBOL_BITS << _SYMBOL_BITS
-
-
-def _homes(keys: np.ndarray, bits: int) -> np.ndarray:
-    return ((keys ^ keys >> 29) * GOLDEN >> 64 - bits).view(np.int64)
-
-
-def _summed(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys, and the sum of the amounts of each."""
-    distinct = pa.array(keys).dictionary_encode()
-    return distinct.dictionary.to_numpy(), np.bincount(distinct.indices.to_numpy(), amounts).astype(np.int64)
-
-
-def _count_grams(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """How often each gram of the highest order occurs. The counts of shorter ones follow from these."""
-    held, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for docs in slices:
-        words = Words.of(docs["text"])
-        spellings = _normalized(words.vocabulary).dictionary_encode()
-        repeats = np.bincount(spellings.indices.to_numpy()[words.codes], minlength=len(spellings.dictionary))
-        is_plain = matches(spellings.dictionary, _PLAIN_WORD)
-        points, lengths = code_points(spellings.dictionary.filter(is_plain))
-        symbols, lengths = _symbols(np.insert(points, offsets_of(lengths)[1:], _WORD_END)), lengths + 1
-        grams, positions, weights = symbols.copy(), ranges(0, lengths), np.repeat(repeats[is_plain], lengths)
-        for back in range(1, _ORDER):
-            grams |= (np.roll(symbols, back) << _SYMBOL_BITS * back) * (positions >= back)
-        held, counts = _summed(np.concatenate([held, grams]), np.concatenate([counts, weights]))
-        if len(held) >= _GRAMS_AT_ONCE:
-            yield {"gram": held, "count": counts}
-            held, counts = held[:0], counts[:0]
-    yield {"gram": held, "count": counts}
+        """Add, or replace, ``restored``: the likeliest words behind the whole ``text``, in lower case.
+
+        It is empty for a null text. Every row is returned, also with a null or repeated id.
+        """
+        return self.annotate(docs, lambda restored: {"restored": restored}, "restored string")
+
+    def annotate(self, docs: DataFrame, work: _Work, schema: str) -> DataFrame:
+        """Add, or replace, the columns that ``work`` derives from the restored texts."""
+        if shipped := self.shipped:
+            return annotate(docs, lambda texts: work(restore(texts, shipped.costs)), schema)
+        block_schema = f"documents array<{KEY_TYPE}>, texts array<string>, keys array<bigint>"
+        blocks = map_texts(docs.select(document_key(), "text"), _as_block, block_schema)
+        blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+        found = blocks.select("block", F.explode("keys").alias("key")).join(self.counts.hint("merge"), "key")
+        known = spread(found, "block").groupBy("block").agg(F.collect_list(F.struct("key", "count")).alias("counts"))
+        supplied = spread(blocks.drop("keys"), "block").join(known.hint("merge"), "block", "left")
+        findings = map_batches(supplied, partial(_restore_blocks, work), f"key {KEY_TYPE}, {schema}")
+        return attach(docs, first_per_group(findings, ["key"], ["key"]))
+
+
+def _plain_words(docs: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words that consist of letters alone, and how often each occurs."""
+    words = Words.of(docs["text"])
+    spellings = normalized(words.vocabulary).dictionary_encode()
+    repeats = np.bincount(spellings.indices.to_numpy()[words.codes], minlength=len(spellings.dictionary))
+    is_plain = matches(spellings.dictionary, _PLAIN_WORD)
+    return spellings.dictionary.filter(is_plain), repeats[is_plain]
+
+
+def _as_block(docs: pa.RecordBatch) -> Columns:
+    """One row for a slice of documents. The decoder prunes nothing, so it asks for the same ``keys`` at any costs."""
+    distinct, recent = np.zeros(0, np.uint64), []
+
+    def note_keys(contexts: np.ndarray, points: np.ndarray) -> np.ndarray:
+        nonlocal distinct, recent
+        recent.append(keys_of(contexts, points).ravel())
+        if sum(map(len, recent)) + len(recent) ** 2 > _KEYS_AT_ONCE:
+            distinct, recent = np.unique(np.concatenate([distinct, *recent])), []
+        return np.zeros(len(points))
+
+    restore(docs["text"], note_keys)
+    lists = {"documents": docs["key"], "texts": docs["text"]}
+    lists["keys"] = np.unique(np.concatenate([distinct, *recent])).view(np.int64)
+    return {name: as_lists(values, [len(values)]) for name, values in lists.items()}
+
+
+def _restore_blocks(work: _Work, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+        counts = GramCounts.of(*(field.to_numpy() for field in block["counts"].flatten().flatten()))
+        yield {"key": block["documents"].flatten(), **work(restore(block["texts"].flatten(), counts.costs))}

@@ -15,13 +15,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dishlane.llm.arrays import as_lists, owners, sigmoid
 from dishlane.llm.deobfuscation import CharacterModel
-from dishlane.llm.documents import Columns, annotate, map_texts, training_sample
+from dishlane.llm.documents import Columns, labelled_sample, map_texts
 from dishlane.llm.words import Words
 from dishlane.operators.frames import spread
 from dishlane.runtime import concurrently, materialize
@@ -38,6 +39,8 @@ _MARKER_LOG_ODDS = -6.0
 _CHANCE_MARGIN = 3.0
 _PENALTY = 0.1
 _EXAMPLES_PER_TASK = 5_000
+# How Spark ML marks a vector that is stored as indices and values.
+_SPARSE = 0
 
 
 @dataclass(frozen=True)
@@ -92,12 +95,15 @@ class ToxicityModel:
     def fit(cls, corpus: DataFrame, labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
         """Learn spelling from all of ``corpus``, and toxicity from at most ``max_examples`` rows of ``labelled``.
 
-        ``labelled`` has ``doc_id``, ``text`` and ``toxic``; rows whose label is not 0 or 1 teach nothing. Without
-        both labels, or any term that separates them, all texts score the smoothed share of toxic examples.
+        ``labelled`` has ``doc_id`` and ``toxic``, and a ``text`` unless that is in ``corpus``. Rows whose label is not
+        0 or 1 teach nothing. Without both labels, as with empty tables, or without any term that separates them, all
+        texts score the smoothed share of toxic examples.
         """
-        labelled = labelled.where(F.col("toxic").isin(0, 1)).select("doc_id", "text", F.col("toxic").cast("int"))
+        labelled = labelled.where(F.col("toxic").isin(0, 1)).withColumn("toxic", F.col("toxic").cast("int"))
         characters, sample = concurrently(
-            corpus.sparkSession, partial(CharacterModel.fit, corpus), partial(training_sample, labelled, max_examples)
+            corpus.sparkSession,
+            lambda: CharacterModel.fit(corpus),
+            lambda: labelled_sample(labelled, corpus, max_examples),
         )
         distinct = spread(sample.select("text", "toxic").distinct(), "text")
         examples = materialize(characters.transform(distinct).select(F.col("restored").alias("text"), "toxic"))
@@ -108,10 +114,9 @@ class ToxicityModel:
         if not lexicon.terms:
             return cls(characters, lexicon, np.zeros(0), math.log((n_toxic + 0.5) / (n_examples - n_toxic + 1)))
 
-        rows = map_texts(examples, partial(_feature_rows, lexicon), "terms array<int>, values array<float>, label int")
-        rows = rows.repartition(math.ceil(n_examples / _EXAMPLES_PER_TASK))
-        as_vector = F.udf(partial(SparseVector, len(lexicon.terms)), VectorUDT(), useArrow=False)
-        rows = materialize(rows.select(as_vector("terms", "values").alias("features"), "label"))
+        schema = StructType().add("features", VectorUDT()).add("label", "integer")
+        rows = map_texts(examples, partial(_feature_rows, lexicon), schema)
+        rows = materialize(rows.repartition(math.ceil(n_examples / _EXAMPLES_PER_TASK)))
         regression = LogisticRegression(regParam=_PENALTY / n_examples, standardization=False, maxIter=50, tol=1e-5)
         fitted = regression.fit(rows)
         return cls(characters, lexicon, fitted.coefficients.toArray(), fitted.intercept)
@@ -120,15 +125,17 @@ class ToxicityModel:
         """Add ``score``, the probability that the whole ``text``, however long, is toxic.
 
         A null text or one without words scores 0, and equal texts score the same. Every row is returned, repeated
-        or not. Other columns pass through; an existing ``score`` is replaced.
+        or not, and no documents give no rows. Other columns pass through; an existing ``score`` is replaced.
         """
-        return annotate(docs, self.predict, "score double")
+        score = partial(_scores, self.lexicon, self.weights, self.intercept)
+        return self.characters.annotate(docs, score, "score double")
 
-    def predict(self, texts: pa.Array) -> Columns:
-        words = Words.of(self.characters.restore(texts))
-        text, term, strength = self.lexicon.strengths(words)
-        evidence = np.bincount(text, self.weights[term] * strength, len(texts))
-        return {"score": sigmoid(self.intercept + evidence) * (words.counts > 0)}
+
+def _scores(lexicon: Lexicon, weights: np.ndarray, intercept: float, restored: pa.Array) -> Columns:
+    words = Words.of(restored)
+    text, term, strength = lexicon.strengths(words)
+    evidence = np.bincount(text, weights[term] * strength, len(restored))
+    return {"score": sigmoid(intercept + evidence) * (words.counts > 0)}
 
 
 def _terms(vocabulary: pa.Array) -> Iterator[pa.Array]:
@@ -164,4 +171,6 @@ def _weigh_terms(toxic_share: float, usual_words: float, examples: pa.RecordBatc
 def _feature_rows(lexicon: Lexicon, examples: pa.RecordBatch) -> Columns:
     text, term, strength = lexicon.strengths(Words.of(examples["text"]))
     counts = np.bincount(text, minlength=len(examples))
-    return {"terms": as_lists(term, counts), "values": as_lists(strength, counts), "label": examples["toxic"]}
+    kinds, sizes = np.full(len(examples), _SPARSE), np.full(len(examples), len(lexicon.terms))
+    fields = {"type": kinds, "size": sizes, "indices": as_lists(term, counts), "values": as_lists(strength, counts)}
+    return {"features": pa.record_batch(fields).to_struct_array(), "label": examples["toxic"]}

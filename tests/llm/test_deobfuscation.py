@@ -3,15 +3,17 @@
 import math
 import random
 from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pytest
 
-from dishlane.llm import deobfuscation
+from dishlane.llm import character_grams
 from dishlane.llm.deobfuscation import CharacterModel
 from tests.llm.corpus import documents
 
 SCRIPTS = ["abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшщыэюя", "αβγδεζηθικλμνξοπρτυφχψω"]
+SCRIPTS += ["".join(chr(0x4E00 + 4095 * step + offset) for step in range(5) for offset in range(6))]
 
 
 def grams_of(word):
@@ -24,21 +26,23 @@ def test_no_gram_takes_the_counts_of_another(spark):
     words = ["".join(rng.choices(rng.choice(SCRIPTS), k=12)) for _ in range(70_000)]
     seen, asked = words[100:], [gram for word in words[:200] for gram in grams_of(word)]
     texts = [" ".join(seen[first : first + 100] * 2) for first in range(0, len(seen), 100)]
-    model = CharacterModel.fit(documents(spark, list(enumerate(texts))).coalesce(1))
+    model = CharacterModel.fit(documents(spark, list(enumerate(texts))).coalesce(1), max_shipped=10**7)
 
     grams = [gram for word in seen for gram in grams_of(word)]
     ends = Counter(gram[-order:] for gram in grams for order in range(1, 6))
     contexts = Counter(gram[-order:-1] for gram in grams for order in range(1, 6))
 
     def cost(gram):
-        chance, smoothing = 1 / deobfuscation._ALPHABET_SIZE, deobfuscation._SMOOTHING
+        chance, smoothing = 1 / character_grams._ALPHABET_SIZE, character_grams._SMOOTHING
         for order in range(1, 6):
             chance = (2 * ends[gram[-order:]] + smoothing * chance) / (2 * contexts[gram[-order:-1]] + smoothing)
         return -math.log(chance)
 
-    def packed(gram):
-        symbols = deobfuscation._symbols(np.array(list(map(ord, gram.lstrip("^"))))).tolist()
-        return sum(symbol << 12 * back for back, symbol in enumerate(reversed(symbols)))
+    *earlier, last = np.array([list(map(ord, gram.replace("^", "\0"))) for gram in asked], np.uint32).T
+    states = reduce(character_grams.following, earlier, np.tile(character_grams.WORD_START, (len(asked), 1)))
+    assert model.shipped.costs(states, last) == pytest.approx(list(map(cost, asked)), abs=1e-5)
 
-    costs = model.costs(np.array(list(map(packed, asked)), np.uint64))
-    assert costs == pytest.approx(list(map(cost, asked)), abs=1e-5)
+
+def test_counts_beyond_the_bound_stay_on_the_cluster(spark):
+    model = CharacterModel.fit(documents(spark, [(1, "several words")]), max_shipped=10)
+    assert model.shipped is None and model.counts.count() > 10
