@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishlane.llm.arrays import GOLDEN, as_binary, from_binary, mix, owners, row_sums, run_starts, sigmoid
-from dishlane.llm.documents import Columns, annotate, map_batches, map_texts, training_sample
+from dishlane.llm.documents import Columns, annotate, labelled_sample, map_batches, map_texts
+from dishlane.llm.known_words import KnownWords
 from dishlane.llm.words import Words, matches
 from dishlane.operators.frames import spread
-from dishlane.runtime import concurrently, materialize_packed
+from dishlane.runtime import concurrently, materialize, materialize_packed
 
 MAX_EXAMPLES = 10_000
 
@@ -43,13 +44,18 @@ _WORD_KINDS = {
     "long": r"^.{7}",
     "overlong": r"^.{20}",
 }
-_N_SIGNALS = len(_WORD_KINDS) + 6
+# The first signals are the shares of unknown words and of words with unknown letter sequences.
+_N_LEXICAL = 2
+_N_SIGNALS = _N_LEXICAL + len(_WORD_KINDS) + 6
 # Shares are taken as if a text had this many more ordinary words, since a few words prove nothing.
 _EXTRA_WORDS = 5
 _NEARBY_WORDS = 64
 
 # Each signal counts by how far it passes these quantiles of the trusted documents.
-_KNOTS = (0.0, 0.5, 0.9, 0.99)
+_KNOTS = (0.0, 0.5, 0.9, 0.99, 1.0)
+# Weights decay towards 0, except those on being less familiar than every trusted document. Such text therefore
+# counts as bad even if the unlabelled documents have none to learn that from.
+_UNFAMILIAR_WEIGHT = -10.0
 # A fit ends when its next step promises to lower the objective by less than this.
 _TOLERANCE = 1e-8
 _WEIGHT_DECAY = 3e-4
@@ -72,6 +78,7 @@ _Rows = np.ndarray | _StoredRows
 class QualityModel:
     """An additive model over :func:`signals`; ``prior`` is the estimated share of good documents in web text."""
 
+    known: KnownWords
     knots: np.ndarray
     scales: np.ndarray
     weights: np.ndarray
@@ -83,43 +90,51 @@ class QualityModel:
     ) -> QualityModel:
         """Learn from the ``text`` of all ``unlabelled`` documents and at most ``max_examples`` trusted ones.
 
-        The ``prior`` is estimated unless it is given. Null and blank texts teach nothing; if either table has no
-        other, every text with a word scores 0.5.
+        ``trusted`` needs only a ``doc_id`` if its texts are among the unlabelled. The ``prior`` is estimated unless it
+        is given. Null and blank texts teach nothing; if either table has no other, every text with a word scores 0.5.
         """
+        sample = labelled_sample(trusted, unlabelled, max_examples)
+        sample = materialize(spread(sample.select("doc_id", "text"), "doc_id"))
+        known = KnownWords.fit(sample)
         sampled, stored = concurrently(
             trusted.sparkSession,
-            lambda: _sampled_signals(trusted, max_examples),
-            lambda: materialize_packed(_signal_table(unlabelled)),
+            lambda: _signal_table(sample, known).toArrow().sort_by("signals"),
+            lambda: materialize_packed(_signal_table(unlabelled, known)),
         )
-        return cls.from_signals(sampled, stored, prior)
+        return cls.from_signals(known, _signal_rows(sampled["signals"].combine_chunks()), stored, prior)
 
     @classmethod
-    def from_signals(cls, trusted: np.ndarray, unlabelled: DataFrame, prior: float | None = None) -> QualityModel:
+    def from_signals(
+        cls, known: KnownWords, trusted: np.ndarray, unlabelled: DataFrame, prior: float | None = None
+    ) -> QualityModel:
         if not len(trusted) or unlabelled.isEmpty():
             knots = np.zeros((len(_KNOTS), _N_SIGNALS))
-            return cls(knots, np.ones(_N_SIGNALS), np.zeros(knots.size + 1), 0.5)
+            return cls(known, knots, np.ones(_N_SIGNALS), np.zeros(knots.size + 1), 0.5)
         knots, scales = np.quantile(trusted, _KNOTS, axis=0), 3 * trusted.std(axis=0) + 0.05
         basis = partial(_basis, knots=knots, scales=scales)
         trusted, unlabelled = basis(trusted), _StoredRows(unlabelled, basis)
         if prior is None:
             prior = estimate_prior(trusted, unlabelled)
-        return cls(knots, scales, minimize_non_negative_risk(trusted, unlabelled, prior), prior)
+        leaning = np.zeros_like(knots)
+        leaning[-1, :_N_LEXICAL] = _UNFAMILIAR_WEIGHT
+        weights = minimize_non_negative_risk(trusted, unlabelled, prior, np.append(leaning, 0))
+        return cls(known, knots, scales, weights, prior)
 
     def transform(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability that the whole ``text``, however long, is good.
 
         Null, empty and blank texts score 0, and equal texts score the same. Every row is returned, repeated or
-        not. Other columns pass through; an existing ``score`` is replaced.
+        not, and no documents give no rows. Other columns pass through; an existing ``score`` is replaced.
         """
         return annotate(docs, self.predict, "score double")
 
     def predict(self, texts: pa.Array) -> Columns:
-        values, has_words = signals(texts)
+        values, has_words = signals(texts, self.known)
         return {"score": sigmoid((_basis(values, self.knots, self.scales) * self.weights).sum(axis=1)) * has_words}
 
 
-def signals(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A row per text that measures its kinds of words, its repetition and its size, and whether it has words."""
+def signals(texts: pa.Array, known: KnownWords) -> tuple[np.ndarray, np.ndarray]:
+    """A row per text that measures its vocabulary, kinds of words, repetition and size, and whether it has words."""
     words = Words.of(texts)
     text, codes = owners(words.counts), mix(words.codes)
     repeats_previous = (codes == np.roll(codes, 1)) & (np.diff(text, prepend=-1) == 0)
@@ -131,7 +146,8 @@ def signals(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         tagged = np.sort(text << 40 | (keys >> 24).astype(np.int64))
         return words.counts - np.bincount(tagged[run_starts(tagged)] >> 40, minlength=len(texts))
 
-    counts = [words.totals(matches(words.vocabulary, pattern)) for pattern in _WORD_KINDS.values()]
+    counts = known.strangeness(words)
+    counts += [words.totals(matches(words.vocabulary, pattern)) for pattern in _WORD_KINDS.values()]
     counts += [
         row_sums(repeats_previous, words.counts),
         n_repeats(codes ^ mix(mix(positions // _NEARBY_WORDS))),
@@ -182,10 +198,13 @@ def estimate_prior(trusted: np.ndarray, unlabelled: _Rows) -> float:
     return float(np.clip(unlabelled_above[best] / trusted_above[best], 0.01, 0.99))
 
 
-def minimize_non_negative_risk(trusted: np.ndarray, unlabelled: _Rows, prior: float) -> np.ndarray:
+def minimize_non_negative_risk(
+    trusted: np.ndarray, unlabelled: _Rows, prior: float, leaning: np.ndarray | float = 0.0
+) -> np.ndarray:
     """The weights of a logistic model. Whenever the estimated loss on bad rows is negative, a step raises it.
 
     That loss counts by its absolute value. Each step takes the ``blend`` of its gradient that brings it closest to 0.
+    The weights decay towards ``leaning``.
     """
     (n_unlabelled,), blend = _total(unlabelled, lambda rows: np.array([len(rows)])), 1.0
 
@@ -193,7 +212,7 @@ def minimize_non_negative_risk(trusted: np.ndarray, unlabelled: _Rows, prior: fl
         nonlocal blend
         as_good, as_bad = (prior * _loss(trusted, weights, label) / len(trusted) for label in (1, -1))
         mixed = _total(unlabelled, partial(_loss, weights=weights, label=-1)) / n_unlabelled
-        good, good_slope, good_curvature = _with_decay(as_good, weights)
+        good, good_slope, good_curvature = _with_decay(as_good, weights - leaning)
         bad, bad_slope, bad_curvature = _unpacked(mixed - as_bad, len(weights))
 
         # A negative blend may bend the objective downwards, where a plain Newton step would climb.
@@ -205,7 +224,7 @@ def minimize_non_negative_risk(trusted: np.ndarray, unlabelled: _Rows, prior: fl
         step, risk = for_good + blend * for_bad, good + abs(bad)
         return risk, step, risk - (good + good_slope @ step + abs(bad + bad_slope @ step))
 
-    return _descend(newton_step, np.zeros(trusted.shape[1]))
+    return _descend(newton_step, np.zeros(trusted.shape[1]) + leaning)
 
 
 def _total(rows: _Rows, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
@@ -264,9 +283,9 @@ def _basis(values: np.ndarray, knots: np.ndarray, scales: np.ndarray) -> np.ndar
     return np.column_stack([excess.reshape(len(values), knots.size), np.ones(len(values))])
 
 
-def _signal_table(docs: DataFrame) -> DataFrame:
+def _signal_table(docs: DataFrame, known: KnownWords) -> DataFrame:
     def measure(batch: pa.RecordBatch) -> Columns:
-        values, has_words = signals(batch["text"])
+        values, has_words = signals(batch["text"], known)
         return {"signals": as_binary(values[has_words].ravel(), np.full(has_words.sum(), _N_SIGNALS))}
 
     return map_texts(docs.select("text"), measure, "signals binary")
@@ -274,8 +293,3 @@ def _signal_table(docs: DataFrame) -> DataFrame:
 
 def _signal_rows(stored: pa.Array) -> np.ndarray:
     return from_binary(stored, np.float64)[0].reshape(-1, _N_SIGNALS)
-
-
-def _sampled_signals(docs: DataFrame, limit: int) -> np.ndarray:
-    sample = spread(training_sample(docs.select("doc_id", "text"), limit), "doc_id")
-    return _signal_rows(_signal_table(sample).toArrow().sort_by("signals")["signals"].combine_chunks())

@@ -1,4 +1,6 @@
 import random
+import re
+import string
 
 import numpy as np
 import pytest
@@ -47,6 +49,13 @@ def test_unseen_junk_is_recognized_without_a_negative_example(spark, model):
     assert np.mean([(row.score >= 0.5) == row.doc_id for row in scored]) >= 0.97
 
 
+def test_good_texts_fail_once_their_letters_are_replaced_at_random(spark, model):
+    # These texts are corrupted on purpose for the test.
+    rng = random.Random(36)
+    rows = [(n, re.sub("[a-z]", lambda _: rng.choice(string.ascii_lowercase), good(rng))) for n in range(100)]
+    assert max(row.score for row in model.transform(documents(spark, rows)).collect()) < 0.3
+
+
 def test_odd_rows_and_the_end_of_a_long_text_are_scored(spark, model):
     rng = random.Random(16)
     rows = [*ODD_ROWS, (1, prose(rng, 20_000) + " buy 42 »" * 100_000)]
@@ -67,6 +76,20 @@ def test_the_risk_stays_non_negative_where_a_model_could_memorize():
     assert np.logaddexp(0, unlabelled @ weights).mean() - 0.5 * np.logaddexp(0, trusted @ weights).mean() > -0.3
 
 
+def test_no_weights_of_a_grid_have_a_lower_risk():
+    rng = np.random.default_rng(37)
+    good_rows, bad_rows = (np.column_stack([rng.normal(mean, 1, 600), np.ones(600)]) for mean in (1, -1))
+    trusted, unlabelled = good_rows[:300], np.vstack([good_rows[300:], bad_rows[:200]])
+
+    def risk(weights):
+        as_good, as_bad = (np.logaddexp(0, sign * trusted @ weights).mean() for sign in (-1, 1))
+        on_bad = np.logaddexp(0, unlabelled @ weights).mean() - 0.6 * as_bad
+        return 0.6 * as_good + abs(on_bad) + 3e-4 * weights @ weights / 2
+
+    grid = np.mgrid[-4:4:0.1, -4:4:0.1].reshape(2, -1).T
+    assert risk(minimize_non_negative_risk(trusted, unlabelled, 0.6)) <= min(map(risk, grid))
+
+
 def test_the_query_is_right_on_held_out_labels(spark, small_dir):
     truth = {row["doc_id"]: row["quality"] for row in stored_rows(small_dir, "labels")}
     held_out = [row for row in queries.quality_scores(spark, small_dir).collect() if row.held_out]
