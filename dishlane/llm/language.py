@@ -3,14 +3,19 @@
 Both steps are tournaments of one-versus-one linear support vector machines on hashed character n-grams and
 words. A machine inside a family is trained on its two languages alone, so all its weight goes to what tells
 close relatives apart.
+
+A tournament can only choose among the languages that it knows. The winner's profile, the frequencies of its features,
+therefore also has to find the text typical, or the score falls to 0.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations, groupby
+from itertools import combinations, groupby, islice
+from math import comb
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +33,7 @@ from dishlane.runtime import materialize
 UNDETERMINED = "und"
 EXAMPLES_PER_LANGUAGE = 2_000
 
-# ISO 639-1 codes by language family. All codes that are not listed form one further family.
+# ISO 639-1 codes by language family. Languages with other codes are grouped by how alike their profiles are.
 FAMILIES = {
     "Germanic": ("af", "da", "de", "en", "fy", "is", "lb", "nb", "nl", "nn", "no", "sv"),
     "Romance": ("ca", "es", "fr", "gl", "it", "la", "oc", "pt", "ro"),
@@ -51,14 +56,49 @@ _MAX_EPOCHS = 30
 _TOLERANCE = 0.05
 # A text on a machine's margin, at distance 1, wins that duel with a confidence of 98%.
 _STEEPNESS = 4.0
+# The score rises from 0 to its full value as a text goes from the first to the second share of a usual text's fit.
+_TYPICALITY = (0.7, 0.9)
+# With learned families of this size and this many weights kept per machine, 200 languages take about 70 MB.
+_LEARNED_FAMILY_SIZE = 8
+_MACHINE_WEIGHTS = 1 << 13
+_PROFILE_WEIGHTS = 1 << 14
+
+
+class Sparse(NamedTuple):
+    """A vector over the feature slots."""
+
+    slots: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def largest(cls, dense: np.ndarray, n_kept: int) -> Sparse:
+        slots = np.sort(np.argpartition(-np.abs(dense), n_kept)[:n_kept])
+        slots = slots[dense[slots] != 0]
+        return cls(slots.astype(np.int32), dense[slots].astype(np.float16))
+
+    @classmethod
+    def from_bytes(cls, slots: bytes, values: bytes) -> Sparse:
+        return cls(np.frombuffer(slots, np.int32), np.frombuffer(values, np.float16))
+
+    def as_row(self) -> Columns:
+        return {"slots": [self.slots.tobytes()], "values": [self.values.tobytes()]}
+
+    def dense(self) -> np.ndarray:
+        dense = np.zeros(1 << _FEATURE_BITS, np.float32)
+        dense[self.slots] = self.values
+        return dense
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``families`` lists the learned languages by family; ``weights`` has a row for each of their :func:`_duels`."""
+    """``families`` lists the learned languages by family, and ``weights`` has a vector for each of their duels.
+
+    A language's profile holds the log frequency of each feature, scaled so that they average 1 in a usual text.
+    """
 
     families: list[list[str]]
-    weights: np.ndarray
+    weights: list[Sparse]
+    profiles: dict[str, Sparse]
 
     @classmethod
     def fit(
@@ -76,11 +116,17 @@ class LanguageModel:
         sample = sample.where(F.col("text").rlike(_LETTER)).withColumn("draw", F.xxhash64("text"))
         examples = materialize(map_texts(sample, _vectorize, "lang string, draw bigint, slots binary, values binary"))
 
+        by_language = spread(examples, "lang").sortWithinPartitions("lang", "draw")
+        found = sorted(map_batches(by_language, _profiles, "lang string, slots binary, values binary").collect())
+        profiles = {lang: Sparse.from_bytes(*profile) for lang, *profile in found}
+
         family_of = {code: family for family, codes in families.items() for code in codes}
-        learned: dict[str | None, list[str]] = {}
-        for (lang,) in sorted(examples.select("lang").distinct().collect()):
-            learned.setdefault(family_of.get(lang.lower().replace("_", "-").partition("-")[0]), []).append(lang)
-        duels = _duels(list(learned.values()))
+        listed: dict[str | None, list[str]] = {}
+        for lang in profiles:
+            listed.setdefault(family_of.get(lang.lower().replace("_", "-").partition("-")[0]), []).append(lang)
+        unlisted = {lang: profiles[lang] for lang in listed.pop(None, [])}
+        learned = sorted([*listed.values(), *_learned_families(unlisted)])
+        duels = _duels(learned)
 
         roles = [
             (number, lang, sign)
@@ -91,17 +137,17 @@ class LanguageModel:
         sides = small_table(docs.sparkSession, roles, "duel int, lang string, sign int")
         dealt = lookup(examples, sides, "lang", "inner")
         in_order = spread(dealt, "duel").sortWithinPartitions("duel", "draw", "sign")
-        weights = np.zeros((len(duels), 1 << _FEATURE_BITS), np.float32)
-        for duel, fitted in map_batches(in_order, _train_duels, "duel int, weights binary").collect():
-            weights[duel] = np.frombuffer(fitted, np.float32)
-        return cls(list(learned.values()), weights)
+        fitted = sorted(map_batches(in_order, _train_duels, "duel int, slots binary, values binary").collect())
+        return cls(learned, [Sparse.from_bytes(*weights) for _, *weights in fitted], profiles)
 
     def transform(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred`` and its ``score``: the confidence in the family times that in the language.
 
+        A text in a language that the model has not learned gets the nearest one, with a score at or near 0.
         The whole ``text`` counts, however long. A null text, one without a letter, and any text under a model
         that learned no language is ``und`` with score 0. Ties go to the first language in alphabetical order.
-        Every row is returned, repeated or not. Other columns pass through; the two added ones are replaced.
+        Every row is returned, repeated or not, and no documents give no rows. Other columns pass through; the two
+        added ones are replaced.
         """
         return annotate(docs, self.predict, "lang_pred string, score double")
 
@@ -109,41 +155,85 @@ class LanguageModel:
         words = Words.of(texts)
         languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.families:
-            slots, lengths = _features(words.vocabulary)
-            norms = _norms(words.totals(lengths))
-            rows = iter(self.weights)
-
-            def margins() -> np.ndarray:
-                return words.totals(row_sums(next(rows).take(slots), lengths).astype(float)) / norms
-
-            family, family_score = _tournament(len(self.families), margins, len(texts))
-            has_letter = words.totals(matches(words.vocabulary, _LETTER)) > 0
-            for number, members in enumerate(self.families):
-                member, member_score = _tournament(len(members), margins, len(texts))
-                chosen = has_letter & (family == number)
-                languages[chosen] = np.array(members, object)[member[chosen]]
-                scores[chosen] = (family_score * member_score)[chosen]
+            readable = np.flatnonzero(words.totals(matches(words.vocabulary, _LETTER)) > 0)
+            machines = iter(self.weights)
+            between, *within = (list(islice(machines, comb(len(own), 2))) for own in (self.families, *self.families))
+            everything = _Featured(np.arange(len(texts)), words, *_features(words.vocabulary))
+            for members, relatives, family_score in everything.only(readable).tournament(self.families, between):
+                for lang, won, score in relatives.tournament(members, within[self.families.index(members)]):
+                    confidence = family_score[np.searchsorted(relatives.rows, won.rows)] * score
+                    languages[won.rows], scores[won.rows] = lang, confidence * won.typicality(self.profiles[lang])
         return {"lang_pred": pa.array(languages, pa.string()), "score": scores}
 
 
+@dataclass(frozen=True)
+class _Featured:
+    """Some ``rows`` of a batch of texts, with the feature ``slots`` of their distinct words and how many each has."""
+
+    rows: np.ndarray
+    words: Words
+    slots: np.ndarray
+    lengths: np.ndarray
+
+    def only(self, chosen: np.ndarray) -> _Featured:
+        if len(chosen) == len(self.rows):
+            return self
+        counts = self.words.counts[chosen]
+        codes = pa.array(self.words.codes[ranges(offsets_of(self.words.counts)[chosen], counts)]).dictionary_encode()
+        used = codes.dictionary.to_numpy()
+        words = Words(self.words.vocabulary.take(used), codes.indices.to_numpy(), counts)
+        slots = self.slots[ranges(offsets_of(self.lengths)[used], self.lengths[used])]
+        return _Featured(self.rows[chosen], words, slots, self.lengths[used])
+
+    def sums(self, weights: Sparse) -> np.ndarray:
+        return self.words.totals(row_sums(weights.dense().take(self.slots), self.lengths).astype(float))
+
+    def tournament(self, classes: Sequence, machines: list[Sparse]) -> Iterator[tuple[object, _Featured, np.ndarray]]:
+        """Each class with the texts for which it wins the most duels, and its confidence in the closest of these."""
+        norms, shape = _norms(self.words.totals(self.lengths)), (len(classes), len(self.rows))
+        wins, confidence = np.zeros(shape), np.ones(shape)
+        for (first, second), weights in zip(combinations(range(len(classes)), 2), machines):
+            for_first = sigmoid(_STEEPNESS * self.sums(weights) / norms)
+            for side, chance in ((first, for_first), (second, 1 - for_first)):
+                wins[side] += chance > 0.5
+                confidence[side] = np.minimum(confidence[side], chance)
+        winners = np.argmax(wins + confidence / 2, axis=0)
+        for winner in np.unique(winners):
+            yield classes[winner], self.only(np.flatnonzero(winners == winner)), confidence[winner, winners == winner]
+
+    def typicality(self, profile: Sparse) -> np.ndarray | float:
+        """From 0 to 1. A language with a single example has an empty profile, and finds every text typical."""
+        if not len(profile.slots):
+            return 1.0
+        return np.interp(self.sums(profile) / self.words.totals(self.lengths), _TYPICALITY, (0, 1))
+
+
+def _learned_families(profiles: Mapping[str, Sparse]) -> list[list[str]]:
+    """Merge groups of languages, those with the highest mean cosine of profiles first, as long as they stay small."""
+    if not profiles:
+        return []
+    groups, dense = [[lang] for lang in profiles], (profile.dense() for profile in profiles.values())
+    products = np.array([[own[other.slots] @ other.values for other in profiles.values()] for own in dense])
+    lengths = np.sqrt(products.diagonal()).clip(1)
+    cosines = products / np.outer(lengths, lengths)
+    while True:
+        sizes = np.array(list(map(len, groups)))
+        fits = np.triu(np.add.outer(sizes, sizes) <= _LEARNED_FAMILY_SIZE, 1)
+        if not fits.any():
+            return list(map(sorted, groups))
+        kept, merged = np.unravel_index(np.where(fits, cosines / np.outer(sizes, sizes), -1).argmax(), fits.shape)
+        groups[kept] += groups.pop(merged)
+        cosines[kept] += cosines[merged]
+        cosines[:, kept] += cosines[:, merged]
+        cosines = np.delete(np.delete(cosines, merged, 0), merged, 1)
+
+
 def _duels(families: list[list[str]]) -> list[tuple[list[str], list[str]]]:
     """The languages on either side of each machine: all pairs of families, then the pairs within each family."""
     within = [([first], [second]) for members in families for first, second in combinations(members, 2)]
     return [*combinations(families, 2), *within]
 
 
-def _tournament(n_classes: int, next_margins: Callable[[], np.ndarray], n_texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each text, the class that wins the most duels and its confidence in the closest of them."""
-    wins, confidence = np.zeros((n_classes, n_texts)), np.ones((n_classes, n_texts))
-    for first, second in combinations(range(n_classes), 2):
-        for_first = sigmoid(_STEEPNESS * next_margins())
-        for side, chance in ((first, for_first), (second, 1 - for_first)):
-            wins[side] += chance > 0.5
-            confidence[side] = np.minimum(confidence[side], chance)
-    winners = np.argmax(wins + confidence / 2, axis=0)
-    return winners, confidence[winners, np.arange(n_texts)]
-
-
 def _features(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The feature slots of all words, end to end, and how many each has. Only letters count, in lower case."""
     letters = pc.replace_substring_regex(pc.utf8_lower(vocabulary), r"[^\p{L}\p{M}]+", "")
@@ -185,28 +275,48 @@ def _vectorize(docs: pa.RecordBatch) -> Columns:
     }
 
 
-def _train_duels(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Train one machine after another, on views of the batches, so that a task holds one copy of one sample."""
+def _examples_by(key: str, batches: Iterator[pa.RecordBatch], *more: str) -> Iterator[tuple[object, list[tuple]]]:
+    """The vectors and ``more`` columns of one ``key`` after another, as views, so that a task holds one sample once."""
 
     def examples() -> Iterator[tuple]:
         for batch in batches:
             slots, sizes = from_binary(batch["slots"], np.int32)
             values, _ = from_binary(batch["values"], np.float16)
-            vectors = (np.split(flat, offsets_of(sizes)[1:-1]) for flat in (slots, values))
-            yield from zip(batch["duel"].to_pylist(), *vectors, batch["sign"].to_pylist())
+            vectors = map(Sparse, *(np.split(flat, offsets_of(sizes)[1:-1]) for flat in (slots, values)))
+            yield from zip(batch[key].to_pylist(), vectors, *(batch[name].to_pylist() for name in more))
+
+    return ((value, [example[1:] for example in own]) for value, own in groupby(examples(), key=itemgetter(0)))
 
-    for duel, own in groupby(examples(), key=itemgetter(0)):
-        yield {"duel": [duel], "weights": [_train([example[1:] for example in own]).tobytes()]}
+
+def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """What is usual for a language is measured on one half of its examples, under the frequencies of the other."""
+
+    def log_frequencies(examples: list[tuple[Sparse]]) -> Sparse:
+        totals = np.zeros(1 << _FEATURE_BITS)
+        for ((slots, values),) in examples:
+            totals[slots] += values
+        return Sparse.largest(np.log1p(totals / totals.mean()), _PROFILE_WEIGHTS)
+
+    for lang, examples in _examples_by("lang", batches):
+        of_half = log_frequencies(examples[::2]).dense()
+        fits = [np.average(of_half[slots], weights=values) for ((slots, values),) in examples[1::2]]
+        usual, whole = np.median(fits or [0]), log_frequencies(examples).dense()
+        yield {"lang": [lang], **Sparse.largest(whole / (usual or np.inf), _PROFILE_WEIGHTS).as_row()}
+
+
+def _train_duels(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for duel, examples in _examples_by("duel", batches, "sign"):
+        yield {"duel": [duel], **Sparse.largest(_train(examples), _MACHINE_WEIGHTS).as_row()}
 
 
-def _train(rows: list[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
+def _train(rows: list[tuple[Sparse, int]]) -> np.ndarray:
     """Minimize the squared hinge loss by coordinate descent on its dual (Hsieh et al., 2008)."""
     weights, duals, softness = np.zeros(1 << _FEATURE_BITS, np.float32), [0.0] * len(rows), 1 / (2 * _COST)
     shuffler = np.random.default_rng(0)
     for _ in range(_MAX_EPOCHS):
         worst = 0.0
         for number in shuffler.permutation(len(rows)):
-            slots, values, sign = rows[number]
+            (slots, values), sign = rows[number]
             values = values.astype(np.float32)
             gradient = sign * float(weights.take(slots) @ values) - 1 + softness * duals[number]
             if gradient < 0 or duals[number]:

@@ -1,11 +1,14 @@
+import pickle
 import random
+import string
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from dishlane.llm import queries
-from dishlane.llm.language import LanguageModel
+from dishlane.llm import language, queries
+from dishlane.llm.language import LanguageModel, Sparse
 from tests.llm.corpus import SYLLABLES, documents, prose, with_clashing_columns
 from tests.support import assert_rows, stored_rows
 
@@ -40,6 +43,36 @@ def test_an_unknown_script_gets_a_low_score(spark, model):
     assert model.transform(documents(spark, [(1, "это совсем другой язык и другое письмо")])).first().score < 0.35
 
 
+def test_scores_match_a_plain_tournament_of_each_text(model):
+    def by_hand(text):
+        slots = language._features(pa.array(text.split()))[0]
+        family, *members = (own.dense()[slots].sum() / language._norms(len(slots)) for own in model.weights)
+        member = members[int(family < 0)]
+        lang = model.families[int(family < 0)][int(member < 0)]
+        typicality = np.clip((model.profiles[lang].dense()[slots].mean() - 0.7) / 0.2, 0, 1)
+        return lang, typicality / (1 + np.exp(-4 * abs(family))) / (1 + np.exp(-4 * abs(member)))
+
+    rng = random.Random(38)
+    texts = [" ".join(prose(rng, n, rng.choice(list(SYLLABLES))) for n in (9, rng.randint(1, 6))) for _ in range(80)]
+    predicted, (languages, scores) = model.predict(pa.array(texts)), zip(*map(by_hand, texts))
+    assert predicted["lang_pred"].to_pylist() == list(languages)
+    assert predicted["score"] == pytest.approx(scores, abs=1e-4)
+
+
+def test_a_hundred_unlisted_languages_form_small_families_and_a_small_model(spark):
+    rng, letters = random.Random(39), string.ascii_lowercase
+    shared = [["".join(rng.choices(letters, k=3)) for _ in range(6)] for _ in range(13)]
+    syllables = {f"x{n:02d}": shared[n % 13] + ["".join(rng.choices(letters, k=3)) for _ in "abcd"] for n in range(100)}
+
+    def text(lang):
+        return " ".join("".join(rng.choices(syllables[lang], k=2)) for _ in range(30))
+
+    fitted = LanguageModel.fit(labelled(spark, [(n, text(lang), lang) for n, lang in enumerate(list(syllables) * 6)]))
+    assert sorted(fitted.families) == [[f"x{n:02d}" for n in range(first, 100, 13)] for first in range(13)]
+    assert len(fitted.weights) < 500 and len(pickle.dumps(fitted)) < 10_000_000
+    assert fitted.predict(pa.array(map(text, syllables)))["lang_pred"].to_pylist() == list(syllables)
+
+
 def test_close_relatives_are_told_apart_by_a_few_words(spark):
     rng, markers = random.Random(13), {"da": "af", "nb": "av", "sv": "och", "xx": "zug"}
     texts = [(f"{prose(rng, 8)} {markers[lang]} " * 3, lang) for lang in list(markers) * 130]
@@ -57,7 +90,8 @@ def test_fewer_than_two_languages(spark, training, answer):
 
 
 def test_a_tie_goes_to_the_first_language(spark):
-    tied = LanguageModel([["de", "en"], ["es"]], np.zeros((2, 1 << 17), np.float32))
+    nothing = Sparse.from_bytes(b"", b"")
+    tied = LanguageModel([["de", "en"], ["es"]], [nothing] * 2, dict.fromkeys(["de", "en", "es"], nothing))
     assert_rows(tied.transform(documents(spark, [(1, "a")])), [(1, "a", "de", 0.25)])
 
 
