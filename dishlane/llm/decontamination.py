@@ -16,23 +16,28 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dishlane.llm.arrays import GOLDEN, mix, offsets_of, owners, ranges, row_sums, run_starts
 from dishlane.llm.documents import KEY_TYPE, Columns, attach, document_key, map_texts
 from dishlane.llm.words import code_points, folded_characters, to_numpy
 from dishlane.operators.frames import union_all
-from dishlane.runtime import materialize
+from dishlane.operators.joins import lookup
+from dishlane.runtime import materialize_packed
 
-# The benchmark is sent to the executors in blocks of about this many characters, one corpus scan for each.
+# The benchmark is sent to the executors in blocks of about this many characters.
 BLOCK_CHARS = 4_000_000
 
+# The kinds of match, from the weakest evidence of a leak to the strongest.
+KINDS = COMMON_PHRASE, SHORT_ITEM, PASSAGE = ["common phrase", "short item", "passage"]
+
 # A stretch of text with more shared q-grams than this is searched in halves, which bounds a task's memory.
 _MAX_HITS = 1 << 19
 _ALIGNED_AT_ONCE = 8192
 _GAP = 0
-_LEAK = "item_id bigint, start bigint, end bigint, edits int"
+_LEAK = "item_id bigint, start bigint, end bigint, edits int, item_chars int"
+_MOST_SCREEN_BITS = 26
 
 
 @dataclass(frozen=True)
@@ -43,7 +48,8 @@ class MatchRule:
     close together. A shorter item is one passage. Windows start at every offset, unless a ``stride`` is given.
 
     Items under ``min_chars`` would match by chance if edited, so they must occur exactly, as whole words. Any
-    ``excerpt_words`` consecutive words of an item that occur so are a leak too, however short they are.
+    ``excerpt_words`` consecutive words of an item that occur so are a leak too, however short they are. A short item
+    that more than ``chance_texts`` different texts hold is a common phrase, and proves nothing.
     """
 
     passage_chars: int = 50
@@ -53,6 +59,7 @@ class MatchRule:
     min_chars: int = 30
     long_passage_chars: int = 80
     excerpt_words: int = 13
+    chance_texts: int = 10
 
     def __post_init__(self) -> None:
         if not 0 < self.q <= self.min_chars <= self.passage_chars or self.stride < 1 or self.error_rate < 0:
@@ -79,13 +86,14 @@ def find_leaks(
     """Add ``leaks``: one entry per item of ``benchmark`` (``item_id``, ``text``) that has a passage in ``text``.
 
     An entry has the ``item_id``, the ``start`` and ``end`` in code points of the stretch that holds the item's
-    passages, and the fewest ``edits`` of any of them. Entries ascend by id; a clean document has none.
+    passages, the fewest ``edits`` of any of them, and its ``kind`` among the ``KINDS``. Entries ascend by id.
 
     Every row is returned, also with a null or repeated id. Texts of any length are searched whole; null and
     empty ones are clean, as is everything if the benchmark is empty. Null items are ignored, and items that share
-    an id share an entry. Other columns pass through; an existing ``leaks`` is replaced.
+    an id share an entry. Other columns pass through; an existing ``leaks`` is replaced. No documents give no rows.
     """
-    leak = F.struct("item_id", F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits"))
+    place = F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits")
+    leak = F.struct("item_id", *place, F.lit(KINDS)[F.max("strength")].alias("kind"))
     leaks = (
         _search(docs, benchmark, rule, block_chars)
         .groupBy("key", "item_id")
@@ -96,24 +104,49 @@ def find_leaks(
     return attach(docs, leaks).withColumn("leaks", F.coalesce("leaks", F.array()))
 
 
+def is_contaminated() -> Column:
+    """Whether the ``leaks`` of a document hold more than common phrases."""
+    return F.exists("leaks", lambda leak: leak["kind"] != COMMON_PHRASE)
+
+
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, in which :func:`find_leaks` finds nothing."""
-    return attach(docs, _search(docs, benchmark, rule, block_chars).select("key").distinct(), "left_anti")
+    """The rows of ``docs``, unchanged, in which :func:`find_leaks` finds nothing but common phrases."""
+    leaks = _search(docs, benchmark, rule, block_chars).where(F.col("strength") > KINDS.index(COMMON_PHRASE))
+    return attach(docs, leaks.select("key").distinct(), "left_anti")
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, rule: MatchRule, block_chars: int) -> DataFrame:
+    """All matches, each with the ``strength`` of its kind, from one scan of the corpus.
+
+    If the benchmark needs several blocks, that scan only stores the documents that pass a :class:`Screen` for them.
+    """
     items = benchmark.where(F.isnotnull("text")).select("item_id", F.make_valid_utf8("text").alias("text"))
-    n_blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / block_chars)
-    keyed = docs.select(document_key(), "text")
+    n_chars = items.agg(F.sum(F.length("text"))).first()[0] or 1
+    n_blocks, keyed = math.ceil(n_chars / block_chars), docs.select(document_key(), "text")
+
+    def blocks() -> Iterator[list[pa.Array]]:
+        for number in range(n_blocks):
+            block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).distinct().toArrow()
+            yield [column.combine_chunks() for column in block.columns]
+
+    if n_blocks > 1:
+        screen = Screen(n_chars, rule)
+        for _, texts in blocks():
+            screen.add(texts)
+        keyed = materialize_packed(map_texts(keyed, screen.candidates, f"key {KEY_TYPE}, text string"))
+    searches = (map_texts(keyed, GramIndex(*block, rule).search, f"key {KEY_TYPE}, {_LEAK}") for block in blocks())
+    return _with_strength(union_all(map(materialize_packed, searches)), rule)
 
-    def search_block(number: int) -> DataFrame:
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).distinct().toArrow()
-        index = GramIndex(block["item_id"].combine_chunks(), block["text"].combine_chunks(), rule)
-        return materialize(map_texts(keyed, index.search, f"key {KEY_TYPE}, {_LEAK}"))
 
-    return union_all(map(search_block, range(n_blocks)))
+def _with_strength(matches: DataFrame, rule: MatchRule) -> DataFrame:
+    matches = matches.withColumn("item", F.xxhash64("item_id", "item_chars"))
+    is_short = F.col("item_chars") < rule.min_chars
+    holders = matches.where(is_short).groupBy("item").agg(F.count_distinct("key.content").alias("n_texts"))
+    strength = F.when(F.col("n_texts") > rule.chance_texts, KINDS.index(COMMON_PHRASE))
+    strength = strength.when(is_short, KINDS.index(SHORT_ITEM)).otherwise(KINDS.index(PASSAGE))
+    return lookup(matches, holders, "item").withColumn("strength", strength)
 
 
 @dataclass(frozen=True)
@@ -238,6 +271,50 @@ def _gram_hashes(characters: np.ndarray, q: int) -> np.ndarray:
     return grams
 
 
+class Screen:
+    """A filter of bounded size for a benchmark of any size, which passes every document that can hold a match.
+
+    By the q-gram lemma, a match needs so many of its item's q-grams within one passage's length. Each q-gram has that
+    share of ``_ENOUGH`` as its credit in the low bits of a slot. The two high bits mark the beginnings and the wholes
+    of short phrases. Hashes that share a slot only let more documents pass.
+    """
+
+    _ENOUGH, _BEGINS_PHRASE, _IS_PHRASE = 63, 64, 128
+
+    def __init__(self, n_chars: int, rule: MatchRule) -> None:
+        self.rule, self.bits = rule, min(n_chars.bit_length() + 6, _MOST_SCREEN_BITS)
+        self.slots = np.zeros(1 << self.bits, np.uint8)
+
+    def add(self, items: pa.Array) -> None:
+        rule, folded = self.rule, _Folded.of(items)
+        is_long = folded.ends - folded.starts >= rule.min_chars
+        starts, lengths = folded.starts[is_long], (folded.ends - folded.starts)[is_long]
+        needed = rule.shared_grams(np.minimum(lengths, np.array(rule.widths)[:, None])).min(axis=0)
+        slots = _gram_hashes(folded.characters, rule.q)[ranges(starts, lengths - rule.q + 1)] >> 32 - self.bits
+        credits = np.repeat(-(-self._ENOUGH // needed), lengths - rule.q + 1).astype(np.uint8)
+        np.maximum.at(self.slots, slots, self.slots[slots] & (self._BEGINS_PHRASE | self._IS_PHRASE) | credits)
+        for beginnings, wholes, _ in _Phrases(folded, rule).levels:
+            self.slots[beginnings.to_numpy() >> 64 - self.bits] |= self._BEGINS_PHRASE
+            self.slots[wholes >> 64 - self.bits] |= self._IS_PHRASE
+
+    def candidates(self, docs: pa.RecordBatch) -> Columns:
+        texts, passes = _Folded.of(docs["text"]), np.zeros(len(docs), bool)
+        credits = self.slots.take(_gram_hashes(texts.characters, self.rule.q) >> 32 - self.bits) & self._ENOUGH
+        places, longest = np.flatnonzero(credits), self.rule.widths[-1] + self.rule.edit_budget(self.rule.widths[-1])
+        before = offsets_of(credits[places])
+        is_enough = before[np.searchsorted(places, places + longest)] - before[:-1] >= self._ENOUGH
+        passes[np.searchsorted(texts.starts, places[is_enough], side="right") - 1] = True
+
+        doc, _, _, words = texts.words()
+        firsts, hashes = np.arange(len(words)), np.zeros(len(words), np.uint64)
+        for depth in range(self.rule.excerpt_words):
+            hashes = hashes * GOLDEN + words.take(firsts + depth, mode="clip")
+            marks = self.slots[hashes >> 64 - self.bits]
+            passes[doc[firsts[marks & self._IS_PHRASE > 0]]] = True
+            firsts, hashes = firsts[marks & self._BEGINS_PHRASE > 0], hashes[marks & self._BEGINS_PHRASE > 0]
+        return {name: docs[name].filter(passes) for name in ("key", "text")}
+
+
 class GramIndex:
     """The q-grams of a block of benchmark items, sorted by hash, with a table that rules out most others."""
 
@@ -273,6 +350,7 @@ class GramIndex:
             "start": texts.origins[start] - texts.text_origins[doc],
             "end": texts.origins[end - 1] + 1 - texts.text_origins[doc],
             "edits": edits,
+            "item_chars": self.lengths[item],
         }
 
     def _hits(self, characters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

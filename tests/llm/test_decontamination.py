@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from dishlane.llm import decontamination, queries
-from dishlane.llm.decontamination import GramIndex, MatchRule, drop_contaminated, find_leaks
+from dishlane.llm.decontamination import GramIndex, MatchRule, Screen, drop_contaminated, find_leaks, is_contaminated
 from dishlane.operators.frames import small_table
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns, words
 from tests.support import assert_rows, stored_rows
@@ -62,6 +62,11 @@ def test_the_filter_loses_no_match_of_a_full_alignment(monkeypatch, rule, max_hi
     index = GramIndex(pa.array(range(len(items))), pa.array(items), rule)
     found = pa.table(index.search(pa.record_batch({"key": range(len(texts)), "text": texts}))).to_pandas()
     assert found.groupby(["key", "item_id"])["edits"].min().to_dict() == expected
+    screen = Screen(sum(map(len, items)), rule)
+    for item in items:
+        screen.add(pa.array([item]))
+    passed = screen.candidates(pa.record_batch({"key": range(len(texts) + 1), "text": [*texts, prose(rng, 99, "es")]}))
+    assert {doc for doc, _ in expected} <= set(passed["key"].to_pylist()) <= set(range(len(texts)))
     assert 20 < len(expected) < 80 and max(expected.values()) >= rule.edit_budget(rule.passage_chars) - 1
 
 
@@ -80,16 +85,41 @@ def test_leaks_are_located_and_clean_documents_stay(spark, block_chars):
     marked = find_leaks(docs, benchmark, block_chars=block_chars).collect()
     found = {row.doc_id: list(map(tuple, row.leaks)) for row in marked if row.leaks}
     assert found.keys() == {1, 2, 3, 5, 6, 9004, None} and [leak[0] for leak in found[3]] == [2]
-    assert found[1] == [(1, len(long_text), len(long_text + first), 0)]
-    assert found[2] == [(1, 0, len(shouted), 0), (2, len(shouted) + 1, len(leaking[1][1]), 0)]
+    assert found[1] == [(1, len(long_text), len(long_text + first), 0, "passage")]
+    assert found[2] == [(1, 0, len(shouted), 0, "passage"), (2, len(shouted) + 1, len(leaking[1][1]), 0, "passage")]
     own = ("own key", "own leaks", "own a.b")
     assert_rows(drop_contaminated(docs, benchmark, block_chars=block_chars), [(*row, *own) for row in clean])
 
 
+def test_ten_blocks_find_the_same_leaks_in_one_scan_of_the_corpus(spark, monkeypatch):
+    rng = random.Random(41)
+    items = [prose(rng, 30) for _ in range(20)]
+    texts = [f"{prose(rng, 50, 'fr')} {edited(rng, item, 3)}" for item in items]
+    docs = documents(spark, list(enumerate(texts + [prose(rng, 80, "fr") for _ in range(200)])))
+    benchmark = small_table(spark, enumerate(items), "item_id bigint, text string")
+    in_one_block, map_texts, rows_read = find_leaks(docs, benchmark), decontamination.map_texts, []
+
+    def counting(rows, *work):
+        rows_read.append(rows.count())
+        return map_texts(rows, *work)
+
+    monkeypatch.setattr(decontamination, "map_texts", counting)
+    assert_rows(find_leaks(docs, benchmark, block_chars=sum(map(len, items)) // 10 + 1), in_one_block)
+    assert rows_read == [220] + [20] * 10
+
+
+def test_a_common_phrase_is_reported_but_deletes_nothing(spark):
+    rows = [(n, f"the end of story {n}") for n in range(11)] + [(n, "The quokka riddle") for n in range(20, 40)]
+    benchmark = small_table(spark, [(1, "The"), (2, "quokka riddle?")], "item_id bigint, text string")
+    found = find_leaks(documents(spark, rows), benchmark).select(is_contaminated(), "leaks.kind").distinct()
+    assert_rows(found, [(False, ["common phrase"]), (True, ["common phrase", "short item"])])
+    assert_rows(drop_contaminated(documents(spark, rows), benchmark), rows[:11])
+
+
 def leaks_in(texts, items):
     index = GramIndex(pa.array(range(len(items))), pa.array(items), MatchRule())
     found = pa.table(index.search(pa.record_batch({"key": range(len(texts)), "text": texts})))
-    return {tuple(row.values()) for row in found.to_pylist()}
+    return {tuple(row.values()) for row in found.drop_columns("item_chars").to_pylist()}
 
 
 def test_short_items_match_exactly_and_as_whole_words():
