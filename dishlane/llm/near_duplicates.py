@@ -27,7 +27,7 @@ from dishlane.llm.arrays import GOLDEN, as_binary, as_lists, from_binary, mix, o
 from dishlane.llm.components import connected_components, renamed_by, smallest_connected
 from dishlane.llm.dart_minhash import signatures
 from dishlane.llm.documents import KEY_TYPE, Columns, document_key, map_batches, map_texts, unused_name
-from dishlane.llm.words import Words, hashes
+from dishlane.llm.words import Words, hashes, matches
 from dishlane.operators.frames import not_null, spread, union_all
 from dishlane.operators.joins import broadcast_if_small, lookup
 from dishlane.operators.ranking import first_per_group
@@ -42,6 +42,11 @@ _TEXT_BITS = 8
 _HASH_BITS = 64 - _TEXT_BITS
 _MATRIX_CELLS = 1 << 22
 
+# The scripts that are written without spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+# The content in the key of an earlier text, which sorts after that of any current one.
+_EARLIER = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -61,31 +66,43 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` (the smallest id of its class) and ``is_duplicate``.
 
-    Words are split at white space and lower-cased. A text with fewer words than a shingle is one shingle, so it
-    matches only its copies; null, empty and blank texts form one class. Texts of any length are compared whole,
-    and a similarity equal to the threshold links.
+    Words are split at white space and lower-cased; in scripts without spaces, each character is a word. A text with
+    fewer words than a shingle is one shingle, so it matches only its copies; null, empty and blank texts form one
+    class. Texts of any length are compared whole, and a similarity equal to the threshold links.
 
     Classes depend on texts alone. A null id is the last choice for a class id, and repeated rows get the same
     result. Other columns are ignored. No documents give no rows.
     """
-    return _keepers(docs, similarity, block_texts).select(
+    return _keepers(docs.select(document_key(), "text"), similarity, block_texts).select(
         "key.doc_id", F.col("keeper.doc_id").alias("class_id"), (F.col("key") != F.col("keeper")).alias("is_duplicate")
     )
 
 
 def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_texts: int = BLOCK_TEXTS
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_texts: int = BLOCK_TEXTS,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
-    """Exactly one row, unchanged, of each of the :func:`near_duplicate_classes`: one with its smallest id."""
-    key = unused_name()
-    keepers = _keepers(docs, similarity, block_texts).where("key = keeper").select(F.col("key").alias(key))
+    """Exactly one row, unchanged, of each of the :func:`near_duplicate_classes`: one with its smallest id.
+
+    Cleaning can hide a copy, by removing just what it shares with its original. ``earlier`` may therefore give one
+    former ``text`` per ``doc_id``. A document also goes if its former text is in the class of a smaller id.
+    """
+    versions, key = docs.select(document_key(), "text"), unused_name()
+    if earlier is not None:
+        earlier_key = F.struct("doc_id", F.lit(_EARLIER)).cast(KEY_TYPE)
+        versions = versions.union(not_null(earlier, "doc_id").select(earlier_key, "text"))
+    is_former = F.col("key.content") == _EARLIER
+    keepers = materialize_packed(_keepers(versions, similarity, block_texts).where(F.expr("key = keeper") | is_former))
+    hidden_copies = keepers.where(is_former & F.expr("key.doc_id != keeper.doc_id")).select("key.doc_id")
+    kept = keepers.where(~is_former).select("key.doc_id", F.col("key").alias(key)).distinct()
     distinct_rows = first_per_group(docs.withColumn(key, document_key()), [key], ["doc_id"])
-    return distinct_rows.join(keepers.distinct(), key, "left_semi").drop(key)
+    return distinct_rows.join(kept.join(hidden_copies, "doc_id", "left_anti").select(key), key, "left_semi").drop(key)
 
 
 def _keepers(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
-    """The ``key`` of each row, and that of the ``keeper`` of its class."""
-    docs = docs.select(document_key(), "text")
+    """For a table of ``key`` and ``text``: the key of each row, and that of the ``keeper`` of its class."""
     schema = f"key {KEY_TYPE}, fingerprint binary, size bigint, buckets array<bigint>"
     sketches = materialize_packed(map_texts(docs, partial(_sketch, similarity), schema))
     # The top bits of a node's number grow with its copies, which makes the largest number a good pivot.
@@ -196,6 +213,8 @@ def _shingle_sets(similarity: Similarity, docs: pa.RecordBatch) -> Columns:
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    if matches(texts, _UNSPACED).any():
+        texts = pc.replace_substring_regex(texts, _UNSPACED, r" \0 ")
     words = Words.of(texts)
     return hashes(pc.utf8_lower(words.vocabulary))[words.codes], words.counts
 

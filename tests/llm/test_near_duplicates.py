@@ -78,6 +78,13 @@ def test_one_row_of_each_class_stays(spark):
     assert_rows(drop_near_duplicates(docs), [(*row, "own key", "own node", "own keeper", "own a.b") for row in kept])
 
 
+def test_scripts_without_spaces_are_shingled_by_character(spark):
+    rng = random.Random(40)
+    first, second = ("".join(chr(0x4E00 + rng.randrange(500)) for _ in range(3000)) for _ in range(2))
+    docs = documents(spark, [(1, first), (2, f"{first[:1500]}。{first[1500:]}"), (3, second)])
+    assert_rows(near_duplicate_classes(docs), [(1, 1, False), (2, 1, True), (3, 3, False)])
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
 
