@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,9 @@ from dishlane.llm.arrays import (
 )
 from dishlane.llm.documents import KEY_TYPE, Columns, attach, document_key, map_batches, map_texts
 from dishlane.llm.words import Words, hashes, matches, to_numpy
-from dishlane.operators.frames import spread
+from dishlane.operators.frames import not_null, spread
 from dishlane.operators.joins import lookup
+from dishlane.operators.ranking import first_per_group
 from dishlane.runtime import materialize, shuffle_width
 
 # A leaf with more tokens than this, or than one task's share, is counted by many tasks instead of one.
@@ -64,34 +66,34 @@ class TemplateTree:
         if self.leading_tokens < 0 or not 0 < self.similarity <= 1 or self.min_documents < 2:
             raise ValueError(f"Need leading_tokens >= 0, similarity in (0, 1] and min_documents >= 2, not {self}")
 
-    def documents_needed(self, n_tokens: np.ndarray) -> np.ndarray:
-        return np.where(n_tokens >= self.long_tokens, 2, self.min_documents)
 
-
-def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False) -> DataFrame:
+def drop_template_lines(
+    docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool | Literal["long"] = False
+) -> DataFrame:
     """Remove from ``text`` the lines whose template recurs, and list their numbers from 0 in ``dropped_lines``.
 
     With ``keep_first``, the document with the smallest id keeps its lines of each template, so that an article
-    with many near copies survives once. Exact copies count as one document and are treated alike.
+    with many near copies survives once. With ``"long"`` it keeps only its long lines, and short boilerplate goes
+    everywhere. Exact copies count as one document and are treated alike.
 
     Every row is returned, also with a null or repeated id. Null texts stay null, blank lines always stay, and a
     text that loses all its lines becomes empty. Lines may be of any length. Tokens that tie in support are all
     constant. A line of nothing but values must match verbatim. Other columns pass through; an existing
-    ``dropped_lines`` is replaced.
+    ``dropped_lines`` is replaced. No documents give no rows.
     """
-    places = _with_templates(docs, tree).select("leaf", "template", "needed", F.inline("places"))
+    places = _with_templates(docs, tree).select("leaf", "template", "is_long", F.inline("places"))
 
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "content"))["content"]
     recurring = (
-        places.groupBy("leaf", "template", "needed", "key.content")
+        places.groupBy("leaf", "template", "is_long", "key.content")
         .agg(F.min("key.doc_id").alias("doc_id"))
-        .groupBy("leaf", "template", "needed")
+        .groupBy("leaf", "template", "is_long")
         .agg(F.count("*").alias("documents"), first.alias("first_content"))
-        .where(F.col("documents") >= F.col("needed"))
+        .where(F.col("documents") >= F.when(F.col("is_long"), 2).otherwise(tree.min_documents))
     )
-    dropped = lookup(places.drop("needed"), recurring.drop("documents", "needed"), ["leaf", "template"], "inner")
+    dropped = lookup(places.drop("is_long"), recurring.drop("documents"), ["leaf", "template"], "inner")
     if keep_first:
-        dropped = dropped.where("key.content != first_content")
+        dropped = dropped.where(F.expr("key.content != first_content") | (~F.col("is_long") & (keep_first == "long")))
 
     marked = attach(docs, dropped.groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("dropped_lines")))
     return marked.withColumns(
@@ -102,6 +104,22 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), ke
     )
 
 
+def before_line_removal(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text`` of each original that is in ``docs`` with some of its lines removed; one per id.
+
+    Only the hashes of the lines are compared.
+    """
+
+    def outline(table: DataFrame, lines: str) -> DataFrame:
+        hashed = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line)).alias(lines)
+        return first_per_group(not_null(table, "doc_id").select("doc_id", document_key(), hashed), ["doc_id"], ["key"])
+
+    both = outline(originals, "all_lines").join(outline(docs, "kept_lines").drop("key"), "doc_id")
+    is_part = F.size(F.array_except("kept_lines", "all_lines")) == 0
+    shortened = both.where(is_part & (F.size("kept_lines") < F.size("all_lines")))
+    return attach(originals.select("doc_id", "text"), shortened.select("key"), "left_semi")
+
+
 def _without_dropped_lines() -> Column:
     def remainder(lines):
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped_lines")
@@ -167,7 +185,7 @@ def _cells(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def _with_templates(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``leaf``, ``template``, documents ``needed`` and ``places`` of all lines but those known to be rare."""
+    """The ``leaf``, ``template``, ``is_long`` and ``places`` of all lines but those known to be rare."""
     leaves = map_texts(docs.select("text"), lambda part: _Lines.of(part["text"]).leaves(tree), "leaf bigint, size int")
     sizes = materialize(leaves.groupBy("leaf").agg(F.sum("size").alias("size")))
     share = (sizes.agg(F.sum("size")).first()[0] or 0) / shuffle_width(docs.sparkSession)
@@ -177,7 +195,7 @@ def _with_templates(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     lines = map_texts(keyed, partial(_parse, tree=tree), f"leaf bigint, tokens array<int>, {_PLACES}")
     group = F.when(F.col("crowded"), F.xxhash64("places")).otherwise(F.col("leaf"))
     grouped = spread(lookup(lines, crowded, "leaf").withColumn("group", group), "group").sortWithinPartitions("group")
-    schema = f"leaf bigint, template bigint, needed int, tokens array<int>, {_PLACES}"
+    schema = f"leaf bigint, template bigint, is_long boolean, tokens array<int>, {_PLACES}"
     found = map_batches(grouped, partial(_generalize_whole_leaves, tree=tree), schema)
     found = materialize(found.withColumn("row", F.monotonically_increasing_id()))
     from_crowded = _generalize_crowded_leaves(found.where(F.isnull("template")).drop("template"), tree)
@@ -187,8 +205,8 @@ def _with_templates(docs: DataFrame, tree: TemplateTree) -> DataFrame:
 def _generalize_whole_leaves(batches: Iterator[pa.RecordBatch], tree: TemplateTree) -> Iterator[Columns]:
     """Find the templates of leaves that fit in a task, and pass on the lines of the others with their tokens."""
     for batch in whole_groups(batches, "group"):
-        needed = tree.documents_needed(pc.list_value_length(batch["tokens"]).to_numpy())
-        batch = batch.append_column("needed", pa.array(needed))
+        is_long = pc.list_value_length(batch["tokens"]).to_numpy() >= tree.long_tokens
+        needed, batch = np.where(is_long, 2, tree.min_documents), batch.append_column("is_long", pa.array(is_long))
         is_crowded = to_numpy(batch["crowded"].is_valid())
         if is_crowded.any():
             crowded = batch.filter(is_crowded)
@@ -209,7 +227,7 @@ def _generalize_whole_leaves(batches: Iterator[pa.RecordBatch], tree: TemplateTr
         yield {
             "leaf": lines["leaf"].filter(frequent),
             "template": templates[frequent],
-            "needed": lines["needed"].filter(frequent),
+            "is_long": lines["is_long"].filter(frequent),
             "tokens": pa.nulls(frequent.sum()),
             "places": lines["places"].filter(frequent),
         }
@@ -235,4 +253,4 @@ def _generalize_crowded_leaves(lines: DataFrame, tree: TemplateTree) -> DataFram
         .withColumn("least_support", F.element_at("cells", n_constant)["support"])
         .select("row", F.xxhash64(constant).alias("template"))
     )
-    return lookup(lines, templates, "row").select("leaf", "template", "needed", "places")
+    return lookup(lines, templates, "row").select("leaf", "template", "is_long", "places")

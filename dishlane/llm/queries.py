@@ -9,23 +9,20 @@ from pyspark.sql import functions as F
 
 from dishlane.llm.alignment import align_tokenizers
 from dishlane.llm.centroids import cluster_vectors
-from dishlane.llm.decontamination import find_leaks
-from dishlane.llm.documents import training_sample
+from dishlane.llm.decontamination import find_leaks, is_contaminated
 from dishlane.llm.html_text import extract_main_text
 from dishlane.llm.kd_search import quantized, top_inner_products
 from dishlane.llm.language import LanguageModel
 from dishlane.llm.line_templates import drop_template_lines
 from dishlane.llm.near_duplicates import near_duplicate_classes
 from dishlane.llm.packing import cut_into_pieces, pack_pieces
-from dishlane.llm.quality import MAX_EXAMPLES as QUALITY_EXAMPLES
 from dishlane.llm.quality import QualityModel
 from dishlane.llm.simhash import simhash_components
 from dishlane.llm.token_links import count_links, summarize_alignments
-from dishlane.llm.toxicity import MAX_EXAMPLES as TOXICITY_EXAMPLES
 from dishlane.llm.toxicity import ToxicityModel
 from dishlane.llm.url_rules import judge_urls
 from dishlane.operators.frames import small_table
-from dishlane.runtime import materialize, materialize_columns
+from dishlane.runtime import materialize_columns
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 PIECE_TOKENIZER_FILE = "piece_bpe_32k.model"
@@ -49,8 +46,11 @@ def tokenizer_file(tokenizer_dir: str | None = None, name: str = TOKENIZER_FILE)
 
 
 def template_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines whose template recurs across documents, and which lines those were."""
-    cleaned = drop_template_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """Every document without the lines whose template recurs across documents, and which lines those were.
+
+    A long line stays in the first document that has it, so shared prose is not lost to the corpus.
+    """
+    cleaned = drop_template_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"), keep_first="long")
     return cleaned.withColumn("n_dropped", F.size("dropped_lines"))
 
 
@@ -71,7 +71,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, learned from the documents labelled good outside a held-out fifth."""
     docs, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0
     trusted = read_table(spark, data_dir, "labels").where(~held_out & (F.col("quality") == 1))
-    model = QualityModel.fit(_with_texts(trusted.select("doc_id"), docs, QUALITY_EXAMPLES), docs)
+    model = QualityModel.fit(trusted.select("doc_id"), docs)
     return _decisions(model.transform(docs), held_out, MIN_GOOD_SCORE)
 
 
@@ -85,7 +85,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, learned from the labels outside a held-out fifth."""
     docs, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0
     labels = read_table(spark, data_dir, "labels").where(~held_out & F.isnotnull("toxic"))
-    model = ToxicityModel.fit(docs, _with_texts(labels.select("doc_id", "toxic"), docs, TOXICITY_EXAMPLES))
+    model = ToxicityModel.fit(docs, labels.select("doc_id", "toxic"))
     return _decisions(model.transform(docs), held_out, MIN_TOXIC_SCORE)
 
 
@@ -93,7 +93,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a passage of the benchmark, with the items and places."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     marked = find_leaks(docs, read_table(spark, data_dir, "benchmark"))
-    return marked.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
+    return marked.select("doc_id", is_contaminated().alias("contaminated"), "leaks")
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,11 +141,6 @@ def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds
 
 
-def _with_texts(labels: DataFrame, docs: DataFrame, limit: int) -> DataFrame:
-    """The texts of at most ``limit`` labels. So few can be broadcast, and the corpus stays where it is."""
-    return docs.select("doc_id", "text").join(F.broadcast(materialize(training_sample(labels, limit))), "doc_id")
-
-
 def _decisions(scored: DataFrame, held_out: Column, min_score: float) -> DataFrame:
     predicted = (F.col("score") >= min_score).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

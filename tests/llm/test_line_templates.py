@@ -4,11 +4,12 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql.types import StructType
 
-from dishlane.llm import line_templates
+from dishlane.llm import line_templates, queries
 from dishlane.llm.line_templates import TemplateTree, drop_template_lines
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns, words
-from tests.support import assert_rows
+from tests.support import assert_rows, write_parquet
 
 
 def cleaned_by_brute_force(rows, tree, keep_first):
@@ -84,6 +85,16 @@ def test_a_long_line_recurs_from_two_documents(spark, monkeypatch, max_leaf_toke
     assert_rows(result, [(1, [] if keep_first else [1, 3]), (2, [1, 3]), (3, []), (4, [])])
 
 
+def test_the_query_keeps_an_edited_article_once_and_drops_a_footer_everywhere(spark, tmp_path):
+    rng = random.Random(4)
+    article, addition, other = "\n".join(prose(rng, n) for n in (60, 12, 80)), prose(rng, 40), prose(rng, 40)
+    texts = [article, f"{article}\n{addition}", other]
+    rows = [(n, f"{text}\nPosted by user{n} on {n + 11} May") for n, text in enumerate(texts)]
+    write_parquet(tmp_path / "documents.parquet", rows, StructType.fromDDL("doc_id bigint, text string"))
+    expected = [(0, article, [3], 1), (1, addition, [0, 1, 2, 4], 4), (2, other, [1], 1)]
+    assert_rows(queries.template_line_dedup(spark, str(tmp_path)), expected)
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_template_lines(documents(spark, [])).collect() == []
 
