@@ -16,7 +16,7 @@ from dishlane.llm.cli import folder_arguments, publish_result
 from dishlane.llm.decontamination import drop_contaminated
 from dishlane.llm.documents import set_aside
 from dishlane.llm.language import UNDETERMINED, LanguageModel
-from dishlane.llm.line_templates import drop_template_lines
+from dishlane.llm.line_templates import before_line_removal, drop_template_lines
 from dishlane.llm.near_duplicates import drop_near_duplicates
 from dishlane.llm.packing import cut_into_pieces, pack_pieces
 from dishlane.llm.queries import read_table, tokenizer_file
@@ -27,40 +27,66 @@ MIN_LANGUAGE_SCORE = 0.35
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, have no letter or are in no language that ``docs`` states for any document.
+    """Keep the documents that are in a language which ``docs`` states for any document, and set ``lang`` to it.
 
-    ``lang`` becomes the predicted language, which corrects wrong and missing ones.
+    A document stays if the prediction confirms its ``lang``, or is sure enough to correct a wrong or missing one. Null
+    texts, texts without a letter and unlabelled texts in any other language go. A text counts whole, however long.
+    Null and repeated ids and rows are judged alike, other columns come back intact, and no documents give no rows.
+    If no document has both a letter and a ``lang``, nothing can be learned and all pass through.
     """
+    model = LanguageModel.fit(docs)
 
     def keep(rows: DataFrame) -> DataFrame:
-        is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-        return LanguageModel.fit(rows).transform(rows).where(is_known).withColumn("lang", F.col("lang_pred"))
+        is_sure = (F.col("score") >= MIN_LANGUAGE_SCORE) | (F.col("lang_pred") == F.col("lang"))
+        known = model.transform(rows).where((F.col("lang_pred") != UNDETERMINED) & is_sure)
+        return known.withColumn("lang", F.col("lang_pred"))
 
-    return set_aside(docs, ["lang_pred", "score"], keep)
+    return set_aside(docs, ["lang_pred", "score"], keep) if model.families else docs
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each recurring line template in its first document only, and drop the documents that this empties."""
+    """Leave each recurring line template in its first document only, and drop the documents that this empties.
+
+    Texts that were null or empty before stay, and lines may be of any length. Repeated rows and exact copies count as
+    one document and are treated alike; a null id is the last choice for the first. ``n_chars`` is brought up to date
+    if there is such a column, and all others come back intact. No documents give no rows.
+    """
 
     def clean(rows: DataFrame) -> DataFrame:
-        cleaned = drop_template_lines(rows, keep_first=True).withColumn("n_chars", F.length("text").cast("bigint"))
+        cleaned = drop_template_lines(rows, keep_first=True)
         return cleaned.where((F.size("dropped_lines") == 0) | F.col("text").rlike(r"\S"))
 
-    return set_aside(docs, ["dropped_lines"], clean)
+    lengths = {name: F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"}
+    return set_aside(docs, ["dropped_lines"], clean).withColumns(lengths)
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of copies and near copies."""
-    return drop_near_duplicates(docs)
+    """Keep the document with the smallest id of each class of copies and near copies.
+
+    The stage before has taken from a near copy the very lines that it shares with its original. A shortened document
+    is therefore compared both as it is now and as the folder's ``documents`` have it.
+
+    Null, empty and blank texts form one class, and long texts are compared whole. One of a repeated row stays, and a
+    null id is the last choice. Rows come back unchanged, whatever their other columns. No documents give no rows.
+    """
+    return drop_near_duplicates(docs, earlier=before_line_removal(docs, read_table(spark, sf_dir, "documents")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the folder's ``benchmark``."""
+    """Drop the documents that hold a passage of the folder's ``benchmark``. A merely common phrase drops none.
+
+    Null and empty texts stay, and long ones are searched whole. Null and repeated ids and rows are judged by their
+    text. Rows come back unchanged, whatever their other columns. No documents give no rows; no items drop none.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its 16-bit token ids and its place in a sequence of 2048."""
+    """One row per piece of a document, with its 16-bit token ids and its place in a sequence of 2048.
+
+    A null or empty text is one piece that holds the end id, and a long one is cut into several. Every row is packed,
+    also with a null or repeated id. Other columns are left out. No documents give no pieces.
+    """
     return pack_pieces(cut_into_pieces(docs, tokenizer_file(), id_bytes=2))
 
 

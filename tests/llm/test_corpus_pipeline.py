@@ -6,9 +6,10 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from dishlane.llm.queries import tokenizer_file
-from tests.llm.corpus import prose
-from tests.support import write_parquet
+from dishlane.llm.queries import read_table, tokenizer_file
+from dishlane.runtime import materialize_columns
+from tests.llm.corpus import ODD_ROWS, prose, with_clashing_columns
+from tests.support import assert_rows, write_parquet
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string, dropped_lines string"
 
@@ -61,5 +62,47 @@ def test_each_stage_removes_its_own_kind_and_the_rest_is_packed_whole(spark, fol
     assert [tokenizer.decode(np.frombuffer(own, "<u2")[:-1]) for own in ids] == clean
 
 
+def apply_stages(spark, folder, *names):
+    docs = read_table(spark, folder, "documents")
+    for name in names:
+        docs = materialize_columns(dict(corpus_pipeline.STAGES)[name](spark, docs, folder))
+    return docs
+
+
+def test_a_near_copy_goes_although_line_dedup_has_left_only_a_scrap_of_it(spark, folder_with):
+    rng = random.Random(42)
+    article, quoting = [prose(rng, 60) for _ in range(8)], prose(rng, 300)
+    copies = [(2, [*article[:3], prose(rng, 15), *article[3:]]), (3, [f"{article[0]} eau", *article[1:]])]
+    rows = [(n, "\n".join(lines), "en") for n, lines in [(1, article), *copies, (4, [quoting, article[5]])]]
+    kept = apply_stages(spark, folder_with(rows, []), "line_dedup", "near_dedup")
+    assert_rows(kept.select("doc_id", "text"), [rows[0][:2], (4, quoting)])
+
+
+@pytest.mark.parametrize("labelled", [["en", "de", "es"], ["en"], []])
+def test_an_unlabelled_language_is_never_relabelled(spark, folder_with, labelled):
+    rng, languages = random.Random(43), ["en", "de", "es", "fr"] * 15
+    rows = [(n, prose(rng, 60, lang), lang if lang in labelled and n > 8 else None) for n, lang in enumerate(languages)]
+    expected = [(n, lang) for n, lang in enumerate(languages) if lang in labelled] or [(row[0], None) for row in rows]
+    assert_rows(apply_stages(spark, folder_with(rows, []), "language_id").select("doc_id", "lang"), expected)
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [9004, 9004, None]),
+        ("line_dedup", [doc_id for doc_id, _ in ODD_ROWS]),
+        ("near_dedup", [9001, 9004, None]),
+        ("decontamination", [doc_id for doc_id, _ in ODD_ROWS]),
+        ("packing", [doc_id for doc_id, _ in ODD_ROWS]),
+    ],
+)
+def test_each_stage_alone_takes_odd_rows_and_clashing_columns(spark, folder_with, name, kept):
+    folder = folder_with([(*row, "en") for row in ODD_ROWS], [(1, None)])
+    docs = with_clashing_columns(read_table(spark, folder, "documents").drop("n_chars"), "key", "lang_pred", "leaks")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    assert_rows(result.select("doc_id"), [(doc_id,) for doc_id in kept])
+    assert name == "packing" or result.dtypes == docs.dtypes
+
+
 def test_no_documents_give_no_pieces(spark, folder_with):
     assert corpus_pipeline.run(spark, folder_with([], [])).collect() == []
