@@ -26,7 +26,7 @@ from xxhash import xxh3_128_digest
 from dishlane.llm.arrays import GOLDEN, as_binary, as_lists, from_binary, mix, offsets_of, owners, ranges
 from dishlane.llm.components import connected_components, renamed_by, smallest_connected
 from dishlane.llm.dart_minhash import signatures
-from dishlane.llm.documents import KEY_TYPE, Columns, document_key, map_batches, map_texts, unused_name
+from dishlane.llm.documents import KEY_TYPE, Columns, attach, document_key, map_batches, map_texts, unused_name
 from dishlane.llm.words import Words, hashes, matches
 from dishlane.operators.frames import not_null, spread, union_all
 from dishlane.operators.joins import broadcast_if_small, lookup
@@ -93,12 +93,19 @@ def drop_near_duplicates(
     if earlier is not None:
         earlier_key = F.struct("doc_id", F.lit(_EARLIER)).cast(KEY_TYPE)
         versions = versions.union(not_null(earlier, "doc_id").select(earlier_key, "text"))
-    is_former = F.col("key.content") == _EARLIER
-    keepers = materialize_packed(_keepers(versions, similarity, block_texts).where(F.expr("key = keeper") | is_former))
-    hidden_copies = keepers.where(is_former & F.expr("key.doc_id != keeper.doc_id")).select("key.doc_id")
-    kept = keepers.where(~is_former).select("key.doc_id", F.col("key").alias(key)).distinct()
-    distinct_rows = first_per_group(docs.withColumn(key, document_key()), [key], ["doc_id"])
-    return distinct_rows.join(kept.join(hidden_copies, "doc_id", "left_anti").select(key), key, "left_semi").drop(key)
+    rows = materialize_packed(_keepers(versions, similarity, block_texts).groupBy("key", "keeper").count())
+    hidden = rows.where(_is_former() & F.expr("key.doc_id != keeper.doc_id")).selectExpr("key.doc_id AS hidden_id")
+    current = rows.where(~_is_former()).join(hidden, F.expr("key.doc_id = hidden_id"), "left")
+    judged = current.selectExpr("key", "count", "key = keeper AND hidden_id IS NULL AS stays")
+    exceptions = materialize_packed(judged.where("NOT stays OR count > 1"))
+
+    repeated = attach(docs, exceptions.where("stays").select("key"), "left_semi").withColumn(key, document_key())
+    once = first_per_group(repeated, [key], ["doc_id"]).drop(key)
+    return attach(docs, exceptions.select("key"), "left_anti").union(once)
+
+
+def _is_former() -> Column:
+    return F.col("key.content") == _EARLIER
 
 
 def _keepers(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
@@ -129,14 +136,13 @@ def _first_key() -> Column:
 
 def _links(docs: DataFrame, texts: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
     """Edges between nodes that connect exactly what the similar pairs of all buckets connect."""
-    entries = texts.select("node", "size", F.explode("buckets").alias("bucket"))
-    ends = entries.groupBy("bucket").agg(F.min("node").alias("lowest"), F.max("node").alias("pivot"))
-    pivots = materialize_packed(ends.where("lowest < pivot").drop("lowest"))
-    members = materialize_packed(entries.join(pivots, "bucket"))
+    entries = texts.select("node", "size", "key", F.explode("buckets").alias("bucket"))
+    pivots = materialize_packed(entries.groupBy("bucket").agg(_pivot().alias("pivot")).where(F.isnotnull("pivot")))
+    members = materialize_packed(entries.drop("key").join(pivots, "bucket"))
     followers = members.where("node != pivot")
 
     candidates = texts.select("key", "node").join(members, "node", "left_semi")
-    candidates = first_per_group(docs, ["key"], ["key"]).join(candidates, "key")
+    candidates = first_per_group(lookup(docs, candidates, "key", "inner"), ["key"], ["key"])
     shingle = partial(_shingle_sets, similarity)
     shingles = materialize_packed(map_texts(candidates, shingle, "node bigint, shingles binary"))
 
@@ -153,6 +159,12 @@ def _links(docs: DataFrame, texts: DataFrame, similarity: Similarity, block_text
     return components.toDF("left", "right").unionByName(compare(_unsettled_tiles(followers, shingles, block_texts)))
 
 
+def _pivot() -> Column:
+    """Aggregate: a bucket's largest node; null if it has one text, or just a document's current and former text."""
+    is_one_document = (F.count("*") == 2) & (F.bit_xor(F.xxhash64("key.doc_id")) == 0) & F.bool_or(_is_former())
+    return F.when((F.count("*") > 1) & ~is_one_document, F.max("node"))
+
+
 def _unsettled_tiles(members: DataFrame, shingles: DataFrame, block_texts: int) -> DataFrame:
     """One or two ``blocks`` per row, such that any two members of a bucket from different components meet in one.
 
