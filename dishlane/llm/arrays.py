@@ -68,6 +68,14 @@ def bounded_slices(lengths: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(first, end) for first, end in pairwise([*firsts, len(lengths)]))
 
 
+def distinct_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each value among the distinct ones, and one position at which each of those occurs."""
+    encoded = pa.array(values).dictionary_encode()
+    numbers, positions = encoded.indices.to_numpy().astype(np.int64), np.empty(len(encoded.dictionary), np.int64)
+    positions[numbers] = np.arange(len(numbers))
+    return numbers, positions
+
+
 def summed(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys, and the sum of the whole amounts of each."""
     distinct = pa.array(keys).dictionary_encode()

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property, reduce
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 
-from dishlane.llm.arrays import as_binary, from_binary, mix, offsets_of, ranges, summed
+from dishlane.llm.arrays import GOLDEN, distinct_values, mix, offsets_of, ranges, summed
 from dishlane.llm.documents import Columns
 from dishlane.llm.words import code_points
 
@@ -27,6 +28,7 @@ _SMOOTHING = 4.0
 _ALPHABET_SIZE = 100
 # Costs are multiples of this, so that their sums are exact in any order.
 _COST_STEP = 2.0**-24
+_MEMO_BITS = 20
 
 
 def extended(keys: np.ndarray, points: np.ndarray | int) -> np.ndarray:
@@ -51,7 +53,7 @@ def keys_of(contexts: np.ndarray, points: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class GramCounts:
-    """A hash table of counts. A key lies in the first free slot from its home on; free slots have the key 0."""
+    """A hash table of counts. Keys ascend, each in the first free slot from its home on; free slots are highest."""
 
     keys: np.ndarray
     counts: np.ndarray
@@ -63,12 +65,26 @@ class GramCounts:
         order = np.argsort(keys)
         slots = np.maximum.accumulate(_homes(keys[order], bits) - ranks) + ranks
         size = slots.max(initial=1 << bits) + 2
-        table = cls(np.zeros(size, np.uint64), np.zeros(size, np.float32), bits)
+        table = cls(np.full(size, np.iinfo(np.uint64).max), np.zeros(size, np.float32), bits)
         table.keys[slots], table.counts[slots] = keys[order], counts[order]
         return table
 
     def costs(self, contexts: np.ndarray, points: np.ndarray) -> np.ndarray:
         """The negative log probability of each character, given its row of contexts."""
+        grams, (recent_grams, recent_costs) = extended(contexts[:, -1], points), self._memo
+        slots = _homes(grams, _MEMO_BITS)
+        costs, new = recent_costs.take(slots), np.flatnonzero(recent_grams.take(slots) != grams)
+        if len(new):
+            costs[new] = self._smoothed_costs(contexts.take(new, axis=0), points[new])
+            recent_grams[slots[new]], recent_costs[slots[new]] = grams[new], costs[new]
+        return costs
+
+    @cached_property
+    def _memo(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each of a fixed number of slots, the last gram that was asked for there and its cost."""
+        return np.zeros(1 << _MEMO_BITS, np.uint64), np.zeros(1 << _MEMO_BITS)
+
+    def _smoothed_costs(self, contexts: np.ndarray, points: np.ndarray) -> np.ndarray:
         counts = self._counts_of(keys_of(contexts, points).ravel()).reshape(-1, 2, ORDER)
         chance = np.full(len(points), 1 / _ALPHABET_SIZE)
         for of_grams, of_contexts in counts.T:
@@ -76,34 +92,33 @@ class GramCounts:
         return np.rint(-np.log(chance) / _COST_STEP) * _COST_STEP
 
     def _counts_of(self, keys: np.ndarray) -> np.ndarray:
-        slots, pending = _homes(keys, self.home_bits), np.arange(len(keys))
+        slots = _homes(keys, self.home_bits)
+        pending = np.flatnonzero(self.keys.take(slots) < keys)
         while len(pending):
-            held = self.keys[slots[pending]]
-            pending = pending[(held != keys[pending]) & (held != 0)]
             slots[pending] += 1
-        return self.counts[slots]
+            pending = pending[self.keys.take(slots[pending]) < keys[pending]]
+        return self.counts.take(slots) * (self.keys.take(slots) == keys)
 
 
 def count_grams(vocabularies: Iterator[tuple[pa.Array, np.ndarray]]) -> Iterator[Columns]:
     """Subtotals of ``count`` by ``key`` for some batches of words, given with how often each occurs."""
-    held, counts = pa.array([], pa.binary()), np.zeros(0)
+    held, counts = np.zeros((ORDER, 0), np.uint32), np.zeros(0)
     for words, repeats in vocabularies:
         points, lengths = code_points(words)
         points, lengths = np.insert(points, offsets_of(lengths)[1:], WORD_END), lengths + 1
         positions = ranges(0, lengths)
-        grams = np.column_stack([np.roll(points, back) * (positions >= back) for back in reversed(range(ORDER))])
-        distinct = pa.concat_arrays([held, as_binary(grams.ravel(), np.full(len(grams), ORDER))]).dictionary_encode()
-        held, amounts = distinct.dictionary, np.concatenate([counts, np.repeat(repeats, lengths)])
-        counts = np.bincount(distinct.indices.to_numpy(), amounts)
-        if len(held) >= _GRAMS_AT_ONCE:
+        grams = np.hstack([held, [np.roll(points, back) * (positions >= back) for back in reversed(range(ORDER))]])
+        numbers, examples = distinct_values(reduce(lambda key, row: (key + row) * GOLDEN, grams, np.uint64(0)))
+        held, counts = grams[:, examples], np.bincount(numbers, np.concatenate([counts, np.repeat(repeats, lengths)]))
+        if len(counts) >= _GRAMS_AT_ONCE:
             yield _by_key(held, counts)
-            held, counts = held[:0], counts[:0]
+            held, counts = held[:, :0], counts[:0]
     yield _by_key(held, counts)
 
 
-def _by_key(longest_grams: pa.Array, counts: np.ndarray) -> Columns:
-    """The counts of all shorter grams, and of all contexts, follow from those of the longest."""
-    *earlier, last = from_binary(longest_grams, np.uint32)[0].reshape(-1, ORDER).T
+def _by_key(longest_grams: np.ndarray, counts: np.ndarray) -> Columns:
+    """The counts of all shorter grams, and of all contexts, follow from those of the longest, one in each column."""
+    *earlier, last = longest_grams
     *_, contexts = accumulate(earlier, following, initial=np.tile(WORD_START, (len(last), 1)))
     keys, totals = zip(*(summed(column, counts) for column in keys_of(contexts, last).T.copy()))
     return {"key": np.concatenate(keys).view(np.int64), "count": np.concatenate(totals)}

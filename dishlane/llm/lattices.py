@@ -17,8 +17,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from dishlane.llm.arrays import as_lists, bounded_slices, offsets_of, owners, ranges, row_sums, run_starts
-from dishlane.llm.character_grams import WORD_END, WORD_START, extended, following
+from dishlane.llm.arrays import (
+    as_lists,
+    bounded_slices,
+    distinct_values,
+    offsets_of,
+    owners,
+    ranges,
+    row_sums,
+    run_starts,
+)
+from dishlane.llm.character_grams import WORD_END, WORD_START, following
 from dishlane.llm.words import Words, code_points, folded_characters, matches
 
 # The letters that a character may stand for: leetspeak, censoring marks, and Cyrillic and Greek look-alikes.
@@ -135,7 +144,10 @@ class _Lattice:
         return cls(offsets_of(sizes)[kinds], sizes[kinds], readings, costs, language_costs)
 
     def decode_whole(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-        return pa.array(self._walk(starts, lengths, _Paths.at_word_starts(len(starts))).text, pa.string())
+        """Spellings of like length are walked together, so that few walks take many steps."""
+        order, texts = np.argsort(lengths), np.empty(len(starts), object)
+        texts[order] = self._walk(starts[order], lengths[order], _Paths.at_word_starts(len(starts))).text
+        return pa.array(texts, pa.string())
 
     def decode_in_parts(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
         """The same result for long spellings, in far fewer steps (after Maleki et al., 2014).
@@ -175,34 +187,39 @@ class _Lattice:
 
     def _viterbi(self, starts: np.ndarray, lengths: np.ndarray, entries: _Paths) -> _Paths:
         """Continue paths through many stretches of the lattice side by side, and give those that reach the ends."""
-        stretch, contexts, cost = entries[:3]
+        (stretch, contexts, cost), state = entries[:3], np.arange(len(entries.stretch))
         history, arrivals = [], []
         for step in range(lengths.max()):
             places = np.minimum(starts[stretch] + step, len(self.n_readings) - 1)
             n_arcs = self.n_readings[places] * (lengths[stretch] > step)
             before, arcs = owners(n_arcs), ranges(self.first_arcs[places], n_arcs)
-            reading, cost, contexts = self.readings[arcs], cost[before] + self.costs[arcs], contexts[before]
-            reading[(reading == WORD_END) & (contexts[:, -1] == WORD_START[-1])] = _NOTHING
+            stretch, state, reading = stretch[before], state[before], self.readings[arcs]
 
-            writes = np.flatnonzero(reading != _NOTHING)
-            grams = pa.array(extended(contexts[writes, -1], reading[writes])).dictionary_encode()
-            gram, examples = grams.indices.to_numpy(), np.empty(len(grams.dictionary), np.int64)
-            examples[gram] = writes
-            cost[writes] += self.language_costs(contexts[examples], reading[examples])[gram]
-            contexts[writes] = following(contexts[examples], reading[examples])[gram]
+            # Many paths make the same move, from the same state with the same reading. It is worked out once.
+            move, examples = distinct_values(contexts[:, -1].take(state) + reading)
+            contexts, reading, language_cost = self._moved(contexts.take(state[examples], axis=0), reading[examples])
 
-            nodes = stretch[before].astype(np.uint64) << 64 - _STRETCH_BITS | contexts[:, -1] >> _STRETCH_BITS
+            cost = cost[before] + self.costs[arcs] + language_cost[move]
+            nodes = stretch.view(np.uint64) << 64 - _STRETCH_BITS | (contexts[:, -1] >> _STRETCH_BITS)[move]
             best = _cheapest_per_node(nodes, cost)
-            stretch, contexts, cost = stretch[before[best]], contexts[best], cost[best]
+            stretch, state, cost = stretch[best], move[best], cost[best]
             arrived = np.flatnonzero(lengths[stretch] == step + 1)
-            history.append((arrived, before[best], reading[best]))
-            arrivals.append((stretch[arrived], contexts[arrived], cost[arrived]))
+            history.append((arrived, before[best], reading[state]))
+            arrivals.append((stretch[arrived], contexts[state[arrived]], cost[arrived]))
 
         stretch, contexts, cost = map(np.concatenate, zip(*reversed(arrivals)))
         first_paths, text = _traced_back(history)
         origin, order = first_paths - np.searchsorted(entries.stretch, stretch), np.argsort(stretch, kind="stable")
         return _Paths(*(column[order] for column in (stretch, contexts, cost, origin, text)))
 
+    def _moved(self, contexts: np.ndarray, readings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The contexts after each reading, what it writes, and its cost. A word that has not begun cannot end."""
+        writes = (readings != _NOTHING) & ((readings != WORD_END) | (contexts[:, -1] != WORD_START[-1]))
+        earlier, costs, later = contexts.compress(writes, axis=0), np.zeros(len(readings)), contexts.copy()
+        costs[writes] = self.language_costs(earlier, readings[writes])
+        later[writes] = following(earlier, readings[writes])
+        return later, readings * writes, costs
+
 
 def _traced_back(history: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """For the paths that have arrived, the latest first: the path that each began as, and the text that it read."""
