@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dishlane import cli
 from dishlane.operators.frames import value_counts
-from dishlane.operators.joins import lookup
+from dishlane.operators.joins import lookup, sieved_lookup
 from dishlane.plans.corrections import OrderStore
 from dishlane.sources.inputs import read_table
 from dishlane.sources.upserts import UpsertTable
@@ -96,6 +96,15 @@ def test_a_large_lookup_table_is_joined_with_the_hot_key_split(spark, configure)
     assert "SortMergeJoin(skew=true)" in skewed_lookup(spark)
 
 
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+def test_a_sieve_changes_no_row_of_a_join(spark, configure, monkeypatch, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    monkeypatch.setattr("dishlane.operators.joins._SIEVE_WORDS", 8)
+    rows, table = spark.range(3000).selectExpr("nullif(id % 2000, 5) AS id", "id AS `a.b`"), spark.range(0, 2500, 9)
+    found, expected = sieved_lookup(rows, table, "id", how), rows.join(table, "id", how)
+    assert found.columns == expected.columns and sorted(found.collect(), key=str) == sorted(expected.collect(), key=str)
+
+
 def test_copies_are_dropped_before_they_are_shuffled(spark, tiny_dir):
     plan = plan_of(first_arrivals(read_table(spark, tiny_dir, "train_orders")))
     assert plan.index("Exchange") < plan.index("MapInArrow") < plan.index("Scan parquet")
