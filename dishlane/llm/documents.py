@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dishlane.llm.arrays import bounded_slices
-from dishlane.operators.joins import lookup
+from dishlane.operators.joins import lookup, sieved_lookup
 from dishlane.runtime import materialize, ship_library
 
 # Texts are worked on in slices of about this size, which bounds a task's memory. No text is ever cut.
@@ -31,9 +31,9 @@ def document_key() -> Column:
 
 def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join ``findings``, one row per :func:`document_key`. Their columns replace any of the same name."""
-    key = unused_name()
+    key, join = unused_name(), lookup if how == "left" else sieved_lookup
     findings = findings.withColumnRenamed("key", key)
-    return lookup(docs.drop(*findings.columns).withColumn(key, document_key()), findings, key, how).drop(key)
+    return join(docs.drop(*findings.columns).withColumn(key, document_key()), findings, key, how).drop(key)
 
 
 def unused_name() -> str:
@@ -62,19 +62,24 @@ def map_batches(
 
 
 def map_slices(
-    docs: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+    docs: DataFrame,
+    work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    schema: str | StructType,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Like :func:`map_batches`, on slices of bounded size. A null text arrives as an empty one."""
 
     def run(batches):
-        return work(batch[part] for batch in batches for part in _slices(batch["text"]))
+        return work(batch[part] for batch in batches for part in _slices(batch["text"], slice_bytes))
 
     return map_batches(docs.withColumn("text", _readable_text()), run, schema)
 
 
-def map_texts(docs: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_texts(
+    docs: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str | StructType, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Turn each slice of documents, on its own, into any number of rows."""
-    return map_slices(docs, partial(map, work), schema)
+    return map_slices(docs, partial(map, work), schema, slice_bytes)
 
 
 def annotate(docs: DataFrame, work: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
@@ -123,8 +128,8 @@ def _readable_text() -> Column:
     return F.make_valid_utf8(F.coalesce("text", F.lit("")))
 
 
-def _slices(texts: pa.Array) -> Iterator[slice]:
-    return bounded_slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+def _slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    return bounded_slices(pc.binary_length(texts).to_numpy(), slice_bytes)
 
 
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:

@@ -29,7 +29,7 @@ from dishlane.llm.dart_minhash import signatures
 from dishlane.llm.documents import KEY_TYPE, Columns, attach, document_key, map_batches, map_texts, unused_name
 from dishlane.llm.words import Words, hashes, matches
 from dishlane.operators.frames import not_null, spread, union_all
-from dishlane.operators.joins import broadcast_if_small, lookup
+from dishlane.operators.joins import broadcast_if_small, lookup, sieved_lookup
 from dishlane.operators.ranking import first_per_group
 from dishlane.runtime import materialize_packed
 
@@ -142,7 +142,7 @@ def _links(docs: DataFrame, texts: DataFrame, similarity: Similarity, block_text
     followers = members.where("node != pivot")
 
     candidates = texts.select("key", "node").join(members, "node", "left_semi")
-    candidates = first_per_group(lookup(docs, candidates, "key", "inner"), ["key"], ["key"])
+    candidates = first_per_group(sieved_lookup(docs, candidates, "key", "inner"), ["key"], ["key"])
     shingle = partial(_shingle_sets, similarity)
     shingles = materialize_packed(map_texts(candidates, shingle, "node bigint, shingles binary"))
 
