@@ -40,6 +40,9 @@ FAN_IN = 8
 
 TOKEN_TYPE = np.dtype("<u4")
 
+# Two encodings with their offsets take about 60 times the room of their text.
+_SLICE_BYTES = 1 << 19
+
 _PARTS = ("a_prefix", "b_prefix", "groups", "a_suffix", "b_suffix")
 _FRAGMENT = ", ".join(["is_exact boolean, has_cut boolean", *(f"{name} binary" for name in _PARTS)])
 _PLACE = "doc_id bigint, row bigint, chunk int"
@@ -79,7 +82,7 @@ def align_tokenizers(
     is_long = F.coalesce(F.octet_length("text") >= chunk_bytes, F.lit(False))
 
     def fragments(chunks: DataFrame) -> DataFrame:
-        return map_texts(chunks, partial(_fragments, files), f"{_PLACE}, {_FRAGMENT}")
+        return map_texts(chunks, partial(_fragments, files), f"{_PLACE}, {_FRAGMENT}", _SLICE_BYTES)
 
     as_one_chunk = [F.lit(0).alias(name) for name in ("row", "chunk", "n_before", "n_after")]
     whole = fragments(docs.where(~is_long).select("doc_id", spaced, *as_one_chunk))
