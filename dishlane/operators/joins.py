@@ -23,19 +23,17 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
 def sieved_lookup(rows: DataFrame, table: DataFrame, on: str, how: str) -> DataFrame:
     """An inner, semi or anti :func:`lookup` of wide ``rows`` of which most have no match.
 
-    If ``table`` is too large to broadcast, one hashed bit for each of its keys is, in a sieve of fixed size. Only the
-    rows that find their bit set are shuffled. Beyond some ten million keys, that becomes nearly all of them.
+    One hashed bit for each key of ``table`` is broadcast, in a sieve of bounded size. Only the rows that find their
+    bit set go on to the join. Beyond some ten million keys, that becomes nearly all of them.
     """
     table, size = materialize_measured(table)
-    if size <= _broadcast_limit(table):
-        return rows.join(F.broadcast(table), on, how)
     word, bit = F.pmod(F.shiftright(F.xxhash64(on), 6), F.lit(_SIEVE_WORDS)), F.pmod(F.xxhash64(on), F.lit(64))
     bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit.cast("int"))).alias("_sieve_bits")
     sieve = table.groupBy(word.alias("_sieve_word")).agg(bits)
     sieved = rows.withColumn("_sieve_word", word).join(F.broadcast(sieve), "_sieve_word", "left")
     may_match = F.bit_get("_sieve_bits", bit).eqNullSafe(1)
     passed, stopped = (sieved.where(side).drop(*sieve.columns) for side in (may_match, ~may_match))
-    joined = passed.join(table, on, how)
+    joined = passed.join(_broadcast_within_limit(table, size), on, how)
     return joined.unionByName(stopped) if how == "left_anti" else joined
 
 
@@ -49,8 +47,5 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def _broadcast_within_limit(table: DataFrame, size: int) -> DataFrame:
-    return F.broadcast(table) if size <= _broadcast_limit(table) else table
-
-
-def _broadcast_limit(table: DataFrame) -> int:
-    return size_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    limit = size_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    return F.broadcast(table) if size <= limit else table
