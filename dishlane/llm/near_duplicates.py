@@ -8,12 +8,14 @@ of the links, so most pairs need no comparing:
 2. Every node is compared with one pivot per bucket, the text with the most copies. That connects most of a class.
 3. Where a bucket still holds several components, the nodes outside its largest are compared with all the others,
    in tiles of bounded size. No link between different components is lost, however large the bucket is.
+
+The links within each class can then be counted, by :mod:`dishlane.llm.similar_sets`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -27,6 +29,7 @@ from dishlane.llm.arrays import GOLDEN, as_binary, as_lists, from_binary, mix, o
 from dishlane.llm.components import connected_components, renamed_by, smallest_connected
 from dishlane.llm.dart_minhash import signatures
 from dishlane.llm.documents import KEY_TYPE, Columns, attach, document_key, map_batches, map_texts, unused_name
+from dishlane.llm.similar_sets import BLOCK_SETS, count_similar, overlaps
 from dishlane.llm.words import Words, hashes, matches
 from dishlane.operators.frames import not_null, spread, union_all
 from dishlane.operators.joins import broadcast_if_small, lookup, sieved_lookup
@@ -40,12 +43,12 @@ _USUAL_SHINGLES = 1024
 # Texts are shingled 256 at a time: a text's number takes the top 8 bits of its shingles' hashes for one sort.
 _TEXT_BITS = 8
 _HASH_BITS = 64 - _TEXT_BITS
-_MATRIX_CELLS = 1 << 22
 
 # The scripts that are written without spaces between words.
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 # The content in the key of an earlier text, which sorts after that of any current one.
 _EARLIER = 2**63 - 1
+_MEMBERSHIP = ("key.doc_id", "keeper.doc_id AS class_id", "key != keeper AS is_duplicate")
 
 
 @dataclass(frozen=True)
@@ -61,6 +64,15 @@ class Similarity:
     band_rows: int = 7
 
 
+@dataclass(frozen=True)
+class _Graph:
+    """The ``sketches`` of all rows, the distinct ``texts`` with their components, and the compared ``shingles``."""
+
+    sketches: DataFrame
+    texts: DataFrame
+    shingles: DataFrame
+
+
 def near_duplicate_classes(
     docs: DataFrame, similarity: Similarity = Similarity(), block_texts: int = BLOCK_TEXTS
 ) -> DataFrame:
@@ -73,9 +85,24 @@ def near_duplicate_classes(
     Classes depend on texts alone. A null id is the last choice for a class id, and repeated rows get the same
     result. Other columns are ignored. No documents give no rows.
     """
-    return _keepers(docs.select(document_key(), "text"), similarity, block_texts).select(
-        "key.doc_id", F.col("keeper.doc_id").alias("class_id"), (F.col("key") != F.col("keeper")).alias("is_duplicate")
-    )
+    return _keepers(_connect(docs.select(document_key(), "text"), similarity, block_texts)).selectExpr(*_MEMBERSHIP)
+
+
+def near_duplicate_links(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_sets: int = BLOCK_SETS
+) -> DataFrame:
+    """The :func:`near_duplicate_classes`, with ``n_links``: how many other rows each document is similar to.
+
+    Copies and repeated rows count, each once, and ``n_copies`` says how many of the links they are. A class is held
+    together by chains of links, so a document with few links in a large class is far from most of it.
+    """
+    graph = _connect(docs.select(document_key(), "text"), similarity, BLOCK_TEXTS)
+    nodes = not_null(graph.texts, "component").select("node", F.col("component").alias("group"), "copies")
+    sets = graph.shingles.withColumnRenamed("shingles", "elements")
+    texts = lookup(graph.texts, count_similar(nodes, sets, similarity.threshold, block_sets), "node")
+    n_copies = F.coalesce("copies", F.lit(1)) - 1
+    counts = {"n_links": n_copies + F.coalesce("n_similar", F.lit(0)), "n_copies": n_copies}
+    return _keepers(replace(graph, texts=texts)).withColumns(counts).selectExpr(*_MEMBERSHIP, *counts)
 
 
 def drop_near_duplicates(
@@ -93,7 +120,7 @@ def drop_near_duplicates(
     if earlier is not None:
         earlier_key = F.struct("doc_id", F.lit(_EARLIER)).cast(KEY_TYPE)
         versions = versions.union(not_null(earlier, "doc_id").select(earlier_key, "text"))
-    rows = materialize_packed(_keepers(versions, similarity, block_texts).groupBy("key", "keeper").count())
+    rows = materialize_packed(_keepers(_connect(versions, similarity, block_texts)).groupBy("key", "keeper").count())
     hidden = rows.where(_is_former() & F.expr("key.doc_id != keeper.doc_id")).selectExpr("key.doc_id AS hidden_id")
     current = rows.where(~_is_former()).join(hidden, F.expr("key.doc_id = hidden_id"), "left")
     judged = current.selectExpr("key", "count", "key = keeper AND hidden_id IS NULL AS stays")
@@ -108,8 +135,8 @@ def _is_former() -> Column:
     return F.col("key.content") == _EARLIER
 
 
-def _keepers(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
-    """For a table of ``key`` and ``text``: the key of each row, and that of the ``keeper`` of its class."""
+def _connect(docs: DataFrame, similarity: Similarity, block_texts: int) -> _Graph:
+    """Link the texts of a table of ``key`` and ``text``. One that is similar to no other has a null ``component``."""
     schema = f"key {KEY_TYPE}, fingerprint binary, size bigint, buckets array<bigint>"
     sketches = materialize_packed(map_texts(docs, partial(_sketch, similarity), schema))
     # The top bits of a node's number grow with its copies, which makes the largest number a good pivot.
@@ -118,15 +145,21 @@ def _keepers(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataF
     copies = sketches.groupBy("fingerprint").agg(F.count("*").alias("copies"), _first_key().alias("key"), *alike)
     texts = materialize_packed(copies.withColumn("node", node))
 
-    components = broadcast_if_small(connected_components(_links(docs, texts, similarity, block_texts)))
+    edges, shingles = _links(docs, texts, similarity, block_texts)
+    components = broadcast_if_small(connected_components(edges))
     texts = materialize_packed(texts.select("fingerprint", "key", "node", "copies").join(components, "node", "left"))
-    linked = not_null(texts, "component")
+    return _Graph(sketches, texts, shingles)
+
+
+def _keepers(graph: _Graph) -> DataFrame:
+    """Each row's ``key``, that of the ``keeper`` of its class, and unless it is alone the columns of its text."""
+    linked = not_null(graph.texts, "component")
     keepers = [
         lookup(linked, linked.groupBy("component").agg(_first_key().alias("keeper")), "component"),
-        texts.where("component IS NULL AND copies > 1").withColumn("keeper", F.col("key")),
+        graph.texts.where("component IS NULL AND copies > 1").withColumn("keeper", F.col("key")),
     ]
-    with_keeper = sketches.join(union_all(keepers).select("fingerprint", "keeper"), "fingerprint", "left")
-    return with_keeper.select("key", F.coalesce("keeper", "key").alias("keeper"))
+    rows = graph.sketches.select("key", "fingerprint").join(union_all(keepers).drop("key"), "fingerprint", "left")
+    return rows.withColumn("keeper", F.coalesce("keeper", "key"))
 
 
 def _first_key() -> Column:
@@ -134,8 +167,8 @@ def _first_key() -> Column:
     return F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"]
 
 
-def _links(docs: DataFrame, texts: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
-    """Edges between nodes that connect exactly what the similar pairs of all buckets connect."""
+def _links(docs: DataFrame, texts: DataFrame, similarity: Similarity, block_texts: int) -> tuple[DataFrame, DataFrame]:
+    """Edges that connect exactly what the similar pairs of all buckets connect, and the shingles of their nodes."""
     entries = texts.select("node", "size", "key", F.explode("buckets").alias("bucket"))
     pivots = materialize_packed(entries.groupBy("bucket").agg(_pivot().alias("pivot")).where(F.isnotnull("pivot")))
     members = materialize_packed(entries.drop("key").join(pivots, "bucket"))
@@ -156,7 +189,8 @@ def _links(docs: DataFrame, texts: DataFrame, similarity: Similarity, block_text
     stars = stars.join(alone("node"), "node").join(alone("pivot"), "pivot")
     components = connected_components(compare(stars.select(F.array("node_block", "pivot_block").alias("blocks"))))
     followers = renamed_by(followers.withColumn("component", F.col("node")), components, "component")
-    return components.toDF("left", "right").unionByName(compare(_unsettled_tiles(followers, shingles, block_texts)))
+    edges = components.toDF("left", "right").unionByName(compare(_unsettled_tiles(followers, shingles, block_texts)))
+    return edges, shingles
 
 
 def _pivot() -> Column:
@@ -259,7 +293,7 @@ def _compare_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Itera
         for first_block, end_block in zip(tile_bounds, tile_bounds[1:]):
             start, left_end, right_start, end = block_bounds[[first_block, first_block + 1, end_block - 1, end_block]]
             tile = shingles[set_bounds[start] : set_bounds[end]]
-            shared = _overlaps(tile, sizes[start:end], left_end - start, end - right_start)
+            shared = overlaps(tile, sizes[start:end], left_end - start, end - right_start)
             either = sizes[start:left_end, None] + sizes[right_start:end] - shared
             left, right = np.nonzero(shared / either >= threshold)
             roots = smallest_connected(left, right + right_start - start, end - start)
@@ -267,19 +301,3 @@ def _compare_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Itera
         edges = np.hstack(edges)
         left, right = np.unique(edges[:, edges[0] != edges[1]], axis=1)
         yield {"left": left, "right": right}
-
-
-def _overlaps(elements: np.ndarray, sizes: np.ndarray, n_left: int, n_right: int) -> np.ndarray:
-    """How many elements each of the first ``n_left`` sets shares with each other set among the last ``n_right``."""
-    codes = pa.array(elements).dictionary_encode().indices.to_numpy()
-    is_shared = np.bincount(codes) > 1
-    kept = is_shared[codes]
-    sets, columns = owners(sizes)[kept], (np.cumsum(is_shared) - 1)[codes[kept]]
-    n_columns, overlaps = np.count_nonzero(is_shared), np.zeros((n_left, n_right))
-    width = max(1, min(n_columns, _MATRIX_CELLS // len(sizes)))
-    for first in range(0, n_columns, width):
-        inside = (columns >= first) & (columns < first + width)
-        matrix = np.zeros((len(sizes), width), np.float32)
-        matrix[sets[inside], columns[inside] - first] = 1
-        overlaps += matrix[:n_left] @ matrix[-n_right:].T
-    return overlaps

@@ -14,7 +14,7 @@ from dishlane.llm.html_text import extract_main_text
 from dishlane.llm.kd_search import quantized, top_inner_products
 from dishlane.llm.language import LanguageModel
 from dishlane.llm.line_templates import drop_template_lines
-from dishlane.llm.near_duplicates import near_duplicate_classes
+from dishlane.llm.near_duplicates import near_duplicate_links
 from dishlane.llm.packing import cut_into_pieces, pack_pieces
 from dishlane.llm.quality import QualityModel
 from dishlane.llm.simhash import simhash_components
@@ -102,8 +102,8 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near duplicates, and whether another document of the class comes first."""
-    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    """Each document's class of near duplicates, whether another of the class comes first, and its number of links."""
+    return near_duplicate_links(read_table(spark, data_dir, "documents"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

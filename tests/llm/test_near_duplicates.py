@@ -5,17 +5,17 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from dishlane.llm import queries
+from dishlane.llm import queries, similar_sets
 from dishlane.llm.arrays import mix
 from dishlane.llm.components import connected_components
 from dishlane.llm.dart_minhash import NO_DART, signatures
-from dishlane.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from dishlane.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes, near_duplicate_links
 from dishlane.operators.frames import small_table
 from tests.llm.corpus import ODD_ROWS, documents, prose, smallest_of_each_class, with_clashing_columns, words
 from tests.support import assert_rows, stored_rows
 
 
-def classes_by_brute_force(rows):
+def links_by_brute_force(rows):
     def shingles(text):
         own = text.lower().split()
         return Counter(" ".join(own[start : start + 5]) for start in range(max(len(own) - 4, 1)))
@@ -27,7 +27,9 @@ def classes_by_brute_force(rows):
     sets = {doc_id: shingles(text) for doc_id, text in rows}
     links = [pair for pair in combinations(sets, 2) if are_similar(*map(sets.get, pair))]
     smallest = smallest_of_each_class(sets, links)
-    return [(doc_id, first, doc_id != first) for doc_id, first in smallest.items()]
+    spelled = {doc_id: tuple(text.lower().split()) for doc_id, text in rows}
+    n_links, copies = Counter(end for pair in links for end in pair), Counter(spelled.values())
+    return [(own, first, own != first, n_links[own], copies[spelled[own]] - 1) for own, first in smallest.items()]
 
 
 @pytest.mark.parametrize("n_elements", [1, 6, 3000])
@@ -48,8 +50,7 @@ def test_components_of_chains_and_stars(spark, edges_per_task):
     assert len(set(found.values())) == 5
 
 
-@pytest.mark.parametrize("block_texts", [256, 6])
-def test_classes_match_brute_force_in_a_crowd_of_near_copies(spark, block_texts):
+def crowd_of_near_copies():
     rng = random.Random(9)
 
     def variant(own, n_edits):
@@ -63,12 +64,46 @@ def test_classes_match_brute_force_in_a_crowd_of_near_copies(spark, block_texts)
     texts = [variant(original, rng.randrange(6)) for _ in range(120)]
     texts += chain + strays + [variant(own, 1) for own in strays]
     texts += [original[:70] + words(rng, 60) for _ in range(30)] + [original[:10] * n for n in (2, 10, 11)]
-    rows = list(zip(rng.sample(range(1000), len(texts)), map(" ".join, texts)))
-    expected = classes_by_brute_force(rows)
+    return list(zip(rng.sample(range(1000), len(texts)), map(" ".join, texts)))
+
+
+@pytest.mark.parametrize("block_texts", [256, 6])
+def test_classes_match_brute_force_in_a_crowd_of_near_copies(spark, block_texts):
+    rows = crowd_of_near_copies()
+    expected = [row[:3] for row in links_by_brute_force(rows)]
     assert_rows(near_duplicate_classes(documents(spark, rows).repartition(3), block_texts=block_texts), expected)
     assert 40 < len({first for _, first, _ in expected}) < 120
 
 
+@pytest.mark.parametrize("block_sets", [1024, 2])
+def test_link_counts_match_brute_force_however_classes_are_tiled(spark, block_sets):
+    rows = crowd_of_near_copies()
+    rows += [(1000 + n, text.upper()) for n, (_, text) in enumerate(rows[::7] * 2)]
+    result = near_duplicate_links(documents(spark, rows).repartition(3), block_sets=block_sets)
+    assert_rows(result, links_by_brute_force(rows))
+
+
+def test_link_counts_of_odd_rows_and_at_the_threshold(spark):
+    counting = [str(n) for n in range(104)]
+    rows = [(1, " ".join(counting)), *[(2, " ".join(counting[:84]))] * 2, (None, " ".join(counting[20:]))]
+    rows += [(3, None), (4, ""), (5, " \n"), (6, "alone")]
+    docs = with_clashing_columns(documents(spark, rows), "n_links", "copies", "group")
+    linked = [(1, 1, False, 3, 0), (2, 1, True, 2, 1), (2, 1, True, 2, 1), (None, 1, True, 1, 0)]
+    blank = [(3, 3, False, 2, 2), (4, 3, True, 2, 2), (5, 3, True, 2, 2)]
+    assert_rows(near_duplicate_links(docs), [*linked, *blank, (6, 6, False, 0, 0)])
+
+
+def test_a_tight_crowd_is_counted_without_a_comparison(spark, monkeypatch):
+    tiles, make_tiles = [], similar_sets._tiles
+    monkeypatch.setattr(similar_sets, "_tiles", lambda members: tiles.append(make_tiles(members)) or tiles[0])
+    common = np.arange(100)
+    rows = [(n, np.append(np.delete(common, n % 100), 1000 + n).tobytes()) for n in range(3000)]
+    nodes = small_table(spark, [(n, 7, 2) for n in range(3000)], "node bigint, group bigint, copies bigint")
+    counted = similar_sets.count_similar(nodes, small_table(spark, rows, "node bigint, elements binary"), 0.8)
+    assert_rows(counted, [(n, 5998) for n in range(3000)])
+    assert tiles[0].isEmpty()
+
+
 def test_one_row_of_each_class_stays(spark):
     long_text, counting = prose(random.Random(10), 150_000), [str(n) for n in range(104)]
     rows = [(1, long_text), (2, f"{long_text} more"), (3, long_text[:400_000]), (5, "LONE\n"), (None, long_text)]
@@ -85,10 +120,11 @@ def test_scripts_without_spaces_are_shingled_by_character(spark):
     assert_rows(near_duplicate_classes(docs), [(1, 1, False), (2, 1, True), (3, 3, False)])
 
 
-def test_no_documents_give_no_rows(spark):
-    assert near_duplicate_classes(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("operator", [near_duplicate_classes, near_duplicate_links])
+def test_no_documents_give_no_rows(spark, operator):
+    assert operator(documents(spark, [])).collect() == []
 
 
 def test_the_query_matches_brute_force(spark, tiny_dir):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(tiny_dir, "documents")]
-    assert_rows(queries.near_duplicates(spark, tiny_dir), classes_by_brute_force(rows))
+    assert_rows(queries.near_duplicates(spark, tiny_dir), links_by_brute_force(rows))
