@@ -66,3 +66,39 @@ SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::B
     (sum(distance) OVER ())::BIGINT AS inertia, sha256(array_to_string(centroid, ',')) AS centroid_sha256
 FROM assigned_3
 """
+
+NEAR_DUPLICATES = r"""
+WITH RECURSIVE spaced AS (
+    SELECT doc_id, regexp_replace(
+        lower(coalesce(text, '')),
+        '[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]', ' \0 ', 'g'
+    ) AS text
+    FROM documents
+), texts AS MATERIALIZED (
+    SELECT doc_id, regexp_extract_all(text, '[^\x09-\x0D\x1C-\x1F\x85\p{Z}]+') AS words FROM spaced
+), shingles AS MATERIALIZED (
+    SELECT doc_id, shingle, count(*) AS weight, sum(count(*)) OVER (PARTITION BY doc_id) AS size
+    FROM (
+        SELECT doc_id, string_agg(word, ' ') OVER (own ORDER BY n ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS n FROM texts)
+        WINDOW own AS (PARTITION BY doc_id)
+        QUALIFY n <= greatest(count(*) OVER own - 4, 1)
+        UNION ALL
+        SELECT doc_id, '' FROM texts WHERE len(words) = 0
+    )
+    GROUP BY doc_id, shingle
+), links AS MATERIALIZED (
+    SELECT own.doc_id, other.doc_id AS other_id
+    FROM shingles own JOIN shingles other USING (shingle)
+    GROUP BY own.doc_id, other.doc_id, own.size, other.size
+    HAVING 9 * sum(least(own.weight, other.weight)) >= 4 * (own.size + other.size)
+), reached(doc_id, other_id) AS (
+    SELECT doc_id, doc_id FROM texts
+    UNION
+    SELECT reached.doc_id, links.other_id FROM reached JOIN links ON links.doc_id = reached.other_id
+)
+SELECT doc_id, class_id, doc_id <> class_id AS is_duplicate, n_links, count(*) OVER (PARTITION BY words) - 1 AS n_copies
+FROM texts
+JOIN (SELECT doc_id, min(other_id) AS class_id FROM reached GROUP BY doc_id) USING (doc_id)
+JOIN (SELECT doc_id, count(*) - 1 AS n_links FROM links GROUP BY doc_id) USING (doc_id)
+"""
