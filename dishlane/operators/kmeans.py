@@ -3,11 +3,14 @@
 Every start is a Spark ML fit on all points. The starts run side by side on one stored table, in which exact
 repeats have become weights, and the one with the lowest cost is kept. The result depends on the seed but not
 on how the table is partitioned.
+
+Left alone, every fit caches the points for itself. A large table is therefore cached once for all of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
@@ -22,6 +25,9 @@ from dishlane.functions.columns import number_array
 from dishlane.operators.frames import in_fixed_layout, value_counts
 from dishlane.runtime import concurrently
 
+# Up to this many distinct points, each fit keeps its own copy, which is faster to read than a shared one.
+MAX_COPIED_POINTS = 250_000
+
 
 @dataclass(frozen=True)
 class KMeansSettings:
@@ -81,7 +87,9 @@ def fit_kmeans(
 
     vectors = VectorAssembler(inputCols=features, outputCol="_point").transform(distinct).select("_point", "_repeats")
     trials = [(k, settings.seed + start) for k in ks for start in range(settings.starts)]
-    results = concurrently(points.sparkSession, *[partial(_fit_once, vectors, *trial, settings) for trial in trials])
+    fits = [partial(_fit_once, vectors, *trial, settings) for trial in trials]
+    with _cached(vectors) if n_distinct > MAX_COPIED_POINTS else nullcontext():
+        results = concurrently(points.sparkSession, *fits)
     best = {k: min(result for (own_k, _), result in zip(trials, results) if own_k == k)[1] for k in ks}
     filled = _settle(points, {k: np.array(centers) for k, centers in best.items()}, settings)
     return [Centers(features, sorted(filled[k].tolist())) for k in ks]
@@ -152,6 +160,16 @@ def _with_nearest(
     )
 
 
+@contextmanager
+def _cached(stored: DataFrame) -> Iterator[None]:
+    """Keep a table in memory for a while. What a lost executor held is read again from the shared folder."""
+    try:
+        stored.persist().count()
+        yield
+    finally:
+        stored.unpersist()
+
+
 def _fit_once(vectors: DataFrame, k: int, seed: int, settings: KMeansSettings) -> tuple[float, list[list[float]]]:
     """The cost over all points and the centers of one start."""
     model = KMeans(
