@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dishlane.functions.columns import number_array
 from dishlane.llm.arrays import from_lists
 from dishlane.llm.documents import Columns, map_batches
 from dishlane.operators.frames import small_table
@@ -53,9 +54,7 @@ def cluster_vectors(vectors: DataFrame, dimensions: int, k: int, iterations: int
     clusters, and none give no rows. Other columns are ignored. Components so large that a distance might not fit in
     64 bits are an error.
     """
-    is_usable = (F.array_size("vector") == dimensions) & F.forall("vector", F.isnotnull)
-    typed = F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>")
-    vectors = materialize_columns(vectors.where(is_usable).select(*typed))
+    vectors = materialize_columns(_usable(vectors, dimensions))
 
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
     starts = vectors.withColumn("draw", draw).orderBy(F.asc_nulls_last("draw"), "vector").limit(k).collect()
@@ -65,8 +64,7 @@ def cluster_vectors(vectors: DataFrame, dimensions: int, k: int, iterations: int
         if np.array_equal(centroids, before):
             break
 
-    assign = CentroidLists(centroids).assign
-    assignments = materialize_columns(map_batches(vectors, assign, "vec_id bigint, cluster int, distance bigint"))
+    assignments = materialize_columns(_assigned(vectors, centroids))
     found = assignments.groupBy("cluster").agg(F.count("*"), F.sum("distance")).collect()
     totals, inertia = {cluster: own for cluster, *own in found}, sum(distance for _, _, distance in found)
     rows = [(n, centroid, *totals.get(n, (0, 0)), inertia) for n, centroid in enumerate(centroids.tolist())]
@@ -74,6 +72,30 @@ def cluster_vectors(vectors: DataFrame, dimensions: int, k: int, iterations: int
     return Clustering(assignments, small_table(vectors.sparkSession, rows, schema))
 
 
+def assign_vectors(vectors: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Give further vectors, of a table or a stream, the nearest of the ``clusters`` of a :class:`Clustering`.
+
+    Returns ``vec_id``, ``cluster`` and the squared ``distance`` in one scan, without a shuffle, and moves no centroid.
+    ``clusters`` may have been stored or narrowed down, but must not be empty. Ties go to the smaller number, and
+    unusable vectors, repeated rows, null ids, other columns and no vectors are treated as by :func:`cluster_vectors`.
+    """
+    known = sorted(clusters.select("cluster", "centroid").collect())
+    if not known:
+        raise ValueError("There are no clusters to assign vectors to")
+    numbers, centroids = zip(*known)
+    assigned = _assigned(_usable(vectors, len(centroids[0])), np.array(centroids, np.int64))
+    return assigned.withColumn("cluster", F.get(number_array(numbers, "int"), "cluster"))
+
+
+def _usable(vectors: DataFrame, dimensions: int) -> DataFrame:
+    is_usable = (F.array_size("vector") == dimensions) & F.forall("vector", F.isnotnull)
+    return vectors.where(is_usable).select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
+
+
+def _assigned(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
+    return map_batches(vectors, CentroidLists(centroids).assign, "vec_id bigint, cluster int, distance bigint")
+
+
 def _moved(vectors: DataFrame, centroids: np.ndarray) -> np.ndarray:
     """One iteration. A task sends one sum per centroid and dimension, however many vectors a cluster has."""
     schema = "cluster int, dimension int, total bigint, size bigint"

@@ -5,11 +5,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql.types import StructType
 
-from dishlane.llm.centroids import CentroidLists, cluster_vectors
+from dishlane.llm.centroids import CentroidLists, assign_vectors, cluster_vectors
 from dishlane.operators.frames import small_table
 from tests.llm.corpus import with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, write_parquet
 
 SCHEMA = "vec_id bigint, vector array<bigint>"
 
@@ -67,3 +68,25 @@ def test_clusters_match_brute_force_with_odd_and_repeated_rows(spark, n_random,
 def test_no_vectors_give_no_rows(spark):
     found = cluster_vectors(small_table(spark, [], SCHEMA), 3, 4, 2)
     assert found.assignments.collect() == found.clusters.collect() == []
+    with pytest.raises(ValueError, match="no clusters"):
+        assign_vectors(small_table(spark, [(1, [0, 0, 0])], SCHEMA), found.clusters)
+
+
+def test_stored_clusters_reproduce_their_assignments(spark, tmp_path):
+    table = small_table(spark, enumerate(np.random.default_rng(33).integers(-9, 9, (300, 4)).tolist()), SCHEMA)
+    found = cluster_vectors(table, 4, 7, 2)
+    found.clusters.write.parquet(f"{tmp_path}/clusters")
+    stored = spark.read.parquet(f"{tmp_path}/clusters")
+    assert_rows(assign_vectors(with_clashing_columns(table, "cluster", "distance"), stored), found.assignments)
+    assert_rows(assign_vectors(table.limit(0), stored), [])
+
+
+def test_arriving_vectors_go_to_the_nearest_of_the_chosen_clusters(spark, tmp_path):
+    clusters = small_table(spark, [(9, [4, 0]), (2, [0, 0])], "cluster int, centroid array<bigint>")
+    arrivals = [[(1, [2, 1]), (2, [3, 0]), (3, None)], [(None, [-1, 0]), (2, [3, 0]), (4, [1]), (5, [1, None])]]
+    for number, rows in enumerate(arrivals):
+        write_parquet(tmp_path / "in" / f"{number}.parquet", rows, StructType.fromDDL(SCHEMA))
+        assigned = assign_vectors(spark.readStream.schema(SCHEMA).parquet(f"{tmp_path}/in"), clusters)
+        sink = assigned.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/progress")
+        sink.start(f"{tmp_path}/out").awaitTermination()
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), [(1, 2, 5), (2, 9, 1), (2, 9, 1), (None, 2, 1)])
