@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 
 from dishlane.llm.arrays import row_sums
 from dishlane.llm.components import connected_components
-from dishlane.llm.documents import Columns, annotate
+from dishlane.llm.documents import Columns, annotate, attach, document_key
 from dishlane.llm.hamming import BITS, TILE_ROWS, hamming_links
 from dishlane.operators.frames import not_null, union_all
 from dishlane.operators.joins import broadcast_if_small, lookup
@@ -61,9 +61,26 @@ def simhash_components(docs: DataFrame, simhash: SimHash = SimHash(), tile_rows:
     and a distance equal to the radius links. Every row is returned, also with a null or repeated id; a component's id
     is null only if all of its ids are. Other columns are ignored. No documents give no rows.
     """
+    return _with_components(docs.select("doc_id", "text"), simhash, tile_rows)
+
+
+def drop_simhash_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
+    """Keep, of each of the :func:`simhash_components`, the document with the smallest id.
+
+    Null, empty and blank texts are copies of each other, and long ones count whole. A null id is the last choice.
+    Rows of a component that tie for its smallest id all stay, and rows that share an id but no component are judged
+    apart. Rows come back unchanged, whatever their other columns. No documents give no rows.
+    """
+    found = _with_components(docs.select("doc_id", "text", document_key()), simhash, TILE_ROWS)
+    later = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return attach(docs, later.select("key").distinct(), "left_anti")
+
+
+def _with_components(docs: DataFrame, simhash: SimHash, tile_rows: int) -> DataFrame:
+    """Replace ``text`` by ``fingerprint`` and ``component_id``."""
     # The copies of a text get their answer in many lanes, so that no task receives them all.
     lane = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shuffle_width(docs.sparkSession)))
-    rows = materialize_packed(simhash.transform(docs.select("doc_id", "text")).drop("text").withColumn("lane", lane))
+    rows = materialize_packed(simhash.transform(docs).drop("text").withColumn("lane", lane))
     copies = F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.collect_set("lane").alias("lanes")
     distinct = materialize_packed(rows.groupBy("fingerprint").agg(*copies))
 
@@ -78,4 +95,5 @@ def simhash_components(docs: DataFrame, simhash: SimHash = SimHash(), tile_rows:
     ]
     answers = union_all(named).select("fingerprint", F.explode("lanes").alias("lane"), "component_id")
     answered = lookup(rows, answers, ["fingerprint", "lane"])
-    return answered.select("doc_id", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id"))
+    component_id = F.coalesce("component_id", "doc_id").alias("component_id")
+    return answered.select(*docs.drop("text").columns, "fingerprint", component_id)

@@ -11,7 +11,7 @@ from xxhash import xxh64
 
 from dishlane.llm import queries
 from dishlane.llm.hamming import Cells, hamming_links
-from dishlane.llm.simhash import SimHash, simhash_components
+from dishlane.llm.simhash import SimHash, drop_simhash_duplicates, simhash_components
 from dishlane.operators.frames import small_table
 from tests.llm.corpus import ODD_ROWS, documents, prose, smallest_of_each_class, with_clashing_columns
 from tests.support import assert_rows, stored_rows
@@ -90,8 +90,21 @@ def test_odd_rows_long_texts_and_a_large_group_of_copies(spark):
     assert [first for _, _, first in expected[:11]] == [3, 3, 4, 100, 9001, 9001, 9001, 9001, 9004, 9004, None]
 
 
-def test_no_documents_give_no_rows(spark):
-    assert simhash_components(documents(spark, [])).collect() == []
+def test_only_the_first_document_of_each_component_stays(spark):
+    long_text = prose(random.Random(27), 30_000)
+    rows = [(5, long_text), (3, f"{long_text} more"), (5, "the same id with another text"), (None, "copy"), *ODD_ROWS]
+    rows += [(n, "Copy") for n in range(100, 600)]
+    docs = with_clashing_columns(documents(spark, rows), "key", "fingerprint", "component_id")
+    kept = [row for row, (doc_id, _, first) in zip(rows, components_by_brute_force(rows)) if doc_id == first]
+    own = ("own key", "own fingerprint", "own component_id", "own a.b")
+    result = drop_simhash_duplicates(docs)
+    assert_rows(result, [(*row, *own) for row in kept])
+    assert result.columns == docs.columns and [doc_id for doc_id, _ in kept] == [3, 5, 9001, 9004, 9004, None, 100]
+
+
+@pytest.mark.parametrize("operator", [simhash_components, drop_simhash_duplicates])
+def test_no_documents_give_no_rows(spark, operator):
+    assert operator(documents(spark, [])).collect() == []
 
 
 def test_the_query_matches_brute_force(spark, small_dir):
