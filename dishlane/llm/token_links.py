@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dishlane.llm.alignment import TOKEN_TYPE, ends_side
-from dishlane.llm.arrays import as_lists, bounded_slices, from_binary, row_sums, summed
+from dishlane.llm.arrays import as_lists, bounded_slices, from_binary, offsets_of, owners, ranges, row_sums, summed
 from dishlane.llm.documents import SLICE_BYTES, Columns, map_batches
+from dishlane.llm.vocabularies import TokenizerFile, vocabulary_of
 from dishlane.llm.words import to_numpy
 
 _TOTALS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
@@ -50,6 +51,22 @@ def summarize_alignments(alignments: DataFrame, links: DataFrame) -> DataFrame:
     return map_batches(alignments.select("doc_id", "groups"), summarize, f"{numbers}, groups_sha256 string")
 
 
+def locate_links(alignments: DataFrame, a_file: str) -> DataFrame:
+    """One row per ``doc_id`` and ``group``, from 0: its linked ``a_id`` and ``b_id``, and where it lies.
+
+    A group covers ``a_start`` to before ``a_end`` of the document's tokens of A, and likewise ``b_start``, ``b_end``
+    and the ``byte_start``, ``byte_end`` of its UTF-8 text, in which the added space takes no room. After these
+    positions, two models have read the same bytes, so their predictions can be compared there.
+
+    ``a_file`` is the tokenizer A of the alignments. Nothing is shuffled. Every row is located, however long and also
+    with a null or repeated id. A document without tokens gives no rows. Other columns are ignored.
+    """
+    spans = ", ".join(f"{unit}_{edge} bigint" for unit in ("a", "b", "byte") for edge in ("start", "end"))
+    locate = partial(_locations, TokenizerFile.read(alignments.sparkSession, a_file))
+    schema = f"doc_id bigint, `group` int, a_id int, b_id int, {spans}"
+    return map_batches(alignments.select("doc_id", "groups"), locate, schema)
+
+
 def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from (batch[part] for part in bounded_slices(pc.binary_length(batch["groups"]).to_numpy(), SLICE_BYTES))
@@ -90,6 +107,24 @@ def _summaries(
         }
 
 
+def _locations(a_file: TokenizerFile, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    token_lengths = pc.binary_length(vocabulary_of(a_file).spellings).to_numpy()
+    for alignments in _in_slices(batches):
+        tokens, n_tokens = from_binary(alignments["groups"], TOKEN_TYPE)
+        is_last = ends_side(tokens)
+        a_ids, b_ids = (tokens[is_last] >> 1).reshape(-1, 2).T
+        n_a, n_b = np.diff(np.flatnonzero(is_last), prepend=-1).reshape(-1, 2).T
+        n_bytes, n_groups = row_sums(token_lengths[tokens[tokens & 1 == 0] >> 1], n_a), row_sums(is_last, n_tokens) // 2
+
+        numbers = ranges(0, n_groups)
+        links = {"doc_id": alignments["doc_id"].take(owners(n_groups)), "group": numbers, "a_id": a_ids, "b_id": b_ids}
+        for unit, sizes in (("a", n_a), ("b", n_b), ("byte", n_bytes - (numbers == 0))):
+            offsets = offsets_of(sizes)[:-1]
+            starts = offsets - offsets[np.arange(len(numbers)) - numbers]
+            links |= {f"{unit}_start": starts, f"{unit}_end": starts + sizes}
+        yield links
+
+
 def _written(tokens: np.ndarray, n_tokens: np.ndarray) -> list[bytes]:
     """Each document's ids, each followed by a comma, or as the last of its side by a bar or a semicolon."""
     distinct = pa.array(2 * tokens + ends_side(tokens)).dictionary_encode()

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from dishlane.llm import queries
 from dishlane.llm.alignment import align_tokenizers, compose, empty_fragment, unpack_groups
-from dishlane.llm.token_links import count_links, summarize_alignments
+from dishlane.llm.token_links import count_links, locate_links, summarize_alignments
 from dishlane.operators.frames import small_table
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import assert_rows, stored_rows, write_parquet
@@ -74,6 +74,28 @@ def test_any_chunks_and_any_tree_give_the_alignment_of_the_whole_text(spark, chu
     assert_rows(unpack_groups(align_tokenizers(docs, *FILES, chunk_bytes, fan_in)), expected)
 
 
+def test_links_are_located_in_both_token_sequences_and_in_the_text(spark):
+    rng = random.Random(34)
+    rows = [(n, "".join(rng.choices(AWKWARD, k=rng.randrange(30)))) for n in range(100)]
+    rows += [*ODD_ROWS, (9005, prose(rng, 8_000, "de"))]
+    expected = []
+    for doc_id, text in rows:
+        a_end = b_end = byte_end = 0
+        for number, (a, b) in enumerate(groups_of(text)):
+            n_bytes = sum(len(tokenizers()[0].id_to_token(token)) for token in a) - (number == 0)
+            spans = a_end, a_end + len(a), b_end, b_end + len(b), byte_end, byte_end + n_bytes
+            expected.append((doc_id, number, a[-1], b[-1], *spans))
+            a_end, b_end, byte_end = spans[1::2]
+        assert byte_end == len((text or "").encode())
+    alignments = with_clashing_columns(align_tokenizers(documents(spark, rows), *FILES), "group", "a_id")
+    assert_rows(locate_links(alignments, FILES[0]), expected)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, b"")]])
+def test_without_tokens_there_is_no_link_to_locate(spark, rows):
+    assert_rows(locate_links(small_table(spark, rows, "doc_id bigint, groups binary"), FILES[0]), [])
+
+
 def test_fragments_form_a_monoid(spark):
     rng = random.Random(29)
 
