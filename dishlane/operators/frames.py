@@ -65,11 +65,11 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(shuffle_width(df.sparkSession), *keys)
 
 
-def in_fixed_layout(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def in_fixed_layout(df: DataFrame, keys: Sequence[str], rows_per_task: int = _LEAST_ROWS_PER_TASK) -> DataFrame:
     """Store rows for a seeded, iterative fit, which then does not depend on how they were partitioned.
 
     Small tables get few partitions, since the fit launches a task for each in every iteration.
     """
     stored = materialize(df)
-    n_tasks = min(stored.count() // _LEAST_ROWS_PER_TASK + 1, shuffle_width(df.sparkSession))
+    n_tasks = min(stored.count() // rows_per_task + 1, shuffle_width(df.sparkSession))
     return materialize(stored.repartition(n_tasks, *keys).sortWithinPartitions(*keys))

@@ -1,7 +1,7 @@
 """What each exact recommendation query returns, stated by brute force in DuckDB SQL. The tests compare the two."""
 
-from dishlane.features.expected_sql import INTERACTION_MATRIX, VENDOR_MODEL_RANKS
-from dishlane.sources.expected_sql import TEST_LOCATIONS, VENDORS
+from dishlane.features.expected_sql import INTERACTION_MATRIX, VENDOR_MODEL_RANKS, percentile_rank, scored_pairs
+from dishlane.sources.expected_sql import ORDERS, TEST_LOCATIONS, VENDORS
 
 _ON_GLOBE = "abs(latitude) <= 90 AND abs(longitude) <= 180"
 
@@ -130,7 +130,9 @@ FROM ({INTERACTION_MATRIX}) JOIN ({POPULARITY_RANKS}) USING (vendor_id)
 
 # Walks each vendor down every tree of a saved forest. $nodes names the Parquet files that hold the trees.
 SAVED_FOREST_VENDOR_SCORES = f"""
-WITH RECURSIVE nodes AS (SELECT treeID AS tree, nodeData AS node FROM read_parquet($nodes)),
+WITH RECURSIVE nodes AS (
+    SELECT (parse_dirpath(filename), treeID) AS tree, nodeData AS node FROM read_parquet($nodes, filename = true)
+),
 visits(vendor_id, features, tree, node) AS (
     SELECT vendor_id, [popularity_rank, 1, 10], tree, node FROM ({POPULARITY_RANKS}), nodes WHERE node.id = 0
     UNION ALL
@@ -144,3 +146,52 @@ SELECT vendor_id, features[1] AS popularity_rank, least(greatest(avg(node.predic
 FROM visits, labels WHERE node.leftChild = -1
 GROUP BY vendor_id, features, mean, lowest, highest
 """
+
+
+def _ranked_pairs(orders: str) -> str:
+    return f"""
+WITH pairs AS ({scored_pairs(orders)}), totals AS (SELECT vendor_id, sum(order_count) AS n FROM pairs GROUP BY ALL)
+SELECT customer_id, vendor_id, popularity_rank, order_count, total_spent, interaction_score AS label
+FROM pairs JOIN (SELECT vendor_id, {percentile_rank("n")} AS popularity_rank FROM totals) USING (vendor_id)
+"""
+
+
+_EARLIER_PAIRS = _ranked_pairs(f"(SELECT * FROM {ORDERS} WHERE epoch(ordered_at) < epoch(DATE '2024-09-15'))")
+
+FOREST_FEATURE_DRIFT = f"""
+WITH cells AS (
+    SELECT is_before, unnest(['popularity_rank', 'order_count', 'total_spent', 'label']) AS feature,
+        unnest([popularity_rank, order_count, total_spent, label]) AS value
+    FROM (SELECT true AS is_before, * FROM ({_EARLIER_PAIRS}) UNION ALL SELECT false, * FROM ({FOREST_TRAINING_SET}))
+),
+deciles AS (
+    SELECT feature,
+        quantile_cont(round_even(value * 1e6, 0), [.1, .2, .3, .4, .5, .6, .7, .8, .9]) FILTER (is_before) AS edges
+    FROM cells GROUP BY ALL
+),
+bins AS (
+    SELECT feature, count(*) FILTER (is_before) + 0.5e0 AS earlier, count(*) FILTER (NOT is_before) + 0.5e0 AS later
+    FROM cells JOIN deciles USING (feature)
+    GROUP BY feature, value IS NULL, len([edge FOR edge IN edges IF round(edge, 2) < round_even(value * 1e6, 0)])
+),
+shares AS (
+    SELECT feature, earlier / sum(earlier) OVER own AS p, later / sum(later) OVER own AS q
+    FROM bins WINDOW own AS (PARTITION BY feature)
+)
+SELECT feature, count(*) FILTER (is_before) AS n_before, count(*) FILTER (NOT is_before) AS n_after,
+    avg(value) FILTER (is_before) AS mean_before, avg(value) FILTER (NOT is_before) AS mean_after,
+    if(least(n_before, n_after) > 0, any_value(shift), NULL) AS stability_index
+FROM cells JOIN (SELECT feature, sum((q - p) * ln(q / p)) AS shift FROM shares GROUP BY ALL) USING (feature)
+GROUP BY feature
+"""
+
+# The columns of the errors after a month that do not depend on the trees.
+BASELINE_ERRORS_AFTER_A_MONTH = f"""
+WITH earlier AS (SELECT * FROM ({_EARLIER_PAIRS}) WHERE label IS NOT NULL)
+SELECT CASE WHEN e.label IS NULL THEN 'new'
+        WHEN e.order_count = t.order_count AND round(e.total_spent, 6) = round(t.total_spent, 6) THEN 'unchanged'
+        ELSE 'changed' END AS status,
+    count(*) AS n_pairs, sqrt(avg(pow(t.label - (SELECT avg(label) FROM earlier), 2))) AS baseline_rmse
+FROM ({FOREST_TRAINING_SET}) t LEFT JOIN earlier e USING (customer_id, vendor_id)
+WHERE t.label IS NOT NULL GROUP BY status
+"""

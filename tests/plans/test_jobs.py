@@ -125,7 +125,7 @@ def test_the_forest_job_falls_back_to_the_request_grid(trained, tiny_dir):
 
 
 def test_the_published_scores_are_those_of_the_published_trees(spark, trained, tiny_dir):
-    nodes = f"'{trained.folder}/{recommend.FOREST_MODEL}/stages/1_*/data/*.parquet'"
+    nodes = f"'{trained.folder}/{recommend.FOREST_MODEL}/stages/*RandomForest*/data/*.parquet'"
     scores = read_table_csv(spark, f"{trained.folder}/{recommend.VENDOR_SCORES}")
     assert_matches_sql(scores, tiny_dir, SAVED_FOREST_VENDOR_SCORES.replace("$nodes", nodes))
     report = storage.load_fitted(spark, f"{trained.folder}/{recommend.FOREST_REPORT}", forest.FitReport)
