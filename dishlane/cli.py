@@ -15,9 +15,11 @@ from dishlane.features.customers import CleaningRules
 from dishlane.features.interactions import publish_interactions
 from dishlane.plans import corrections, end_to_end, explore, load, new_customers, preprocess, recommend, score
 from dishlane.plans import queries as job_queries
+from dishlane.plans.checkup import run_checkup
 from dishlane.plans.training_table import run_training_table
 from dishlane.profiling import queries as profiling_queries
 from dishlane.recommend import queries as recommend_queries
+from dishlane.recommend.checkup import Tolerances
 from dishlane.recommend.forest import ForestSettings, NoTrainingData
 from dishlane.runtime import build_session
 from dishlane.sources import schemas, versions
@@ -99,6 +101,12 @@ def _recommend(spark: SparkSession, args: Arguments) -> str:
     ).folder
 
 
+def _checkup(spark: SparkSession, args: Arguments) -> str:
+    """Hold a trained forest against a newer feature folder, and advise whether to fit it again."""
+    tolerances = Tolerances(args.stability_index, args.error_ratio)
+    return run_checkup(spark, args.trained, args.features, args.output, tolerances)
+
+
 def _popular(spark: SparkSession, args: Arguments) -> str:
     """Submit the most ordered vendor, without a model."""
     return recommend.run_popularity_submission(spark, args.orders, args.requests, args.output, args.single_file).folder
@@ -193,6 +201,12 @@ def _parser() -> argparse.ArgumentParser:
     for setting in ("trees", "depth", "seed"):
         default = getattr(ForestSettings, setting)
         forest.add_argument(f"--{setting}", type=int, default=default, help="of the forest (default: %(default)s)")
+    checkup = command(_checkup)
+    checkup.add_argument("--trained", required=True, help="the --output of recommend")
+    checkup.add_argument("--features", required=True, help="the --output of a later preprocess")
+    for limit in ("stability_index", "error_ratio"):
+        option, default = f"--{limit.replace('_', '-')}", getattr(Tolerances, limit)
+        checkup.add_argument(option, type=float, default=default, help="the highest to accept (default: %(default)s)")
     popular = command(_popular, submission)
     popular.add_argument("--orders", required=True)
     popular.add_argument("--requests", required=True)

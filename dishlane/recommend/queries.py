@@ -9,8 +9,8 @@ from dishlane.features.assembly import CustomerModel
 from dishlane.features.cohorts import TRAIN, one_cohort, read_cohorts
 from dishlane.features.interactions import build_interactions
 from dishlane.features.locations import LocationModel
-from dishlane.recommend import backtest, collaborative, forest, lookalike, nearby, popularity
-from dishlane.runtime import materialize, new_folder
+from dishlane.recommend import backtest, checkup, collaborative, forest, lookalike, nearby, popularity
+from dishlane.runtime import concurrently, materialize, new_folder
 from dishlane.sources.csv_files import write_table_csv
 from dishlane.sources.inputs import read_inputs, read_table
 
@@ -55,6 +55,17 @@ def forest_cross_validation(spark: SparkSession, data_dir: str, output: str | No
     return predictions
 
 
+def forest_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the orders of the last month have moved each of the forest's features, and its label."""
+    return checkup.feature_drift(*_pairs_a_month_apart(spark, data_dir))
+
+
+def forest_errors_after_a_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error on today's new, changed and unchanged pairs of a forest that was fitted before the last month."""
+    fitted_on, today = _pairs_a_month_apart(spark, data_dir)
+    return checkup.errors_by_status(forest.fit_forest(fitted_on), fitted_on, today)
+
+
 def nearest_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest open vendors within 20 km of every test location."""
     return nearby.nearest_open_vendors(
@@ -116,3 +127,14 @@ def _forest_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     interactions = build_interactions(_orders(spark, data_dir))
     ranks = forest.popularity_ranks(interactions)
     return forest.training_set(interactions, ranks), ranks
+
+
+def _pairs_a_month_apart(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The forest's training set from the orders dated before the last month, and from all orders."""
+
+    def pairs(orders: DataFrame) -> DataFrame:
+        interactions = build_interactions(orders)
+        return materialize(forest.training_set(interactions, forest.popularity_ranks(interactions)))
+
+    orders = _orders(spark, data_dir)
+    return concurrently(spark, lambda: pairs(orders.where(backtest.is_history())), lambda: pairs(orders))
