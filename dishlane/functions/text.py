@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType, StringType
 
 # Words that stand for a missing value in delivered files.
 MISSING_WORDS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
+# Further words for one, as spreadsheets, data frame libraries and C programs export it.
+EXPORTED_MISSING_WORDS = ("#N/A", "#N/A N/A", "#NA", "<NA>", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN")
 
 _SPACE = r"\p{IsWhite_Space}"
 _OUTER_SPACE = rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
@@ -35,6 +39,11 @@ def ends_in_quotes(text: Column) -> Column:
     return text.contains('"') & ~F.concat(text, F.lit(",")).rlike(rf"\A(?:(?:{_FIELD}),)*+\z")
 
 
+def has_unquoted_carriage_return(text: Column) -> Column:
+    """Whether CSV text holds a carriage return outside of its closed quotes."""
+    return F.regexp_replace(text, rf'(?<![^,\r])"{_QUOTED_BODY}"', "").contains("\r")
+
+
 def csv_fields(line: Column) -> Column:
     """The unquoted fields of a CSV record, or null if a quote is never closed.
 
@@ -57,13 +66,13 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
-def parse_value(text: Column, data_type: DataType) -> Column:
+def parse_value(text: Column, data_type: DataType, missing: Sequence[str] = MISSING_WORDS) -> Column:
     """Type a delivered field. Missing-value words and unreadable numbers become null.
 
     Numbers must be plain decimals; an integer column takes only whole values that fit, such as 7.0.
     """
     if isinstance(data_type, StringType):
-        return F.when(~text.isin(*MISSING_WORDS), text)
+        return F.when(~text.isin(*missing), text)
     if not isinstance(data_type, NumericType):
         return text.try_cast(data_type)
     if not isinstance(data_type, IntegralType):

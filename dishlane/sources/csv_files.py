@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructType
 
 from dishlane.functions.columns import columns_of_type, named
-from dishlane.functions.text import parse_value
+from dishlane.functions.text import EXPORTED_MISSING_WORDS, MISSING_WORDS, parse_value
 from dishlane.operators.frames import melt
 from dishlane.sources import storage
 from dishlane.sources.records import read_records
@@ -23,14 +23,18 @@ def read_raw_csv(spark: SparkSession, path: str, schema: StructType) -> DataFram
     """Read a foreign CSV file, or a folder of files with the same header, matching columns by name.
 
     Columns of ``schema`` take its spelling and type, so ids like 0119E80 stay text. Other columns are
-    kept, as numbers if all their values are. See :func:`~dishlane.sources.records.read_records` for the
-    dialect and for the faults that raise :class:`InputError`.
+    kept, as numbers if all their values are. Words such as ``NA`` and a spreadsheet's ``#N/A`` are missing values.
+    See :func:`~dishlane.sources.records.read_records` for the dialect and the faults that raise :class:`InputError`.
     """
     text = read_records(spark, path)
     declared = {field.name: field.dataType for field in schema}
     text = text.toDF(*[name.lower() if name.lower() in declared else name for name in text.columns])
     types = {**declared, **_infer_types(text, [name for name in text.columns if name not in declared])}
-    return text.select(*[parse_value(named(name), types[name]).alias(name) for name in text.columns])
+    return text.select(*[_typed(named(name), types[name]).alias(name) for name in text.columns])
+
+
+def _typed(text: Column, data_type: DataType) -> Column:
+    return parse_value(text, data_type, MISSING_WORDS + EXPORTED_MISSING_WORDS)
 
 
 def _infer_types(text: DataFrame, columns: list[str]) -> dict[str, DataType]:
@@ -39,7 +43,7 @@ def _infer_types(text: DataFrame, columns: list[str]) -> dict[str, DataType]:
         return {}
     choices = [LongType(), DoubleType(), StringType()]
     cells = melt(text, {name: named(name) for name in columns}, "column", "text")
-    readable = cells.groupBy("column").agg(*[F.count(parse_value(F.col("text"), kind)) for kind in choices])
+    readable = cells.groupBy("column").agg(*[F.count(_typed(F.col("text"), kind)) for kind in choices])
     found = {name: choices[counts.index(counts[-1])] for name, *counts in readable.collect()}
     return {name: found.get(name, StringType()) for name in columns}
 

@@ -43,14 +43,16 @@ def read_lines(spark: SparkSession, path: str, line_end: str = "\n") -> DataFram
     )
 
 
-def join_quoted_lines(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+def join_quoted_lines(
+    lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK, header_may_wrap: bool = False
+) -> DataFrame:
     """Make one row of each CSV record that has line breaks inside quotes, numbered by its first line.
 
-    A header is always one line. Of a record whose quote is never closed, only the first line is returned.
-    Files in which no line ends inside quotes pass through without a shuffle.
+    A header is one line unless ``header_may_wrap``. Of a record whose quote is never closed, only the first line is
+    returned. Files in which no line ends inside quotes pass through without a shuffle.
     """
-    in_body = F.col("line_number") != 1
-    lines = lines.withColumn("opens", in_body & ends_in_quotes(F.col("line_text")))
+    may_wrap = F.lit(header_may_wrap) | (F.col("line_number") != 1)
+    lines = lines.withColumn("opens", may_wrap & ends_in_quotes(F.col("line_text")))
     tangled = materialize(lines.where("opens").select("file_name").distinct())
     if tangled.isEmpty():
         return lines.drop("opens")
@@ -58,7 +60,7 @@ def join_quoted_lines(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK)
 
     blocks = lines.join(tangled, "file_name", "left_semi").withColumns(
         {
-            "stays": in_body & ends_in_quotes(F.concat(F.lit('"'), "line_text")),
+            "stays": may_wrap & ends_in_quotes(F.concat(F.lit('"'), "line_text")),
             "block": F.floor(F.col("line_number") / lines_per_block),
         }
     )

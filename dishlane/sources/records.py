@@ -10,10 +10,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import chain, count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from dishlane.functions.text import csv_fields
+from dishlane.functions.text import csv_fields, has_unquoted_carriage_return
 from dishlane.operators.joins import lookup
 from dishlane.runtime import materialize
 from dishlane.sources.errors import InputError
@@ -22,7 +22,7 @@ from dishlane.sources.lines import join_quoted_lines, read_lines
 
 @dataclass(frozen=True)
 class _Header:
-    """The first line of a file as written, the ``names`` in it, and what ends the file's lines."""
+    """The first record of a file as written, the ``names`` in it, and what ends the file's lines."""
 
     text: str
     names: list[str]
@@ -51,15 +51,31 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_header(spark: SparkSession, path: str, line_end: str = "\n") -> _Header:
-    first = _filled_lines(spark, path, line_end).where("block = 0").select("text", csv_fields(F.col("text"))).first()
+    first = _first_record(_filled_lines(spark, path, line_end).where("block = 0"))
     if first is None:
         raise InputError(f"Cannot read {path}: it has no header")
-    text, names = first
-    if "\r" in text:
+    if first.names is None and not first.has_other_line_end:
+        first = _first_record(_filled_records(spark, path, line_end).orderBy("file_name", "line_number"))
+    if first.has_other_line_end:
         return _read_header(spark, path, "\r")
-    if names is None:
+    if first.names is None:
         raise InputError(f"Cannot read {path}: its header has a quote that is never closed")
-    return _Header(text, names, line_end)
+    return _Header(first.text, first.names, line_end)
+
+
+def _first_record(records: DataFrame) -> Row | None:
+    """Its ``text`` and ``names``, unless it ``has_other_line_end`` and may thus be a whole file."""
+    has_other_line_end = has_unquoted_carriage_return(F.col("text"))
+    text = F.when(~has_other_line_end, F.col("text"))
+    parts = records.select(text, csv_fields(text), has_other_line_end)
+    return parts.toDF("text", "names", "has_other_line_end").first()
+
+
+def _filled_records(spark: SparkSession, path: str, line_end: str) -> DataFrame:
+    """The ``text`` of each record that is not blank, its ``file_name`` and its first ``line_number``."""
+    records = join_quoted_lines(read_lines(spark, path, line_end), header_may_wrap=True)
+    filled = records.where(_is_filled(F.col("line_text")))
+    return filled.select("file_name", "line_number", _without_line_end("line_text").alias("text"))
 
 
 def _filled_lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
@@ -84,9 +100,8 @@ def _each_line_is_a_record(lines: DataFrame, header: _Header) -> bool:
 
 def _numbered_records(spark: SparkSession, path: str, header: _Header) -> DataFrame:
     """The ``fields`` of records that may span lines, once all of them have been checked."""
-    fields = csv_fields(_without_line_end("line_text")).alias("fields")
-    records = join_quoted_lines(read_lines(spark, path, header.line_end)).where(_is_filled(F.col("line_text")))
-    records, place = materialize(records.select("file_name", "line_number", fields)), ["file_name", "line_number"]
+    place, fields = ["file_name", "line_number"], csv_fields(F.col("text")).alias("fields")
+    records = materialize(_filled_records(spark, path, header.line_end).select(*place, fields))
     firsts = records.groupBy("file_name").agg(F.min("line_number").alias("line_number"), F.lit(True).alias("is_header"))
     records = lookup(records, firsts, place)
 

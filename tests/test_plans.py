@@ -20,6 +20,7 @@ CHECKED_QUERIES = [
     "approx_lookalike_customers",
     "cohort_drift",
     "collaborative_recommendations",
+    "forest_feature_drift",
     "key_integrity_audit",
     "local_popularity_recommendations",
     "nearest_vendors",
