@@ -5,10 +5,16 @@ repeats have become weights, and the one with the lowest cost is kept. The resul
 on how the table is partitioned.
 
 Left alone, every fit caches the points for itself. A large table is therefore cached once for all of them.
+
+A very large table would be scanned for every iteration of every start, and every task would report each time. Its
+points are therefore pooled in the cells of a fine grid, where the starts cover most of their way. All starts then
+settle on the points themselves, in shared scans, and their costs over all points decide.
 """
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
@@ -16,6 +22,7 @@ from functools import partial
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -23,11 +30,18 @@ from pyspark.sql import functions as F
 
 from dishlane.functions.columns import number_array
 from dishlane.operators.frames import in_fixed_layout, value_counts
-from dishlane.runtime import concurrently
+from dishlane.runtime import concurrently, materialize_columns
 
 # Up to this many distinct points, each fit keeps its own copy, which is faster to read than a shared one.
 MAX_COPIED_POINTS = 250_000
 
+# Beyond about so many distinct points, the starts begin on a grid with at most about so many occupied cells.
+MAX_UNPOOLED_POINTS = 500_000
+MAX_CELLS = 40_000
+
+_MAX_HALVINGS = 31
+_STRIP_HALVINGS = 4
+
 
 @dataclass(frozen=True)
 class KMeansSettings:
@@ -79,13 +93,15 @@ def fit_kmeans(
     """
     features = list(features)
     points = points.select(*[F.col(name).cast("double") for name in features]).dropna()
+    if _about_distinct(points, features) > MAX_UNPOOLED_POINTS:
+        return _fit_pooled(_stored_by_place(points), choose_ks, settings)
     distinct = in_fixed_layout(value_counts(points, *features, count="_repeats"), features)
     n_distinct, n_points = distinct.agg(F.count("*"), F.sum("_repeats")).first()
     ks = list(choose_ks(n_points or 0))
     if n_distinct <= min(ks):
         return [Centers(features, sorted(map(list, distinct.select(features).collect())))] * len(ks)
 
-    vectors = VectorAssembler(inputCols=features, outputCol="_point").transform(distinct).select("_point", "_repeats")
+    vectors = _weighted_vectors(distinct, features)
     trials = [(k, settings.seed + start) for k in ks for start in range(settings.starts)]
     fits = [partial(_fit_once, vectors, *trial, settings) for trial in trials]
     with _cached(vectors) if n_distinct > MAX_COPIED_POINTS else nullcontext():
@@ -107,6 +123,8 @@ def sweep_kmeans(
     if fine.k < min(ks):
         return []
     points = points.select(*[F.col(name).cast("double") for name in features]).dropna()
+    if _about_distinct(points, features) > MAX_UNPOOLED_POINTS:
+        points = _stored_by_place(points)
     sizes = sorted(cluster_statistics(points, [fine]).select("cluster", "n").collect())
     clusters = [(n, np.array(fine.centers[cluster])) for cluster, n in sizes]
 
@@ -128,17 +146,35 @@ def sweep_kmeans(
 def cluster_statistics(points: DataFrame, models: Sequence[Centers]) -> DataFrame:
     """Per ``model`` (its position) and ``cluster``: the count ``n``, the ``cost`` and the feature means."""
     features = models[0].features
-    # The centers travel as data, not as literals, so every iteration reuses the same compiled code.
-    flattened = F.array(*[number_array(np.ravel(model.centers).tolist()) for model in models])
-    lookups = [
-        [f"get(_centers, {cluster * len(features) + axis})" for axis in range(len(features))]
-        for cluster in range(max(model.k for model in models))
-    ]
-    per_model = points.select(*features, F.posexplode(flattened).alias("model", "_centers"))
+    all_centers, axes = [np.array(model.centers) for model in models], range(len(features))
+    sums = ["cost", *[f"total_{axis}" for axis in axes], *[f"known_{axis}" for axis in axes]]
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A task's sums. Only the centers that can be nearest somewhere in the box around a batch are tried."""
+        totals = [np.zeros((1 + len(sums), len(centers))) for centers in all_centers]
+        for batch in filter(len, batches):
+            values = [column.fill_null(0.0).to_numpy() for column in batch.columns]
+            known = [column.is_valid().cast(pa.float64()).to_numpy() for column in batch.columns]
+            low, high = np.min(values, axis=1), np.max(values, axis=1)
+            for centers, total in zip(all_centers, totals):
+                at_least = sum((centers.clip(low, high) - centers).T ** 2)
+                at_most = sum(np.maximum(centers - low, high - centers).T ** 2)
+                nearest, cost = np.zeros(len(batch), int), np.full(len(batch), np.inf)
+                for cluster in np.flatnonzero(~(at_least > at_most.min())):
+                    distance = sum((x - c) ** 2 for x, c in zip(values, centers[cluster]))
+                    np.putmask(nearest, distance < cost, cluster)
+                    np.minimum(cost, distance, out=cost)
+                total += [np.bincount(nearest, weights, len(centers)) for weights in (None, cost, *values, *known)]
+        for model, (n, *others) in enumerate(totals):
+            columns = [np.full(len(n), model, np.int32), np.arange(len(n), dtype=np.int32), n.astype(np.int64), *others]
+            yield pa.record_batch([column[n > 0] for column in columns], ["model", "cluster", "n", *sums])
+
+    means = [F.try_divide(F.sum(f"total_{axis}"), F.sum(f"known_{axis}")).alias(features[axis]) for axis in axes]
     return (
-        _with_nearest(per_model, features, lookups, "cluster", "cost")
+        points.select(*[F.col(name).cast("double") for name in features])
+        .mapInArrow(tally, ", ".join(["model int, cluster int, n bigint", *[f"{name} double" for name in sums]]))
         .groupBy("model", "cluster")
-        .agg(F.count("*").alias("n"), F.sum("cost").alias("cost"), *[F.avg(f).alias(f) for f in features])
+        .agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"), *means)
     )
 
 
@@ -160,6 +196,49 @@ def _with_nearest(
     )
 
 
+def _fit_pooled(
+    points: DataFrame, choose_ks: Callable[[int], Iterable[int]], settings: KMeansSettings
+) -> list[Centers]:
+    """:func:`fit_kmeans` for a stored table whose points are too many to visit in every iteration of every start."""
+    features, ks = points.columns, list(choose_ks(points.count()))
+    vectors = _weighted_vectors(_pooled(points), features)
+    trials = [(k, settings.seed + start) for k in ks for start in range(settings.starts)]
+    rough = concurrently(points.sparkSession, *[partial(_fit_once, vectors, *trial, settings) for trial in trials])
+    results = _settle_all(points, [(k, np.array(centers)) for (k, _), (_, centers) in zip(trials, rough)], settings)
+    best = {k: min(result for (own_k, _), result in zip(trials, results) if own_k == k)[1] for k in ks}
+    return [Centers(features, sorted(best[k])) for k in ks]
+
+
+def _stored_by_place(points: DataFrame) -> DataFrame:
+    """Store the points with neighbors next to each other, so that few centers compete for any batch of them."""
+    return materialize_columns(points.sortWithinPartitions(*_grid(points)(_STRIP_HALVINGS)[:-1], points.columns[-1]))
+
+
+def _pooled(points: DataFrame) -> DataFrame:
+    """The mean and the number of ``_repeats`` of the points in each cell of the finest grid within ``MAX_CELLS``."""
+    cell, axes = _grid(points), [f"_cell_{n}" for n in range(len(points.columns))]
+    halvings = bisect_right(range(1, _MAX_HALVINGS + 1), MAX_CELLS, key=lambda n: _about_distinct(points, cell(n)))
+    cells = points.withColumns(dict(zip(axes, cell(halvings)))).groupBy(axes)
+    means = [F.avg(name).alias(name) for name in points.columns]
+    return in_fixed_layout(cells.agg(F.count("*").alias("_repeats"), *means), axes)
+
+
+def _grid(points: DataFrame) -> Callable[[int], list[Column]]:
+    """Gives a point's cell once the cube around all points has been halved so many times along every axis."""
+    lows, highs = points.agg(*[F.array(*map(end, points.columns)) for end in (F.min, F.max)]).first()
+    span = max(high - low for low, high in zip(lows, highs))
+    shares = [(F.col(name) - low) / span for name, low in zip(points.columns, lows)]
+    return lambda halvings: [F.floor(share * 2.0**halvings) for share in shares]
+
+
+def _about_distinct(points: DataFrame, columns: Sequence[Column | str]) -> int:
+    return points.agg(F.approx_count_distinct(F.xxhash64(*columns))).first()[0]
+
+
+def _weighted_vectors(points: DataFrame, features: list[str]) -> DataFrame:
+    return VectorAssembler(inputCols=features, outputCol="_point").transform(points).select("_point", "_repeats")
+
+
 @contextmanager
 def _cached(stored: DataFrame) -> Iterator[None]:
     """Keep a table in memory for a while. What a lost executor held is read again from the shared folder."""
@@ -184,26 +263,35 @@ def _fit_once(vectors: DataFrame, k: int, seed: int, settings: KMeansSettings) -
 
 
 def _settle(points: DataFrame, starts: dict[int, np.ndarray], settings: KMeansSettings) -> dict[int, np.ndarray]:
+    """:func:`_settle_all` with one start for each k."""
+    return {k: np.array(centers) for k, (_, centers) in zip(starts, _settle_all(points, [*starts.items()], settings))}
+
+
+def _settle_all(
+    points: DataFrame, starts: Sequence[tuple[int, np.ndarray]], settings: KMeansSettings
+) -> list[tuple[float, list[list[float]]]]:
     """Move centers to their points' means, and add any that are missing: Spark ML may return fewer than k.
 
-    Each aggregation serves all models. One is enough if all are complete and at rest already.
+    Each start is a k with its centers, and ends as a cost with its centers. Each aggregation serves all models.
+    One is enough if all are complete and at rest already.
     """
     features = points.columns
-    centers, moving = dict(starts), list(starts)
+    centers, costs, moving = [start for _, start in starts], [math.inf] * len(starts), list(range(len(starts)))
     for _ in range(settings.max_iterations):
-        models = {k: Centers(features, centers[k].tolist()) for k in moving}
+        models = {n: Centers(features, centers[n].tolist()) for n in moving}
         clusters = sorted(cluster_statistics(points, list(models.values())).collect())
-        for index, (k, model) in enumerate(models.items()):
-            means = np.array([[row[name] for name in features] for row in clusters if row.model == index])
-            if len(means) < k and (spare := _spare_point(points, model)):
-                centers[k] = np.vstack([means, spare])
-            elif len(means) < model.k or np.linalg.norm(means - centers[k], axis=1).max() > settings.tolerance:
-                centers[k] = means
+        for index, (n, model) in enumerate(models.items()):
+            own = [row for row in clusters if row.model == index]
+            means, costs[n] = np.array([[row[name] for name in features] for row in own]), sum(row.cost for row in own)
+            if len(means) < starts[n][0] and (spare := _spare_point(points, model)):
+                centers[n] = np.vstack([means, spare])
+            elif len(means) < model.k or np.linalg.norm(means - centers[n], axis=1).max() > settings.tolerance:
+                centers[n] = means
             else:
-                moving.remove(k)
+                moving.remove(n)
         if not moving:
             break
-    return centers
+    return [(cost, settled.tolist()) for cost, settled in zip(costs, centers)]
 
 
 def _spare_point(points: DataFrame, model: Centers) -> list[float] | None:
