@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,10 @@ from dishlane.features.tags import fit_vocabulary, tag_numbers, tag_tokens
 from dishlane.functions.numeric import sum_or_zero
 from dishlane.operators.frames import not_null
 from dishlane.operators.joins import broadcast_if_small, lookup
-from dishlane.runtime import materialize
+from dishlane.runtime import concurrently, materialize, shuffle_width
+
+# A task is planned for so many combinations of an order with one of its vendor's tags.
+TAGGED_ORDERS_PER_TASK = 1_000_000
 
 
 def performance_by_tag(vendors: DataFrame, orders: DataFrame) -> DataFrame:
@@ -18,13 +23,15 @@ def performance_by_tag(vendors: DataFrame, orders: DataFrame) -> DataFrame:
 
     Orders are totaled by vendor before the tags multiply them. Only the distinct customers need more detail.
     """
-    tags = materialize(tag_tokens(vendors).where(F.col("tag") != "").distinct().toDF("vendor_id", "tag"))
+    tags = tag_tokens(vendors).where(F.col("tag") != "").distinct().toDF("vendor_id", "tag")
     by_vendor = orders.groupBy("vendor_id").agg(
         F.count("order_id").alias("orders"),
         F.sum("grand_total").alias("revenue"),
         F.sum("vendor_rating").alias("rating_sum"),
         F.count("vendor_rating").alias("ratings"),
+        F.count("customer_id").alias("customer_orders"),
     )
+    tags, by_vendor = concurrently(orders.sparkSession, partial(materialize, tags), partial(materialize, by_vendor))
     totals = (
         tags.join(by_vendor, "vendor_id", "left")
         .groupBy("tag")
@@ -35,9 +42,7 @@ def performance_by_tag(vendors: DataFrame, orders: DataFrame) -> DataFrame:
             F.try_divide(F.sum("rating_sum"), F.sum("ratings")).alias("avg_customer_rating"),
         )
     )
-    pairs = not_null(orders, *PAIR).select(PAIR).distinct()
-    tagged_pairs = pairs.join(broadcast_if_small(tags), "vendor_id")
-    reach = tagged_pairs.groupBy("tag").agg(F.count_distinct("customer_id").alias("unique_customers"))
+    reach = _customers_by_tag(tags, orders, by_vendor).groupBy("tag").agg(F.count("*").alias("unique_customers"))
     return (
         totals.join(reach, "tag", "left")
         .select("tag", "n_vendors", "total_orders", "unique_customers", "total_revenue", "avg_customer_rating")
@@ -65,3 +70,23 @@ def tag_affinity(vendors: DataFrame, orders: DataFrame) -> DataFrame:
             (F.col("n_orders") / F.col("total")).alias("order_share"),
         )
     )
+
+
+def _customers_by_tag(tags: DataFrame, orders: DataFrame, by_vendor: DataFrame) -> DataFrame:
+    """The distinct ``tag`` and ``customer_id``, in tasks that are sized by what the tags make of the orders.
+
+    Spark sizes and splits tasks by their input alone, and so would leave all customers times all tags of a large
+    vendor to one task. Such a vendor's customers are cut into slices, each with its own copy of the tags.
+    """
+    loads = tags.groupBy("vendor_id").count().join(by_vendor, "vendor_id")
+    loads = materialize(loads.select("vendor_id", (F.col("count") * F.col("customer_orders")).alias("load")))
+    total_load = loads.agg(sum_or_zero("load")).first()[0]
+    n_tasks = max(int(total_load) // TAGGED_ORDERS_PER_TASK + 1, shuffle_width(orders.sparkSession))
+    cut = loads.select("vendor_id", F.ceil(F.col("load") / TAGGED_ORDERS_PER_TASK).alias("slices")).where("slices > 1")
+    cut, slices, key = broadcast_if_small(cut), F.coalesce("slices", F.lit(1)), ["vendor_id", "slice"]
+
+    pairs = not_null(orders, *PAIR).select(PAIR).distinct().join(cut, "vendor_id", "left")
+    sliced = pairs.select(*PAIR, F.pmod(F.xxhash64("customer_id"), slices).alias("slice"))
+    copies = tags.join(cut, "vendor_id", "left").withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    tagged = sliced.repartition(n_tasks, *key).join(copies.repartition(n_tasks, *key).hint("shuffle_hash"), key)
+    return tagged.select("tag", "customer_id").repartition(n_tasks, "tag", "customer_id").distinct()
