@@ -130,7 +130,7 @@ def vendor_order_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_features_scaled(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the standardized vendor table, and return each feature's raw and scaled value."""
-    tallies = orders.tally_orders(read_table(spark, data_dir, "train_orders"), by_address=False)
+    tallies = orders.tally_orders(read_table(spark, data_dir, "train_orders"))
     features = vendors.VendorFeatures.build(read_table(spark, data_dir, "vendor_catalog"), tallies)
     features.write(output or new_folder(spark, "vendor-features"))
     return features.scaler.compare(features.unscaled, "id")

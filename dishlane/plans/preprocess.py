@@ -43,12 +43,8 @@ def run_preprocess(
 
     def write(folder: str) -> None:
         inputs = load_inputs(spark, paths, REQUIRED_COLUMNS)
-        tallies = materialize(tally_orders(inputs.train_orders))
         summaries = concurrently(
-            spark,
-            lambda: _write_customers(inputs, tallies, rules, folder),
-            lambda: _write_vendors(inputs, tallies, folder),
-            lambda: _write_interactions(tallies, folder),
+            spark, lambda: _write_customers(inputs, rules, folder), lambda: _write_from_tallies(inputs, folder)
         )
         names = ["train_rows", "test_rows", "n_customer_features", "vendor_rows", "n_vendor_features", "pair_rows"]
         write_table_csv(side_by_side(*summaries).select(*names, "n_clusters"), f"{folder}/{SUMMARY}")
@@ -61,12 +57,12 @@ def read_summary(spark: SparkSession, folder: str) -> DataFrame:
     return read_table_csv(spark, f"{folder}/{SUMMARY}")
 
 
-def _write_customers(inputs: Inputs, tallies: DataFrame, rules: CleaningRules, folder: str) -> DataFrame:
+def _write_customers(inputs: Inputs, rules: CleaningRules, folder: str) -> DataFrame:
     def stacked(subject: str) -> DataFrame:
         names = [f"{cohort}_{subject}" for cohort in COHORTS]
         return stack_cohorts(*[inputs.by_name()[name].select(REQUIRED_COLUMNS[name]) for name in names])
 
-    features = CustomerFeatures.build(stacked("customers"), stacked("locations"), inputs.train_orders, rules, tallies)
+    features = CustomerFeatures.build(stacked("customers"), stacked("locations"), inputs.train_orders, rules)
     features.write(folder)
     return features.unscaled.agg(
         *[F.count_if(F.col("dataset") == cohort).alias(f"{cohort}_rows") for cohort in COHORTS],
@@ -75,6 +71,12 @@ def _write_customers(inputs: Inputs, tallies: DataFrame, rules: CleaningRules, f
     )
 
 
+def _write_from_tallies(inputs: Inputs, folder: str) -> DataFrame:
+    tallies = materialize(tally_orders(inputs.train_orders))
+    steps = [lambda: _write_vendors(inputs, tallies, folder), lambda: _write_interactions(tallies, folder)]
+    return side_by_side(*concurrently(tallies.sparkSession, *steps))
+
+
 def _write_vendors(inputs: Inputs, tallies: DataFrame, folder: str) -> DataFrame:
     features = VendorFeatures.build(inputs.vendor_catalog, tallies)
     features.write(folder)
@@ -83,6 +85,6 @@ def _write_vendors(inputs: Inputs, tallies: DataFrame, folder: str) -> DataFrame
 
 
 def _write_interactions(tallies: DataFrame, folder: str) -> DataFrame:
-    interactions = with_interaction_score(materialize(tallied_pair_totals(tallies)))
+    interactions = with_interaction_score(tallied_pair_totals(tallies))
     write_table_csv(interactions, f"{folder}/{feature_store.INTERACTIONS}")
     return interactions.agg(F.count("*").alias("pair_rows"))
