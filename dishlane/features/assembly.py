@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishlane.features import orders as order_features
-from dishlane.features.cohorts import TEST, TRAIN, one_cohort, tag_cohort
+from dishlane.features.cohorts import TEST, TRAIN, one_cohort
 from dishlane.features.customers import CleaningRules, CustomerCleaner, fit_category_codes, with_category_codes
 from dishlane.features.locations import LocationModel, location_features
 from dishlane.operators.encoding import LabelCodes
+from dishlane.operators.frames import frequent_keys
 from dishlane.operators.joins import lookup
 from dishlane.operators.scaling import Standardizer
 from dishlane.runtime import concurrently, materialize
@@ -46,6 +47,9 @@ _NEVER_FILLED = ("age_clean", "age_group_encoded", "account_age_days", "avg_lati
 
 _KEY = ["dataset", "customer_id"]
 
+# An id with about so many account rows is too much for one task.
+MAX_ACCOUNTS_PER_ID = 250_000
+
 
 @dataclass(frozen=True)
 class CustomerModel:
@@ -83,12 +87,21 @@ class CustomerModel:
         if history is None:
             joined = lookup(accounts, known, _KEY).withColumns(dict.fromkeys(ORDER_FEATURES, F.lit(0)))
         else:
-            # The two tables with unique keys go first, which leaves one join in which a hot id can be split.
-            joined = accounts.join(known.join(tag_cohort(history, TRAIN), _KEY, "full"), _KEY, "left")
+            joined = _with_places_and_history(accounts, known, history)
         typed = joined.select(*keep, *_KEY, *[F.col(name).cast(kind) for name, kind in FEATURES.items()])
         return typed.fillna(0, [name for name in FEATURES if name not in _NEVER_FILLED])
 
 
+def _with_places_and_history(accounts: DataFrame, places: DataFrame, history: DataFrame) -> DataFrame:
+    """Join all three tables after one shuffle of each, unless an id is so frequent that its rows must be split."""
+    # A constant cohort would drop out of the join key, and the other side would be shuffled again by id alone.
+    history = history.withColumn("dataset", F.when(F.col("customer_id").isNotNull(), TRAIN))
+    if frequent_keys(accounts, "customer_id", MAX_ACCOUNTS_PER_ID):
+        # The two tables with unique keys go first, which leaves one join in which a hot id can be split.
+        return accounts.join(places.join(history, _KEY, "full"), _KEY, "left")
+    return accounts.join(places, _KEY, "left").join(history, _KEY, "left")
+
+
 def assemble_customers(
     customers: DataFrame, locations: DataFrame, orders: DataFrame, rules: CleaningRules = CleaningRules()
 ) -> tuple[DataFrame, CustomerModel]:
